@@ -1,4 +1,4 @@
-"""Codes and labels that have a fixed meaning in the tables and in what clients receive."""
+"""Codes, labels and keys that have a fixed meaning in the tables and in what clients receive."""
 
 # The two invoice feeds.
 ELECTRONIC = "dti"
@@ -24,3 +24,6 @@ NO_ADDRESS = "주소없음"
 
 # A spelling of a product is its clean name with its size in millilitres.
 ITEM_KEY = ["clean_nm", "item_sz"]
+
+SUPPLIER_MONTH = ["wr_dt", "sup_rgno"]
+BUYER_MONTH = ["wr_dt", "byr_rgno"]

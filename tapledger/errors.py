@@ -1,7 +1,9 @@
-"""The ways in which a job declines to publish."""
+"""The ways in which a job declines to start or to publish."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
@@ -23,3 +25,9 @@ class CheckFailed(JobError):
     def __init__(self, message: str, rows: DataFrame):
         super().__init__(message)
         self.rows = rows
+
+
+def check_choice(name: str, value: str, choices: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless an argument is one of its choices."""
+    if value not in choices:
+        raise ValueError(f"{name} must be one of {', '.join(choices)}, got {value!r}")

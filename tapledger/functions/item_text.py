@@ -6,6 +6,8 @@ notation). In practice they use colons, leave codes out, repeat them and decorat
 
 from __future__ import annotations
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ _NOTATION = r"[:;][0-9]{0,2}[:;]|[0-9]{10};"
 # How a text in the full notation opens, with and without a barcode.
 _STRICT_OPENINGS = r"\s*[0-9]{10,}\s*;\s*[0-9]{0,2}\s*;\s*[0-9]{2}[^0-9]|;\s*[0-9]{2}\s*;(?:[0-9]{2})?[^0-9]"
 
-# In a text of four fields: a channel other than on-premise, and a name marked "household" without a channel.
-_OTHER_CHANNEL = r"(?s)(?:\A|;.*)0[124];[0-9]{0,2};"
-_MARKED_HOUSEHOLD = r"(?s)\A[^;]*;[^;03()]{0,2};[^;]{0,2};.*가정"
+# In a text of four fields: a channel other than on-premise, no channel at all, and the word "household".
+_OTHER_CHANNEL = r"\A(?:[^;]*+;[^;]*)?0[124];[0-9]{0,2};"
+_NO_CHANNEL = r"\A[^;]*+;[^;03()]{0,2};[^;]{0,2};"
+_HOUSEHOLD = "가정"
 
 # Texts that state the on-premise channel outright, by its code or by the word for it.
 _STATED_ON_PREMISE = r";0?3;[0-9]{0,2};|;;[0-9]{0,2};.*유흥|;0?3;[0-9]{1,2}[가-힣a-zA-Z]"
@@ -68,9 +71,11 @@ def has_notation(text: Column) -> Column:
 
 
 def _is_blank_or_barcode(field: Column) -> Column:
-    # At least ten digits and 3 × digits > 10 × other characters, solved for the digits.
-    digits = F.length(F.regexp_replace(field, "[^0-9]+", ""))
-    return (field == "") | (digits * 13 >= F.greatest(F.lit(130), F.length(field) * 10 + 1))
+    # A clean barcode is trimmed to nothing, which leaves the pattern no work.
+    others = F.length(F.regexp_replace(F.btrim(field, F.lit(digits)), "[0-9]+", ""))
+    length = F.length(field)
+    # At least ten digits and 3 × digits > 10 × other characters, solved for the other characters.
+    return (length == 0) | (others * 13 <= F.least((length - 10) * 13, length * 3 - 1))
 
 
 def is_loose_notation(text: Column) -> Column:
@@ -99,9 +104,8 @@ def channel_class(text: Column) -> Column:
     """
     compact = _compact(text)
     separators = occurrences(text, ";") + occurrences(text, ":")
-    with_four_fields = (
-        F.when(compact.rlike(_OTHER_CHANNEL), "N").when(compact.rlike(_MARKED_HOUSEHOLD), "N1").otherwise("Y1")
-    )
+    is_household = F.substring_index(compact, ";", -1).contains(_HOUSEHOLD) & compact.rlike(_NO_CHANNEL)
+    with_four_fields = F.when(compact.rlike(_OTHER_CHANNEL), "N").when(is_household, "N1").otherwise("Y1")
     return (
         F.when(separators == 3, with_four_fields)
         .when(compact.contains(f";{ON_PREMISE_CHANNEL};"), F.when(separators < 3, "Y2").otherwise("Y3"))
@@ -124,6 +128,12 @@ def product_text(text: Column) -> Column:
     )
 
 
+def without_first_field(text: Column) -> Column:
+    """An item text as reports show it: without the barcode field, and with semicolons between the others."""
+    fields = F.rtrim(replace_each(text, {":": ";", ",": ";"}), F.lit(";"))
+    return F.regexp_extract(fields, "(?s);(.*)", 1)
+
+
 def barcode(text: Column) -> Column:
     """'R' and the 13-digit barcodes in the text; null without one. The letter keeps spreadsheets off the digits."""
     codes = F.regexp_extract_all(without(text, " ", "\t", "-"), F.lit("([0-9]{13})[:;,]"), 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,15 +31,30 @@ def months_around(months: Iterable[str], *offsets: int) -> list[str]:
     return sorted({month_plus(month, offset) for month in months for offset in (0, *offsets)})
 
 
-def fiscal_labels(month: str) -> tuple[str, str]:
+class FiscalLabels(NamedTuple):
+    year: str
+    period: str
+
+
+def fiscal_labels(month: str) -> FiscalLabels:
     """The fiscal year and period of a month: 202207 gives ``("F23", "F23P01")``."""
     ahead = month_plus(month, FISCAL_LEAD_MONTHS)
-    return f"F{ahead[2:4]}", f"F{ahead[2:4]}P{ahead[4:]}"
+    return FiscalLabels(f"F{ahead[2:4]}", f"F{ahead[2:4]}P{ahead[4:]}")
+
+
+def fiscal_year_start(month: str) -> str:
+    """The first month of a month's fiscal year."""
+    return month_plus(month_plus(month, FISCAL_LEAD_MONTHS)[:4] + "01", -FISCAL_LEAD_MONTHS)
+
+
+def month_number(month: Column | str) -> Column:
+    """A month as a number that grows by one from each month to the next."""
+    return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int")
 
 
 def shift_month(month: Column | str, count: int) -> Column:
     """Column form of :func:`month_plus`."""
-    index = F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int") + (count - 1)
+    index = month_number(month) + (count - 1)
     return F.lpad((F.floor(index / 12) * 100 + index % 12 + 1).cast("string"), 6, "0")
 
 

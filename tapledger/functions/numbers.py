@@ -46,18 +46,22 @@ def _nearest_hundredths(dividend: Column, divisor: Column, scale: int, goes_up:
 
 def half_even(dividend: Column, divisor: Column, scale: int = 1) -> Column:
     """The exact ``scale × dividend / divisor`` to two decimals, ties to even; null for a zero divisor."""
-    hundredths = _nearest_hundredths(dividend, divisor, scale, lambda below: below % 2 != 0)
-    return _with_two_decimals(hundredths).cast(PUBLISHED)
+    return _with_two_decimals(_nearest_hundredths(dividend, divisor, scale, lambda below: below % 2 != 0))
+
+
+def half_even_units(value: Column, unit: int) -> Column:
+    """The exact ``value / unit`` to two decimals, ties to even. The unit is a power of ten."""
+    return F.bround(value.cast("decimal(26,6)") * (Decimal(1) / unit), 2)
 
 
 def half_away_from_zero(dividend: Column, divisor: Column) -> Column:
     """The exact ``dividend / divisor`` to two decimals, ties away from zero; null for a zero divisor."""
-    return _with_two_decimals(_nearest_hundredths(dividend, divisor, 1, lambda below: below >= 0)).cast(PUBLISHED)
+    return _with_two_decimals(_nearest_hundredths(dividend, divisor, 1, lambda below: below >= 0))
 
 
 def half_up(value: Column, scale: int = 1) -> Column:
     """``scale × value`` to two decimals in double arithmetic, ties towards positive infinity."""
-    return _with_two_decimals(F.floor(value * (100.0 * scale) + 0.5)).cast(PUBLISHED)
+    return _with_two_decimals(F.floor(value * (100.0 * scale) + 0.5))
 
 
 def count_percent(count: Column, whole: Column) -> Column:

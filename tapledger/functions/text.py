@@ -11,6 +11,11 @@ _UP_TO_SPACE = "".join(map(chr, range(0x21)))
 _PLAIN_DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
 
 
+def quoted(name: str) -> str:
+    """A column name in the form in which Spark takes it literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def replace_each(text: Column, replacements: Mapping[str, str]) -> Column:
     """Apply literal replacements one after the other."""
     for old, new in replacements.items():
@@ -38,6 +43,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def yes_no(condition: Column) -> Column:
+    """'Y' where the condition holds, else 'N'."""
+    return F.when(condition, "Y").otherwise("N")
+
+
 def is_plain_decimal(text: Column) -> Column:
     """Whether the text is a number with at most a sign and a point: no grouping, unit or exponent."""
     return text.rlike(_PLAIN_DECIMAL)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.address_text import house_number, parcel, search_text, words
 from tapledger.functions.text import or_empty, trimmed
 from tapledger.operators.ranking import first_per_key
-from tapledger.operators.scaling import join_lookup, materialize, stack
+from tapledger.operators.scaling import lookup, materialize, stack
 from tapledger.sources.address_search import AddressSearch
 
 # Of several searches for one address, the latest counts.
@@ -43,8 +43,9 @@ def _ask(texts: DataFrame, service: AddressSearch) -> DataFrame:
             hits = [service.hits(text) for text in batch["search_text"].to_pylist()]
             yield batch.append_column("hits", pa.array(hits, pa.list_(pa.string())))
 
-    # Stored at once, so that no later step or lost executor makes the service answer twice.
-    return materialize(texts.repartition(service.connections).mapInArrow(answer, "search_text string, hits array<string>"))
+    batches = texts.repartition(service.connections, "search_text")
+    # Stored at once, so that no later step makes the service answer twice.
+    return materialize(batches.mapInArrow(answer, "search_text string, hits array<string>"))
 
 
 def look_up_addresses(queue: DataFrame, log: DataFrame, service: AddressSearch | None) -> DataFrame:
@@ -59,7 +60,7 @@ def look_up_addresses(queue: DataFrame, log: DataFrame, service: AddressSearch |
     new = queue.join(answered, "src_adrs", "anti")
     if service is None:
         return stack(logged, new.withColumn("status", F.lit("pending")))
-    asked = join_lookup(new, _ask(new.select("search_text").distinct(), service), "search_text")
+    asked = new.join(lookup(_ask(new.select("search_text").distinct(), service)), "search_text")
     return stack(logged, asked.withColumn("status", F.when(F.col("hits").isNull(), "failed").otherwise("searched")))
 
 
@@ -120,17 +121,21 @@ def match_with_register(queue: DataFrame, register: DataFrame) -> DataFrame:
 
     addresses = materialize(queue.select("src_adrs", words("search_text").alias("words")))
     pairs = F.array_distinct(F.transform("words", lambda _, index: F.slice("words", index + 1, 2)))
-    in_city = F.col("sd_nm").startswith(F.get("words", 0)) & (F.size(F.array_except(words("sgg_nm", " "), "words")) == 0)
-    found = materialize(
-        join_lookup(addresses.withColumn("pair", F.explode(pairs)), by_pair, "pair").where(in_city).drop("words")
-    )
+    in_province = F.col("sd_nm").startswith(F.get("words", 0))
+    in_city = F.size(F.array_except(words("sgg_nm", " "), "words")) == 0
+    by_words = addresses.withColumn("pair", F.explode(pairs)).join(lookup(by_pair), "pair")
+    found = materialize(by_words.where(in_province & in_city).drop("words"))
 
     def found_by(way: str, names: list[str]) -> DataFrame:
         parts = (F.col("pair")[index].alias(name) for index, name in enumerate(names))
         return found.where(F.col("way") == way).select("src_adrs", *_CITY, *parts)
 
-    both_ways = found_by("road", _ROAD).join(found_by("lot", _LOT), ["src_adrs", *_CITY])
-    counted_twice = join_lookup(both_ways, places, [*_CITY, *_ROAD, *_LOT]).select("src_adrs", (-F.col("cnt")).alias("cnt"))
+    counted_twice = (
+        found_by("road", _ROAD)
+        .join(found_by("lot", _LOT), ["src_adrs", *_CITY])
+        .join(lookup(places), [*_CITY, *_ROAD, *_LOT])
+        .select("src_adrs", (-F.col("cnt")).alias("cnt"))
+    )
     candidates = stack(addresses.select("src_adrs"), found, counted_twice).groupBy("src_adrs").agg(*figures)
     return candidates.select(
         "src_adrs",

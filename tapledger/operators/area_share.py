@@ -6,17 +6,18 @@ of the market and as a share of it. Rows that rest on too few companies are mask
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.codes import BEER, NATION, SOJU
-from tapledger.functions.numbers import PUBLISHED, half_even, half_up
+from tapledger.functions.numbers import PUBLISHED, half_even, half_even_units, half_up
 from tapledger.functions.text import or_empty
-from tapledger.operators.cells import MenuBook, basket_cells, menu_cells
+from tapledger.operators.cells import ShareBook, basket_cells, roll_up, share_totals
 from tapledger.operators.marts import AREA_COLUMNS
 from tapledger.operators.masters import service_items
+from tapledger.operators.scaling import full_width, stack
 from tapledger.settings import DEFAULTS, Settings
 
 # Post codes and roads cross neighbourhoods, so the levels are no tree. L2S joins the districts of a city.
@@ -24,82 +25,96 @@ AREA_LEVELS = {
     "L0": (),
     "L1": ("addr1",),
     "L2": ("addr1", "addr2"),
-    "L2S": ("addr1", "whole_city"),
+    "L2S": ("addr1", "addr2"),
     "L3": ("addr1", "addr2", "addr3d"),
     "L4": ("addr1", "addr2", "addr3d", "addr3r"),
     "L5": ("addr1", "addr2", "post_cd"),
     "L6": ("addr1", "addr2", "addr3d", "addr3r", "post_cd"),
 }
+ALL_LEVELS = tuple(AREA_LEVELS)
 
 # Markets are published in litres, in 100,000 won and in companies.
 MARKET_UNITS = {"qt": 1000, "amt": 100_000, "com": 1}
 SHARE_COLUMNS = [f"{measure}_{figure}" for measure in MARKET_UNITS for figure in ("market", "ms")]
+BRAND_COLUMNS = ["vsl_type_cd", "vsl_size", "mfg_nm", "brnd_nm"]
 
 _MEASURES = {"qt": "volume", "amt": "amt"}
-_CONTAINER = ["vsl_type_cd", "vsl_size"]
-_BRAND = ["mfg_nm", "brnd_nm"]
-
-
-def _area_cells(mart: DataFrame, baskets: DataFrame, levels: Iterable[str], settings: Settings) -> DataFrame:
-    """Cells at the named levels, with the area columns as clients see them."""
-    has_district = F.col("addr2").contains(" ")
-    facts = mart.withColumn("whole_city", F.when(has_district, F.substring_index("addr2", " ", 1)))
-    cells = basket_cells(facts, baskets, "byr_rgno", _MEASURES, {name: AREA_LEVELS[name] for name in levels})
-    unused = [name for name in (*AREA_COLUMNS, "whole_city") if name not in cells.columns]
-    cells = cells.withColumns({name: F.lit(None).cast("string") for name in unused})
-    city = F.coalesce("addr2", "whole_city")
-    is_real_city = city.isNotNull() & (F.col("addr1") != settings.cityless_province)
-    return (
-        cells.where(~F.col("lvl").isin("L2", "L2S") | is_real_city)
-        .withColumns({"addr1": F.coalesce("addr1", F.lit(NATION)), "addr2": city})
-        .drop("whole_city")
-        .fillna("", AREA_COLUMNS)
-    )
 
+# Takes a measure's denominator, numerator and unit, and gives its market and share to two decimals.
+_Rounding = Callable[[Column, Column, int], tuple[Column, Column]]
 
-def _masked(rows: DataFrame, figures: dict[str, Column], open_flag: str | None, settings: Settings) -> DataFrame:
-    """Put the published figures in the place of the raw ones: zeros, flagged in ``yn``, where companies are few."""
-    is_open = F.col("com_market") >= settings.min_companies
-    keys = [name for name in rows.columns if not name.endswith(("_market", "_own"))]
-    return rows.select(
-        *keys,
-        *(F.coalesce(F.when(is_open, figures[name]), F.lit(0).cast(PUBLISHED)).alias(name) for name in SHARE_COLUMNS),
-        F.when(is_open, open_flag).otherwise("Y").alias("yn"),
-    )
+
+def _area_at(level: str, settings: Settings) -> Column:
+    """The area of a level that contains ``area``, as clients see it; null if the level has none."""
+    area = F.col("area")
+    parts = {**dict.fromkeys(AREA_COLUMNS, F.lit("")), "addr1": F.lit(NATION)}
+    parts.update({name: area[name] for name in AREA_LEVELS[level]})
+    exists = parts["addr1"] != settings.cityless_province if level in ("L2", "L2S") else F.lit(True)
+    if level == "L2S":
+        exists &= area["addr2"].contains(" ")
+        parts["addr2"] = F.substring_index(area["addr2"], " ", 1)
+    return F.when(exists, F.struct(F.lit(level).alias("lvl"), *(part.alias(name) for name, part in parts.items())))
+
+
+def _area_cells(mart: DataFrame, book: ShareBook, levels: Sequence[str], settings: Settings) -> DataFrame:
+    used = {"addr1"}.union(*(AREA_LEVELS[level] for level in levels))
+    smallest = basket_cells(mart, book, "byr_rgno", _MEASURES, sorted(used))
+    return roll_up(smallest, [_area_at(level, settings) for level in levels])
 
 
-def _published(rows: DataFrame, settings: Settings) -> DataFrame:
-    figures = {}
+def _exact_figures(market: Column, own: Column, unit: int) -> tuple[Column, Column]:
+    return half_even_units(market, unit), half_even(own, market, scale=100)
+
+
+def _double_figures(market: Column, own: Column, unit: int) -> tuple[Column, Column]:
+    return half_up(market / unit), half_up(F.try_divide(own, market), scale=100)
+
+
+def _published(
+    totals: DataFrame, keys: Sequence[str], rounded: _Rounding, open_flag: str | None, settings: Settings
+) -> DataFrame:
+    """The keys, the six figures and the flag ``yn``. Where companies are few, the figures are 0 and the flag is 'Y'."""
+    is_open = F.col("com_market") >= settings.min_companies
+    figures = []
     for measure, unit in MARKET_UNITS.items():
-        market, own = F.col(f"{measure}_market"), F.col(f"{measure}_own")
-        figures[f"{measure}_market"] = half_even(market, F.lit(unit)) if unit > 1 else market.cast(PUBLISHED)
-        figures[f"{measure}_ms"] = half_even(own, market, scale=100)
-    return _masked(rows, figures, "", settings)
+        figures += rounded(F.when(is_open, F.col(f"{measure}_market")), F.col(f"{measure}_own"), unit)
+    zero = F.lit(0).cast(PUBLISHED)
+    shown = [F.coalesce(figure.cast(PUBLISHED), zero).alias(name) for name, figure in zip(SHARE_COLUMNS, figures)]
+    return totals.select(*keys, *shown, F.when(is_open, open_flag).otherwise("Y").alias("yn"))
 
 
 def area_shares(
-    mart: DataFrame, book: MenuBook, levels: Iterable[str] = tuple(AREA_LEVELS), settings: Settings = DEFAULTS
+    mart: DataFrame, book: ShareBook, levels: Sequence[str] = ALL_LEVELS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every menu's market and share in every area of the given levels, from the month it was ordered."""
-    cells = _area_cells(mart, book.baskets, levels, settings)
-    paired = menu_cells(cells, book, ["lvl", *AREA_COLUMNS], list(MARKET_UNITS), from_first_month=True)
-    return _published(paired, settings)
+    # With ranges a task holds few months and levels, and so writes few files.
+    cells = _area_cells(mart, book, levels, settings).repartitionByRange(full_width(mart), "wr_dt", "area")
+    ordered = share_totals(cells, book).where(F.col("crtn_ym") <= F.col("wr_dt"))
+    return _published(ordered, ["wr_dt", "mn_id", "lvl", *AREA_COLUMNS], _exact_figures, "", settings)
 
 
-def region_totals(supplier_mart: DataFrame, book: MenuBook) -> DataFrame:
+def region_totals(supplier_mart: DataFrame, book: ShareBook) -> DataFrame:
     """Each menu's unmasked denominator and numerator per sales region; ``com`` counts suppliers."""
-    cells = basket_cells(supplier_mart, book.baskets, "sup_rgno", _MEASURES, {"region": ["wide_region"]})
-    return menu_cells(cells, book, ["wide_region"], list(MARKET_UNITS))
+    return share_totals(basket_cells(supplier_mart, book, "sup_rgno", _MEASURES, ["wide_region"]), book)
 
 
 def region_shares(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The published form of :func:`region_totals`. In this report, ties go up instead of to even."""
-    figures = {}
-    for measure, unit in MARKET_UNITS.items():
-        market, own = F.col(f"{measure}_market"), F.col(f"{measure}_own")
-        figures[f"{measure}_market"] = half_up(market / unit)
-        figures[f"{measure}_ms"] = half_up(F.try_divide(own, market), scale=100)
-    return _masked(totals, figures, None, settings)
+    return _published(totals, ["wr_dt", "mn_id", "wide_region"], _double_figures, None, settings)
+
+
+def _brand_book(items: DataFrame) -> ShareBook:
+    """A share for each brand and container: the brand's products there, out of all products there."""
+    products = service_items(items, "brand").select(
+        "item",
+        "group_cd",
+        F.zeroifnull("vsl_size").alias("vsl_size"),
+        *(or_empty(name).alias(name) for name in ("vsl_type_cd", "mfg_nm", "brnd_nm")),
+    )
+    container = ["group_cd", "vsl_type_cd", "vsl_size"]
+    markets = products.drop("item").distinct().join(products.select(*container, "item"), container)
+    roles = [markets.withColumn("role_cd", F.lit("deno")), products.withColumn("role_cd", F.lit("nume"))]
+    return ShareBook.of(stack(*roles))
 
 
 def brand_shares(mart: DataFrame, items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -109,23 +124,8 @@ def brand_shares(mart: DataFrame, items: DataFrame, settings: Settings = DEFAULT
         (is_soju & F.col("addr1").isin(*settings.soju_report_provinces))
         | (is_beer & F.col("addr1").isin(*settings.beer_report_provinces))
     )
-    # A product is in two baskets: its brand's, and its container's market, which has no maker or brand.
-    brand = F.struct(*(or_empty(name).alias(name) for name in _BRAND))
-    baskets = service_items(items, "brand").select(
-        "item",
-        F.when(is_soju, "soju").otherwise("beer").alias("report"),
-        or_empty("vsl_type_cd").alias("vsl_type_cd"),
-        F.zeroifnull("vsl_size").alias("vsl_size"),
-        F.inline(F.array(brand, F.lit(None))),
-    )
-    cells = _area_cells(regional, baskets, (name for name in AREA_LEVELS if name != "L2S"), settings)
-    cells = cells.where((F.col("report") == "beer") | (F.col("lvl") != "L0"))
-    market_keys = ["wr_dt", "report", "lvl", *AREA_COLUMNS, *_CONTAINER]
-    is_market, market = F.col("brnd_nm").isNull(), Window.partitionBy(*market_keys)
-    paired = cells.select(
-        *market_keys,
-        *_BRAND,
-        *(F.max(F.when(is_market, F.col(name))).over(market).alias(f"{name}_market") for name in MARKET_UNITS),
-        *(F.col(name).alias(f"{name}_own") for name in MARKET_UNITS),
-    )
-    return _published(paired.where(~is_market), settings)
+    book = _brand_book(items)
+    cells = _area_cells(regional, book, [level for level in AREA_LEVELS if level != "L2S"], settings)
+    sold = share_totals(cells, book).where((F.col("com_own") > 0) & (is_beer | (F.col("lvl") != "L0")))
+    reports = sold.withColumn("report", F.when(is_soju, "soju").otherwise("beer"))
+    return _published(reports, ["wr_dt", "report", "lvl", *AREA_COLUMNS, *BRAND_COLUMNS], _exact_figures, "", settings)

@@ -1,12 +1,14 @@
 """The aggregation behind every share: sums and distinct companies per set of products and area.
 
-A *basket* is a set of products, such as those that a filter selects; baskets overlap freely. A
-*cell* is a basket in one area and month.
-
-Counting distinct buyers for hundreds of baskets at many area levels is the costly part. A company
-lies in exactly one area of each level, so once its trade is reduced to one row per basket,
-distinct counts are plain sums. The levels are therefore rolled up from the smallest areas, and
-nothing that is multiplied by the number of levels grows with the number of lines or companies.
+A *basket* is a set of products, such as a menu's denominator; baskets overlap freely. A *cell* is
+a basket in one area and month. There are hundreds of baskets and many area levels, and the lines
+are repeated for neither:
+
+1. Each product has a bit mask of its baskets. One pass over the lines gives the sums per product
+   and smallest area, and the union of the masks per company.
+2. Unpacking the masks gives the cells of the smallest areas.
+3. A company lies in one area of each level, so from there on distinct counts are plain sums, and
+   the cells of all levels are rolled up from those.
 """
 
 from __future__ import annotations
@@ -14,84 +16,112 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.operators.rules import filter_items, menu_roles
-from tapledger.operators.scaling import join_lookup, spread
-
-Levels = Mapping[str, Sequence[str]]
+from tapledger.operators.scaling import lookup, materialize
 
-_FILTER_BASKET = ["group_cd", "fltr_id"]
+_PLACE = ["wr_dt", "group_cd", "area"]
+_WORD_BITS = 64
 
 
 @dataclass(frozen=True)
-class MenuBook:
-    """The menus of one service, reduced to their distinct filters, which many menus share."""
+class ShareBook:
+    """The shares to compute. Its size follows the number of shares and products, not the number of lines."""
 
-    baskets: DataFrame
+    share_keys: list[str]
     roles: DataFrame
+    masks: DataFrame
+    mask_words: list[str]
 
     @classmethod
-    def of(cls, menus: DataFrame, rules: DataFrame, items: DataFrame) -> MenuBook:
-        return cls(
-            baskets=filter_items(menus, rules, items).select("item", *_FILTER_BASKET),
-            roles=menu_roles(menus).select(*_FILTER_BASKET, "mn_id", "role_cd", "crtn_ym"),
+    def of(cls, members: DataFrame) -> ShareBook:
+        """Number the distinct baskets of each product group.
+
+        ``members`` has a row per share, ``role_cd`` ('deno' or 'nume') and ``item``. Its other
+        columns name the share, and one of them is the products' ``group_cd``.
+        """
+        share_keys = [name for name in members.columns if name not in ("role_cd", "item")]
+        roles = materialize(
+            members.repartition("group_cd")
+            .groupBy(*share_keys, "role_cd")
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .withColumn("basket", F.dense_rank().over(Window.partitionBy("group_cd").orderBy("items")))
         )
-
-
-def _roll_up(leaves: DataFrame, keys: Sequence[str], areas: Sequence[str], levels: Levels) -> DataFrame:
-    if len(levels) == 1:
-        return leaves.withColumn("lvl", F.lit(next(iter(levels))))
-    sums = [F.sum(name).alias(name) for name in leaves.columns if name not in (*keys, *areas)]
-    rolled = leaves.groupingSets([[*keys, *columns] for columns in levels.values()], *keys, *areas)
-    grouping_ids = [
-        sum(1 << bit for bit, area in enumerate(reversed(areas)) if area not in columns) for columns in levels.values()
-    ]
-    level_names = F.map_from_arrays(F.lit(grouping_ids), F.lit(list(levels)))
-    return rolled.agg(*sums, level_names[F.grouping_id().cast("int")].alias("lvl"))
+        last = roles.select("basket").orderBy(F.desc("basket")).first()
+        word = F.floor(F.col("basket") / _WORD_BITS)
+        bit = F.expr(f"shiftleft(1L, basket % {_WORD_BITS})")
+        words = {
+            f"word{index}": F.bit_or(F.when(word == index, bit))
+            for index in range((last.basket if last else 0) // _WORD_BITS + 1)
+        }
+        by_item = roles.select("basket", F.explode("items").alias("item")).groupBy("item")
+        masks = by_item.agg(*(bits.alias(name) for name, bits in words.items()))
+        return cls(share_keys, lookup(roles.drop("items")), lookup(masks), list(words))
+
+
+def _tallies(facts: DataFrame, book: ShareBook, company: str, measures: Mapping[str, str]) -> DataFrame:
+    """What to add to every basket of a ``mask``: a product's sums, or one company."""
+    keys = [*_PLACE, "item", company]
+    grouped = facts.join(book.masks, "item").groupingSets([[*_PLACE, "item"], [*_PLACE, company]], *keys)
+    is_product = F.grouping(company) == 1
+    return grouped.agg(
+        F.array(*map(F.bit_or, book.mask_words)).alias("mask"),
+        *(F.when(is_product, F.sum(source)).alias(name) for name, source in measures.items()),
+        F.grouping("item").alias("com"),
+    )
 
 
 def basket_cells(
-    facts: DataFrame, baskets: DataFrame, company: str, measures: Mapping[str, str], levels: Levels
+    facts: DataFrame, book: ShareBook, company: str, measures: Mapping[str, str], areas: Sequence[str]
 ) -> DataFrame:
-    """One row per month, basket, level (``lvl``) and area, with the measures and the company count ``com``.
+    """The cells of the smallest areas, with the measures and the number of companies (``com``).
 
-    ``baskets`` has a row per ``item`` and basket; its other columns name the basket. ``measures``
-    maps result names to the columns of ``facts`` that they sum. ``levels`` gives each level's area
-    columns; those that a level does not use are null. A company has one address in a month.
+    ``measures`` maps result names to the columns of ``facts`` that they sum. The ``areas`` columns,
+    which must not vary within a company and month, become the struct ``area``.
     """
-    areas = list(dict.fromkeys(column for columns in levels.values() for column in columns))
-    basket = [name for name in baskets.columns if name != "item"]
-    sums = [F.sum(name).alias(name) for name in measures]
-    # After this step even the largest company has one row per product, so it can go to one task.
-    by_item = facts.groupBy("wr_dt", company, *areas, "item").agg(
-        *(F.sum(source).alias(name) for name, source in measures.items())
+    tallies = _tallies(facts.withColumn("area", F.struct(*areas)), book, company, measures)
+    # An area's tallies are brought together, so that their cells merge before they are shuffled. Going
+    # by a hash keeps Spark from relying on that, which leaves it free to split a large area.
+    return (
+        tallies.withColumn("locality", F.xxhash64(*_PLACE))
+        .hint("rebalance", "locality")
+        .select("*", F.posexplode("mask").alias("word", "bits"))
+        .where(F.col("bits").isNotNull())
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.getbit("bits", "bit") == 1)
+        .groupBy(*_PLACE, (F.col("word") * _WORD_BITS + F.col("bit")).alias("basket"))
+        .agg(*(F.sum(name).alias(name) for name in (*measures, "com")))
     )
-    leaves = (
-        join_lookup(spread(by_item, "wr_dt", company), baskets, "item")
-        .groupBy("wr_dt", company, *areas, *basket)
-        .agg(*sums)
-        .groupBy("wr_dt", *areas, *basket)
-        .agg(*sums, F.count("*").alias("com"))
+
+
+def roll_up(cells: DataFrame, levels: Sequence[Column]) -> DataFrame:
+    """The cells of several levels. Each level maps ``area`` to the area that contains it, or to null."""
+    keys = [*_PLACE, "basket"]
+    return (
+        cells.withColumn("area", F.explode(F.array(*levels)))
+        .where(F.col("area").isNotNull())
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in cells.columns if name not in keys))
     )
-    return _roll_up(leaves, ["wr_dt", *basket], areas, levels)
 
 
-def menu_cells(
-    cells: DataFrame, book: MenuBook, areas: Sequence[str], measures: Sequence[str], from_first_month: bool = False
-) -> DataFrame:
-    """Pair the cells up by menu: ``<measure>_market`` is the denominator's and ``<measure>_own`` the numerator's.
+def pair_roles(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum rows by their ``role_cd``: ``<measure>_market`` is the denominator and ``<measure>_own`` the numerator.
 
-    A menu has a row wherever its denominator has a cell; a missing numerator is 0. With
-    ``from_first_month``, a menu has no rows before the month in which it was ordered.
+    A key has a row if it has a denominator; a missing numerator is 0.
     """
-    by_role = join_lookup(spread(cells, "wr_dt", *areas), book.roles, _FILTER_BASKET)
-    if from_first_month:
-        by_role = by_role.where(F.col("crtn_ym") <= F.col("wr_dt"))
     is_market = F.col("role_cd") == "deno"
-    paired = by_role.groupBy("wr_dt", "mn_id", *areas).agg(
+    paired = rows.groupBy(*keys).agg(
         *(F.sum(F.when(is_market, F.col(name))).alias(f"{name}_market") for name in measures),
         *(F.sum(F.when(is_market, 0).otherwise(F.col(name))).alias(f"{name}_own") for name in measures),
     )
     return paired.where(F.col(f"{measures[0]}_market").isNotNull())
+
+
+def share_totals(cells: DataFrame, book: ShareBook) -> DataFrame:
+    """One row per month, share and area, with the figures of :func:`pair_roles` and the area in columns."""
+    measures = [name for name in cells.columns if name not in (*_PLACE, "basket")]
+    keys = ["wr_dt", *book.share_keys]
+    paired = pair_roles(cells.join(book.roles, ["group_cd", "basket"]), [*keys, "area"], measures)
+    return paired.select(*keys, "area.*", *paired.columns[len(keys) + 1 :])

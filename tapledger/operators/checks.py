@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapledger.errors import CheckFailed
 from tapledger.functions.numbers import count_percent_text
+from tapledger.functions.text import quoted
 from tapledger.operators.scaling import stack
 
 
@@ -28,11 +29,15 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     require_none(rows, repeated_keys(rows, keys), f"a value of {', '.join(keys)} occurs more than once")
 
 
+def both_sides(old: DataFrame, new: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns of the rows of both, told apart by ``is_new``."""
+    return stack(old.select(*columns, F.lit(False).alias("is_new")), new.select(*columns, F.lit(True).alias("is_new")))
+
+
 def require_one_row_each(rows: DataFrame, expected: DataFrame, keys: Sequence[str]) -> None:
     """Fail unless ``rows`` has exactly one row for each key of ``expected``, and no other."""
-    both = stack(rows.select(*keys, F.lit(True).alias("is_row")), expected.select(*keys, F.lit(False).alias("is_row")))
-    is_right = (F.count_if("is_row") == 1) & ~F.bool_and("is_row")
-    wrong = both.groupBy(*keys).agg(is_right.alias("is_right")).where(~F.col("is_right"))
+    is_wrong = (F.count_if("is_new") != 1) | F.bool_and("is_new")
+    wrong = both_sides(expected, rows, *keys).groupBy(*keys).agg(is_wrong.alias("is_wrong")).where("is_wrong")
     require_none(rows, wrong, f"a value of {', '.join(keys)} was lost, added or doubled")
 
 
@@ -62,10 +67,13 @@ def common_columns(old: DataFrame, new: DataFrame) -> list[str]:
 
 
 def row_presence(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows of two datasets on their common columns, with the sides they are on (``in_old``, ``in_new``)."""
-    columns = common_columns(old, new)
-    both = stack(old.select(*columns, F.lit(False).alias("_is_new")), new.select(*columns, F.lit(True).alias("_is_new")))
-    return both.groupBy(*columns).agg(F.bool_or(~F.col("_is_new")).alias("in_old"), F.bool_or("_is_new").alias("in_new"))
+    """The distinct rows of two datasets on their common columns, with the flags ``in_old`` and ``in_new``."""
+    return (
+        both_sides(old, new, F.struct(*map(quoted, common_columns(old, new))).alias("row"))
+        .groupBy("row")
+        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
+        .select("row.*", "in_old", "in_new")
+    )
 
 
 def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,13 +83,14 @@ def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     """
 
     def varies(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        value = quoted(name)
+        return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
 
     outcome = F.when(~F.bool_or("in_new"), "only_old").when(~F.bool_or("in_old"), "only_new")
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in common_columns(old, new) if name not in keys))
     return (
         row_presence(old, new)
-        .groupBy(*keys)
+        .groupBy(*map(quoted, keys))
         .agg(
             outcome.when(~F.bool_and(F.col("in_old") & F.col("in_new")), "changed").alias("outcome"),
             F.when(outcome.isNull(), differing).otherwise("").alias("changed_cols"),
@@ -92,8 +101,7 @@ def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
 def diff_summary(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row with both row counts and the columns that only one side has."""
-    sides = stack(old.select(F.lit(False).alias("is_new")), new.select(F.lit(True).alias("is_new")))
-    return sides.agg(
+    return both_sides(old, new).agg(
         F.count_if(~F.col("is_new")).alias("old_cnt"),
         F.count_if("is_new").alias("new_cnt"),
         F.lit(",".join(sorted(set(old.columns) - set(new.columns)))).alias("only_old_cols"),

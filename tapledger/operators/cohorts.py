@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.codes import BEER, SOJU
+from tapledger.codes import BEER, BUYER_MONTH, SOJU
 from tapledger.functions.numbers import PUBLISHED, half_away_from_zero, percent, total
 from tapledger.functions.text import without
 from tapledger.operators.masters import listed_codes, service_items, territories
 from tapledger.operators.ranking import numbered
-from tapledger.operators.scaling import join_lookup, materialize, stack
+from tapledger.operators.scaling import lookup, materialize, stack
 from tapledger.settings import DEFAULTS, Settings
 
 DOMESTIC_MARKETS = ("B01", "B02", "B03", "B04", "S01", "S02", "S03")
 
-_BUYER_MONTH = ["wr_dt", "byr_rgno"]
 _PROVINCE_MONTH = ["wr_dt", "addr1"]
 
 # Millilitres in a case, and the least number that both divide: in such parts, cases add up exactly.
@@ -43,45 +42,63 @@ def market_items(items: DataFrame) -> DataFrame:
     return coded.where(F.col("mkt_cd").isNotNull())
 
 
+def with_market_codes(mart: DataFrame, items: DataFrame) -> DataFrame:
+    """The area mart's rows whose product has a market code, with that code."""
+    return mart.join(lookup(market_items(items).drop("by_rule")), "item")
+
+
+def market_purchases(coded: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each retailer's monthly purchases per market code, in all and of the client's own products."""
+    is_own = F.col("mfg_nm") == settings.area_maker
+    return coded.groupBy(*BUYER_MONTH, "mkt_cd", "addr1", "post_cd").agg(
+        total("volume").alias("volume"),
+        total("amt").alias("amt"),
+        total("volume", is_own).alias("own_volume"),
+        total("amt", is_own).alias("own_amt"),
+    )
+
+
 def _eligible(buyers: DataFrame, master: DataFrame) -> DataFrame:
     """Only buyers whose address was traced to a building can be visited, so only they join a cohort."""
     traced = master.where(F.col("addr_type").isin("NEW", "FIX") & (F.col("bldng_cnt") > 0))
-    return buyers.join(traced.select(F.col("com_rgno").alias("byr_rgno")), "byr_rgno", "semi")
+    return buyers.join(lookup(traced.select(F.col("com_rgno").alias("byr_rgno"))), "byr_rgno", "semi")
 
 
 def _placed(buyers: DataFrame, keys: list[str], weight: str) -> DataFrame:
     return numbered(buyers, keys, [F.desc(weight), "territory_seq", "byr_rgno"], "place")
 
 
-def domestic_buyers(mart: DataFrame, items: DataFrame, master: DataFrame, lists: DataFrame) -> DataFrame:
-    """What each eligible buyer in a sales territory spent on domestic beer and soju in each month."""
-    domestic = market_items(items).where(F.col("mkt_cd").isin(*DOMESTIC_MARKETS)).select("item")
+def domestic_buyers(coded: DataFrame, master: DataFrame, lists: DataFrame) -> DataFrame:
+    """What each eligible buyer in a sales territory spent on domestic beer and soju in each month.
+
+    ``coded`` comes from :func:`with_market_codes` or from :func:`market_purchases`.
+    """
     amounts = (
-        join_lookup(mart, domestic, "item", "semi")
-        .groupBy(*_BUYER_MONTH, "addr1", "post_cd")
+        coded.where(F.col("mkt_cd").isin(*DOMESTIC_MARKETS))
+        .groupBy(*BUYER_MONTH, "addr1", "post_cd")
         .agg(F.sum("amt").alias("amt"))
     )
-    return join_lookup(_eligible(amounts, master), territories(lists), "addr1")
+    return _eligible(amounts, master).join(lookup(territories(lists)), "addr1")
 
 
 def in_paper_post_codes(buyers: DataFrame, lists: DataFrame) -> DataFrame:
     """The buyers in the post codes that the paper feed covers."""
-    return join_lookup(buyers, listed_codes(lists, "paper_post", column="post_cd"), "post_cd", "semi")
+    return buyers.join(lookup(listed_codes(lists, "paper_post", column="post_cd")), "post_cd", "semi")
 
 
 def largest_buyers(buyers: DataFrame, size: int) -> DataFrame:
     """Each month's ``size`` largest of :func:`domestic_buyers`, with their ``place``."""
     placed = _placed(buyers, ["wr_dt"], "amt")
-    return placed.where(F.col("place") <= size).select(*_BUYER_MONTH, "post_cd", "amt", "place")
+    return placed.where(F.col("place") <= size).select(*BUYER_MONTH, "post_cd", "amt", "place")
 
 
-def bottle_buyers(mart: DataFrame, items: DataFrame, master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def bottle_buyers(coded: DataFrame, master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each eligible buyer's monthly volume of 500 ml bottled beer, and the client's part (null if it has none)."""
-    bottles = mart.where((F.col("group_cd") == BEER) & (F.col("vsl_type_cd") == "BOTTLE") & (F.col("vsl_size") == 500))
+    is_bottled_beer = (F.col("group_cd") == BEER) & (F.col("vsl_type_cd") == "BOTTLE") & (F.col("vsl_size") == 500)
     own_volume = F.when(F.col("mfg_nm") == settings.area_maker, F.col("volume"))
     volumes = (
-        join_lookup(bottles, market_items(items).select("item"), "item", "semi")
-        .groupBy(*_BUYER_MONTH, "addr1")
+        coded.where(is_bottled_beer)
+        .groupBy(*BUYER_MONTH, "addr1")
         .agg(F.sum("volume").alias("volume"), F.sum(own_volume).alias("own_volume"))
     )
     return _eligible(volumes, master)
@@ -92,48 +109,34 @@ def rival_and_loyal(buyers: DataFrame, lists: DataFrame, rival_size: int, loyal_
     own_share = F.zeroifnull(F.try_divide("own_volume", "volume"))
     segment = F.when(F.col("own_volume").isNull(), "rival").when(own_share >= 0.5, "loyal")
     segmented = buyers.withColumns({"own_share": own_share, "segment": segment}).where(F.col("segment").isNotNull())
-    placed = _placed(join_lookup(segmented, territories(lists), "addr1", "left"), ["wr_dt", "segment"], "volume")
+    placed = _placed(segmented.join(lookup(territories(lists)), "addr1", "left"), ["wr_dt", "segment"], "volume")
     size = F.when(F.col("segment") == "rival", rival_size).otherwise(loyal_size)
-    return placed.where(F.col("place") <= size).select(*_BUYER_MONTH, "segment", "volume", "own_share", "place")
-
-
-def panel_members(buyers: DataFrame, lists: DataFrame) -> DataFrame:
-    """The :func:`bottle_buyers` that belong to the earlier panel."""
-    return buyers.join(listed_codes(lists, "panel", column="byr_rgno"), "byr_rgno", "semi")
+    return placed.where(F.col("place") <= size).select(*BUYER_MONTH, "segment", "volume", "own_share", "place")
 
 
 def topped_up_panel(buyers: DataFrame, lists: DataFrame, size: int) -> DataFrame:
-    """The panel's active members, filled up to ``size`` with rivals' largest buyers. Ties at the cut all stay."""
-    buyers = materialize(buyers)
-    members = panel_members(buyers, lists)
-    rivals = buyers.where(F.col("own_volume").isNull())
-    candidates = rivals.join(listed_codes(lists, "panel", column="byr_rgno"), "byr_rgno", "anti")
-    in_order = numbered(candidates.select("wr_dt", "volume"), ["wr_dt"], [F.desc("volume")], "place")
+    """The :func:`bottle_buyers` of the earlier panel, filled up to ``size`` with rivals' largest buyers.
+
+    Panel members all stay, so a size of 0 gives just them. So do all buyers that tie at the cut.
+    """
+    panel = listed_codes(lists, "panel", column="byr_rgno").distinct().withColumn("origin", F.lit("panel"))
+    marked = materialize(buyers.join(panel, "byr_rgno", "left").fillna({"origin": "topup"}))
+    members = marked.where(F.col("origin") == "panel")
+    candidates = marked.where((F.col("origin") == "topup") & F.col("own_volume").isNull())
     cuts = (
-        join_lookup(in_order, members.groupBy("wr_dt").agg(F.count("*").alias("taken")), "wr_dt", "left")
+        numbered(candidates.select("wr_dt", "volume"), ["wr_dt"], [F.desc("volume")], "place")
+        .join(lookup(members.groupBy("wr_dt").agg(F.count("*").alias("taken"))), "wr_dt", "left")
         .where(F.col("place") + F.zeroifnull("taken") <= size)
         .groupBy("wr_dt")
         .agg(F.min("volume").alias("cut"))
     )
-    admitted = join_lookup(candidates, cuts, "wr_dt").where(F.col("volume") >= F.col("cut"))
-    cohort = stack(members.withColumn("origin", F.lit("panel")), admitted.withColumn("origin", F.lit("topup")))
-    return cohort.select(*_BUYER_MONTH, "origin", "volume")
+    admitted = candidates.join(lookup(cuts, bounded_by=marked), "wr_dt").where(F.col("volume") >= F.col("cut"))
+    return stack(members, admitted).select(*BUYER_MONTH, "origin", "volume")
 
 
-def analysis_mart(mart: DataFrame, cohort: DataFrame, items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each cohort retailer's purchases per market code, in all and of the client's own products."""
-    is_own = F.col("mfg_nm") == settings.area_maker
-    purchases = (
-        join_lookup(mart, market_items(items).select("item", "mkt_cd"), "item")
-        .groupBy(*_BUYER_MONTH, "mkt_cd", "addr1")
-        .agg(
-            total("volume").alias("volume"),
-            total("amt").alias("amt"),
-            total("volume", is_own).alias("own_volume"),
-            total("amt", is_own).alias("own_amt"),
-        )
-    )
-    return join_lookup(purchases, cohort.select(*_BUYER_MONTH), _BUYER_MONTH, "semi")
+def analysis_mart(purchases: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The :func:`market_purchases` of each month's cohort."""
+    return purchases.join(cohort, BUYER_MONTH, "semi")
 
 
 def _case_parts(volume: str) -> Column:
@@ -142,15 +145,16 @@ def _case_parts(volume: str) -> Column:
 
 
 def _province_totals(analysis: DataFrame) -> DataFrame:
-    return analysis.groupBy(*_PROVINCE_MONTH).agg(
-        F.sum(_case_parts("volume")).alias("province_parts"), F.sum("amt").alias("province_amt")
-    )
+    sums = [F.sum(_case_parts("volume")).alias("province_parts"), F.sum("amt").alias("province_amt")]
+    return lookup(analysis.groupBy(*_PROVINCE_MONTH).agg(*sums))
 
 
 def retailer_ratios(analysis: DataFrame) -> DataFrame:
     """Each row of the :func:`analysis_mart` as a percentage of the cohort's cases and amount in its province."""
-    return join_lookup(analysis, _province_totals(analysis), _PROVINCE_MONTH).select(
-        *(*_BUYER_MONTH, "mkt_cd", "addr1"),
+    return analysis.join(_province_totals(analysis), _PROVINCE_MONTH).select(
+        *BUYER_MONTH,
+        "mkt_cd",
+        "addr1",
         percent(_case_parts("volume"), "province_parts").alias("qt_ratio"),
         percent("amt", "province_amt").alias("amt_ratio"),
         percent(_case_parts("own_volume"), "province_parts").alias("qt_own_ratio"),
@@ -160,14 +164,18 @@ def retailer_ratios(analysis: DataFrame) -> DataFrame:
 
 def retailer_sheet(analysis: DataFrame, master: DataFrame) -> DataFrame:
     """Each cohort retailer's name and address, with the province totals that its ratios refer to."""
-    retailers = analysis.select(*_BUYER_MONTH, "addr1").distinct()
-    with_totals = join_lookup(retailers, _province_totals(analysis), _PROVINCE_MONTH).drop("addr1")
+    retailers = analysis.select(*BUYER_MONTH, "addr1").distinct()
+    with_totals = retailers.join(_province_totals(analysis), _PROVINCE_MONTH).drop("addr1")
     return with_totals.join(master.withColumnRenamed("com_rgno", "byr_rgno"), "byr_rgno").select(
-        *_BUYER_MONTH,
+        *BUYER_MONTH,
         # A spreadsheet would take a name with '=' for a formula.
         without(F.col("com_nm"), "=").alias("retailer_name"),
         F.concat_ws(" ", "addr1", "addr2", "addr3d", "dnum", "addr3r", "rnum", "post_cd").alias("address"),
-        *("addr1", "addr2", "addr3d", "post_cd", "bldng_cnt"),
-        half_away_from_zero(F.col("province_parts"), F.lit(_PARTS_PER_CASE)).alias("qt_territory"),
+        "addr1",
+        "addr2",
+        "addr3d",
+        "post_cd",
+        "bldng_cnt",
+        half_away_from_zero(F.col("province_parts"), F.lit(_PARTS_PER_CASE)).cast(PUBLISHED).alias("qt_territory"),
         F.col("province_amt").cast(PUBLISHED).alias("amt_territory"),
     )

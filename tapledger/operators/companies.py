@@ -12,7 +12,7 @@ from tapledger.operators.checks import count_report
 from tapledger.operators.dictionary import reviewed
 from tapledger.operators.masters import service_items
 from tapledger.operators.ranking import first_per_key, heaviest
-from tapledger.operators.scaling import join_lookup, stack
+from tapledger.operators.scaling import lookup, stack
 
 ADDRESS_PARTS = ["addr1", "addr2", "addr3d", "addr3r", "dnum", "rnum", "post_cd"]
 MASTER_COLUMNS = ["com_rgno", "com_nm", *ADDRESS_PARTS, "bldng_cnt", "addr_type", "addr_date"]
@@ -32,15 +32,16 @@ def population_amounts(base: DataFrame, dictionary: DataFrame, items: DataFrame)
     populations = service_items(items, "area").select(
         "item", F.when(group == BEER, 1).when(group == SOJU, 2).alias("pop_order")
     )
-    by_key = join_lookup(reviewed(dictionary), populations, "item").select(*ITEM_KEY, "pop_order")
-    sides = [
-        F.struct(F.lit(side).alias("side"), *(F.col(f"{side}_{part}").alias(f"com_{part}") for part in ("rgno", "nm", "addr")))
-        for side in ("sup", "byr")
-    ]
+    by_key = reviewed(dictionary).join(lookup(populations), "item").select(*ITEM_KEY, "pop_order")
+
+    def party(side: str) -> Column:
+        as_written = (F.col(f"{side}_{part}").alias(f"com_{part}") for part in ("rgno", "nm", "addr"))
+        return F.struct(F.lit(side).alias("side"), *as_written)
+
     return (
-        join_lookup(base, by_key, ITEM_KEY, "left")
+        base.join(lookup(by_key, bounded_by=dictionary), ITEM_KEY, "left")
         .fillna({"pop_order": _OTHER_POPULATION})
-        .select(F.inline(F.array(*sides)), "pop_order", "sup_amt")
+        .select(F.inline(F.array(party("sup"), party("byr"))), "pop_order", "sup_amt")
         .groupBy("side", "com_rgno", "com_nm", "com_addr", "pop_order")
         .agg(F.sum("sup_amt").alias("amt"))
     )
@@ -54,7 +55,8 @@ def representatives(amounts: DataFrame, address_dictionary: DataFrame) -> DataFr
 
     buildings = address_dictionary.select("src_adrs", "bd_mng_no")
     per_building = (
-        join_lookup(amounts.withColumn("src_adrs", trimmed("com_addr")), buildings, "src_adrs", "left")
+        amounts.withColumn("src_adrs", trimmed("com_addr"))
+        .join(lookup(buildings), "src_adrs", "left")
         .groupBy("com_rgno", "bd_mng_no")
         .agg(
             F.min(F.when(F.col("bd_mng_no").isNotNull(), ranked_by_trade("bd_mng_no"))).alias("building"),
@@ -78,16 +80,16 @@ def refined_addresses(chosen: DataFrame, register: DataFrame) -> DataFrame:
     own = register.select("bd_mng_no", F.col("com_addr").alias("own_addr"))
     borrowed = first_per_key(register, ["pnu"], ["bd_mng_no"]).select("pnu", F.col("com_addr").alias("parcel_addr"))
     named = chosen.where(F.col("com_nm").isNotNull()).withColumn("pnu", parcel("bd_mng_no"))
-    located = join_lookup(join_lookup(named, borrowed, "pnu"), own, "bd_mng_no", "left")
+    located = named.join(lookup(borrowed), "pnu").join(lookup(own), "bd_mng_no", "left")
     split = located.withColumn("parts", F.split(F.coalesce("own_addr", "parcel_addr"), "[, ]"))
-    after_city = ["addr3d", "dnum", "addr3r", "rnum", "post_cd"]
+    from_the_end = {"addr3d": -5, "dnum": -4, "addr3r": -3, "rnum": -2, "post_cd": -1}
     return split.where(F.size("parts").isin(7, 8)).select(
         "com_rgno",
         "com_nm",
         F.when(F.col("own_addr").isNotNull(), "building").otherwise("parcel").alias("matched_by"),
         F.get("parts", 0).alias("addr1"),
         F.array_join(F.slice("parts", 2, F.when(F.size("parts") == 8, 2).otherwise(1)), " ").alias("addr2"),
-        *(F.try_element_at("parts", F.lit(index)).alias(name) for index, name in enumerate(after_city, -len(after_city))),
+        *(F.try_element_at("parts", F.lit(index)).alias(name) for name, index in from_the_end.items()),
         "bldng_cnt",
     )
 

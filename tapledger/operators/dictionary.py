@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tapledger.codes import ITEM_KEY, ON_PREMISE_CHANNEL, REVIEWED, UNREVIEWED
 from tapledger.functions.numbers import count_percent
 from tapledger.functions.text import is_plain_decimal, or_empty, plain_decimal
-from tapledger.operators.checks import count_report, repeated_keys
+from tapledger.operators.checks import both_sides, count_report, repeated_keys
 from tapledger.operators.ranking import heaviest
-from tapledger.operators.scaling import join_lookup, materialize, stack
+from tapledger.operators.scaling import fits_broadcast, lookup, materialize, stack
 
 DICTIONARY_COLUMNS = [*ITEM_KEY, "item", "saw", "wr_dt", "barcode", "type_cd", "item_up", "amt"]
 
@@ -47,7 +47,9 @@ def tag_candidates(base: DataFrame, dictionary: DataFrame, month: str) -> DataFr
         totals.join(winners, ITEM_KEY, "left")
         .join(dictionary.select(*ITEM_KEY, "saw", "wr_dt"), ITEM_KEY, "left")
         .select(
-            *(*ITEM_KEY, "amt", "item_up"),
+            *ITEM_KEY,
+            "amt",
+            "item_up",
             or_empty("barcode").alias("barcode"),
             or_empty("type_cd").alias("type_cd"),
             is_new.alias("is_new"),
@@ -66,7 +68,12 @@ def candidate_counts(candidates: DataFrame) -> DataFrame:
 
 def unknown_key_lines(base: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The lines whose spelling the dictionary lacks."""
-    return join_lookup(base, dictionary.select(*ITEM_KEY), ITEM_KEY, "anti")
+    return base.join(lookup(dictionary.select(*ITEM_KEY)), ITEM_KEY, "anti")
+
+
+def new_keys(base: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The month's spellings that the dictionary lacks."""
+    return base.select(*ITEM_KEY).distinct().join(dictionary, ITEM_KEY, "anti")
 
 
 def _has_key() -> Column:
@@ -81,7 +88,10 @@ def keyed_rows(sheet: DataFrame) -> DataFrame:
 def sheet_tags(sheet: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Each spelling's tag on a sheet, the smallest if it has several. With ``items``, only their tags count."""
     rows = keyed_rows(sheet)
-    tagged = rows.where(F.col("item") != "") if items is None else join_lookup(rows, items.select("item"), "item", "semi")
+    if items is None:
+        tagged = rows.where(F.col("item") != "")
+    else:
+        tagged = rows.join(lookup(items.select("item")), "item", "semi")
     return tagged.groupBy(*ITEM_KEY).agg(F.min("item").alias("item"))
 
 
@@ -135,12 +145,12 @@ def normalise_sheet(sheet: DataFrame) -> DataFrame:
 
 
 def merge_dictionary(dictionary: DataFrame, sheet: DataFrame) -> DataFrame:
-    """The sheet's rows, and the dictionary's for all other spellings. ``conflict`` marks spellings with several rows."""
+    """The sheet's rows, and the dictionary's for all other spellings. A spelling with two rows is a ``conflict``."""
     returned = normalise_sheet(sheet)
     kept = dictionary.select(*DICTIONARY_COLUMNS).join(keyed_rows(sheet).select(*ITEM_KEY).distinct(), ITEM_KEY, "anti")
     conflicts = repeated_keys(returned, ITEM_KEY).select(*ITEM_KEY, F.lit(True).alias("conflict"))
     merged = stack(
-        join_lookup(returned, conflicts, ITEM_KEY, "left").withColumn("origin", F.lit("review")),
+        returned.join(lookup(conflicts), ITEM_KEY, "left").withColumn("origin", F.lit("review")),
         kept.withColumn("origin", F.lit("kept")),
     )
     return merged.fillna({"conflict": False}).select(*DICTIONARY_COLUMNS, "origin", "conflict")
@@ -148,11 +158,10 @@ def merge_dictionary(dictionary: DataFrame, sheet: DataFrame) -> DataFrame:
 
 def dictionary_progress(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows per review state in two versions of the dictionary, also as percentages of the later one."""
-    is_after = F.col("is_after")
-    counts = (
-        stack(before.select("saw", F.lit(False).alias("is_after")), after.select("saw", F.lit(True).alias("is_after")))
+    counts = materialize(
+        both_sides(before, after, "saw")
         .groupBy("saw")
-        .agg(F.count_if(~is_after).alias("before_cnt"), F.count_if(is_after).alias("after_cnt"))
+        .agg(F.count_if(~F.col("is_new")).alias("before_cnt"), F.count_if("is_new").alias("after_cnt"))
     )
     return counts.withColumn("whole", counts.agg(F.sum("after_cnt")).scalar()).select(
         "saw",
@@ -173,16 +182,18 @@ def tag_lines(base: DataFrame, dictionary: DataFrame, items: DataFrame, master:
     single suppliers are corrected ('override').
     """
     tags = dictionary.select(*ITEM_KEY, "item")
-    retags = items.where(F.col("retag").isNotNull()).select("item", "retag")
-    fixes = items.where(F.col("sup_fix").isNotNull()).select("item", "sup_fix")
-
-    # Few lines need a province. Finding their buyers first saves shuffling all lines to meet the master.
-    unsettled = join_lookup(base, join_lookup(tags, retags, "item", "semi"), ITEM_KEY, "semi")
-    provinces = master.select(F.col("com_rgno").alias("byr_rgno"), F.struct("addr1").alias("buyer")).join(
-        unsettled.select("byr_rgno").distinct(), "byr_rgno", "semi"
+    retags = lookup(items.where(F.col("retag").isNotNull()).select("item", "retag"))
+    fixes = lookup(items.where(F.col("sup_fix").isNotNull()).select("item", "sup_fix"))
+    provinces = master.select(F.col("com_rgno").alias("byr_rgno"), F.struct("addr1").alias("buyer"))
+    if not fits_broadcast(provinces):
+        # Few lines need a province. Finding their buyers first can save shuffling all lines to meet the master.
+        unsettled = base.join(lookup(tags.join(retags, "item", "semi")), ITEM_KEY, "semi")
+        provinces = provinces.join(unsettled.select("byr_rgno").distinct(), "byr_rgno", "semi")
+    lines = (
+        base.join(lookup(tags), ITEM_KEY, "left")
+        .join(retags, "item", "left")
+        .join(lookup(provinces), "byr_rgno", "left")
     )
-    lines = join_lookup(join_lookup(base, tags, ITEM_KEY, "left"), retags, "item", "left")
-    lines = join_lookup(lines, provinces, "byr_rgno", "left")
 
     is_ambiguous = F.col("retag").isNotNull()
     is_settled = is_ambiguous & F.col("buyer").isNotNull()
@@ -195,7 +206,7 @@ def tag_lines(base: DataFrame, dictionary: DataFrame, items: DataFrame, master:
 
     mistake = ["sup_rgno", *ITEM_KEY]
     is_mistake = F.struct(*mistake) == F.struct(*(f"sup_fix.{name}" for name in mistake))
-    return join_lookup(settled, fixes, "item", "left").select(
+    return settled.join(fixes, "item", "left").select(
         *base.columns,
         F.when(is_mistake, F.col("sup_fix.item")).otherwise(F.col("item")).alias("item"),
         F.when(is_mistake, "override").otherwise(F.col("status")).alias("status"),

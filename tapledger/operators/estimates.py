@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.codes import NATION
 from tapledger.operators.masters import in_use
-from tapledger.operators.scaling import join_lookup
+from tapledger.operators.scaling import lookup
 
 # 2^14 buckets give a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -21,9 +21,9 @@ def reach_sketches(tagged: DataFrame, items: DataFrame, master: DataFrame) -> Da
     """A HyperLogLog sketch of each brand's ``buyers`` per month and province."""
     brands = in_use(items).select("item", "brnd_nm").dropna()
     provinces = master.select(F.col("com_rgno").alias("byr_rgno"), "addr1").dropna()
-    stocked = join_lookup(tagged, brands, "item").select("wr_dt", "brnd_nm", "byr_rgno").distinct()
+    stocked = tagged.join(lookup(brands), "item").select("wr_dt", "brnd_nm", "byr_rgno").distinct()
     return (
-        join_lookup(stocked, provinces, "byr_rgno")
+        stocked.join(lookup(provinces), "byr_rgno")
         .groupBy("wr_dt", "brnd_nm", "addr1")
         .agg(F.hll_sketch_agg(F.xxhash64("byr_rgno"), _SKETCH_BITS).alias("buyers"))
     )
@@ -45,8 +45,6 @@ def buyer_reach(sketches: DataFrame, *periods: Column) -> DataFrame:
 def unit_price_bands(tagged: DataFrame) -> DataFrame:
     """Each product's usual range of unit prices per month. A line far outside it is mistagged or priced per box."""
     quantiles = F.percentile_approx("item_up", list(_PRICE_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        tagged.where(F.col("item").isNotNull() & (F.col("sup_amt") > 0))
-        .groupBy("wr_dt", "item")
-        .agg(F.count("*").alias("line_cnt"), *(quantiles[index].alias(name) for index, name in enumerate(_PRICE_QUANTILES)))
-    )
+    bands = [quantiles[index].alias(name) for index, name in enumerate(_PRICE_QUANTILES)]
+    sales = tagged.where(F.col("item").isNotNull() & (F.col("sup_amt") > 0))
+    return sales.groupBy("wr_dt", "item").agg(F.count("*").alias("line_cnt"), *bands)

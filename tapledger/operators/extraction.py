@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.codes import ON_PREMISE_CHANNEL
+from tapledger.codes import ON_PREMISE_CHANNEL, SUPPLIER_MONTH
 from tapledger.functions import item_text
 from tapledger.operators.masters import listed_codes
-from tapledger.operators.scaling import join_lookup, with_costly_columns
+from tapledger.operators.scaling import lookup, with_costly_columns
 
-SUPPLIER_MONTH = ["wr_dt", "sup_rgno"]
-BASE_COLUMNS = [
-    *("iss_id", "item_no", "wr_dt", "iss_dt"),
-    *("sup_rgno", "sup_nm", "sup_addr", "byr_rgno", "byr_nm", "byr_addr"),
-    *("item_nm", "clean_nm", "item_sz", "barcode", "type_cd", "channel"),
-    *("item_qt", "item_up", "sup_amt", "tax_amt"),
-]
+# The columns of the base.
+_INVOICE = ["iss_id", "item_no", "wr_dt", "iss_dt"]
+_PARTIES = ["sup_rgno", "sup_nm", "sup_addr", "byr_rgno", "byr_nm", "byr_addr"]
+_ITEM = ["item_nm", "clean_nm", "item_sz", "barcode", "type_cd", "channel"]
+_MEASURES = ["item_qt", "item_up", "sup_amt", "tax_amt"]
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
@@ -59,24 +57,29 @@ def supplier_conformity(lines: DataFrame, *more_figures: Column) -> DataFrame:
     return counts.withColumns({"ratio": ratio, "verdict": verdict})
 
 
-def liquor_lines_by_conformity(lines: DataFrame) -> DataFrame:
-    """The notation lines of suppliers whose writing marks them as liquor wholesalers in that month."""
-    accepted = supplier_conformity(lines).where(F.col("verdict") != "rejected").select(*SUPPLIER_MONTH)
-    return join_lookup(notation_lines(lines), accepted, SUPPLIER_MONTH, "semi").select(*lines.columns)
+def conforming_suppliers(lines: DataFrame) -> DataFrame:
+    """The suppliers, per month, whose writing marks them as liquor wholesalers and who have a line to extract."""
+    judged = supplier_conformity(lines, F.bool_or("notation").alias("has_lines"))
+    return judged.where((F.col("verdict") != "rejected") & F.col("has_lines")).select(*SUPPLIER_MONTH)
+
+
+def liquor_lines_of(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The notation lines of the :func:`conforming_suppliers`."""
+    return notation_lines(lines).join(lookup(suppliers), SUPPLIER_MONTH, "semi").select(*lines.columns)
 
 
 def liquor_lines_by_exclusion(lines: DataFrame, lists: DataFrame) -> DataFrame:
     """The notation lines of all suppliers but those known not to sell liquor."""
     excluded = listed_codes(lists, "non_liquor", column="sup_rgno")
-    return join_lookup(notation_lines(lines), excluded, "sup_rgno", "anti").select(*lines.columns)
+    return notation_lines(lines).join(lookup(excluded), "sup_rgno", "anti").select(*lines.columns)
 
 
 def retail_lines(liquor: DataFrame, vendors: DataFrame) -> DataFrame:
     """The liquor lines with a known buyer that was no wholesaler in that month, so no sale counts twice."""
-    since = vendors.select(F.col("rgno").alias("byr_rgno"), F.coalesce("since_ym", F.lit("")).alias("vendor_since"))
-    with_since = join_lookup(liquor.where(F.col("byr_rgno").isNotNull()), since, "byr_rgno", "left")
-    is_retailer = F.col("vendor_since").isNull() | (F.col("wr_dt") < F.col("vendor_since"))
-    return with_since.where(is_retailer).select(*liquor.columns)
+    was_vendor = F.col("since_ym").isNull() | (F.col("since_ym") <= F.col("wr_dt"))
+    is_wholesale = (F.col("byr_rgno") == F.col("rgno")) & was_vendor
+    with_buyer = liquor.where(F.col("byr_rgno").isNotNull())
+    return with_buyer.join(lookup(vendors.select("rgno", "since_ym")), is_wholesale, "anti")
 
 
 def on_premise_lines(retail: DataFrame) -> DataFrame:
@@ -88,37 +91,32 @@ def on_premise_lines(retail: DataFrame) -> DataFrame:
 def base_lines(on_premise: DataFrame) -> DataFrame:
     """Parse the free text of each line. Lines without a readable name or size cannot be tagged and drop out."""
     text = F.col("item_nm")
-    keyed = with_costly_columns(
-        on_premise,
-        {
-            "clean_nm": item_text.clean_name(item_text.product_text(text)),
-            "item_sz": item_text.size_in_ml(F.col("item_sz")),
-        },
-    )
-    parsed = keyed.where(F.col("clean_nm").isNotNull() & F.col("item_sz").isNotNull()).withColumns(
-        {
-            "barcode": item_text.barcode(text),
-            "type_cd": item_text.liquor_type(text),
-            "channel": F.lit(ON_PREMISE_CHANNEL),
-            "item_qt": item_text.signed_quantity(F.col("item_qt"), F.col("sup_amt")),
-            "item_up": F.abs("item_up"),
-        }
-    )
-    return parsed.select(*BASE_COLUMNS)
+    spelling = {
+        "clean_nm": item_text.clean_name(item_text.product_text(text)),
+        "item_sz": item_text.size_in_ml(F.col("item_sz")),
+    }
+    details = {
+        "barcode": item_text.barcode(text),
+        "type_cd": item_text.liquor_type(text),
+        "channel": F.lit(ON_PREMISE_CHANNEL),
+        "item_qt": item_text.signed_quantity(F.col("item_qt"), F.col("sup_amt")),
+        "item_up": F.abs("item_up"),
+    }
+    readable = with_costly_columns(on_premise, spelling).dropna(subset=list(spelling))
+    return readable.withColumns(details).select(*_INVOICE, *_PARTIES, *_ITEM, *_MEASURES)
 
 
 def item_texts(lines: DataFrame) -> DataFrame:
     """Each distinct item text with its number of lines and everything that the text rules read out of it."""
     text = F.col("item_nm")
+    readings = {
+        "channel_class": item_text.channel_class(text),
+        "item_text": item_text.product_text(text),
+        "barcode": item_text.barcode(text),
+        "type_cd": item_text.liquor_type(text),
+    }
     counted = lines.where(text.isNotNull()).groupBy("item_nm").agg(F.count("*").alias("line_cnt"))
-    return counted.withColumns(
-        {
-            "channel_class": item_text.channel_class(text),
-            "item_text": item_text.product_text(text),
-            "barcode": item_text.barcode(text),
-            "type_cd": item_text.liquor_type(text),
-        }
-    ).withColumn("clean_nm", item_text.clean_name(F.col("item_text")))
+    return counted.withColumns(readings).withColumn("clean_nm", item_text.clean_name(F.col("item_text")))
 
 
 def parse_measures(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.operators.masters import listed_codes
-from tapledger.operators.scaling import join_lookup, materialize, stack
+from tapledger.operators.scaling import lookup, materialize, stack
+
+_COMPANY_MONTH = ["wr_dt", "rgno"]
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -25,6 +27,13 @@ def _in_random_order(name: str, seed: int) -> Column:
     return F.struct(F.xxhash64(name, F.lit(seed)).alias("order"), F.col(name).alias("name"))
 
 
+def _contracted(links: DataFrame, merged: DataFrame) -> DataFrame:
+    """The links between the components that their ends have merged into."""
+    merged = lookup(merged)
+    turned = links.join(merged, "node").select("neighbour", "component").toDF("node", "neighbour")
+    return _without_loops(turned.join(merged, "node").select("neighbour", "component").toDF("node", "neighbour"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another (``neighbour``) with one node of its ``component``.
 
@@ -36,27 +45,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         first = F.least(F.min(_in_random_order("neighbour", seed)), _in_random_order("node", seed))
-        merged = materialize(links.groupBy("node").agg(first["name"].alias("component")))
-        merges.append(merged)
-        from_merged = join_lookup(links, merged, "node").select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
-        links = _without_loops(join_lookup(from_merged, merged, "node").select(F.col("component").alias("node"), "neighbour"))
+        merges.append(materialize(links.groupBy("node").agg(first["name"].alias("component"))))
+        links = _contracted(links, merges[-1])
         if links.isEmpty():
             break
 
-    labels = merges.pop()
-    for merged in reversed(merges):
-        later = join_lookup(merged, labels.toDF("component", "final"), "component", "left")
+    labels = merges[-1]
+    for merged, labelled in zip(reversed(merges[:-1]), reversed(merges)):
+        later = merged.join(lookup(labels.toDF("component", "final"), bounded_by=labelled), "component", "left")
         labels = later.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
+def _offers(links: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The tier that each customer of the sellers would have through each of them."""
+    onward = sellers.select("wr_dt", F.col("rgno").alias("via"), (F.col("tier") + 1).alias("tier"))
+    return links.join(lookup(onward), ["wr_dt", "via"])
+
+
+def _nearest(offers: DataFrame) -> DataFrame:
+    best = offers.groupBy(*_COMPANY_MONTH).agg(F.min(F.struct("tier", "via")).alias("best"))
+    return best.select(*_COMPANY_MONTH, "best.*")
+
+
 def supply_chain_tiers(liquor: DataFrame, lists: DataFrame) -> DataFrame:
     """How many sales lie between a maker's plant and each company in a month (``tier``), and through whom (``via``).
 
     Most companies only buy (``is_end``). The search runs over the links between suppliers alone,
     and all others are attached in one last join.
     """
-    company = ["wr_dt", "rgno"]
     links = materialize(
         liquor.where(F.col("sup_rgno") != F.col("byr_rgno"))
         .groupBy("wr_dt", F.col("sup_rgno").alias("via"), F.col("byr_rgno").alias("rgno"))
@@ -64,21 +81,15 @@ def supply_chain_tiers(liquor: DataFrame, lists: DataFrame) -> DataFrame:
         .where(F.col("amt") > 0)
         .drop("amt")
     )
-    suppliers = links.select("wr_dt", F.col("via").alias("rgno")).distinct()
-
-    def one_step(over: DataFrame, sellers: DataFrame) -> DataFrame:
-        offers = join_lookup(over, sellers.select("wr_dt", F.col("rgno").alias("via"), "tier"), ["wr_dt", "via"])
-        nearest = offers.groupBy(*company).agg(F.min(F.struct("tier", "via")).alias("nearest"))
-        return nearest.select(*company, (F.col("nearest.tier") + 1).alias("tier"), "nearest.via")
-
-    between_suppliers = materialize(join_lookup(links, suppliers, company, "semi"))
-    plants = join_lookup(suppliers, listed_codes(lists, "plant", column="rgno"), "rgno", "semi")
-    reached = plants.select(*company, F.lit(0).alias("tier"), F.lit(None).cast("string").alias("via"))
+    suppliers = materialize(links.select("wr_dt", F.col("via").alias("rgno")).distinct())
+    between_suppliers = materialize(links.join(lookup(suppliers), _COMPANY_MONTH, "semi"))
+    plants = suppliers.join(listed_codes(lists, "plant", column="rgno"), "rgno", "semi")
+    reached = plants.select(*_COMPANY_MONTH, F.lit(0).alias("tier"), F.lit(None).cast("string").alias("via"))
     for tier in count():
         frontier = reached.where(F.col("tier") == tier)
         if frontier.isEmpty():
             break
-        reached = materialize(stack(reached, one_step(between_suppliers, frontier).join(reached, company, "anti")))
+        reached = materialize(_nearest(stack(reached, _offers(between_suppliers, frontier))))
 
-    ends = one_step(join_lookup(links, suppliers, company, "anti"), reached)
+    ends = _nearest(_offers(links.join(lookup(suppliers), _COMPANY_MONTH, "anti"), reached))
     return stack(reached.withColumn("is_end", F.lit(False)), ends.withColumn("is_end", F.lit(True)))

@@ -5,17 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.codes import NO_ADDRESS, WHOLE_AREA
+from tapledger.codes import BUYER_MONTH, NO_ADDRESS, WHOLE_AREA
 from tapledger.functions.item_text import states_on_premise
 from tapledger.operators.companies import city_variant
 from tapledger.operators.masters import city_map, listed_codes, service_items
-from tapledger.operators.scaling import join_lookup
+from tapledger.operators.scaling import lookup
 from tapledger.settings import DEFAULTS, Settings
 
 AREA_COLUMNS = ["addr1", "addr2", "addr3d", "addr3r", "post_cd"]
 ITEM_ATTRIBUTES = [
-    *("item_id", "group_cd", "vsl_size", "vsl_type_cd", "prod_cd", "sj_type_cd"),
-    *("mfg_nm", "dist_nm", "brnd_nm", "mkt_ctgy_nm", "tier_nm"),
+    "item_id",
+    "group_cd",
+    "vsl_size",
+    "vsl_type_cd",
+    "prod_cd",
+    "sj_type_cd",
+    "mfg_nm",
+    "dist_nm",
+    "brnd_nm",
+    "mkt_ctgy_nm",
+    "tier_nm",
 ]
 _LINE_COLUMNS = ["wr_dt", "iss_id", "item_no", "sup_rgno", "byr_rgno", "item", "item_qt", "sup_amt"]
 
@@ -23,22 +32,18 @@ _LINE_COLUMNS = ["wr_dt", "iss_id", "item_no", "sup_rgno", "byr_rgno", "item", "
 _BEER_WITHOUT_CHANNEL = ";;05;"
 
 
-def _with_attributes(rows: DataFrame, items: DataFrame, service: str) -> DataFrame:
-    return join_lookup(rows, service_items(items, service).select("item", *ITEM_ATTRIBUTES), "item")
+def _attributes(items: DataFrame, service: str) -> DataFrame:
+    return lookup(service_items(items, service).select("item", *ITEM_ATTRIBUTES))
 
 
 def _service_lines(tagged: DataFrame, items: DataFrame, service: str) -> DataFrame:
     """The lines of a service's products, with the product's attributes and the volume in millilitres."""
-    lines = _with_attributes(tagged.select(*_LINE_COLUMNS), items, service)
+    lines = tagged.select(*_LINE_COLUMNS).join(_attributes(items, service), "item")
     return lines.withColumn("volume", F.col("item_qt") * F.zeroifnull("vsl_size"))
 
 
-def _without_buyers(lines: DataFrame, lists: DataFrame, *names: str) -> DataFrame:
-    return join_lookup(lines, listed_codes(lists, *names, column="byr_rgno"), "byr_rgno", "anti")
-
-
 def _city(settings: Settings) -> Column:
-    return F.when(F.col("addr1") == settings.cityless_province, WHOLE_AREA).otherwise(F.col("addr2"))
+    return F.when(F.col("addr1") == settings.cityless_province, WHOLE_AREA).otherwise(F.col("addr2")).alias("addr2")
 
 
 def end_buyer_lines(tagged: DataFrame, items: DataFrame, lists: DataFrame) -> DataFrame:
@@ -46,28 +51,47 @@ def end_buyer_lines(tagged: DataFrame, items: DataFrame, lists: DataFrame) -> Da
 
     Those are makers' plants, their known direct customers, and whoever buys from a plant that month.
     """
-    on_premise = tagged.where(states_on_premise(F.col("item_nm")))
-    from_plants = join_lookup(on_premise, listed_codes(lists, "plant", column="sup_rgno"), "sup_rgno", "semi")
-    lines = _without_buyers(_service_lines(on_premise, items, "area"), lists, "plant", "first_trade")
-    return join_lookup(lines, from_plants.select("wr_dt", "byr_rgno").distinct(), ["wr_dt", "byr_rgno"], "anti")
+    is_on_premise = states_on_premise(F.col("item_nm"))
+    # Tested in the aggregate, the text is read on the plants' lines only; a filter would run on all lines.
+    plant_customers = (
+        tagged.join(lookup(listed_codes(lists, "plant", column="sup_rgno")), "sup_rgno", "semi")
+        .groupBy(*BUYER_MONTH)
+        .agg(F.bool_or(is_on_premise).alias("is_on_premise"))
+        .where("is_on_premise")
+        .select(*BUYER_MONTH)
+    )
+    return (
+        _service_lines(tagged.where(is_on_premise), items, "area")
+        .join(lookup(listed_codes(lists, "plant", "first_trade", column="byr_rgno")), "byr_rgno", "anti")
+        .join(lookup(plant_customers), BUYER_MONTH, "anti")
+    )
+
+
+def _area_addresses(master: DataFrame, settings: Settings) -> DataFrame:
+    addressed = master.where(F.col("addr1").isNotNull() & F.col("post_cd").isNotNull())
+    return addressed.select("com_rgno", "addr1", _city(settings), "addr3d", "addr3r", "post_cd").fillna(WHOLE_AREA)
+
+
+def area_purchases(end_buyers: DataFrame, master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The end-buyer lines of buyers that have an address, with that address.
+
+    Whatever only adds up the :func:`area_mart` can read these instead, and saves its shuffle.
+    """
+    buyers = _area_addresses(master, settings).withColumnRenamed("com_rgno", "byr_rgno")
+    return end_buyers.withColumnsRenamed({"item_qt": "qty", "sup_amt": "amt"}).join(lookup(buyers), "byr_rgno")
 
 
 def area_mart(end_buyers: DataFrame, items: DataFrame, master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases per month, supplier, buyer and product. Buyers need an address; suppliers do not."""
-    addresses = (
-        master.dropna(subset=["addr1", "post_cd"])
-        .withColumn("addr2", _city(settings))
-        .select("com_rgno", *AREA_COLUMNS)
-        .fillna(WHOLE_AREA)
-    )
-    suppliers = addresses.select("com_rgno", "addr1", "addr2").toDF("sup_rgno", "sup_addr1", "sup_addr2")
-    purchases = end_buyers.groupBy("wr_dt", "sup_rgno", "byr_rgno", "item").agg(
-        F.sum("item_qt").alias("qty"), F.sum("volume").alias("volume"), F.sum("sup_amt").alias("amt")
-    )
-    located = join_lookup(purchases, addresses.withColumnRenamed("com_rgno", "byr_rgno"), "byr_rgno")
-    located = join_lookup(located, suppliers, "sup_rgno", "left").fillna(NO_ADDRESS, ["sup_addr1", "sup_addr2"])
-    return _with_attributes(located, items, "area").select(
-        *purchases.columns, *AREA_COLUMNS, "sup_addr1", "sup_addr2", *ITEM_ATTRIBUTES
+    keys, supplier_area = ["wr_dt", "sup_rgno", "byr_rgno", "item"], ["sup_addr1", "sup_addr2"]
+    totals = end_buyers.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("item_qt", "volume", "sup_amt")))
+    suppliers = _area_addresses(master, settings).select("com_rgno", "addr1", "addr2").toDF("sup_rgno", *supplier_area)
+    return (
+        area_purchases(totals, master, settings)
+        .join(lookup(suppliers), "sup_rgno", "left")
+        .fillna(NO_ADDRESS, supplier_area)
+        .join(_attributes(items, "area"), "item")
+        .select(*keys, "qty", "volume", "amt", *AREA_COLUMNS, *supplier_area, *ITEM_ATTRIBUTES)
     )
 
 
@@ -77,27 +101,31 @@ def supplier_mart(end_buyers: DataFrame, items: DataFrame, master: DataFrame, li
     sales = end_buyers.groupBy("wr_dt", "sup_rgno", "item").agg(
         F.sum("volume").alias("volume"), F.sum("sup_amt").alias("amt")
     )
-    located = join_lookup(join_lookup(sales, cities, "sup_rgno"), city_map(lists, "wide_region"), ["addr1", "addr2"])
-    return _with_attributes(located, items, "area").select(*sales.columns, "wide_region", *ITEM_ATTRIBUTES)
+    return (
+        sales.join(lookup(cities), "sup_rgno")
+        .join(lookup(city_map(lists, "wide_region")), ["addr1", "addr2"])
+        .join(_attributes(items, "area"), "item")
+        .select(*sales.columns, "wide_region", *ITEM_ATTRIBUTES)
+    )
+
+
+def _counted_buyers(master: DataFrame, lists: DataFrame, left_out: str) -> DataFrame:
+    """The companies with a province that are not on a list. The lines then need one join for both tests."""
+    placed = master.where(F.col("addr1").isNotNull()).withColumnRenamed("com_rgno", "byr_rgno")
+    return placed.join(listed_codes(lists, left_out, column="byr_rgno"), "byr_rgno", "anti")
 
 
 def trend_mart(
     tagged: DataFrame, items: DataFrame, master: DataFrame, lists: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The trend service's lines: buyers with a province that are no wholesalers. Districts count as neighbourhoods."""
-    addresses = (
-        city_variant(master)
-        .where(F.col("addr1").isNotNull())
-        .select(F.col("com_rgno").alias("byr_rgno"), "addr1", _city(settings).alias("addr2"), "addr3")
-        .fillna("")
-    )
-    lines = _without_buyers(_service_lines(tagged, items, "trend"), lists, "wholesale")
-    return join_lookup(lines, addresses, "byr_rgno")
+    buyers = _counted_buyers(city_variant(master), lists, "wholesale")
+    addresses = buyers.select("byr_rgno", "addr1", _city(settings), "addr3").fillna("")
+    return _service_lines(tagged, items, "trend").join(lookup(addresses), "byr_rgno")
 
 
 def matrix_mart(tagged: DataFrame, items: DataFrame, master: DataFrame, lists: DataFrame) -> DataFrame:
     """The matrix service's lines: imported beer sold to buyers with a province that are no chains."""
-    addresses = master.where(F.col("addr1").isNotNull()).select(F.col("com_rgno").alias("byr_rgno"), "addr1", "addr2")
+    addresses = _counted_buyers(master, lists, "chain").select("byr_rgno", "addr1", "addr2")
     lines = _service_lines(tagged.where(~F.col("item_nm").contains(_BEER_WITHOUT_CHANNEL)), items, "matrix")
-    located = join_lookup(_without_buyers(lines, lists, "chain"), addresses, "byr_rgno")
-    return located.fillna("", ["addr2", "mkt_ctgy_nm", "tier_nm"])
+    return lines.join(lookup(addresses), "byr_rgno").fillna("", ["addr2", "mkt_ctgy_nm", "tier_nm"])

@@ -29,13 +29,13 @@ def listed_codes(lists: DataFrame, *names: str, column: str) -> DataFrame:
 def city_map(lists: DataFrame, name: str) -> DataFrame:
     """A map from province and city (``addr1``, ``addr2``) to a value, in a column named like the map."""
     entries = lists.where((F.col("list_cd") == name) & F.col("val").isNotNull())
-    return entries.select(F.col("code").alias("addr1"), F.col("code2").alias("addr2"), F.col("val").alias(name)).distinct()
+    return entries.select("code", "code2", "val").distinct().toDF("addr1", "addr2", name)
 
 
 def territories(lists: DataFrame) -> DataFrame:
     """The provinces that are sales territories, with the order that breaks ties in a cohort."""
     entries = lists.where(F.col("list_cd") == "territory")
-    return entries.select(F.col("code").alias("addr1"), F.col("seq").alias("territory_seq")).distinct()
+    return entries.groupBy(F.col("code").alias("addr1")).agg(F.min("seq").alias("territory_seq"))
 
 
 def company_source(companies: DataFrame, source: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.numbers import percent
 from tapledger.functions.text import or_empty
 from tapledger.operators.masters import city_map, service_items
-from tapledger.operators.scaling import join_lookup, stack
+from tapledger.operators.scaling import lookup, stack
 from tapledger.sources.tables import literal_rows
 
 TOTAL = "Total"
@@ -18,9 +18,18 @@ CITY_MONTH = ["wr_dt", "addr1", "addr2"]
 COMBINATION = ["brand", "category", "tier"]
 FIGURES = ["market_vol", "cate_vol", "brand_val", "market_ms", "cate_ms"]
 
+_DIVISIONS = {"Quantity": "volume", "Amount": "sup_amt"}
+
 
 def _combination_columns() -> list[Column]:
-    return [F.col("brnd_nm").alias("brand"), or_empty("mkt_ctgy_nm").alias("category"), or_empty("tier_nm").alias("tier")]
+    parts = [F.col("brnd_nm"), or_empty("mkt_ctgy_nm"), or_empty("tier_nm")]
+    return [part.alias(name) for name, part in zip(COMBINATION, parts)]
+
+
+def city_trade(mart: DataFrame) -> DataFrame:
+    """The quantity and amount per month, city, brand, category and tier, from which the whole matrix follows."""
+    sums = [F.sum(measure).alias(division) for division, measure in _DIVISIONS.items()]
+    return mart.groupBy(*CITY_MONTH, *_combination_columns()).agg(*sums)
 
 
 def _with_totals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,56 +39,55 @@ def _with_totals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
-def _city_totals(mart: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+def _city_totals(trade: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
     """Sums per city over the columns and their totals, with one row for each ``division``."""
     keys = [*CITY_MONTH, *columns]
-    sums = [F.sum(division).alias(division) for division in ("Quantity", "Amount")]
-    lines = mart.select(
-        *CITY_MONTH, *_combination_columns(), F.col("volume").alias("Quantity"), F.col("sup_amt").alias("Amount")
-    )
-    totals = _with_totals(lines.groupBy(*keys).agg(*sums), columns).groupBy(*keys).agg(*sums)
-    return totals.unpivot(keys, ["Quantity", "Amount"], "division", value)
+    totals = _with_totals(trade, columns).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _DIVISIONS))
+    return totals.unpivot(keys, list(_DIVISIONS), "division", value)
 
 
-def denominators(mart: DataFrame) -> DataFrame:
+def denominators(trade: DataFrame) -> DataFrame:
     """Each city's market (``market_vol``) and the part of it in each category (``cate_vol``)."""
     whole_market = F.max(F.when(F.col("category") == TOTAL, F.col("cate_vol")))
     market_vol = whole_market.over(Window.partitionBy(*CITY_MONTH, "division"))
-    return _city_totals(mart, ["category"], "cate_vol").withColumn("market_vol", market_vol)
+    return _city_totals(trade, ["category"], "cate_vol").withColumn("market_vol", market_vol)
 
 
-def numerators(mart: DataFrame) -> DataFrame:
+def numerators(trade: DataFrame) -> DataFrame:
     """Each city's branded trade (``brand_val``) by brand, category and tier, with their totals."""
-    return _city_totals(mart.where(F.col("brnd_nm").isNotNull()), COMBINATION, "brand_val")
+    return _city_totals(trade.where(F.col("brand").isNotNull()), COMBINATION, "brand_val")
 
 
 def combinations(items: DataFrame) -> DataFrame:
     """The rows that every city's matrix shows, whether or not the city sold them."""
     branded = service_items(items, "matrix").where(F.col("brnd_nm").isNotNull()).select(*_combination_columns())
-    grand_total = literal_rows(items.sparkSession, [(TOTAL, TOTAL, TOTAL)], "brand string, category string, tier string")
+    grand_total = literal_rows(items.sparkSession, [[TOTAL] * 3], "brand string, category string, tier string")
     return stack(_with_totals(branded, ["category", "tier"]), grand_total).distinct()
 
 
 def matrix_shares(markets: DataFrame, brands: DataFrame, items: DataFrame, lists: DataFrame) -> DataFrame:
     """The matrix, from :func:`denominators` and :func:`numerators`, with the client's branch of each city."""
     keys = [*CITY_MONTH, "division", *COMBINATION]
-    with_branch = join_lookup(markets, city_map(lists, "branch"), ["addr1", "addr2"], "left")
-    grid = join_lookup(with_branch, combinations(items), "category").join(brands, keys, "left")
-    shares = grid.withColumns({"market_ms": percent("brand_val", "market_vol"), "cate_ms": percent("brand_val", "cate_vol")})
-    return shares.fillna(0, ["brand_val", "market_ms", "cate_ms"]).select(*keys, "branch", *FIGURES)
+    return (
+        markets.join(lookup(city_map(lists, "branch")), ["addr1", "addr2"], "left")
+        .join(lookup(combinations(items)), "category")
+        .join(brands, keys, "left")
+        .withColumns({"market_ms": percent("brand_val", "market_vol"), "cate_ms": percent("brand_val", "cate_vol")})
+        .fillna(0, ["brand_val", "market_ms", "cate_ms"])
+        .select(*keys, "branch", *FIGURES)
+    )
 
 
-def negative_cell_lines(mart: DataFrame) -> DataFrame:
+def negative_cell_lines(mart: DataFrame, trade: DataFrame) -> DataFrame:
     """The lines of cities and categories whose returns reach their purchases, where shares make no sense."""
     category = [*CITY_MONTH, "mkt_ctgy_nm"]
     not_positive = (
-        mart.groupBy(*category)
-        .agg(F.sum("sup_amt").alias("cate_amt"))
+        trade.withColumnRenamed("category", "mkt_ctgy_nm")
+        .groupBy(*category)
+        .agg(F.sum("Amount").alias("cate_amt"))
         .withColumn("market_amt", F.sum("cate_amt").over(Window.partitionBy(*CITY_MONTH)))
         .where(F.least("market_amt", "cate_amt") <= 0)
     )
-    return join_lookup(mart, not_positive, category).select(
-        *category,
-        *("iss_id", "item_no", "byr_rgno", "item", "volume", "sup_amt", "market_amt", "cate_amt"),
-        (F.col("sup_amt") < 0).alias("is_return"),
-    )
+    line = ["iss_id", "item_no", "byr_rgno", "item", "volume", "sup_amt"]
+    is_return = (F.col("sup_amt") < 0).alias("is_return")
+    return mart.join(lookup(not_positive), category).select(*category, *line, "market_amt", "cate_amt", is_return)

@@ -1,104 +1,87 @@
-"""Is the month's data complete? Volumes collected, and suppliers that appeared or dropped out.
-
-The reports compare each month in their input with the calendar month before it.
-"""
+"""Is the month's data complete? Volumes collected, and suppliers that appeared."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.codes import ITEM_KEY
-from tapledger.functions.months import first_day, month_plus, parse_day, shift_month, utc_day
+from tapledger.codes import SUPPLIER_MONTH
+from tapledger.functions.item_text import has_notation, is_valid_line, without_first_field
+from tapledger.functions.months import first_day, parse_day, utc_day
 from tapledger.functions.numbers import total
-from tapledger.functions.text import or_empty, replace_each
-from tapledger.operators.extraction import SUPPLIER_MONTH, screen_lines
-from tapledger.operators.masters import service_items
-from tapledger.operators.ranking import heaviest, listed, ranked, top_with_ties
-from tapledger.operators.scaling import join_lookup, materialize, stack
-from tapledger.operators.trader_lists import absent_the_month_before
-
-BUYER_MONTH = ["wr_dt", "byr_rgno"]
+from tapledger.functions.text import or_empty, yes_no
+from tapledger.operators.ranking import listed, top_with_ties
+from tapledger.operators.scaling import materialize
+from tapledger.operators.trader_lists import absent_from, as_next_month
 
 # Invoices are due this many days after the end of their month.
 FILING_DAYS = 10
 
 
-def _yes_no(condition: Column) -> Column:
-    return F.when(condition, "Y").otherwise("N")
-
-
-def _as_next_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("wr_dt", shift_month("wr_dt", 1))
+def _intake_figures() -> list[Column]:
+    return [
+        F.count("*").alias("line_cnt"),
+        F.count_distinct("iss_id").alias("invoice_cnt"),
+        total("sup_amt").alias("amt"),
+    ]
 
 
 def landing_summary(lines: DataFrame) -> DataFrame:
     """Lines, invoices, amount and late arrivals per feed and month."""
     is_late = utc_day("rcv_ts") > F.date_add(F.last_day(first_day("wr_dt")), FILING_DAYS)
-    return lines.groupBy("feed", "wr_dt").agg(
-        F.count("*").alias("line_cnt"),
-        F.count_distinct("iss_id").alias("invoice_cnt"),
-        total("sup_amt").alias("amt"),
-        F.count_if(is_late).alias("late_cnt"),
-    )
+    return lines.groupBy("feed", "wr_dt").agg(*_intake_figures(), F.count_if(is_late).alias("late_cnt"))
 
 
 def supplier_intake(lines: DataFrame) -> DataFrame:
     """Lines, invoices and amount per feed, month and supplier."""
-    return lines.groupBy("feed", *SUPPLIER_MONTH).agg(
-        F.count("*").alias("line_cnt"), F.count_distinct("iss_id").alias("invoice_cnt"), total("sup_amt").alias("amt")
-    )
+    return lines.groupBy("feed", *SUPPLIER_MONTH).agg(*_intake_figures())
 
 
 def daily_collection(lines: DataFrame) -> DataFrame:
     """Lines, notation lines with their amount, and late arrivals per feed and day of issue."""
-    dated = screen_lines(lines).select(
-        *("feed", "iss_dt", "sup_amt", "rcv_ts"),
-        parse_day(F.col("iss_dt")).alias("issued"),
-        (F.col("valid") & F.col("notation")).alias("counts"),
+    dated = lines.withColumns(
+        {"issued": parse_day(F.col("iss_dt")), "in_notation": is_valid_line() & has_notation(F.col("item_nm"))}
     )
     day = F.when(F.col("issued").isNull(), "unknown").otherwise(F.col("iss_dt"))
     return dated.groupBy("feed", day.alias("issue_day")).agg(
         F.count("*").alias("line_cnt"),
-        F.count_if("counts").alias("notation_cnt"),
-        total("sup_amt", F.col("counts")).alias("amt"),
+        F.count_if("in_notation").alias("notation_cnt"),
+        total("sup_amt", F.col("in_notation")).alias("amt"),
         F.count_if(F.datediff(utc_day("rcv_ts"), "issued") >= FILING_DAYS).alias("late_cnt"),
     )
 
 
-def collection_trend(lines: DataFrame, liquor: DataFrame) -> DataFrame:
+def collection_trend(lines: DataFrame, liquor: DataFrame, suppliers: DataFrame) -> DataFrame:
     """How many lines were collected in each month, and how much liquor trade was found in them."""
     collected = lines.groupBy("wr_dt").agg(F.count("*").alias("raw_cnt"))
+    supplying = suppliers.groupBy("wr_dt").agg(F.count("*").alias("sup_cnt"))
     found = liquor.groupBy("wr_dt").agg(
-        F.count("*").alias("liquor_cnt"),
-        F.count_distinct("sup_rgno").alias("sup_cnt"),
-        F.count_distinct("byr_rgno").alias("byr_cnt"),
-        F.sum("sup_amt").alias("amt"),
+        F.count("*").alias("liquor_cnt"), F.count_distinct("byr_rgno").alias("byr_cnt"), F.sum("sup_amt").alias("amt")
     )
-    return found.join(collected, "wr_dt").select(
-        *("wr_dt", "raw_cnt", "liquor_cnt"),
-        (F.col("liquor_cnt") / F.col("raw_cnt")).alias("liquor_ratio"),
-        *("sup_cnt", "byr_cnt", "amt"),
-        (F.col("liquor_cnt") / F.col("sup_cnt")).alias("lines_per_sup"),
+    liquor_count = F.col("liquor_cnt")
+    return (
+        found.join(collected, "wr_dt")
+        .join(supplying, "wr_dt")
+        .withColumn("liquor_ratio", liquor_count / F.col("raw_cnt"))
+        .withColumn("lines_per_sup", liquor_count / F.col("sup_cnt"))
+        .select("wr_dt", "raw_cnt", "liquor_cnt", "liquor_ratio", "sup_cnt", "byr_cnt", "amt", "lines_per_sup")
     )
 
 
-def new_supplier_report(liquor: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Suppliers that were absent the month before, with name, amount and their three largest items."""
+def new_supplier_report(liquor: DataFrame, suppliers: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Suppliers that were absent the calendar month before, with name, amount and their three largest items."""
     label = F.struct(or_empty("sup_nm").alias("sup_nm"), or_empty("sup_addr").alias("sup_addr"))
     by_text = materialize(
-        absent_the_month_before(liquor, liquor)
+        absent_from(liquor, as_next_month(suppliers))
         .groupBy(*SUPPLIER_MONTH, "item_nm")
         .agg(F.sum("sup_amt").alias("amt"), F.max(label).alias("label"))
     )
-    fields = F.rtrim(replace_each(F.col("item_nm"), {":": ";", ",": ";"}), F.lit(";"))
-    after_barcode = F.regexp_extract(fields, "(?s);(.*)", 1)
     top_items = (
         top_with_ties(by_text, SUPPLIER_MONTH, "amt", 3)
         .groupBy(*SUPPLIER_MONTH)
-        .agg(listed(after_barcode, "place", "item_nm").alias("top_items"))
+        .agg(listed(without_first_field(F.col("item_nm")), "place", "item_nm").alias("top_items"))
     )
-    first_time = _yes_no(F.col("since_ym") == F.col("wr_dt"))
+    first_time = yes_no(F.col("since_ym") == F.col("wr_dt"))
     return (
         by_text.groupBy(*SUPPLIER_MONTH)
         .agg(F.sum("amt").alias("amt"), F.max("label").alias("label"))
@@ -106,158 +89,3 @@ def new_supplier_report(liquor: DataFrame, vendors: DataFrame) -> DataFrame:
         .join(vendors.withColumnRenamed("rgno", "sup_rgno"), "sup_rgno", "left")
         .select(*SUPPLIER_MONTH, "label.*", "amt", first_time.alias("first_time"), "top_items")
     )
-
-
-def trade_pairs(liquor: DataFrame) -> DataFrame:
-    """Who sold to whom in each month, and for how much. The drop-out reports read this instead of the lines."""
-    keys = [*SUPPLIER_MONTH, "byr_rgno"]
-    by_spelling = liquor.groupBy(*keys, "sup_nm", "byr_nm").agg(F.sum("sup_amt").alias("amt"))
-    return materialize(
-        by_spelling.groupBy(*keys).agg(
-            F.sum("amt").alias("amt"), F.min("sup_nm").alias("sup_nm"), F.min("byr_nm").alias("byr_nm")
-        )
-    )
-
-
-def _broken_pairs(pairs: DataFrame) -> DataFrame:
-    """Last month's pairs of the suppliers that are missing now, dated by the month in which they are missed."""
-    present = pairs.select(*SUPPLIER_MONTH)
-    comparable = join_lookup(_as_next_month(pairs), present.select("wr_dt").distinct(), "wr_dt", "semi")
-    return join_lookup(comparable, present.distinct(), SUPPLIER_MONTH, "anti")
-
-
-def _buyer_trade(pairs: DataFrame) -> DataFrame:
-    """Each buyer's purchases from all suppliers in a month and in the one before; null where it made none."""
-    both = stack(
-        _as_next_month(pairs).select(*BUYER_MONTH, "byr_nm", F.col("amt").alias("before")),
-        pairs.select(*BUYER_MONTH, F.col("amt").alias("now")),
-    )
-    return both.groupBy(*BUYER_MONTH).agg(
-        F.min("byr_nm").alias("name_before"), F.sum("before").alias("before"), F.sum("now").alias("now")
-    )
-
-
-def missing_supplier_report(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Suppliers that dropped out of the liquor data, and how much of their buyers' trade is still seen.
-
-    A supplier that is still in the raw ``lines`` has only changed the way it writes its items.
-    """
-    raw_buyers = lines.select(*BUYER_MONTH).distinct().withColumn("buys", F.lit(True))
-    raw_suppliers = lines.select(*SUPPLIER_MONTH).distinct().withColumn("supplies", F.lit(True))
-    per_supplier = (
-        _broken_pairs(pairs)
-        .join(_buyer_trade(pairs), BUYER_MONTH, "left")
-        .join(raw_buyers, BUYER_MONTH, "left")
-        .groupBy(*SUPPLIER_MONTH)
-        .agg(
-            F.min("sup_nm").alias("sup_nm"),
-            total("amt").alias("prev_amt"),
-            F.count("byr_rgno").alias("byr_cnt"),
-            total("before").alias("byr_prev_amt"),
-            total("now").alias("byr_now_amt"),
-            F.count("now").alias("byr_now_cnt"),
-            F.count("buys").alias("byr_raw_cnt"),
-        )
-    )
-    return per_supplier.join(raw_suppliers, SUPPLIER_MONTH, "left").select(
-        *SUPPLIER_MONTH,
-        "sup_nm",
-        _yes_no(F.col("supplies")).alias("in_raw"),
-        *("prev_amt", "byr_cnt", "byr_prev_amt", "byr_now_amt", "byr_now_cnt", "byr_raw_cnt"),
-        F.try_divide("byr_now_amt", "byr_prev_amt").alias("amt_ratio"),
-        F.try_divide("byr_now_cnt", "byr_cnt").alias("cnt_ratio"),
-    )
-
-
-def missing_supplier_items(pairs: DataFrame, liquor: DataFrame) -> DataFrame:
-    """The three largest items of a missing supplier's buyers, in the month before and in the month itself."""
-    periods = F.create_map(F.lit("prev"), shift_month("wr_dt", -1), F.lit("now"), F.col("wr_dt"))
-    watched = materialize(
-        _broken_pairs(pairs).select(*SUPPLIER_MONTH, "byr_rgno", F.explode(periods).alias("period", "bought_in"))
-    )
-    buyer_month = ["bought_in", "byr_rgno"]
-    bought = (
-        join_lookup(liquor.withColumnRenamed("wr_dt", "bought_in"), watched.select(*buyer_month), buyer_month, "semi")
-        .groupBy(*buyer_month, "item_nm")
-        .agg(F.sum("sup_amt").alias("amt"))
-    )
-    keys = [*SUPPLIER_MONTH, "period"]
-    by_text = join_lookup(bought, watched, buyer_month).groupBy(*keys, "item_nm").agg(F.sum("amt").alias("amt"))
-    return top_with_ties(by_text, keys, "amt", 3)
-
-
-def _vanished_buyers(pairs: DataFrame) -> DataFrame:
-    gone = _buyer_trade(pairs).where(F.col("now").isNull())
-    return (
-        _broken_pairs(pairs)
-        .join(gone, BUYER_MONTH)
-        .select(*SUPPLIER_MONTH, "byr_rgno", or_empty("name_before").alias("byr_nm"), F.col("before").alias("prev_amt"))
-    )
-
-
-def lost_buyers(pairs: DataFrame) -> DataFrame:
-    """The buyers that vanished together with their supplier, placed by what they bought the month before."""
-    return ranked(_vanished_buyers(pairs), SUPPLIER_MONTH, "prev_amt")
-
-
-def lost_buyer_population(pairs: DataFrame, base: DataFrame, dictionary: DataFrame, items: DataFrame) -> DataFrame:
-    """How much trade in reported products is lost with each missing supplier, with its top buyers and products."""
-    lost = materialize(_vanished_buyers(pairs))
-    reported = service_items(items, "area", "trend", "matrix").select("item")
-    tags = join_lookup(dictionary.select(*ITEM_KEY, "item"), reported, "item", "semi")
-    last_seen = lost.select(shift_month("wr_dt", -1).alias("wr_dt"), "byr_rgno")
-    bought = (
-        join_lookup(join_lookup(base, last_seen, BUYER_MONTH, "semi"), tags, ITEM_KEY)
-        .groupBy(*BUYER_MONTH, "item")
-        .agg(F.sum("sup_amt").alias("amt"))
-    )
-    names = F.create_map(F.lit("top_buyers"), F.col("byr_nm"), F.lit("top_items"), F.col("item"))
-    ranking = [*SUPPLIER_MONTH, "ranking"]
-    entries = materialize(
-        lost.join(_as_next_month(bought), BUYER_MONTH)
-        .select(*SUPPLIER_MONTH, "amt", F.explode(names).alias("ranking", "name"))
-        .groupBy(*ranking, "name")
-        .agg(F.sum("amt").alias("amt"))
-    )
-    entry = F.concat_ws(" : ", "name", F.col("amt").cast("long").cast("string"))
-    texts = top_with_ties(entries, ranking, "amt", 5).groupBy(*ranking).agg(listed(entry, "place", "name").alias("text"))
-    amounts = entries.where(F.col("ranking") == "top_items").select(*SUPPLIER_MONTH, "amt")
-    return (
-        stack(lost.select(*SUPPLIER_MONTH), amounts, texts)
-        .groupBy(*SUPPLIER_MONTH)
-        .agg(
-            total("amt").alias("pop_amt"),
-            *(
-                or_empty(F.max(F.when(F.col("ranking") == name, F.col("text")))).alias(name)
-                for name in ("top_buyers", "top_items")
-            ),
-        )
-    )
-
-
-def supplier_drilldown(lines: DataFrame, liquor: DataFrame, base: DataFrame, supplier: str, month: str) -> DataFrame:
-    """Follow a supplier's buyers of the month before into ``month``: who stayed, who moved and who is gone."""
-    is_now, is_before = F.col("wr_dt") == month, F.col("wr_dt") == month_plus(month, -1)
-    is_supplier = F.col("sup_rgno") == supplier
-    buyers = materialize(base.where(is_before & is_supplier).select("byr_rgno").distinct())
-    trade = (
-        join_lookup(liquor.where(is_now | is_before), buyers, "byr_rgno", "semi")
-        .groupBy(*BUYER_MONTH, "sup_rgno")
-        .agg(F.sum("sup_amt").alias("amt"))
-        .groupBy("byr_rgno")
-        .agg(
-            total("amt", is_before).alias("prev_amt"),
-            total("amt", is_now).alias("now_amt"),
-            heaviest("sup_rgno", "amt", is_now).alias("main_sup"),
-            F.bool_or(is_now & is_supplier).alias("stayed"),
-        )
-    )
-    raw_buyers = lines.where(is_now).select("byr_rgno").distinct().withColumn("buys", F.lit(True))
-    status = (
-        F.when(F.col("stayed"), "stayed")
-        .when(F.col("main_sup").isNotNull(), "moved")
-        .when(F.col("buys"), "raw_only")
-        .otherwise("lost")
-    )
-    followed = trade.join(raw_buyers, "byr_rgno", "left")
-    return followed.select("byr_rgno", status.alias("status"), "prev_amt", "now_amt", "main_sup")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapledger.operators.scaling import join_lookup, materialize
+from tapledger.functions.months import month_number
+from tapledger.operators.scaling import lookup, materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -32,7 +33,7 @@ def top_with_ties(rows: DataFrame, keys: Sequence[str], weight: str, count: int)
 
 
 def listed(text: Column, *order: str) -> Column:
-    """Aggregate: the texts of a group that is already cut to its top rows, in order, separated by commas."""
+    """Aggregate: the non-null texts of a group that is already cut to its top rows, in order, with commas between."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("_text"))))["_text"], ", ")
 
 
@@ -49,10 +50,11 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
         .select(*rows.columns, F.spark_partition_id().alias("_run"), F.monotonically_increasing_id().alias("_row"))
     )
     earlier_runs = Window.partitionBy(*keys).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.zeroifnull(F.sum("_length").over(earlier_runs)) - F.col("_start") + 1
     offsets = (
         sorted_rows.groupBy(*keys, "_run")
-        .agg(F.count("*").alias("length"), F.min("_row").alias("start"))
-        .select(*keys, "_run", (F.zeroifnull(F.sum("length").over(earlier_runs)) - F.col("start") + 1).alias("_offset"))
+        .agg(F.count("*").alias("_length"), F.min("_row").alias("_start"))
+        .select(*keys, "_run", offset.alias("_offset"))
     )
     number = (F.col("_row") + F.col("_offset")).cast("int")
     return sorted_rows.join(offsets, [*keys, "_run"]).select(*rows.columns, number.alias(name))
@@ -62,10 +64,9 @@ def ranked(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Add ``place``: 1 plus the number of heavier rows of the same key, however large a key's group is."""
     in_order = numbered(rows, keys, [F.desc(weight)], "place")
     places = in_order.groupBy(*keys, weight).agg(F.min("place").alias("place"))
-    return join_lookup(in_order.drop("place"), places, [*keys, weight]).select(*rows.columns, "place")
+    return in_order.drop("place").join(lookup(places), [*keys, weight]).select(*rows.columns, "place")
 
 
-def earlier_value(value: Column | str, keys: Sequence[str], months_back: int = 1) -> Column:
-    """The value of the same key ``months_back`` calendar months before, in rows that are unique per key and month."""
-    number = F.col("wr_dt").substr(1, 4).cast("int") * 12 + F.col("wr_dt").substr(5, 2).cast("int")
-    return F.first(value).over(Window.partitionBy(*keys).orderBy(number).rangeBetween(-months_back, -months_back))
+def months_earlier(keys: Sequence[str], count: int = 1) -> WindowSpec:
+    """The window that holds a key's row of ``count`` calendar months before, in rows unique per key and month."""
+    return Window.partitionBy(*keys).orderBy(month_number("wr_dt")).rangeBetween(-count, -count)

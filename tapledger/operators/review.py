@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from math import inf
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.codes import ITEM_KEY, WHISKY
+from tapledger.functions.numbers import total
 from tapledger.functions.text import character_runs, or_empty
 from tapledger.operators.checks import count_report
 from tapledger.operators.dictionary import reviewed, unreviewed
 from tapledger.operators.graphs import connected_components
 from tapledger.operators.masters import service_items
 from tapledger.operators.ranking import heaviest
-from tapledger.operators.scaling import join_lookup, materialize
+from tapledger.operators.scaling import lookup, materialize
 from tapledger.settings import DEFAULTS, Settings
 
 _WHISKY_TYPE = "09"
 
+# The ranges of sizes in which reported beer, soju and whisky are sold.
+_REPORTED_SIZES = [(-inf, 200), (330, 375), (473, 560), (640, 640), (700, 700), (1000, inf)]
+
 # Type and size of wine and rice wine in their usual bottles, which no client reports on.
 _HARMLESS = [("06", 750.0), ("04", 720.0), ("04", 900.0)]
 
@@ -29,16 +37,19 @@ def review_sheet(base: DataFrame, dictionary: DataFrame, proposals: DataFrame) -
 
     A tag that differs from its barcode's usual one (``is_minor``) deserves a second look.
     """
+    per_code = [[*ITEM_KEY, "barcode"], [*ITEM_KEY, "type_cd"]]
+    is_barcode = F.col("is_barcode")
     spellings = (
-        base.groupBy(*ITEM_KEY, "barcode", "type_cd")
-        .agg(F.count("*").alias("lines"), F.sum("sup_amt").alias("amt"))
-        .groupBy(*ITEM_KEY, "barcode")
-        .agg(F.sum("lines").alias("lines"), F.sum("amt").alias("amt"), F.collect_set("type_cd").alias("types"))
-        .select("*", F.posexplode_outer("types").alias("position", "type_cd"))
+        base.groupingSets(per_code, *ITEM_KEY, "barcode", "type_cd")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("sup_amt").alias("amt"),
+            (F.grouping("barcode") == 0).alias("is_barcode"),
+        )
         .groupBy(*ITEM_KEY)
         .agg(
-            F.sum(F.when(F.zeroifnull("position") == 0, F.col("amt"))).alias("amt"),
-            or_empty(heaviest("barcode", "lines")).alias("barcode"),
+            total("amt", is_barcode).alias("amt"),
+            or_empty(heaviest("barcode", "lines", is_barcode)).alias("barcode"),
             F.array_join(F.sort_array(F.collect_set("type_cd")), " ").alias("types"),
         )
     )
@@ -55,13 +66,12 @@ def review_sheet(base: DataFrame, dictionary: DataFrame, proposals: DataFrame) -
         .groupBy("barcode")
         .agg(heaviest("item", "spellings").alias("most_item"))
     )
-    return join_lookup(tagged, usual, "barcode", "left").select(
-        *(*ITEM_KEY, "amt"),
-        F.when(F.col("confirmed").isNull(), "NEW").otherwise("OLD").alias("old_new"),
-        *("item", "barcode", "most_item"),
-        F.coalesce(F.col("item") != F.col("most_item"), F.lit(False)).alias("is_minor"),
-        "types",
-    )
+    flags = {
+        "old_new": F.when(F.col("confirmed").isNull(), "NEW").otherwise("OLD"),
+        "is_minor": F.coalesce(F.col("item") != F.col("most_item"), F.lit(False)),
+    }
+    flagged = tagged.join(lookup(usual), "barcode", "left").withColumns(flags)
+    return flagged.select(*ITEM_KEY, "amt", "old_new", "item", "barcode", "most_item", "is_minor", "types")
 
 
 def new_rows(sheet: DataFrame) -> DataFrame:
@@ -72,11 +82,8 @@ def new_rows(sheet: DataFrame) -> DataFrame:
 def review_priority(sheet: DataFrame, items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each new row of a :func:`review_sheet`, the first ``reason`` why a person must check it, if any."""
     size = F.col("item_sz")
-    # The sizes in which reported beer, soju and whisky are sold.
-    is_reported_size = (size <= 200) | size.between(330, 375) | size.between(473, 560) | size.isin(640, 700) | (size >= 1000)
-    is_harmless = F.lit(False)
-    for liquor_type, bottle in _HARMLESS:
-        is_harmless |= (F.col("types") == liquor_type) & (size == bottle)
+    is_reported_size = reduce(or_, (size.between(least, greatest) for least, greatest in _REPORTED_SIZES))
+    is_harmless = reduce(or_, ((F.col("types") == kind) & (size == bottle) for kind, bottle in _HARMLESS))
     reason = (
         F.when(F.abs("amt") >= settings.urgent_amount, "amount")
         .when(is_reported_size, "size")
@@ -85,7 +92,7 @@ def review_priority(sheet: DataFrame, items: DataFrame, settings: Settings = DEF
         .when(F.col("types").contains(_WHISKY_TYPE), "whisky_type")
         .when(~is_harmless, "default")
     )
-    grouped = join_lookup(new_rows(sheet), service_items(items, "trend").select("item", "group_cd"), "item", "left")
+    grouped = new_rows(sheet).join(lookup(service_items(items, "trend").select("item", "group_cd")), "item", "left")
     return grouped.select(*ITEM_KEY, "item", reason.alias("reason"), reason.isNotNull().alias("needs_check"))
 
 
@@ -119,7 +126,8 @@ def keyword_categories(keys: DataFrame, lists: DataFrame) -> DataFrame:
     )
     initials = keys.select(*ITEM_KEY, F.explode_outer(character_runs(F.col("clean_nm"), 1)).alias("initial"))
     best = F.min(F.when(F.col("clean_nm").contains(F.col("keyword")), F.col("choice")))
-    return join_lookup(initials, keywords.distinct(), "initial", "left").groupBy(*ITEM_KEY).agg(or_empty(best["val"]).alias("category"))
+    offered = initials.join(lookup(keywords.distinct()), "initial", "left")
+    return offered.groupBy(*ITEM_KEY).agg(or_empty(best["val"]).alias("category"))
 
 
 def barcode_clusters(base: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -131,18 +139,22 @@ def barcode_clusters(base: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     usage = materialize(base.select(*ITEM_KEY, F.nullif("barcode", F.lit("")).alias("barcode")).distinct())
     spellings = usage.groupBy(*ITEM_KEY).agg(F.min("barcode").alias("node"))
-    links = join_lookup(usage, spellings, ITEM_KEY).select("node", F.col("barcode").alias("neighbour"))
+    links = usage.join(lookup(spellings), ITEM_KEY).select("node", F.col("barcode").alias("neighbour"))
     members = materialize(
-        join_lookup(spellings, connected_components(links), "node", "left")
+        spellings.join(lookup(connected_components(links)), "node", "left")
         .join(reviewed(dictionary).select(*ITEM_KEY, "item"), ITEM_KEY, "left")
         .select(*ITEM_KEY, "item", F.coalesce("component", "node").alias("cluster"))
     )
     clusters = (
         members.where(F.col("cluster").isNotNull())
         .groupBy("cluster")
-        .agg(F.min(F.struct(*ITEM_KEY)).alias("root"), F.count("*").alias("keys"), F.count_distinct("item").alias("tags"))
+        .agg(
+            F.min(F.struct(*ITEM_KEY)).alias("root"),
+            F.count("*").alias("keys"),
+            F.count_distinct("item").alias("tags"),
+        )
     )
-    return join_lookup(members, clusters, "cluster", "left").select(
+    return members.join(lookup(clusters), "cluster", "left").select(
         *ITEM_KEY,
         F.coalesce("root.clean_nm", "clean_nm").alias("root_nm"),
         F.coalesce("root.item_sz", "item_sz").alias("root_sz"),

@@ -13,9 +13,9 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.text import replace_each
+from tapledger.functions.text import quoted, replace_each
 from tapledger.operators.masters import in_use
-from tapledger.operators.scaling import join_lookup, stack
+from tapledger.operators.scaling import stack
 
 SERVICE_GROUP = ["service_cd", "group_cd"]
 FILTER_USE = [*SERVICE_GROUP, "fltr_id"]
@@ -63,10 +63,10 @@ def _sound_filters(rules: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _describe(condition: Column) -> Column:
-    quoted = F.transform(
+    in_quotes = F.transform(
         condition["values"], lambda value: F.format_string('"%s"', replace_each(value, {"\\": "\\\\", '"': '\\"'}))
     )
-    values = F.array_join(quoted, ", ")
+    values = F.array_join(in_quotes, ", ")
     operand = F.when(condition["cnd_opr"].isin(*_LIST_OPERATORS), F.format_string("(%s)", values)).otherwise(values)
     return F.concat_ws(" ", condition["item_col_cd"], condition["cnd_opr"], operand)
 
@@ -83,7 +83,7 @@ def _candidates(items: DataFrame) -> DataFrame:
     return in_use(items).select(
         F.explode(F.array_distinct("services")).alias("service_cd"),
         *("group_cd", "item", _SIZE),
-        F.map_from_arrays(F.lit(names), F.array(*(F.col(f"`{name}`") for name in names))).alias("attributes"),
+        F.map_from_arrays(F.lit(names), F.array(*map(quoted, names))).alias("attributes"),
     )
 
 
@@ -119,20 +119,15 @@ def _matching_items(uses: DataFrame, rules: DataFrame, items: DataFrame) -> Data
     return tested.where(F.forall("conditions", _holds)).select(*uses.columns, "item")
 
 
-def filter_items(menus: DataFrame, rules: DataFrame, items: DataFrame) -> DataFrame:
-    """The products that each filter selects for a service and group, once however many menus share it."""
-    return _matching_items(menu_roles(menus).select(*FILTER_USE).distinct(), rules, items)
-
-
 def menu_items(menus: DataFrame, rules: DataFrame, items: DataFrame) -> DataFrame:
     """The products in each menu's denominator and numerator. Unknown and broken filters select nothing."""
-    return _matching_items(menu_roles(menus), rules, items).select("mn_id", "role_cd", "item")
+    return _matching_items(menu_roles(menus), rules, items).drop("fltr_id")
 
 
 def uncovered_items(menus: DataFrame, rules: DataFrame, items: DataFrame, tagged: DataFrame) -> DataFrame:
     """Products of the menu-driven services that no menu selects, with the trade that goes unreported."""
     offered = _candidates(items).where(F.col("service_cd").isin("area", "trend"))
-    uncovered = offered.join(filter_items(menus, rules, items), ["service_cd", "item"], "anti")
+    uncovered = offered.join(menu_items(menus, rules, items), ["service_cd", "item"], "anti")
     trade = tagged.groupBy("item").agg(F.count("*").alias("line_cnt"), F.sum("sup_amt").alias("amt"))
     return uncovered.join(trade, "item", "left").select("service_cd", "item", "group_cd", "line_cnt", "amt").fillna(0)
 
@@ -144,7 +139,8 @@ def dead_filters(menus: DataFrame, rules: DataFrame, items: DataFrame) -> DataFr
     sound_rules = rules.join(_sound_filters(rules, items), "fltr_id", "semi").select("fltr_id", *RULE).distinct()
     alone = F.struct("item_col_cd", "cnd_opr", F.array("cnd_val").alias("values"))
     stale = (
-        join_lookup(uses.join(sound_rules, "fltr_id"), _candidates(items), SERVICE_GROUP, "left")
+        uses.join(sound_rules, "fltr_id")
+        .join(_candidates(items), SERVICE_GROUP, "left")
         .groupBy(*FILTER_USE, *RULE)
         .agg(F.bool_or(_holds(alone)).alias("is_met"))
         .where(~F.col("is_met"))

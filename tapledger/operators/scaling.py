@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,27 +24,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the files behind the rows bound them to ``spark.tapledger.broadcastBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows, whose keys may be hot, to a master, list or aggregate with few rows per key.
+def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Prepare a master, list or aggregate to be the right side of a join with many rows whose keys may be hot.
 
-    The lookup is broadcast only if its size is within ``spark.tapledger.broadcastBytes``, so that
-    the rows stay where they are. The size comes from its files; where that bound is too loose, the
-    lookup is written out and measured. If it is really large, both sides are shuffled and adaptive
-    execution splits the partitions of hot keys. It can do so only when each side is a plain
-    shuffle, which reading the lookup back from a table ensures.
+    A lookup that :func:`fits_broadcast` is broadcast, so that the other side stays where it is.
+    ``bounded_by`` is a table known to be at least as large, whose size is then checked instead.
+    Where the bound is too loose, the lookup is written out and measured. If it is really large,
+    both sides are shuffled and adaptive execution splits the partitions of hot keys. It can do so
+    only when each side is a plain shuffle, which reading the lookup back from a table ensures.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if not _fits_broadcast(lookup):
-        lookup = materialize(lookup.select(*keys).distinct() if how in ("semi", "anti") else lookup)
-        if not _fits_broadcast(lookup):
-            rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-            return rows.join(lookup, keys, how)
-    return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(rows if bounded_by is None else bounded_by):
+        return F.broadcast(rows)
+    stored = materialize(rows)
+    if fits_broadcast(stored):
+        return F.broadcast(stored)
+    # Without this, Spark leaves a hot key whole where splitting it would cost the next step a shuffle.
+    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    return stored
+
+
+def full_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -52,13 +59,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left alone, adaptive execution would merge partitions by their size before that step.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(full_width(rows), *keys)
 
 
-def with_costly_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, but a later filter on the new columns does not evaluate them a second time."""
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def stack(*frames: DataFrame) -> DataFrame:

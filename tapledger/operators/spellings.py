@@ -19,7 +19,7 @@ from tapledger.codes import ITEM_KEY
 from tapledger.functions.text import character_runs
 from tapledger.operators.dictionary import reviewed
 from tapledger.operators.ranking import first_per_key
-from tapledger.operators.scaling import join_lookup, materialize, spread, stack
+from tapledger.operators.scaling import lookup, materialize, spread, stack
 
 MIN_SIMILARITY = 0.5
 
@@ -41,7 +41,7 @@ def _with_probes(new: DataFrame, known: DataFrame) -> DataFrame:
     rarity = F.row_number().over(Window.partitionBy(*ITEM_KEY).orderBy("count", "pair"))
     may_differ = F.col("length") - F.ceil(F.col("length") * MIN_SIMILARITY)
     return _with_pairs(
-        join_lookup(pairs, frequencies, ["item_sz", "pair"], "left")
+        pairs.join(lookup(frequencies), ["item_sz", "pair"], "left")
         .withColumn("rarity", rarity)
         .where((F.col("rarity") <= may_differ + 1) & F.col("count").isNotNull())
         .groupBy(*ITEM_KEY)
@@ -71,7 +71,7 @@ def _best_matches(new: DataFrame, probes: Column, known: DataFrame, signatures:
     probing = spread(new, *ITEM_KEY).select(*ITEM_KEY, "pairs", F.explode(probes).alias("signature"))
     shared = F.size(F.array_intersect("pairs", "match_pairs"))
     similarity = shared / (F.size("pairs") + F.size("match_pairs") - shared)
-    matches = join_lookup(probing, materialize(index), ["item_sz", "signature"]).select(
+    matches = probing.join(lookup(materialize(index)), ["item_sz", "signature"]).select(
         *ITEM_KEY, "match_nm", "item", similarity.alias("similarity")
     )
     return first_per_key(matches.where(F.col("similarity") >= at_least), ITEM_KEY, [F.desc("similarity"), "match_nm"])
@@ -90,7 +90,8 @@ def similar_spellings(keys: DataFrame, dictionary: DataFrame, exact_budget: int
         if crowded.isEmpty():
             break
         sure_from = (1 - _MISS_CHANCE ** (1 / _BANDS)) ** (1 / width)
-        same_size = spread(join_lookup(known, crowded.select("item_sz").distinct(), "item_sz", "semi"), *ITEM_KEY)
-        found.append(materialize(_best_matches(crowded, _band_hashes(width), same_size, _band_hashes(width), sure_from)))
+        same_size = spread(known.join(lookup(crowded.select("item_sz").distinct()), "item_sz", "semi"), *ITEM_KEY)
+        bands = _band_hashes(width)
+        found.append(materialize(_best_matches(crowded, bands, same_size, bands, sure_from)))
         waiting = waiting.join(found[-1], ITEM_KEY, "anti")
     return stack(*found, _best_matches(waiting, F.col("probes"), known, F.col("pairs"), MIN_SIMILARITY))

@@ -14,7 +14,7 @@ from tapledger.codes import ITEM_KEY
 from tapledger.functions.text import character_runs
 from tapledger.operators.dictionary import reviewed, unreviewed
 from tapledger.operators.ranking import first_per_key
-from tapledger.operators.scaling import join_lookup, materialize, spread
+from tapledger.operators.scaling import lookup, materialize, spread
 
 # How much each kind of feature counts. The runs of one name overlap, so each says little that is new.
 _IMPORTANCE = {"name": 0.35, "size": 2.0, "barcode": 1.0, "type": 0.5, "price": 0.5}
@@ -51,11 +51,12 @@ def _features(spellings: DataFrame) -> DataFrame:
 
 def train(dictionary: DataFrame) -> DataFrame:
     """The ``weight`` with which each feature speaks for each tag, learnt from the reviewed rows."""
-    counts = materialize(_features(reviewed(dictionary)).groupBy("kind", "value", "item").agg(F.count("*").alias("both")))
+    examples = _features(reviewed(dictionary))
+    counts = materialize(examples.groupBy("kind", "value", "item").agg(F.count("*").alias("both")))
     is_prior = F.col("kind") == _PRIOR
     per_tag = counts.where(is_prior).select("item", F.col("both").alias("with_tag"))
     with_feature = F.sum("both").over(Window.partitionBy("kind", "value"))
-    totals = join_lookup(counts, per_tag, "item").withColumns(
+    totals = counts.join(lookup(per_tag), "item").withColumns(
         {"with_feature": with_feature, "spellings": per_tag.agg(F.sum("with_tag")).scalar()}
     )
     lift = (F.col("both") / F.col("with_tag")) / (F.col("with_feature") / F.col("spellings"))
@@ -66,12 +67,19 @@ def train(dictionary: DataFrame) -> DataFrame:
 
 def tag_probabilities(spellings: DataFrame, model: DataFrame) -> DataFrame:
     """The ``probability`` of each tag for each spelling, which needs its key, barcode, type and price."""
-    evidence = _features(spread(spellings.select(*ITEM_KEY, "barcode", "type_cd", "item_up"), *ITEM_KEY))
-    scores = join_lookup(evidence, model, ["kind", "value"]).groupBy(*ITEM_KEY, "item").agg(F.sum("weight").alias("score"))
-    all_tags = Window.partitionBy(*ITEM_KEY)
+    # Every spelling meets thousands of weights, and a single packed key is much cheaper to group by.
+    packed = spread(spellings.withColumn("spelling", F.struct(*ITEM_KEY)), "spelling")
+    scores = (
+        _features(packed)
+        .select("spelling", "kind", "value")
+        .join(lookup(model), ["kind", "value"])
+        .groupBy("spelling", "item")
+        .agg(F.sum("weight").alias("score"))
+    )
+    all_tags = Window.partitionBy("spelling")
     odds = F.exp((F.col("score") - F.max("score").over(all_tags)) / _WEIGHT_SCALE) * _ODDS_SCALE
     probability = F.col("odds") / F.sum(F.col("odds").cast("long")).over(all_tags)
-    return scores.withColumn("odds", odds).select(*ITEM_KEY, "item", probability.alias("probability"))
+    return scores.withColumn("odds", odds).select("spelling.*", "item", probability.alias("probability"))
 
 
 def predict_tags(spellings: DataFrame, model: DataFrame) -> DataFrame:

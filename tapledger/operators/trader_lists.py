@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapledger.codes import SUPPLIER_MONTH
 from tapledger.functions.months import shift_month
-from tapledger.operators.extraction import SUPPLIER_MONTH, liquor_lines_by_exclusion, notation_lines
+from tapledger.functions.text import or_empty
+from tapledger.operators.extraction import liquor_lines_by_exclusion, notation_lines
 from tapledger.operators.masters import listed_codes
 from tapledger.operators.ranking import listed
-from tapledger.operators.scaling import join_lookup, materialize, stack
+from tapledger.operators.scaling import lookup, materialize, stack
 
 EXCLUSION_LISTS = ("non_liquor", "cleared_item")
 
@@ -34,11 +36,10 @@ def opening_vendors(lists: DataFrame) -> DataFrame:
     return listed_codes(lists, "vendor", column="rgno").withColumn("since_ym", F.lit(None).cast("string"))
 
 
-def extend_vendors(vendors: DataFrame, liquor: DataFrame) -> DataFrame:
-    """Add the suppliers of liquor lines to the wholesalers, each with its first month. Nobody ever leaves."""
-    suppliers = liquor.select(F.col("sup_rgno").alias("rgno"), F.col("wr_dt").alias("since_ym"))
-    first_month = F.nullif(F.min(F.zeroifnull(F.col("since_ym").cast("int"))), F.lit(0))
-    return stack(vendors, suppliers).groupBy("rgno").agg(F.lpad(first_month.cast("string"), 6, "0").alias("since_ym"))
+def extend_vendors(vendors: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Add each month's liquor suppliers to the wholesalers, with their first month. Nobody ever leaves."""
+    entries = stack(vendors.select("rgno", "since_ym"), suppliers.select("sup_rgno", "wr_dt").toDF("rgno", "since_ym"))
+    return entries.groupBy("rgno").agg(F.nullif(F.min(or_empty("since_ym")), F.lit("")).alias("since_ym"))
 
 
 def vendors_by_month(vendors: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -47,7 +48,9 @@ def vendors_by_month(vendors: DataFrame, months: Sequence[str]) -> DataFrame:
     return dated.where(F.col("since_ym").isNull() | (F.col("since_ym") <= F.col("wr_dt")))
 
 
-def retailer_changes(retailers: DataFrame, vendors: DataFrame, on_premise: DataFrame, months: Sequence[str]) -> DataFrame:
+def retailer_changes(
+    retailers: DataFrame, vendors: DataFrame, on_premise: DataFrame, months: Sequence[str]
+) -> DataFrame:
     """Roll the retailer list through the months: buyers join it, and those who turn wholesaler leave for good.
 
     A company's first purchase and the month it became a wholesaler decide its whole history, so all
@@ -79,13 +82,15 @@ def change_counts(changes: DataFrame) -> DataFrame:
 
 
 def _pending_lines(lines: DataFrame, lists: DataFrame) -> DataFrame:
-    excluded = join_lookup(lines, listed_codes(lists, "non_liquor", column="sup_rgno"), "sup_rgno", "semi")
-    cleared = listed_codes(lists, "cleared_item", column="item_nm")
-    return join_lookup(notation_lines(excluded), cleared, "item_nm", "anti")
+    return (
+        notation_lines(lines)
+        .join(lookup(listed_codes(lists, "non_liquor", column="sup_rgno")), "sup_rgno", "semi")
+        .join(lookup(listed_codes(lists, "cleared_item", column="item_nm")), "item_nm", "anti")
+    )
 
 
 def exclusion_review_items(lines: DataFrame, lists: DataFrame) -> DataFrame:
-    """Texts in liquor notation that excluded suppliers sold and nobody has cleared: they may sell liquor after all."""
+    """Texts in the notation that excluded suppliers sold and nobody has cleared: they may be liquor after all."""
     return (
         _pending_lines(lines, lists)
         .groupBy("wr_dt", "item_nm")
@@ -103,33 +108,36 @@ def exclusion_list_changes(lines: DataFrame, lists: DataFrame) -> DataFrame:
     def entries(rows: DataFrame, list_name: str, code: str, action: str) -> DataFrame:
         return rows.select(F.lit(list_name).alias("list_cd"), F.col(code).alias("code"), F.lit(action).alias("action"))
 
-    pending = _pending_lines(lines, lists).select("sup_rgno", "item_nm")
-    liquor_texts = listed_codes(lists, "liquor_item", column="item_nm")
+    pending = materialize(_pending_lines(lines, lists).select("sup_rgno", "item_nm").distinct())
+    liquor_texts = lookup(listed_codes(lists, "liquor_item", column="item_nm"))
     to_exclude = lists.where(F.col("list_cd") == "non_liquor_add")
-    says_nobody = to_exclude.where(F.col("code").isin(*_NOBODY)).select("list_cd")
-    sold = join_lookup(lines, to_exclude.select(F.col("code").alias("sup_rgno")), "sup_rgno", "semi")
+    says_nobody = lookup(to_exclude.where(F.col("code").isin(*_NOBODY)).select("list_cd"))
+    sold = lines.join(lookup(to_exclude.select(F.col("code").alias("sup_rgno"))), "sup_rgno", "semi")
     actions = stack(
         lists.where(F.col("list_cd").isin(*EXCLUSION_LISTS)).select("list_cd", "code", F.lit("keep").alias("action")),
-        entries(join_lookup(pending, liquor_texts, "item_nm", "semi"), "non_liquor", "sup_rgno", "release"),
-        entries(join_lookup(to_exclude, says_nobody, "list_cd", "anti"), "non_liquor", "code", "add"),
-        entries(join_lookup(pending, liquor_texts, "item_nm", "anti"), "cleared_item", "item_nm", "add"),
+        entries(pending.join(liquor_texts, "item_nm", "semi"), "non_liquor", "sup_rgno", "release"),
+        entries(to_exclude.join(says_nobody, "list_cd", "anti"), "non_liquor", "code", "add"),
+        entries(pending.join(liquor_texts, "item_nm", "anti"), "cleared_item", "item_nm", "add"),
         entries(sold.where(F.col("item_nm").isNotNull()), "cleared_item", "item_nm", "add"),
     )
     keep, release, add = (F.bool_or(F.col("action") == action) for action in ("keep", "release", "add"))
     return actions.groupBy("list_cd", "code").agg(_outcome(keep, add | (keep & ~release)).alias("outcome"))
 
 
-def absent_the_month_before(rows: DataFrame, liquor: DataFrame) -> DataFrame:
-    """The rows whose supplier has no liquor line in the month before, provided that month has any."""
-    earlier = liquor.select(*SUPPLIER_MONTH).distinct().withColumn("wr_dt", shift_month("wr_dt", 1))
-    earlier = materialize(earlier)
-    comparable = join_lookup(rows, earlier.select("wr_dt").distinct(), "wr_dt", "semi")
-    return join_lookup(comparable, earlier, SUPPLIER_MONTH, "anti")
+def as_next_month(rows: DataFrame) -> DataFrame:
+    """The rows dated one month later, to be compared with that month's."""
+    return rows.withColumn("wr_dt", shift_month("wr_dt", 1))
+
+
+def absent_from(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The rows whose supplier is not among their month's ``suppliers``, provided that the month has any."""
+    comparable = rows.join(lookup(suppliers.select("wr_dt").distinct()), "wr_dt", "semi")
+    return comparable.join(lookup(suppliers), SUPPLIER_MONTH, "anti")
 
 
-def new_supplier_samples(lines: DataFrame, liquor: DataFrame, lists: DataFrame) -> DataFrame:
+def new_supplier_samples(lines: DataFrame, suppliers: DataFrame, lists: DataFrame) -> DataFrame:
     """A few item texts of each would-be new liquor supplier, from which a person can tell its real trade."""
-    newcomers = absent_the_month_before(liquor_lines_by_exclusion(lines, lists), liquor)
+    newcomers = absent_from(liquor_lines_by_exclusion(lines, lists), as_next_month(suppliers))
     position = F.row_number().over(Window.partitionBy(*SUPPLIER_MONTH).orderBy("item_nm"))
     return (
         newcomers.select(*SUPPLIER_MONTH, "item_nm")

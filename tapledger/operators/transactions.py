@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.codes import BEER, WHISKY
+from tapledger.codes import BEER, BUYER_MONTH, WHISKY
 from tapledger.operators.masters import service_items
 from tapledger.operators.ranking import numbered
-from tapledger.operators.scaling import join_lookup
+from tapledger.operators.scaling import lookup
 
 # The client's code for on-premise use.
 _USE_CODE = "2"
-_LINE_ORDER = ["iss_dt", "iss_id", "item_no", "item", "cnt", "item_up", "sup_amt", "tax_amt"]
+_PRODUCT = ["item", "item_id", "vsl_size", "use_cd", "kind"]
+_FIGURES = ["cnt", "item_up", "sup_amt", "tax_amt"]
+_LINE_ORDER = ["iss_dt", "iss_id", "item_no", "item", *_FIGURES]
 
 
 def distributor_products(items: DataFrame, distributor: str) -> DataFrame:
@@ -21,16 +23,12 @@ def distributor_products(items: DataFrame, distributor: str) -> DataFrame:
     is_listed = (F.col("group_cd") == BEER) | (is_whisky & F.col("item_id").isNotNull())
     kind = F.when(is_whisky & ~F.col("prod_cd").eqNullSafe("import"), "L").otherwise("N")
     products = service_items(items, "trend").where(is_listed & (F.col("dist_nm") == distributor))
-    return products.select("item", "item_id", "vsl_size", kind.alias("kind"))
+    return products.withColumns({"use_cd": F.lit(_USE_CODE), "kind": kind}).select(*_PRODUCT)
 
 
 def transaction_feed(tagged: DataFrame, items: DataFrame, distributor: str) -> DataFrame:
     """The lines of a distributor's products, numbered (``seq``) per month and buyer in date order."""
-    lines = join_lookup(tagged, distributor_products(items, distributor), "item")
-    lines = lines.withColumn("cnt", F.col("item_qt").cast("long"))
-    keys = ["wr_dt", "byr_rgno"]
-    return numbered(lines.select(*keys, *_LINE_ORDER, "item_id", "vsl_size", "kind"), keys, _LINE_ORDER, "seq").select(
-        *(*keys, "seq", "iss_dt", "item", "item_id", "vsl_size"),
-        F.lit(_USE_CODE).alias("use_cd"),
-        *("kind", "cnt", "item_up", "sup_amt", "tax_amt"),
-    )
+    products = lookup(distributor_products(items, distributor))
+    lines = tagged.join(products, "item", "semi").withColumn("cnt", F.col("item_qt").cast("long"))
+    in_order = numbered(lines.select(*BUYER_MONTH, *_LINE_ORDER), BUYER_MONTH, _LINE_ORDER, "seq")
+    return in_order.join(products, "item").select(*BUYER_MONTH, "seq", "iss_dt", *_PRODUCT, *_FIGURES)

@@ -6,24 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.codes import NATION, WHISKY, WHOLE_AREA
-from tapledger.functions.months import fiscal_labels, fiscal_period, fiscal_year
+from tapledger.functions.months import fiscal_labels, fiscal_period, fiscal_year_start
 from tapledger.functions.numbers import half_up, percent
-from tapledger.operators.cells import MenuBook, basket_cells, menu_cells
+from tapledger.operators.cells import ShareBook, basket_cells, pair_roles, roll_up, share_totals
 from tapledger.operators.masters import service_menus
-from tapledger.operators.ranking import earlier_value
-from tapledger.operators.scaling import join_lookup, stack
+from tapledger.operators.ranking import months_earlier
+from tapledger.operators.scaling import lookup, stack
 from tapledger.settings import DEFAULTS, Settings
 
 TREND_AREA = ["addr_lvl", "addr1", "addr2", "addr3"]
 MENU_AREA = ["mn_id", *TREND_AREA]
 MEASURES = ["qt", "amt", "bottle", "deal"]
 
-_LEVELS = {
-    "nation": (),
-    "province": ("addr1",),
-    "city": ("addr1", "addr2"),
-    "neighbourhood": ("addr1", "addr2", "addr3"),
-}
+_SUMS = {"qt": "volume", "amt": "sup_amt", "bottle": "item_qt"}
+_WHOLE_NATION = {"addr1": NATION, "addr2": WHOLE_AREA, "addr3": WHOLE_AREA}
 _DISPLAY_AREA = ["mn_id", "addr_lvl", "addr1", "addr2", "address"]
 _WEB_COLUMNS = {"data_qt": "qt", "data_amt": "amt", "data_dealer": "deal"}
 
@@ -34,17 +30,20 @@ _AMOUNT_UNIT = 1_000_000
 _NO_FIGURE = "-"
 
 
-def trend_totals(mart: DataFrame, book: MenuBook) -> DataFrame:
-    """Each menu's market and own volume, amount, bottles and buyers (``deal``) at four area levels.
+def _area_at(depth: int) -> Column:
+    """The area named by the first ``depth`` parts of ``area``. The nation and the provinces are both level 0."""
+    parts = [
+        (F.col("area")[name] if index < depth else F.lit(whole)).alias(name)
+        for index, (name, whole) in enumerate(_WHOLE_NATION.items())
+    ]
+    return F.struct(F.lit(max(depth - 1, 0)).alias("addr_lvl"), *parts)
 
-    The client numbers both the nation and the provinces as level 0.
-    """
-    cells = basket_cells(mart, book.baskets, "byr_rgno", {"qt": "volume", "amt": "sup_amt", "bottle": "item_qt"}, _LEVELS)
-    level_number = F.when(F.col("lvl") == "neighbourhood", 2).when(F.col("lvl") == "city", 1).otherwise(0)
-    labelled = cells.withColumns({"addr_lvl": level_number, "deal": F.col("com")}).fillna(
-        {"addr1": NATION, "addr2": WHOLE_AREA, "addr3": WHOLE_AREA}
-    )
-    return menu_cells(labelled, book, TREND_AREA, MEASURES)
+
+def trend_totals(mart: DataFrame, book: ShareBook) -> DataFrame:
+    """Each menu's market and own volume, amount, bottles and buyers (``deal``) at four area levels."""
+    neighbourhoods = basket_cells(mart, book, "byr_rgno", _SUMS, list(_WHOLE_NATION)).withColumnRenamed("com", "deal")
+    cells = roll_up(neighbourhoods, [_area_at(depth) for depth in range(len(_WHOLE_NATION) + 1)])
+    return share_totals(cells, book).drop("crtn_ym").withColumnRenamed("group_cd", "mn_type_cd")
 
 
 def trend_shares(totals: DataFrame) -> DataFrame:
@@ -52,74 +51,66 @@ def trend_shares(totals: DataFrame) -> DataFrame:
 
     Returns can push a share outside 0 to 100 or a market below zero; such months have no gap.
     """
+    month_before = months_earlier(MENU_AREA)
     columns = []
     for measure in MEASURES:
         market, own = F.col(f"{measure}_market"), F.col(f"{measure}_own")
         share = percent(own, market)
         comparable = F.when((market > 0) & share.between(0, 100), share)
-        gap = comparable - earlier_value(comparable, MENU_AREA)
+        gap = comparable - F.first(comparable).over(month_before)
         columns += [market, own, share.alias(f"{measure}_som"), gap.alias(f"{measure}_gap")]
-    return totals.select("wr_dt", *MENU_AREA, *columns)
+    return totals.select("wr_dt", *MENU_AREA, *columns, "mn_type_cd")
 
 
-def national_shares(item_totals: DataFrame, book: MenuBook) -> DataFrame:
+def national_shares(item_totals: DataFrame, members: DataFrame) -> DataFrame:
     """Each menu's national volume and amount shares, from ``qt`` and ``amt`` per month and product."""
-    measures = ["qt", "amt"]
-    paired = menu_cells(join_lookup(item_totals, book.baskets, "item"), book, [], measures)
-    figures = [
-        column
-        for name in measures
-        for column in (f"{name}_market", f"{name}_own", percent(f"{name}_own", f"{name}_market").alias(f"{name}_som"))
-    ]
-    return paired.select("wr_dt", "mn_id", *figures)
+    keys, measures = ["wr_dt", "mn_id"], ["qt", "amt"]
+    figures = []
+    for name in measures:
+        figures += [f"{name}_market", f"{name}_own", percent(f"{name}_own", f"{name}_market").alias(f"{name}_som")]
+    return pair_roles(item_totals.join(members, "item"), keys, measures).select(*keys, *figures)
+
+
+def combined_members(menus: DataFrame) -> DataFrame:
+    """The menus (``mn_id``) that each combined menu (``combined_id``) adds up."""
+    members = F.explode(F.array_distinct("sum_of")).alias("mn_id")
+    return service_menus(menus, "trend").select(F.col("mn_id").alias("combined_id"), members)
 
 
 def combined_menus(totals: DataFrame, menus: DataFrame) -> DataFrame:
     """Menus that are the sum of other menus' numerators. A buyer of two members counts twice."""
-    members = service_menus(menus, "trend").select(
-        F.col("mn_id").alias("combined_id"), F.explode(F.array_distinct("sum_of")).alias("mn_id")
-    )
     return (
-        join_lookup(totals, members, "mn_id")
+        totals.join(lookup(combined_members(menus)), "mn_id")
         .groupBy("wr_dt", F.col("combined_id").alias("mn_id"), *TREND_AREA)
         .agg(*(F.sum(f"{measure}_own").alias(f"{measure}_own") for measure in MEASURES))
     )
 
 
-def with_menu_type(shares: DataFrame, menus: DataFrame) -> DataFrame:
-    """Add each menu's product group as ``mn_type_cd``."""
-    return join_lookup(shares, menus.select("mn_id", "mn_type_cd"), "mn_id", "left")
-
-
 def fiscal_year_to_date(shares: DataFrame, month: str) -> DataFrame:
     """The shares of ``month`` ('current') and of its fiscal year's earlier months ('history').
 
     A menu and area that earlier years had and this year's history lacks gets a 'skeleton' row
     without figures, so that it does not disappear from the client's screens.
     """
-    is_this_year, is_past = fiscal_year("wr_dt") == fiscal_labels(month)[0], F.col("wr_dt") < month
-    dated = shares.where(is_this_year & (F.col("wr_dt") <= month)).withColumns(
+    year_start, is_past = fiscal_year_start(month), F.col("wr_dt") < month
+    dated = shares.where(F.col("wr_dt").between(year_start, month)).withColumns(
         {"period": fiscal_period("wr_dt"), "kind": F.when(is_past, "history").otherwise("current")}
     )
     skeleton = (
         shares.where(is_past)
         .groupBy(*MENU_AREA, "mn_type_cd")
-        .agg(F.bool_or(is_this_year).alias("is_seen"))
-        .where(~F.col("is_seen"))
+        .agg(F.bool_and(F.col("wr_dt") < year_start).alias("is_dormant"))
+        .where("is_dormant")
         .select(*MENU_AREA, "mn_type_cd", F.lit("").alias("period"), F.lit("skeleton").alias("kind"))
     )
     return stack(dated.drop("wr_dt"), skeleton)
 
 
-def _address() -> Column:
-    return F.elt(F.col("addr_lvl") + 1, "addr1", "addr2", "addr3").alias("address")
-
-
 def _two_decimals(value: Column) -> Column:
     return half_up(value).cast("string")
 
 
-def trend_export(shares: DataFrame, menus: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def trend_export(shares: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The shares as the client reads them: fiscal periods, its units, two-decimal text, and masking."""
     volume_unit = F.when(F.col("mn_type_cd") == WHISKY, _WHISKY_UNIT).otherwise(_BEER_UNIT)
     market_texts = {
@@ -135,32 +126,25 @@ def trend_export(shares: DataFrame, menus: DataFrame, settings: Settings = DEFAU
         share_text = F.when(market != 0, _two_decimals(share)).when(own == 0, "NaN").otherwise("Infinity")
         for figure, text in {"market": market_text, "som": share_text, "gap": _two_decimals(gap)}.items():
             figures.append(F.coalesce(F.when(is_open, text), F.lit(_NO_FIGURE)).alias(f"{measure}_{figure}"))
-    return with_menu_type(shares, menus).select(
-        fiscal_period("wr_dt").alias("period"), "mn_id", "addr_lvl", "addr1", "addr2", _address(), *figures
-    )
+    displayed = shares.withColumn("address", F.elt(F.col("addr_lvl") + 1, "addr1", "addr2", "addr3"))
+    return displayed.select("wr_dt", fiscal_period("wr_dt").alias("period"), *_DISPLAY_AREA, *figures)
 
 
-def web_view(shares: DataFrame, menus: DataFrame, month: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per menu and area seen up to ``month``, with the fiscal year's periods as JSON per measure."""
-    year = fiscal_labels(month)[0]
-    to_date, is_this_year = shares.where(F.col("wr_dt") <= month), fiscal_year("wr_dt") == year
-    this_year = trend_export(to_date.where(is_this_year), menus, settings)
-    earlier_years = to_date.where(~is_this_year).select("mn_id", "addr_lvl", "addr1", "addr2", _address())
+def web_view(exported: DataFrame, month: str) -> DataFrame:
+    """One row per menu and area of :func:`trend_export` up to ``month``, with this fiscal year's periods as JSON."""
 
     def cell(measure: str) -> Column:
         return F.struct(*(F.col(f"{measure}_{name}").alias(name.upper()) for name in ("market", "som", "gap")))
 
     entry = F.struct("period", *(cell(measure).alias(measure) for measure in _WEB_COLUMNS.values()))
-    by_area = (
-        stack(this_year.select(*_DISPLAY_AREA, entry.alias("entry")), earlier_years)
+    this_year = F.collect_list(F.when(F.col("wr_dt") >= fiscal_year_start(month), entry))
+    texts = [
+        F.to_json(F.map_from_arrays("periods.period", f"periods.{measure}")).alias(name)
+        for name, measure in _WEB_COLUMNS.items()
+    ]
+    return (
+        exported.where(F.col("wr_dt") <= month)
         .groupBy(*_DISPLAY_AREA)
-        .agg(F.sort_array(F.collect_list("entry")).alias("periods"))
-    )
-    return by_area.select(
-        *_DISPLAY_AREA,
-        F.lit(year).alias("fiscal_year"),
-        *(
-            F.to_json(F.map_from_arrays("periods.period", f"periods.{measure}")).alias(name)
-            for name, measure in _WEB_COLUMNS.items()
-        ),
+        .agg(F.sort_array(this_year).alias("periods"))
+        .select(*_DISPLAY_AREA, F.lit(fiscal_labels(month).year).alias("fiscal_year"), *texts)
     )

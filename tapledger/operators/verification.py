@@ -13,7 +13,7 @@ from tapledger.functions.months import shift_month
 from tapledger.functions.numbers import total
 from tapledger.functions.text import or_empty
 from tapledger.operators.checks import row_presence
-from tapledger.operators.ranking import earlier_value
+from tapledger.operators.ranking import months_earlier
 from tapledger.operators.scaling import stack
 from tapledger.settings import DEFAULTS, Settings
 
@@ -26,7 +26,10 @@ def population_facts(area: DataFrame, trend: DataFrame, matrix: DataFrame, setti
     def facts(mart: DataFrame, population: Column, maker: str, own: str, amount: str) -> DataFrame:
         return mart.select(
             population.alias("pop"),
-            *("wr_dt", "sup_rgno", "byr_rgno", "volume"),
+            "wr_dt",
+            "sup_rgno",
+            "byr_rgno",
+            "volume",
             F.col(amount).alias("amount"),
             F.col(maker).alias("maker"),
             (F.col(maker) == own).alias("is_own"),
@@ -55,18 +58,15 @@ def population_totals(facts: DataFrame) -> DataFrame:
 
 def changes_since(totals: DataFrame, months_back: int) -> DataFrame:
     """The :func:`population_totals` beside those of ``months_back`` months earlier, where both exist."""
-    earlier = {
-        f"prev_{name}": earlier_value(name, ["pop", "measure"], months_back) for name in ("total", "own", "own_share")
-    }
+    then = months_earlier(["pop", "measure"], months_back)
+    earlier = {f"prev_{name}": F.first(name).over(then) for name in ("total", "own", "own_share")}
     changes = [
-        F.try_divide(F.col(name) - F.col(f"prev_{name}"), f"prev_{name}").alias(f"{name}_change") for name in ("total", "own")
+        F.try_divide(F.col("total") - F.col("prev_total"), "prev_total").alias("total_change"),
+        F.try_divide(F.col("own") - F.col("prev_own"), "prev_own").alias("own_change"),
+        (F.col("own_share") - F.col("prev_own_share")).alias("share_diff"),
     ]
     compared = totals.withColumns(earlier).where(F.col("prev_total").isNotNull())
-    return compared.select(
-        *(*_POPULATION_MONTH, "measure", "prev_total", "total", "prev_own", "own"),
-        *changes,
-        (F.col("own_share") - F.col("prev_own_share")).alias("share_diff"),
-    )
+    return compared.select(*_POPULATION_MONTH, "measure", "prev_total", "total", "prev_own", "own", *changes)
 
 
 def retention(facts: DataFrame) -> DataFrame:
@@ -76,20 +76,26 @@ def retention(facts: DataFrame) -> DataFrame:
     """
     sides = F.create_map(F.lit("sup"), F.col("sup_rgno"), F.lit("byr"), F.col("byr_rgno"))
     parts = {"volume": None, "own": F.col("is_own"), "other": ~F.col("is_own")}
+    company_before = months_earlier(["pop", "side", "rgno"])
     per_company = (
         facts.select("*", F.explode(sides).alias("side", "rgno"))
         .groupBy(*_POPULATION_MONTH, "side", "rgno")
         .agg(*(total("volume", where).alias(name) for name, where in parts.items()))
-        .withColumns({f"prev_{name}": earlier_value(name, ["pop", "side", "rgno"]) for name in parts})
+        .withColumns({f"prev_{name}": F.first(name).over(company_before) for name in parts})
     )
     is_supplier, is_common = F.col("side") == "sup", F.col("prev_volume").isNotNull()
     common_buyer = is_common & ~is_supplier
+    growth = [
+        F.try_divide(total(name, common_buyer), total(f"prev_{name}", common_buyer)).alias(f"{name}_ratio")
+        for name in parts
+    ]
     ratios = per_company.groupBy(*_POPULATION_MONTH).agg(
         F.try_divide(F.count_if(is_common & is_supplier), F.count_if(is_supplier)).alias("sup_ratio"),
         F.try_divide(total("volume", common_buyer), total("volume", ~is_supplier)).alias("common_share"),
-        *(F.try_divide(total(name, common_buyer), total(f"prev_{name}", common_buyer)).alias(f"{name}_ratio") for name in parts),
+        *growth,
     )
-    return ratios.withColumn("before", earlier_value("wr_dt", ["pop"])).where(F.col("before").isNotNull()).drop("before")
+    follows_a_month = F.count("*").over(months_earlier(["pop"])) > 0
+    return ratios.withColumn("is_comparable", follows_a_month).where("is_comparable").drop("is_comparable")
 
 
 def maker_share_drift(facts: DataFrame) -> DataFrame:
@@ -110,14 +116,17 @@ def maker_share_drift(facts: DataFrame) -> DataFrame:
     )
 
 
-def changed_menus(old_shares: DataFrame, new_shares: DataFrame, old_items: DataFrame, new_items: DataFrame) -> DataFrame:
+def changed_menus(
+    old_shares: DataFrame, new_shares: DataFrame, old_items: DataFrame, new_items: DataFrame
+) -> DataFrame:
     """The menus whose result rows differ between two runs, and those that were ``expected`` to.
 
     A menu is expected to change if the products that it selects differ between the runs.
     """
     differs = F.col("in_old") != F.col("in_new")
     changed = row_presence(old_shares, new_shares).where(differs).select("mn_id", "in_old", "in_new")
-    expected = row_presence(old_items, new_items).where(differs).select("mn_id", F.lit(True).alias("expected"))
+    selections = (items.select("mn_id", "role_cd", "item") for items in (old_items, new_items))
+    expected = row_presence(*selections).where(differs).select("mn_id", F.lit(True).alias("expected"))
     return stack(changed, expected).groupBy("mn_id").agg(
         (F.count("expected") > 0).alias("expected"),
         F.count_if("in_old").alias("only_old_cnt"),

@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.codes import PAPER
-from tapledger.operators import area_share, catalogues, marts
-from tapledger.operators.marts import AREA_COLUMNS
-from tapledger.operators.masters import city_map, service_menus
-from tapledger.operators.scaling import join_lookup, stack
-from tapledger.plans import upstream
-from tapledger.plans.marts import read_mart
-from tapledger.plans.run import Job, Run
+from tapledger.operators import area_share, catalogues
+from tapledger.operators.marts import AREA_COLUMNS, supplier_mart
+from tapledger.operators.masters import city_map
+from tapledger.operators.scaling import lookup, stack
+from tapledger.plans import marts, upstream
+from tapledger.plans.run import Job, Months, Run
 from tapledger.sources.formats import TSV, Delimited
 from tapledger.sources.tables import literal_rows
 
@@ -30,7 +29,7 @@ RESULT_SETS = {
 }
 REGION_SET = "ANVR13"
 
-# The column headings of the client's files.
+# The column headings of the client's files, where they are not the column's name in capitals.
 HEADINGS = {
     "ym": "YM",
     "set_cd": "ANVR_SET_CD",
@@ -54,6 +53,10 @@ HEADINGS = {
 _PAPER_MONTH_OFFSET = 700_000
 
 
+def _heading(column: str) -> str:
+    return HEADINGS.get(column, column.upper())
+
+
 def _set_code() -> Column:
     sets = {level: code for code, (levels, _) in RESULT_SETS.items() for level in levels}
     return F.map_from_arrays(F.lit(list(sets)), F.lit(list(sets.values())))[F.col("lvl")]
@@ -64,48 +67,56 @@ def _export(
 ) -> None:
     """Write one of the client's files, with the month label first."""
     label = (F.col("wr_dt").cast("int") + _PAPER_MONTH_OFFSET).cast("string") if run.feed == PAPER else F.col("wr_dt")
-    headings = {column: HEADINGS.get(column, column.upper()) for column in ("ym", *columns)}
-    run.deliver(f"area_export/{name}", rows.withColumn("ym", label), order_by, headings=headings, file_format=file_format)
+    labelled, headings = rows.withColumn("ym", label), {column: _heading(column) for column in ("ym", *columns)}
+    run.deliver(f"area_export/{name}", labelled, order_by, headings=headings, file_format=file_format)
 
 
 def _export_shares(
     run: Run, code: str, shares: DataFrame, areas: Sequence[str], order_by: Sequence[str], file_format: Delimited
 ) -> None:
     filters = run.tables["menus"].select("mn_id", "fltr_id1", "fltr_id2")
-    rows = join_lookup(shares, filters, "mn_id").withColumn("set_cd", F.lit(code))
+    rows = shares.join(lookup(filters), "mn_id", "left").withColumn("set_cd", F.lit(code))
     columns = ["set_cd", *areas, "fltr_id2", "fltr_id1", *area_share.SHARE_COLUMNS, "yn"]
     _export(run, code, rows, columns, order_by, file_format)
 
 
+def derive_area_shares(run: Run, months: Months = None, levels: Sequence[str] = area_share.ALL_LEVELS) -> DataFrame:
+    """The area menus' shares, from the mart and the menus as they are now. Nothing is published."""
+    book = upstream.share_book(run, upstream.menus(run, "area"))
+    return area_share.area_shares(marts.area_purchases(run, months), book, levels, run.settings)
+
+
 @Job
 def compute_area_shares(run: Run) -> DataFrame:
     """Store every area menu's shares at all levels, by result set."""
-
-    def build() -> DataFrame:
-        shares = area_share.area_shares(read_mart(run, "mart_area"), upstream.menu_book(run, "area"), settings=run.settings)
-        return shares.withColumn("set_cd", _set_code())
-
-    return run.publish("share_area", build, partition_by=["set_cd"])
+    return run.publish(
+        "share_area", lambda: derive_area_shares(run).withColumn("set_cd", _set_code()), partition_by=["set_cd"]
+    )
 
 
 def _code_tables(run: Run) -> dict[str, DataFrame]:
     """The tables that explain the codes in the result files, for each month of the run."""
-    tables, each_month = run.tables, F.explode(F.lit(run.months))
-    menus = catalogues.menu_catalogue(service_menus(tables["menus"], "area"), tables["filter_rules"], run.months[-1])
-    menus = catalogues.with_predicates(menus, tables["filter_rules"], tables["item_master"]).withColumn("wr_dt", each_month)
-    sets = [(code, code[-2:], " ".join(levels)) for code, (levels, _) in RESULT_SETS.items()] + [(REGION_SET, "13", "Level2W")]
+
+    def monthly(table: DataFrame) -> DataFrame:
+        return table.withColumn("wr_dt", F.explode(F.lit(run.months)))
+
+    rules, items = run.tables["filter_rules"], run.tables["item_master"]
+    menus = catalogues.menu_catalogue(upstream.menus(run, "area"), rules, run.months[-1])
+    ordered = monthly(catalogues.with_predicates(menus, rules, items)).where(F.col("crtn_ym") <= F.col("wr_dt"))
+    set_levels = {code: " ".join(levels) for code, (levels, _) in RESULT_SETS.items()} | {REGION_SET: "Level2W"}
+    sets = [(code, code[-2:], levels) for code, levels in set_levels.items()]
     return {
-        "CD_DIMENSION": menus.where(F.col("crtn_ym") <= F.col("wr_dt")).select(
+        "CD_DIMENSION": ordered.select(
             "mn_nm", "nume_desc", "fltr_id2", "nume_predicate", "deno_desc", "fltr_id1", "deno_predicate", "wr_dt"
         ),
-        "CD_ANVR": literal_rows(run.spark, sets, "set_cd string, set_no string, set_levels string").withColumn("wr_dt", each_month),
-        "LV2W_MAP": city_map(upstream.control_lists(run), "wide_region").withColumn("wr_dt", each_month),
+        "CD_ANVR": monthly(literal_rows(run.spark, sets, "set_cd string, set_no string, set_levels string")),
+        "LV2W_MAP": monthly(city_map(upstream.control_lists(run), "wide_region")),
     }
 
 
 @Job
 def export_area_shares(run: Run, delimiter: str = "\t") -> DataFrame:
-    """Write the client's files: each result set, its list of areas, and the code tables.
+    """Write the area client's files: each result set, its list of areas, and the code tables.
 
     Returns the number of rows and of masked rows per set and area, counted from the written files.
     """
@@ -123,20 +134,23 @@ def export_area_shares(run: Run, delimiter: str = "\t") -> DataFrame:
 
     files = stack(*(run.read(f"area_export/{code}", file_format=file_format) for code in RESULT_SETS))
     keys = ["ym", "set_cd", *AREA_COLUMNS]
-    written = files.select(*(F.col(HEADINGS.get(name, name.upper())).alias(name) for name in (*keys, "yn"))).fillna("")
+    written = files.select(*(F.col(_heading(name)).alias(name) for name in (*keys, "yn"))).fillna("")
     return written.groupBy(*keys).agg(F.count("*").alias("row_cnt"), F.count_if(F.col("yn") == "Y").alias("masked_cnt"))
 
 
 @Job
-def compute_region_shares(run: Run) -> DataFrame:
-    """Store and export the shares by the supplier's sales region, keeping the unmasked figures behind them."""
+def build_supplier_mart(run: Run) -> DataFrame:
+    """Store each supplier's sales to end buyers per product, with its sales region."""
+    masters = run.tables["item_master"], upstream.company_master(run), upstream.control_lists(run)
+    return run.publish("mart_supplier", lambda: supplier_mart(marts.end_buyer_lines(run), *masters))
 
-    def build_mart() -> DataFrame:
-        master, lists = upstream.company_master(run), upstream.control_lists(run)
-        return marts.supplier_mart(read_mart(run, "end_buyer_lines"), run.tables["item_master"], master, lists)
 
-    mart = run.publish("mart_supplier", build_mart)
-    totals = run.publish("region_totals", lambda: area_share.region_totals(mart, upstream.menu_book(run, "area", only="sup_yn")))
+@Job
+def compute_region_shares(run: Run) -> DataFrame:
+    """Store and export the shares by the supplier's sales region, keeping the unmasked figures behind them."""
+    mart = build_supplier_mart.ensure(run)
+    menus = upstream.menus(run, "area").where(F.col("sup_yn") == "Y")
+    totals = run.publish("region_totals", lambda: area_share.region_totals(mart, upstream.share_book(run, menus)))
     shares = run.publish("share_supplier_region", lambda: area_share.region_shares(totals, run.settings))
     _export_shares(run, REGION_SET, shares, ["wide_region"], ["wide_region", "fltr_id1", "fltr_id2"], TSV)
     return shares
@@ -147,9 +161,8 @@ def compute_brand_shares(run: Run) -> DataFrame:
     """Store the regional soju and beer brand reports, each as a table and as a sheet."""
     shares = run.publish(
         "share_brand",
-        lambda: area_share.brand_shares(read_mart(run, "mart_area"), run.tables["item_master"], run.settings),
+        lambda: area_share.brand_shares(marts.area_purchases(run), run.tables["item_master"], run.settings),
         partition_by=["report"],
     )
-    order = ["lvl", *AREA_COLUMNS, "vsl_type_cd", "vsl_size", "mfg_nm", "brnd_nm"]
-    run.deliver("brand_report", shares, order, split_by=["report"])
+    run.deliver("brand_report", shares, ["lvl", *AREA_COLUMNS, *area_share.BRAND_COLUMNS], split_by=["report"])
     return shares

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.errors import check_choice
 from tapledger.operators import catalogues, cohorts
 from tapledger.plans.run import Run
 
@@ -34,22 +34,21 @@ MARKET_HEADINGS = {"mkt_cd": "Market", "item": "Product"}
 
 
 def _of_client(catalogue: DataFrame, client: str) -> DataFrame:
-    if client not in ("all", *CLIENTS):
-        raise ValueError(f"client must be all or one of {', '.join(CLIENTS)}, got {client!r}")
+    check_choice("client", client, ("all", *CLIENTS))
     return catalogue if client == "all" else catalogue.where(F.col("service_cd") == client)
 
 
-def write_menu_catalogue(run: Run, client: str = "all", headings: Mapping[str, str] = MENU_HEADINGS) -> DataFrame:
+def write_menu_catalogue(run: Run, client: str = "all", *, headings: Mapping[str, str] = MENU_HEADINGS) -> DataFrame:
     """Write the menus in effect in the run's month, one sheet per service."""
     menus = _of_client(catalogues.menu_catalogue(run.tables["menus"], run.tables["filter_rules"], run.month), client)
-    replace(run, replace=True).deliver(f"catalogue/{client}/menus", menus, ["mn_id"], headings=headings, split_by=["service_cd"])
+    run.replacing().deliver(f"catalogue/{client}/menus", menus, ["mn_id"], headings=headings, split_by=["service_cd"])
     return menus
 
 
-def write_item_catalogue(run: Run, client: str = "all", headings: Mapping[str, str] = ITEM_HEADINGS) -> DataFrame:
+def write_item_catalogue(run: Run, client: str = "all", *, headings: Mapping[str, str] = ITEM_HEADINGS) -> DataFrame:
     """Write the products, one sheet per service and product group."""
     items = _of_client(catalogues.item_catalogue(run.tables["item_master"]), client)
-    replace(run, months=run.month, replace=True).deliver(
+    run.replacing().deliver(
         f"catalogue/{client}/items", items, ["list_no", "item"], headings=headings, split_by=["service_cd", "group_cd"]
     )
     return items
@@ -58,5 +57,5 @@ def write_item_catalogue(run: Run, client: str = "all", headings: Mapping[str, s
 def write_market_catalogue(run: Run) -> DataFrame:
     """Write the retailer service's sheet of products and their market codes."""
     markets = cohorts.market_items(run.tables["item_master"])
-    replace(run, months=run.month, replace=True).deliver("catalogue/markets", markets, ["mkt_cd", "item"], headings=MARKET_HEADINGS)
+    run.replacing().deliver("catalogue/markets", markets, ["mkt_cd", "item"], headings=MARKET_HEADINGS)
     return markets

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tapledger.operators import area_share
+from tapledger.errors import check_choice
 from tapledger.plans import (
     area_service,
     companies,
@@ -20,7 +20,6 @@ from tapledger.plans import (
     retailer_service,
     tagging,
     trend_service,
-    upstream,
 )
 from tapledger.plans.run import Job, Run
 from tapledger.sources.tables import literal_rows
@@ -57,10 +56,8 @@ def run_services(run: Run, stage: str, client: str = "all") -> DataFrame:
     Returns each dataset's ``status``, 'done' or 'failed', and its stored rows. One client's failure
     does not hold up the others, and running again redoes only what is not finished.
     """
-    if stage not in STAGES:
-        raise ValueError(f"stage must be one of {', '.join(STAGES)}, got {stage!r}")
-    if client not in ("all", *CLIENTS):
-        raise ValueError(f"client must be all or one of {', '.join(CLIENTS)}, got {client!r}")
+    check_choice("stage", stage, STAGES)
+    check_choice("client", client, ("all", *CLIENTS))
 
     def attempt(step: ServiceStep) -> tuple[str, str, str, int]:
         try:
@@ -84,7 +81,5 @@ def close_month(run: Run) -> DataFrame:
     extraction.build_base.ensure(run)
     companies.build_company_master.ensure(run)
     tagging.tag_lines.ensure(run)
-    mart = marts.build_area_mart.ensure(run)
-    return run.publish(
-        "headline_shares", lambda: area_share.area_shares(mart, upstream.menu_book(run, "area"), ("L0", "L1"), run.settings)
-    )
+    marts.build_area_mart.ensure(run)
+    return run.publish("headline_shares", lambda: area_service.derive_area_shares(run, levels=("L0", "L1")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,24 @@ def queue_addresses(run: Run) -> DataFrame:
     return run.read("address_queue", file_format=CSV)
 
 
+def _with_own_searches(run: Run, log: DataFrame, months: Iterable[str]) -> DataFrame:
+    """A search log together with the answers that :func:`search_addresses` got in the given months."""
+    answered = set(months).intersection(run.finished_months("address_answers"))
+    if not answered:
+        return log
+    answers = run.read("address_answers", answered).where(F.col("status") == "searched")
+    return stack(log, answers.select("src_adrs", "searched_ts", "hits"))
+
+
 @Job
 def search_addresses(run: Run) -> DataFrame:
-    """Look the month's addresses up in the outside search that the session names, and record the answers."""
+    """Look the month's new addresses up in the outside search that the session names, and record the answers."""
 
     def look_up() -> DataFrame:
         queue = addresses.search_queue(upstream.liquor_lines(run, [run.month]))
-        answers = addresses.look_up_addresses(queue, run.tables["address_searches"], AddressSearch.from_session(run.spark))
+        earlier = (month for month in run.finished_months("address_answers") if month < run.month)
+        log = _with_own_searches(run, run.tables["address_searches"], earlier)
+        answers = addresses.look_up_addresses(queue, log, AddressSearch.from_session(run.spark))
         return answers.withColumn("searched_ts", F.when(F.col("status") == "searched", F.current_timestamp()))
 
     return run.publish("address_answers", look_up)
@@ -38,26 +51,35 @@ def update_address_dictionary(run: Run) -> DataFrame:
     """Upsert the searches of the run's months into the stored address dictionary, and return all of it.
 
     The latest search of an address wins whenever it is applied, so a month can be applied again.
-    A dictionary that does not exist yet also takes in the searches of all earlier months.
+    A dictionary that does not exist yet also takes in the logged searches of all earlier months.
     """
-    stored = upstream.stored_address_dictionary(run)
-    month = utc_month("searched_ts")
-    searches = run.tables["address_searches"].where(month.isin(run.months) if stored.exists() else month <= run.months[-1])
-    answered = set(run.months) & set(run.finished_months("address_answers"))
-    if answered:
-        answers = run.read("address_answers", answered).where(F.col("status") == "searched")
-        searches = stack(searches, answers.select("src_adrs", "searched_ts", "hits"))
+    stored, month = upstream.stored_address_dictionary(run), utc_month("searched_ts")
+    is_due = month.isin(run.months) if stored.exists() else month <= run.months[-1]
+    searches = _with_own_searches(run, run.tables["address_searches"].where(is_due), run.months)
     stored.upsert(addresses.address_dictionary(searches))
     return stored.read()
 
 
+@Job
+def match_open_addresses(run: Run) -> DataFrame:
+    """Store the register's candidates for the base's addresses that no search resolved."""
+
+    def build() -> DataFrame:
+        typed = addresses.search_queue(upstream.base_lines(run, [run.month]))
+        still_open = typed.join(upstream.address_dictionary(run), "src_adrs", "anti")
+        return addresses.match_with_register(still_open, addresses.latest_buildings(run.tables["buildings"]))
+
+    return run.publish("register_matches", build)
+
+
 @Job
 def build_company_master(run: Run) -> DataFrame:
     """Choose a name and an address for every company in the month's base, keeping the evidence for inspection."""
     tables, month = run.tables, run.month
 
     def weigh() -> DataFrame:
-        return companies.population_amounts(upstream.base_lines(run), upstream.dictionary(run, month), tables["item_master"])
+        tags = upstream.dictionary(run, month)
+        return companies.population_amounts(upstream.base_lines(run), tags, tables["item_master"])
 
     def refine() -> DataFrame:
         chosen = companies.representatives(amounts, upstream.address_dictionary(run))

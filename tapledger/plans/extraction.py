@@ -25,6 +25,12 @@ def land_invoices(lines: DataFrame, warehouse: str, replace: bool = False) -> Da
     return landed.read(draft.slices) if draft.slices else draft.read()
 
 
+def land_months(run: Run) -> DataFrame:
+    """Store the input's raw lines of the run's feed and months."""
+    lines = run.tables.feed_lines("invoice_lines", run.feed).where(F.col("wr_dt").isin(run.months))
+    return land_invoices(lines, run.warehouse, run.replace)
+
+
 @Job
 def extract_liquor(run: Run) -> DataFrame:
     """Store the feed's liquor lines with all their columns."""
@@ -41,15 +47,13 @@ def update_vendors(run: Run) -> DataFrame:
 @Job
 def update_retailers(run: Run) -> DataFrame:
     """Store each month's list of retailers and its new buyers, and return the changes to the list."""
-    vendors = update_vendors.ensure(run)
-
-    def on_premise(months: list[str]) -> DataFrame:
-        return extraction.on_premise_lines(extraction.retail_lines(upstream.liquor_lines(run, months), vendors))
 
     def roll_forward() -> DataFrame:
         listed = run.latest_month("retailers", month_plus(run.months[0], -1))
-        start = run.read("retailers", [listed]) if listed else listed_codes(upstream.control_lists(run), "retail", column="rgno")
-        return trader_lists.retailer_changes(start, vendors, run.read_or("on_premise_lines", on_premise), run.months)
+        opening = listed_codes(upstream.control_lists(run), "retail", column="rgno")
+        start = run.read("retailers", [listed]) if listed else opening
+        vendors = run.read_or("vendors", lambda _: upstream.vendors(run), run.months[-1:])
+        return trader_lists.retailer_changes(start, vendors, upstream.on_premise_lines(run), run.months)
 
     changes = run.publish("retailer_changes", roll_forward)
     run.together(
@@ -78,17 +82,20 @@ def build_base(run: Run) -> DataFrame:
 def review_exclusions(run: Run) -> DataFrame:
     """Write the two sheets from which people decide who does and who does not sell liquor."""
     lines, lists = upstream.raw_lines(run), upstream.control_lists(run)
-    before = upstream.liquor_lines(run, [month_plus(month, -1) for month in run.months])
+
+    def sample_newcomers() -> DataFrame:
+        before = upstream.liquor_suppliers(run, [month_plus(month, -1) for month in run.months])
+        return trader_lists.new_supplier_samples(lines, before, lists)
+
     pending = run.publish("exclusion_review_items", lambda: trader_lists.exclusion_review_items(lines, lists))
-    samples = run.publish("new_supplier_samples", lambda: trader_lists.new_supplier_samples(lines, before, lists))
     run.deliver("exclusion_review/items", pending, ["item_nm"])
-    run.deliver("exclusion_review/new_suppliers", samples, ["sup_rgno"])
+    run.deliver("exclusion_review/new_suppliers", run.publish("new_supplier_samples", sample_newcomers), ["sup_rgno"])
     return pending
 
 
 @Job
 def update_exclusions(run: Run) -> DataFrame:
-    """Apply those decisions: keep a dated copy of the new exclusion lists, then make them the current ones."""
+    """Apply the decisions on exclusions: keep a dated copy of the new lists, then make them the current ones."""
     lines, lists = upstream.raw_lines(run, [run.month]), upstream.control_lists(run)
     changes = run.publish("exclusion_changes", lambda: trader_lists.exclusion_list_changes(lines, lists))
     dated = run.publish("exclusion_lists", lambda: trader_lists.still_listed(changes))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tapledger.operators.transactions import transaction_feed
@@ -17,8 +15,8 @@ def deliver_transactions(run: Run, store: ClientStore | None = None) -> DataFram
 
     Months that a table has are left alone, so running again appends nothing twice.
     """
-    build = partial(transaction_feed, upstream.tagged_lines(run), run.tables["item_master"], run.settings.feed_distributor)
-    feed = run.publish("transaction_feed", build)
+    items, distributor = run.tables["item_master"], run.settings.feed_distributor
+    feed = run.publish("transaction_feed", lambda: transaction_feed(upstream.tagged_lines(run), items, distributor))
     if store:
         table = store.table("transactions", "wr_dt")
         for month in run.months:

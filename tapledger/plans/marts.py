@@ -3,70 +3,78 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.operators import marts
 from tapledger.plans import upstream
-from tapledger.plans.run import Job, Run
-from tapledger.plans.upstream import Months
+from tapledger.plans.run import Job, Months, Run
 
 
-def _derive_end_buyers(run: Run, months: Months) -> DataFrame:
-    return marts.end_buyer_lines(upstream.tagged_lines(run, months), run.tables["item_master"], upstream.control_lists(run))
+def _derive_end_buyers(run: Run, months: Months = None) -> DataFrame:
+    tagged = upstream.tagged_lines(run, months)
+    return marts.end_buyer_lines(tagged, run.tables["item_master"], upstream.control_lists(run))
 
 
-def _derive_area(run: Run, months: Months) -> DataFrame:
-    end_buyers = read_mart(run, "end_buyer_lines", months)
-    return marts.area_mart(end_buyers, run.tables["item_master"], upstream.company_master(run), run.settings)
-
-
-def _derive_trend(run: Run, months: Months) -> DataFrame:
+def _derive_trend(run: Run, months: Months = None) -> DataFrame:
     tagged, master = upstream.tagged_lines(run, months), upstream.company_master(run)
     return marts.trend_mart(tagged, run.tables["item_master"], master, upstream.control_lists(run), run.settings)
 
 
-def _derive_matrix(run: Run, months: Months) -> DataFrame:
+def _derive_matrix(run: Run, months: Months = None) -> DataFrame:
     tagged, master = upstream.tagged_lines(run, months), upstream.company_master(run)
     return marts.matrix_mart(tagged, run.tables["item_master"], master, upstream.control_lists(run))
 
 
-_DERIVATIONS: dict[str, Callable[[Run, Months], DataFrame]] = {
-    "end_buyer_lines": _derive_end_buyers,
-    "mart_area": _derive_area,
-    "mart_trend": _derive_trend,
-    "mart_matrix": _derive_matrix,
-}
+def end_buyer_lines(run: Run, months: Months = None) -> DataFrame:
+    """The area service's lines, whether or not their buyers have an address."""
+    return run.read_or("end_buyer_lines", partial(_derive_end_buyers, run), months)
+
+
+def area_purchases(run: Run, months: Months = None) -> DataFrame:
+    """The area mart, for adding up. In unstored months its rows are single lines and lack the supplier's address."""
+
+    def derive(missing: list[str]) -> DataFrame:
+        return marts.area_purchases(end_buyer_lines(run, missing), upstream.company_master(run), run.settings)
+
+    return run.read_or("mart_area", derive, months)
+
+
+def trend_lines(run: Run, months: Months = None) -> DataFrame:
+    """The trend mart."""
+    return run.read_or("mart_trend", partial(_derive_trend, run), months)
+
 
+def matrix_lines(run: Run, months: Months = None) -> DataFrame:
+    """The matrix mart."""
+    return run.read_or("mart_matrix", partial(_derive_matrix, run), months)
 
-def read_mart(run: Run, name: str, months: Months = None) -> DataFrame:
-    """A mart's rows for the given months, by default the run's."""
-    return run.read_or(name, lambda missing: _DERIVATIONS[name](run, missing), months)
 
+def _publish_by_group(run: Run, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    # A folder name cannot tell null from empty text, so the group stays in the files too.
+    def with_folder() -> DataFrame:
+        return build().withColumn("product_group", F.col("group_cd"))
 
-def _publish_by_group(run: Run, name: str) -> DataFrame:
-    return run.publish(
-        name,
-        lambda: _DERIVATIONS[name](run, run.months).withColumn("product_group", F.col("group_cd")),
-        partition_by=["product_group"],
-    )
+    return run.publish(name, with_folder, partition_by=["product_group"]).drop("product_group")
 
 
 @Job
 def build_area_mart(run: Run) -> DataFrame:
     """Store the end-buyer lines and the area service's mart, by product group."""
-    _publish_by_group(run, "end_buyer_lines")
-    return _publish_by_group(run, "mart_area")
+    lines = _publish_by_group(run, "end_buyer_lines", partial(_derive_end_buyers, run))
+    build = partial(marts.area_mart, lines, run.tables["item_master"], upstream.company_master(run), run.settings)
+    return _publish_by_group(run, "mart_area", build)
 
 
 @Job
 def build_trend_mart(run: Run) -> DataFrame:
     """Store the trend service's mart, by product group."""
-    return _publish_by_group(run, "mart_trend")
+    return _publish_by_group(run, "mart_trend", partial(_derive_trend, run))
 
 
 @Job
 def build_matrix_mart(run: Run) -> DataFrame:
     """Store the matrix service's mart."""
-    return run.publish("mart_matrix", lambda: _derive_matrix(run, run.months))
+    return run.publish("mart_matrix", partial(_derive_matrix, run))

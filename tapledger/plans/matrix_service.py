@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.operators import checks, matrix
-from tapledger.plans import upstream
-from tapledger.plans.marts import read_mart
-from tapledger.plans.run import Job, Run
+from tapledger.plans import marts, upstream
+from tapledger.plans.run import Job, Months, Run
 
 # The sheets of the client's report, and their column headings.
 SHEETS = (matrix.TOTAL, "Draught", "Normal", "Others")
@@ -30,23 +27,26 @@ HEADINGS = {
 }
 
 
+def _city_trade(run: Run, months: Months = None) -> DataFrame:
+    return run.derive_once("city_trade", lambda missing: matrix.city_trade(marts.matrix_lines(run, missing)), months)
+
+
+def _shares_of(run: Run, markets: DataFrame, brands: DataFrame) -> DataFrame:
+    return matrix.matrix_shares(markets, brands, run.tables["item_master"], upstream.control_lists(run))
+
+
 @Job
 def compute_matrix_shares(run: Run) -> DataFrame:
     """Store the matrix with its denominators and numerators, and write one sheet per market category."""
-    mart = read_mart(run, "mart_matrix")
+    trade = _city_trade(run)
     markets, brands = run.together(
-        lambda: run.publish("matrix_denominators", lambda: matrix.denominators(mart)),
-        lambda: run.publish("matrix_numerators", lambda: matrix.numerators(mart)),
+        lambda: run.publish("matrix_denominators", lambda: matrix.denominators(trade)),
+        lambda: run.publish("matrix_numerators", lambda: matrix.numerators(trade)),
     )
-    shares = run.publish(
-        "share_matrix", lambda: matrix.matrix_shares(markets, brands, run.tables["item_master"], upstream.control_lists(run))
-    )
-
-    def write_sheet(category: str) -> None:
-        rows = shares.where(F.col("category") == category)
-        run.deliver(f"matrix_report/{category}", rows, ["addr1", "addr2", "brand", "tier", "division"], headings=HEADINGS)
-
-    run.together(*(partial(write_sheet, category) for category in SHEETS))
+    shares = run.publish("share_matrix", lambda: _shares_of(run, markets, brands))
+    reported = shares.where(F.col("category").isin(*SHEETS)).withColumn("sheet", F.col("category"))
+    order = ["addr1", "addr2", "brand", "tier", "division"]
+    run.deliver("matrix_report", reported, order, headings=HEADINGS, split_by=["sheet"])
     return shares
 
 
@@ -55,15 +55,18 @@ def audit_matrix(run: Run) -> DataFrame:
     """Stop if the matrix has a null figure; otherwise list the lines behind its cells without a positive amount."""
 
     def derive_shares(months: list[str]) -> DataFrame:
-        mart, items, lists = read_mart(run, "mart_matrix", months), run.tables["item_master"], upstream.control_lists(run)
-        return matrix.matrix_shares(matrix.denominators(mart), matrix.numerators(mart), items, lists)
+        trade = _city_trade(run, months)
+        return _shares_of(run, matrix.denominators(trade), matrix.numerators(trade))
 
     shares = run.read_or("share_matrix", derive_shares)
-    checks.require_none(shares, shares.where(F.exists(F.array(*matrix.FIGURES), F.isnull)), "the matrix has a null figure")
-    lines = run.publish("matrix_negative_lines", lambda: matrix.negative_cell_lines(read_mart(run, "mart_matrix")))
-    returns = lines.where("is_return").select("wr_dt", "byr_rgno", "addr1", "addr2", "item", "volume", "sup_amt").distinct()
+    has_null = F.exists(F.array(*matrix.FIGURES), F.isnull)
+    checks.require_none(shares, shares.where(has_null), "the matrix has a null figure")
+    lines = run.publish(
+        "matrix_negative_lines", lambda: matrix.negative_cell_lines(marts.matrix_lines(run), _city_trade(run))
+    )
+    returns = lines.where("is_return").select("wr_dt", "byr_rgno", "addr1", "addr2", "item", "volume", "sup_amt")
     run.together(
         lambda: run.deliver("matrix_audit/lines", lines, ["addr1", "addr2", "mkt_ctgy_nm", "iss_id", "item_no"]),
-        lambda: run.deliver("matrix_audit/returns", returns, ["addr1", "addr2", "byr_rgno", "item"]),
+        lambda: run.deliver("matrix_audit/returns", returns.distinct(), ["addr1", "addr2", "byr_rgno", "item"]),
     )
     return lines

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.months import month_plus, months_around
-from tapledger.operators import extraction, monitoring
+from tapledger.operators import dropouts, extraction, graphs, monitoring
 from tapledger.plans import upstream
 from tapledger.plans.run import Job, Run
 
@@ -14,26 +17,60 @@ from tapledger.plans.run import Job, Run
 _TREND_OFFSETS = (-1, -2, -12, -13, -14)
 
 
-def _liquor_with_month_before(run: Run) -> DataFrame:
+def _compared_liquor(run: Run) -> DataFrame:
     return upstream.liquor_lines(run, months_around(run.months, -1))
 
 
-def _base_of_month_before(run: Run) -> DataFrame:
+def _compared_suppliers(run: Run) -> DataFrame:
+    return upstream.liquor_suppliers(run, months_around(run.months, -1))
+
+
+def _last_base(run: Run, needed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The base of the month before. Where none is stored, only the lines that ``needed`` selects are parsed."""
+
     def derive(months: list[str]) -> DataFrame:
-        retail = extraction.retail_lines(upstream.liquor_lines(run, months), upstream.vendors(run))
-        return extraction.base_lines(extraction.on_premise_lines(retail))
+        return extraction.base_lines(needed(upstream.on_premise_lines(run, months)))
 
     return run.read_or("base_lines", derive, [month_plus(month, -1) for month in run.months])
 
 
+def _orphans(run: Run) -> DataFrame:
+    return run.derive_once(
+        "orphaned_buyers", lambda _: dropouts.orphaned_buyers(_compared_liquor(run), _compared_suppliers(run))
+    )
+
+
+def _vanished(run: Run) -> DataFrame:
+    return run.derive_once("vanished_buyers", lambda _: dropouts.vanished_buyers(_orphans(run), _compared_liquor(run)))
+
+
+def find_orphans_items(run: Run) -> DataFrame:
+    """The top items of each missing supplier's buyers, before and after it dropped out."""
+    return dropouts.missing_supplier_items(_orphans(run), _compared_liquor(run))
+
+
+def find_lost_buyers(run: Run) -> DataFrame:
+    """The buyers that vanished together with their supplier."""
+    return dropouts.lost_buyers(_vanished(run))
+
+
+def measure_lost_trade(run: Run) -> DataFrame:
+    """The trade in reported products that those buyers had, per missing supplier."""
+    vanished, tags = _vanished(run), upstream.dictionary(run, run.months[-1])
+    base = _last_base(run, partial(dropouts.last_lines_of, vanished))
+    return dropouts.lost_buyer_population(vanished, base, tags, run.tables["item_master"])
+
+
 @Job
 def report_collection_trend(run: Run) -> DataFrame:
     """Report how much was collected and extracted lately, beside the same months a year earlier."""
     months = months_around([run.month], *_TREND_OFFSETS)
-    trend = run.publish(
-        "collection_trend",
-        lambda: monitoring.collection_trend(upstream.raw_lines(run, months), upstream.liquor_lines(run, months)),
-    )
+
+    def build() -> DataFrame:
+        lines, liquor = upstream.raw_lines(run, months), upstream.liquor_lines(run, months)
+        return monitoring.collection_trend(lines, liquor, upstream.liquor_suppliers(run, months))
+
+    trend = run.publish("collection_trend", build)
     run.deliver("collection_report/trend", trend, ["wr_dt"])
     return trend
 
@@ -41,9 +78,11 @@ def report_collection_trend(run: Run) -> DataFrame:
 @Job
 def report_new_suppliers(run: Run) -> DataFrame:
     """Report the liquor suppliers that were absent the month before, largest first."""
-    report = run.publish(
-        "new_suppliers", lambda: monitoring.new_supplier_report(_liquor_with_month_before(run), upstream.vendors(run))
-    )
+
+    def build() -> DataFrame:
+        return monitoring.new_supplier_report(_compared_liquor(run), _compared_suppliers(run), upstream.vendors(run))
+
+    report = run.publish("new_suppliers", build)
     run.deliver("collection_report/new_suppliers", report, [F.desc("amt"), "sup_rgno"])
     return report
 
@@ -53,8 +92,7 @@ def report_missing_suppliers(run: Run) -> DataFrame:
     """Report the liquor suppliers that dropped out, largest first."""
 
     def build() -> DataFrame:
-        pairs = monitoring.trade_pairs(_liquor_with_month_before(run))
-        return monitoring.missing_supplier_report(pairs, upstream.raw_lines(run))
+        return dropouts.missing_supplier_report(_orphans(run), _compared_liquor(run), upstream.raw_lines(run))
 
     report = run.publish("missing_suppliers", build)
     run.deliver("collection_report/missing_suppliers", report, [F.desc("prev_amt"), "sup_rgno"])
@@ -63,25 +101,40 @@ def report_missing_suppliers(run: Run) -> DataFrame:
 
 @Job
 def report_lost_trade(run: Run) -> DataFrame:
-    """Report what went missing with those suppliers: their buyers' items, the lost buyers and their reported trade."""
-    liquor = _liquor_with_month_before(run)
-    pairs = monitoring.trade_pairs(liquor)
-    dictionary = upstream.dictionary(run, run.months[-1])
-    items, buyers, population = run.together(
-        lambda: run.publish("missing_supplier_items", lambda: monitoring.missing_supplier_items(pairs, liquor)),
-        lambda: run.publish("lost_buyers", lambda: monitoring.lost_buyers(pairs)),
-        lambda: run.publish(
-            "lost_buyer_population",
-            lambda: monitoring.lost_buyer_population(pairs, _base_of_month_before(run), dictionary, run.tables["item_master"]),
-        ),
+    """Report what went missing with those suppliers, and return the overview that has a row for each of them."""
+    buyers = run.publish("lost_buyers", partial(find_lost_buyers, run))
+    report, items, population = run.together(
+        lambda: report_missing_suppliers.ensure(run),
+        lambda: run.publish("missing_supplier_items", partial(find_orphans_items, run)),
+        lambda: run.publish("lost_buyer_population", partial(measure_lost_trade, run)),
+    )
+    overview = run.publish(
+        "missing_supplier_overview", lambda: dropouts.missing_supplier_overview(report, items, buyers, population)
     )
-    run.deliver("collection_report/missing_supplier_items", items, ["sup_rgno", F.desc("period"), "place", "item_nm"])
-    run.deliver("collection_report/lost_buyers", buyers, ["sup_rgno", "place", "byr_rgno"])
-    run.deliver("collection_report/lost_population", population, [F.desc("pop_amt"), "sup_rgno"])
-    return population
+    run.together(
+        lambda: run.deliver("collection_report/lost_buyers", buyers, ["sup_rgno", "place", "byr_rgno"]),
+        lambda: run.deliver("collection_report/lost_trade", overview, [F.desc("prev_amt"), "sup_rgno"]),
+    )
+    return overview
+
+
+@Job
+def trace_supply_chain(run: Run) -> DataFrame:
+    """Store each company's distance from a maker's plant, against which the list of first-trade buyers is checked."""
+    lists = upstream.control_lists(run)
+    return run.publish("supply_chain_tiers", lambda: graphs.supply_chain_tiers(upstream.liquor_lines(run), lists))
 
 
-def follow_supplier(run: Run, supplier: str) -> DataFrame:
+def _drill_down(run: Run, supplier: str, view: Callable[..., DataFrame]) -> DataFrame:
+    base = _last_base(run, lambda lines: lines.where(F.col("sup_rgno") == supplier))
+    return view(dropouts.buyers_of(base, supplier), _compared_liquor(run), upstream.raw_lines(run), supplier, run.month)
+
+
+def follow_buyers(run: Run, supplier: str) -> DataFrame:
     """Show where one supplier's buyers of the month before trade in the run month. Nothing is published."""
-    lines, liquor = upstream.raw_lines(run), _liquor_with_month_before(run)
-    return monitoring.supplier_drilldown(lines, liquor, _base_of_month_before(run), supplier, run.month)
+    return _drill_down(run, supplier, dropouts.supplier_drilldown)
+
+
+def follow_items(run: Run, supplier: str) -> DataFrame:
+    """Show what one supplier sold before and sells now, and what its buyers buy now. Nothing is published."""
+    return _drill_down(run, supplier, dropouts.drilldown_items)

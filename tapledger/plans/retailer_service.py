@@ -2,35 +2,66 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tapledger.codes import PAPER
 from tapledger.operators import cohorts
-from tapledger.plans import upstream
-from tapledger.plans.marts import read_mart
-from tapledger.plans.run import Job, Run
+from tapledger.plans import marts, upstream
+from tapledger.plans.run import Job, Months, Run
 from tapledger.sources.formats import TSV
 
 
-@Job
-def select_cohort(run: Run) -> DataFrame:
-    """Store each month's largest retailers; for the paper feed, those within the post codes that it covers."""
+def _coded_mart(run: Run, months: Months = None) -> DataFrame:
+    return cohorts.with_market_codes(marts.area_purchases(run, months), run.tables["item_master"])
+
+
+def _domestic_buyers(run: Run) -> DataFrame:
+    coded = run.read_or("market_purchases", partial(_coded_mart, run))
+    return cohorts.domestic_buyers(coded, upstream.company_master(run), upstream.control_lists(run))
+
+
+def _bottle_buyers(run: Run) -> DataFrame:
+    return cohorts.bottle_buyers(_coded_mart(run), upstream.company_master(run), run.settings)
+
+
+def amount_cohort(run: Run) -> DataFrame:
+    """The largest retailers of domestic beer and soju."""
+    return cohorts.largest_buyers(_domestic_buyers(run), run.settings.cohort_size)
+
 
-    def build() -> DataFrame:
-        master, lists = upstream.company_master(run), upstream.control_lists(run)
-        buyers = cohorts.domestic_buyers(read_mart(run, "mart_area"), run.tables["item_master"], master, lists)
-        if run.feed == PAPER:
-            return cohorts.largest_buyers(cohorts.in_paper_post_codes(buyers, lists), run.settings.paper_cohort_size)
-        return cohorts.largest_buyers(buyers, run.settings.cohort_size)
+def paper_cohort(run: Run) -> DataFrame:
+    """The largest such retailers within the post codes that the paper feed covers."""
+    covered = cohorts.in_paper_post_codes(_domestic_buyers(run), upstream.control_lists(run))
+    return cohorts.largest_buyers(covered, run.settings.paper_cohort_size)
 
-    return run.publish("cohort", build)
+
+def rival_and_loyal_cohort(run: Run) -> DataFrame:
+    """The largest bottled-beer retailers that buy none of the client's beer, and that buy mostly its beer."""
+    sizes = run.settings.rival_size, run.settings.loyal_size
+    return cohorts.rival_and_loyal(_bottle_buyers(run), upstream.control_lists(run), *sizes)
+
+
+def panel_cohort(run: Run) -> DataFrame:
+    """An earlier panel's active retailers, filled up with rivals' largest retailers."""
+    return cohorts.topped_up_panel(_bottle_buyers(run), upstream.control_lists(run), run.settings.panel_size)
+
+
+_COHORTS = {"amount": amount_cohort, "rival_and_loyal": rival_and_loyal_cohort, "panel": panel_cohort}
+
+
+@Job
+def select_cohort(run: Run) -> DataFrame:
+    """Store each month's retailer cohort, by the rule in the settings. The paper feed has a rule of its own."""
+    choose = paper_cohort if run.feed == PAPER else _COHORTS[run.settings.cohort_rule]
+    return run.publish("cohort", partial(choose, run))
 
 
 def _analysis_mart(run: Run) -> DataFrame:
+    purchases = run.publish("market_purchases", lambda: cohorts.market_purchases(_coded_mart(run), run.settings))
     cohort = select_cohort.ensure(run)
-    return run.publish(
-        "mart_cohort", lambda: cohorts.analysis_mart(read_mart(run, "mart_area"), cohort, run.tables["item_master"], run.settings)
-    )
+    return run.publish("mart_cohort", lambda: cohorts.analysis_mart(purchases, cohort))
 
 
 @Job

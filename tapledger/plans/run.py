@@ -14,17 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.codes import ELECTRONIC, FEEDS
-from tapledger.errors import AlreadyFinished
+from tapledger.errors import AlreadyFinished, check_choice
 from tapledger.functions.months import check_month
-from tapledger.operators.scaling import stack
+from tapledger.operators.scaling import materialize, stack
 from tapledger.settings import DEFAULTS, Settings
 from tapledger.sources.datasets import Dataset
-from tapledger.sources.files import FileSystem
+from tapledger.sources.files import FileSystem, side_by_side
 from tapledger.sources.formats import CSV, PARQUET, Delimited, FileFormat
 from tapledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# Some months, or None for those of the run.
+Months = Iterable[str] | None
+
+# A function that computes a dataset's rows for the given months.
+Derivation = Callable[[list[str]], DataFrame]
+
 
 @dataclass
 class Run:
@@ -42,14 +48,14 @@ class Run:
     settings: Settings = DEFAULTS
     replace: bool = False
     given: Mapping[str, DataFrame] = field(default_factory=dict)
+    _derived: dict[tuple[str, str], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self) -> None:
         months = self.months if isinstance(self.months, (list, tuple, set)) else [self.months]
         self.months = sorted({check_month(month) for month in months})
         if not self.months:
             raise ValueError("a run needs at least one month")
-        if self.feed not in FEEDS:
-            raise ValueError(f"feed must be one of {', '.join(FEEDS)}, got {self.feed!r}")
+        check_choice("feed", self.feed, FEEDS)
 
     @property
     def spark(self) -> SparkSession:
@@ -64,7 +70,13 @@ class Run:
 
     def for_months(self, months: str | Sequence[str]) -> Run:
         """The same run for other months."""
-        return replace(self, months=months)
+        other = replace(self, months=months)
+        other._derived = self._derived
+        return other
+
+    def replacing(self) -> Run:
+        """The same run for an output that follows the masters, and so gets a new version every time."""
+        return replace(self, months=self.month, replace=True)
 
     def dataset(self, name: str, file_format: FileFormat = PARQUET) -> Dataset:
         """A dataset of the warehouse that is kept by feed and month."""
@@ -79,21 +91,31 @@ class Run:
         """The last month, not after ``up_to``, for which a dataset is published."""
         return max((month for month in self.finished_months(name) if month <= up_to), default=None)
 
-    def read(self, name: str, months: Iterable[str] | None = None, file_format: FileFormat = PARQUET) -> DataFrame:
+    def read(self, name: str, months: Months = None, file_format: FileFormat = PARQUET) -> DataFrame:
         """The published rows of the given months, by default the run's."""
         if name in self.given:
             return self.given[name]
-        return self.dataset(name, file_format).read((self.feed, month) for month in months or self.months)
+        return self.dataset(name, file_format).read((self.feed, month) for month in self._chosen(months))
 
-    def read_or(self, name: str, derive: Callable[[list[str]], DataFrame], months: Iterable[str] | None = None) -> DataFrame:
+    def read_or(self, name: str, derive: Derivation, months: Months = None) -> DataFrame:
         """Like :meth:`read`, but ``derive`` supplies the months that are not published."""
-        wanted = set(months or self.months)
+        wanted = self._chosen(months)
         missing = wanted - set(self.finished_months(name))
         if name in self.given or not missing:
             return self.read(name, wanted)
         derived = derive(sorted(missing))
         return derived if missing == wanted else stack(self.read(name, wanted - missing), derived)
 
+    def derive_once(self, name: str, derive: Derivation, months: Months = None) -> DataFrame:
+        """Rows that several steps need. Each month is computed once and kept, unpublished, for the rest of the run."""
+        wanted = sorted(self._chosen(months))
+        missing = [month for month in wanted if (name, month) not in self._derived]
+        if missing:
+            rows = materialize(derive(missing).where(F.col("wr_dt").isin(missing)))
+            self._derived.update({(name, month): rows for month in missing})
+        parts = dict.fromkeys(self._derived[name, month] for month in wanted)
+        return stack(*parts).where(F.col("wr_dt").isin(wanted))
+
     def publish(
         self,
         name: str,
@@ -124,8 +146,9 @@ class Run:
 
         ``headings`` maps the columns to write, in their order, to the names that readers see.
         """
-        columns = [F.col(column).alias(heading) for column, heading in (headings or {}).items()]
-        layout = {"order_by": order_by, "partition_by": split_by, "columns": columns and [*columns, *split_by]}
+        layout = {"order_by": order_by, "partition_by": split_by}
+        if headings:
+            layout["columns"] = [*(F.col(column).alias(heading) for column, heading in headings.items()), *split_by]
         self._publish(name, file_format, lambda: rows, None, **layout)
 
     def together(self, *steps: Callable[[], Any]) -> list:
@@ -134,6 +157,9 @@ class Run:
             running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
             return [step.result() for step in running]
 
+    def _chosen(self, months: Months) -> set[str]:
+        return set(self.months if months is None else months)
+
     def _publish(
         self,
         name: str,
@@ -170,20 +196,19 @@ class Job:
         self.name = body.__name__
         self._body = body
 
-    def __call__(self, run: Run, *arguments: Any) -> DataFrame:
+    def __call__(self, run: Run, *arguments: Any, **options: Any) -> DataFrame:
         if not run.replace and self.is_finished(run):
             raise AlreadyFinished(f"{self.name} is already finished for {run.feed} {', '.join(run.months)}")
-        return self.ensure(run, *arguments)
+        return self.ensure(run, *arguments, **options)
 
-    def ensure(self, run: Run, *arguments: Any) -> DataFrame:
+    def ensure(self, run: Run, *arguments: Any, **options: Any) -> DataFrame:
         """Do whatever is left of the job, possibly nothing, and return its result."""
-        result = self._body(run, *arguments)
-        files = FileSystem(run.spark, run.warehouse)
-        for marker in self._missing_markers(run):
-            files.write_text(marker)
+        result = self._body(run, *arguments, **options)
+        side_by_side(FileSystem(run.spark, run.warehouse).write_text, self._missing_markers(run))
         return result
 
     def is_finished(self, run: Run) -> bool:
+        """Whether the job has run to its end for all of the run's months."""
         return not self._missing_markers(run)
 
     def _missing_markers(self, run: Run) -> list[str]:

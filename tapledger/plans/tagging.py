@@ -1,4 +1,4 @@
-"""Jobs around the monthly tag review: prepare it, accept its sheet, merge the dictionary and tag the lines."""
+"""Jobs that follow the monthly tag review: accept its sheet, merge the dictionary and tag the lines."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tapledger.codes import ELECTRONIC, ITEM_KEY, PAPER
 from tapledger.errors import CheckFailed, MissingInput
 from tapledger.functions.months import month_plus
-from tapledger.operators import checks, dictionary, review, spellings, tag_model
+from tapledger.operators import checks, dictionary, review
 from tapledger.plans import upstream
 from tapledger.plans.run import Job, Run
 from tapledger.sources.formats import CSV
@@ -26,93 +26,6 @@ log = logging.getLogger(__name__)
 _PAPER_LAG_MONTHS = 2
 
 
-def _previous_dictionary(run: Run) -> DataFrame:
-    return upstream.dictionary(run, month_plus(run.month, -1))
-
-
-def _summarise_spellings(run: Run) -> DataFrame:
-    return dictionary.tag_candidates(upstream.base_lines(run), _previous_dictionary(run), run.month)
-
-
-@Job
-def prepare_candidates(run: Run) -> DataFrame:
-    """Summarise the month's spellings for tagging, and set the reviewed tags aside for a model to learn from."""
-    candidates, _ = run.together(
-        lambda: run.publish("tag_candidates", lambda: _summarise_spellings(run)),
-        lambda: run.deliver("reviewed_dictionary", dictionary.reviewed(_previous_dictionary(run))),
-    )
-    run.together(
-        lambda: run.deliver("tag_candidates", candidates),
-        lambda: run.deliver("candidate_counts", dictionary.candidate_counts(candidates)),
-    )
-    return candidates
-
-
-@Job
-def propose_tags(run: Run) -> DataFrame:
-    """Propose a tag for every unreviewed spelling of the month."""
-    waiting = dictionary.unreviewed(run.publish("tag_candidates", lambda: _summarise_spellings(run)))
-    proposals = run.publish(
-        "tag_proposals",
-        lambda: tag_model.predict_tags(waiting, tag_model.train(_previous_dictionary(run))),
-        check=lambda rows: checks.require_one_row_each(rows, waiting, ITEM_KEY),
-    )
-    run.deliver("tag_proposals", proposals, ["confidence", *ITEM_KEY])
-    return proposals
-
-
-def _assemble_review_sheet(run: Run) -> DataFrame:
-    proposals = run.read_or("tag_proposals", lambda _: dictionary.sheet_tags(run.tables["tag_reviews"]))
-    return review.review_sheet(upstream.base_lines(run), _previous_dictionary(run), proposals)
-
-
-@Job
-def prepare_review_sheet(run: Run) -> DataFrame:
-    """Put each spelling's confirmed or proposed tag beside its evidence, and list the spellings without either."""
-
-    def check(sheet: DataFrame) -> None:
-        checks.require_none(sheet, sheet.where(F.col("clean_nm") == ""), "a spelling has an empty name")
-        checks.require_unique(sheet, ITEM_KEY)
-
-    sheet = run.publish("review_sheet", lambda: _assemble_review_sheet(run), check=check)
-    run.deliver("spellings_without_proposal", sheet.where(F.col("item").isNull()).select(*ITEM_KEY, "amt"))
-    return sheet
-
-
-@Job
-def prioritise_review(run: Run) -> DataFrame:
-    """Write the sheet that people work through: the unconfirmed spellings, with the reason to check each."""
-    sheet = run.read_or("review_sheet", lambda _: _assemble_review_sheet(run))
-    priorities = run.publish(
-        "review_priorities",
-        lambda: review.review_priority(sheet, run.tables["item_master"], run.settings),
-        check=lambda rows: checks.require_one_row_each(rows, review.new_rows(sheet), ITEM_KEY),
-    )
-    categories = review.keyword_categories(priorities, upstream.control_lists(run))
-    worksheet = sheet.join(priorities.drop("item"), ITEM_KEY).join(categories, ITEM_KEY)
-    run.together(
-        lambda: run.deliver("review_worksheet", worksheet, ["item", *ITEM_KEY]),
-        lambda: run.deliver("review_counts", review.review_counts(sheet, priorities)),
-    )
-    return priorities
-
-
-@Job
-def prepare_review_aids(run: Run) -> DataFrame:
-    """Write further evidence for the review: look-alikes of new spellings, doubtful tags and barcode conflicts."""
-    base, known = upstream.base_lines(run), _previous_dictionary(run)
-    new_keys = dictionary.unknown_key_lines(base, known).select(*ITEM_KEY).distinct()
-    similar, doubts, clusters = run.together(
-        lambda: run.publish("similar_spellings", lambda: spellings.similar_spellings(new_keys, known)),
-        lambda: run.publish("tag_doubts", lambda: tag_model.doubt_tags(known, tag_model.train(known))),
-        lambda: run.publish("barcode_clusters", lambda: review.barcode_clusters(base, known)),
-    )
-    run.deliver("review_aids/similar_spellings", similar, ITEM_KEY)
-    run.deliver("review_aids/doubtful_tags", doubts, [F.desc("doubt"), *ITEM_KEY])
-    run.deliver("review_aids/barcode_conflicts", clusters.where(F.col("tag_cnt") > 1), ["root_nm", "root_sz", *ITEM_KEY])
-    return similar
-
-
 def read_tag_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A returned tag sheet: a CSV file with a header, all text. It needs the spelling and the tag, in any order."""
     sheet = tidy_master(CSV.reader(spark).load(path))
@@ -120,36 +33,50 @@ def read_tag_sheet(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise MissingInput(f"the tag sheet {path} lacks the columns {', '.join(missing)}")
     names = StructType.fromDDL(SCHEMAS["tag_reviews"]).names
-    return sheet.select(*(name if name in sheet.columns else F.lit(None).cast("string").alias(name) for name in names))
+    absent = {name: F.lit(None).cast("string") for name in names if name not in sheet.columns}
+    return sheet.withColumns(absent).select(*names)
 
 
 @Job
-def accept_tag_sheet(run: Run, path: str) -> DataFrame:
+def accept_tag_sheet(run: Run, sheet_path: str) -> DataFrame:
     """Check a returned sheet and accept it only if nothing is found.
 
     Every attempt is kept with its findings, which a failure also carries as its rows.
     """
 
     def examine() -> DataFrame:
-        attempt, base = replace(run, replace=True), upstream.base_lines(run, [run.month])
-        sheet = attempt.publish("returned_sheets", lambda: read_tag_sheet(run.spark, path))
-        findings = attempt.publish("sheet_findings", lambda: dictionary.sheet_findings(sheet, base, run.tables["item_master"]))
+        attempt, base, items = run.replacing(), upstream.base_lines(run), run.tables["item_master"]
+        sheet = attempt.publish("returned_sheets", lambda: read_tag_sheet(run.spark, sheet_path))
+        findings = attempt.publish("sheet_findings", lambda: dictionary.sheet_findings(sheet, base, items))
         checks.require_none(findings, findings, "the tag sheet has findings")
         return sheet
 
     return run.publish("tag_reviews", examine)
 
 
+def _require_unique_spellings(rows: DataFrame) -> None:
+    checks.require_unique(rows, ITEM_KEY)
+
+
 @Job
 def merge_dictionary(run: Run) -> DataFrame:
     """Make the month's dictionary from the last one and the accepted sheet, unless a spelling has two rows."""
     return run.publish(
         "item_dictionary",
-        lambda: dictionary.merge_dictionary(_previous_dictionary(run), run.read("tag_reviews")),
-        check=lambda rows: checks.require_unique(rows, ITEM_KEY),
+        lambda: dictionary.merge_dictionary(upstream.previous_dictionary(run), run.read("tag_reviews")),
+        check=_require_unique_spellings,
     )
 
 
+def correct_dictionary(run: Run, sheet_path: str) -> DataFrame:
+    """Store a corrected version of the month's dictionary, from a sheet with the rows that were found wrong."""
+
+    def build() -> DataFrame:
+        return dictionary.merge_dictionary(upstream.dictionary(run, run.month), read_tag_sheet(run.spark, sheet_path))
+
+    return run.replacing().publish("corrected_dictionary", build, check=_require_unique_spellings)
+
+
 @Job
 def tag_lines(run: Run) -> DataFrame:
     """Tag the base. The month is published only if no line was lost or doubled and none is still ambiguous."""
@@ -175,7 +102,8 @@ def save_tags(run: Run, sheet_path: str | None = None) -> DataFrame:
     if run.feed == ELECTRONIC:
         if sheet_path is None:
             raise ValueError("the electronic feed needs a tag sheet")
-        steps = {"checks": lambda: accept_tag_sheet.ensure(run, sheet_path), "merge": lambda: merge_dictionary.ensure(run)}
+        steps["checks"] = lambda: accept_tag_sheet.ensure(run, sheet_path)
+        steps["merge"] = lambda: merge_dictionary.ensure(run)
     steps["tag"] = lambda: tag_lines.ensure(run)
 
     outcomes = dict.fromkeys(steps, ("skipped", 0))
@@ -201,7 +129,8 @@ def carry_dictionary_over(run: Run) -> DataFrame:
         is_corrected = source.month in source.finished_months("corrected_dictionary")
         version = source.read("corrected_dictionary" if is_corrected else "item_dictionary")
         notes = {"paper_ym": run.month, "source_ym": source.month, "corrected": is_corrected}
-        return version.select(*(F.lit(note).alias(name) for name, note in notes.items()), *dictionary.DICTIONARY_COLUMNS)
+        origin = [F.lit(note).alias(name) for name, note in notes.items()]
+        return version.select(*origin, *dictionary.DICTIONARY_COLUMNS)
 
     return run.publish("item_dictionary", borrow)
 
@@ -209,7 +138,7 @@ def carry_dictionary_over(run: Run) -> DataFrame:
 @Job
 def summarise_dictionary(run: Run) -> DataFrame:
     """Write the dictionary's sheet of the monthly summary: its review states before and after the merge."""
-    before = _previous_dictionary(run)
+    before = upstream.previous_dictionary(run)
     after = run.read_or("item_dictionary", lambda _: dictionary.merge_dictionary(before, run.read("tag_reviews")))
     run.deliver("monthly_summary/dictionary", dictionary.dictionary_progress(before, after), ["saw"])
     return run.read("monthly_summary/dictionary", file_format=CSV)

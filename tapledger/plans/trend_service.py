@@ -2,86 +2,101 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.errors import CheckFailed
-from tapledger.functions.months import fiscal_labels, month_plus, months_around
+from tapledger.functions.months import fiscal_labels, months_around
 from tapledger.operators import trend
-from tapledger.plans import upstream
-from tapledger.plans.marts import read_mart
-from tapledger.plans.run import Job, Run
+from tapledger.plans import marts, upstream
+from tapledger.plans.run import Job, Months, Run
 from tapledger.sources.client_tables import ClientStore, FolderStore
-from tapledger.sources.datasets import Dataset
 from tapledger.sources.tables import literal_rows
 
 # The client's tables, each with the column that it is loaded by.
 CLIENT_TABLES = {"web": "fiscal_year", "export": "period", "marker": "period"}
 
 
-def _derive_shares(run: Run, months: Iterable[str]) -> DataFrame:
+def _derive_shares(run: Run, months: list[str]) -> DataFrame:
     """Shares from the mart. The gaps use the stored result of the month before, or else that month's mart."""
-    months, book = list(months), upstream.menu_book(run, "trend")
-    stored = set(months_around(months, -1)).intersection(run.finished_months("share_trend")).difference(months)
-    totals = trend.trend_totals(read_mart(run, "mart_trend", set(months_around(months, -1)) - stored), book)
+    before = set(months_around(months, -1)).difference(months)
+    stored = before.intersection(run.finished_months("share_trend"))
+    book = upstream.share_book(run, upstream.menus(run, "trend"))
+    totals = trend.trend_totals(marts.trend_lines(run, {*months, *(before - stored)}), book)
     if stored:
         totals = totals.unionByName(run.read("share_trend", stored).select(*totals.columns))
     return trend.trend_shares(totals).where(F.col("wr_dt").isin(months))
 
 
-def _shares(run: Run, months: Iterable[str] | None = None) -> DataFrame:
-    return run.read_or("share_trend", lambda missing: _derive_shares(run, missing), months)
+def _shares(run: Run, months: Months = None) -> DataFrame:
+    return run.read_or("share_trend", partial(_derive_shares, run), months)
+
+
+def _derive_export(run: Run, months: Months = None) -> DataFrame:
+    return trend.trend_export(_shares(run, months), run.settings)
+
+
+def _exported(run: Run, months: Months = None) -> DataFrame:
+    return run.read_or("trend_export", partial(_derive_export, run), months)
 
 
 def _earlier_months(run: Run) -> list[str]:
-    known = {*upstream.known_months(run, "tagged_lines"), *run.finished_months("share_trend"), month_plus(run.month, -1)}
+    known = {*upstream.known_months(run, "tagged_lines"), *run.finished_months("share_trend")}
     return sorted(month for month in known if month < run.month)
 
 
+def _derive_web_view(run: Run) -> DataFrame:
+    return trend.web_view(_exported(run, [*_earlier_months(run), run.month]), run.month)
+
+
 @Job
 def compute_trend_shares(run: Run) -> DataFrame:
-    """Store each month's shares with their gaps to the month before."""
-    return run.publish("share_trend", lambda: _derive_shares(run, run.months))
+    """Store each month's trend shares with their gaps to the month before."""
+    return run.publish("share_trend", partial(_derive_shares, run, run.months))
+
+
+@Job
+def compute_combined_menus(run: Run) -> DataFrame:
+    """Store the trend menus that add up other menus."""
+
+    def member_totals(months: list[str]) -> DataFrame:
+        members = upstream.menus(run, "trend").join(trend.combined_members(run.tables["menus"]), "mn_id", "semi")
+        return trend.trend_totals(marts.trend_lines(run, months), upstream.share_book(run, members))
+
+    return run.publish(
+        "trend_combined", lambda: trend.combined_menus(run.read_or("share_trend", member_totals), run.tables["menus"])
+    )
 
 
 def assemble_fiscal_year(run: Run) -> DataFrame:
-    """Bring the stored history up to the month before the run's, and return the fiscal year to date.
+    """Bring the stored trend history up to the month before the run's, and return the fiscal year to date.
 
     The history is kept by month and product group, and a month that it has is not added again.
     """
-    menus, past = run.tables["menus"], run.for_months(_earlier_months(run))
-    history = past.publish(
-        "trend_history",
-        lambda: trend.with_menu_type(_shares(past), menus).withColumn("product_group", F.col("mn_type_cd")),
-        partition_by=["product_group"],
-    )
-    current = trend.with_menu_type(_shares(run), menus)
-    return trend.fiscal_year_to_date(history.drop("product_group").unionByName(current), run.month)
+    shares, earlier = _shares(run), _earlier_months(run)
+    if earlier:
+        history = run.for_months(earlier).publish(
+            "trend_history",
+            lambda: _shares(run, earlier).withColumn("product_group", F.col("mn_type_cd")),
+            partition_by=["product_group"],
+        )
+        shares = shares.unionByName(history.drop("product_group"))
+    return trend.fiscal_year_to_date(shares, run.month)
 
 
 @Job
 def export_trend(run: Run) -> DataFrame:
-    """Store the client's flat view, by fiscal period."""
-    view = Dataset(run.spark, f"{run.warehouse}/trend_export", ("feed", "period"))
-    slices = {month: (run.feed, fiscal_labels(month)[1]) for month in run.months}
-    finished = {} if run.replace else view.finished()
-    pending = {month: each for month, each in slices.items() if each not in finished}
-    if pending:
-        rows = trend.trend_export(_shares(run, pending), run.tables["menus"], run.settings)
-        view.publish(view.draft(rows, (run.feed, F.col("period")), expected=pending.values()), run.replace)
-    return view.read(slices.values())
-
-
-def _derive_web_view(run: Run) -> DataFrame:
-    return trend.web_view(_shares(run, [*_earlier_months(run), run.month]), run.tables["menus"], run.month, run.settings)
+    """Store the trend client's flat view, by fiscal period."""
+    return run.publish("trend_export", partial(_derive_export, run), partition_by=["period"]).drop("wr_dt")
 
 
 @Job
 def build_web_view(run: Run) -> DataFrame:
-    """Store the month's web view."""
-    return run.publish("trend_web_view", lambda: _derive_web_view(run))
+    """Store the month's web view of the trend shares."""
+    return run.publish("trend_web_view", partial(_derive_web_view, run))
 
 
 def default_store(run: Run) -> FolderStore:
@@ -89,8 +104,15 @@ def default_store(run: Run) -> FolderStore:
     return FolderStore(run.spark, f"{run.warehouse}/clients/trend/{run.feed}")
 
 
+class _Load(NamedTuple):
+    target: str
+    period: str
+    source_cnt: int
+    target_cnt: int
+
+
 def publish_trend(run: Run, store: ClientStore | None = None) -> DataFrame:
-    """Load the month into the client's tables, and return the row counts of source and target.
+    """Load the month into the trend client's tables, and return the row counts of source and target.
 
     The fiscal year is replaced in 'web' and the period is added to 'export' unless it is there.
     The client's site shows a period once it is in 'marker', so that comes last, and only if the
@@ -99,19 +121,23 @@ def publish_trend(run: Run, store: ClientStore | None = None) -> DataFrame:
     store = store or default_store(run)
     year, period = fiscal_labels(run.month)
 
-    def load(name: str, label: str, rows: DataFrame, always: bool = False) -> tuple[str, str, int, int]:
-        table = store.table(name, CLIENT_TABLES[name])
-        if always or run.replace or not table.has(label):
-            table.load(rows, label)
-        return name, label, rows.count(), table.read(label).count()
+    def load(target: str, label: str, rows: DataFrame, always: bool = False) -> _Load:
+        table = store.table(target, CLIENT_TABLES[target])
+
+        def fill() -> int:
+            if always or run.replace or not table.has(label):
+                table.load(rows, label)
+            return table.read(label).count()
+
+        return _Load(target, label, *run.together(rows.count, fill))
 
-    def report(counts: list[tuple[str, str, int, int]]) -> DataFrame:
-        return literal_rows(run.spark, counts, "target string, period string, source_cnt bigint, target_cnt bigint")
+    def report(loads: list[_Load]) -> DataFrame:
+        return literal_rows(run.spark, loads, "target string, period string, source_cnt bigint, target_cnt bigint")
 
-    counts = run.together(
+    loads = run.together(
         lambda: load("web", year, run.read_or("trend_web_view", lambda _: _derive_web_view(run)), always=True),
-        lambda: load("export", period, trend.trend_export(_shares(run), run.tables["menus"], run.settings)),
+        lambda: load("export", period, _exported(run).drop("wr_dt")),
     )
-    if any(source != target for _, _, source, target in counts):
-        raise CheckFailed(f"the client's tables do not hold the rows of {period}", report(counts))
-    return report([*counts, load("marker", period, literal_rows(run.spark, [(period,)], "period string"))])
+    if any(each.source_cnt != each.target_cnt for each in loads):
+        raise CheckFailed(f"the client's tables do not hold the rows of {period}", report(loads))
+    return report([*loads, load("marker", period, literal_rows(run.spark, [(period,)], "period string"))])

@@ -7,42 +7,30 @@ fly. So each job can run alone, and a chain of jobs computes nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.codes import PAPER
+from tapledger.codes import PAPER, SUPPLIER_MONTH
 from tapledger.errors import MissingInput
 from tapledger.functions.months import month_plus
-from tapledger.operators import addresses, extraction, trader_lists
-from tapledger.operators.cells import MenuBook
+from tapledger.operators import addresses, extraction, rules, trader_lists
+from tapledger.operators.cells import ShareBook
 from tapledger.operators.dictionary import DICTIONARY_COLUMNS
 from tapledger.operators.masters import company_source, service_menus
 from tapledger.operators.scaling import stack
-from tapledger.plans.run import Run
+from tapledger.plans.run import Months, Run
 from tapledger.sources.datasets import Dataset
 from tapledger.sources.keyed_table import KeyedTable
 from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.tables import literal_rows
 
-Months = Iterable[str] | None
-
-
-def months_of(lines: DataFrame) -> list[str]:
-    """The months that have rows, in order. The calendar bounds their number."""
-    return sorted(row.wr_dt for row in lines.select("wr_dt").distinct().collect())
-
-
-def _input_lines(run: Run, name: str) -> DataFrame:
-    lines = run.tables[name]
-    return lines.where(F.col("feed") == run.feed) if "feed" in lines.columns else lines
-
 
 def _lines(run: Run, name: str, months: Months) -> DataFrame:
     def from_input(missing: list[str]) -> DataFrame:
         if name in run.tables:
-            return _input_lines(run, name).where(F.col("wr_dt").isin(missing))
+            return run.tables.feed_lines(name, run.feed).where(F.col("wr_dt").isin(missing))
         if set(missing) & set(run.months):
             raise MissingInput(f"there are no {name} for {run.feed} {', '.join(missing)}")
         return literal_rows(run.spark, [], SCHEMAS[name])
@@ -52,8 +40,7 @@ def _lines(run: Run, name: str, months: Months) -> DataFrame:
 
 def known_months(run: Run, name: str) -> list[str]:
     """The months of a line table that the warehouse or the input tables hold."""
-    in_input = months_of(_input_lines(run, name)) if name in run.tables else []
-    return sorted({*in_input, *run.finished_months(name)})
+    return sorted({*run.tables.months(name, run.feed), *run.finished_months(name)})
 
 
 def raw_lines(run: Run, months: Months = None) -> DataFrame:
@@ -85,16 +72,29 @@ def control_lists(run: Run) -> DataFrame:
     return stack(others, updated.read().withColumn("code2", F.lit("")))
 
 
+def _conforming_suppliers(run: Run, months: Months) -> DataFrame:
+    def judge(unjudged: list[str]) -> DataFrame:
+        return extraction.conforming_suppliers(raw_lines(run, unjudged))
+
+    return run.derive_once("conforming_suppliers", judge, months)
+
+
 def extract_liquor(run: Run, months: Months = None) -> DataFrame:
     """The feed's liquor lines, from its raw lines. The paper feed is too thin to judge suppliers by their writing."""
     if run.feed == PAPER:
         return extraction.liquor_lines_by_exclusion(raw_lines(run, months), control_lists(run))
-    return extraction.liquor_lines_by_conformity(raw_lines(run, months))
+    return extraction.liquor_lines_of(raw_lines(run, months), _conforming_suppliers(run, months))
 
 
 def liquor_lines(run: Run, months: Months = None) -> DataFrame:
     """The feed's liquor lines."""
-    return run.read_or("liquor_lines", lambda missing: extract_liquor(run, missing), months)
+    return run.read_or("liquor_lines", partial(extract_liquor, run), months)
+
+
+def liquor_suppliers(run: Run, months: Months = None) -> DataFrame:
+    """One row for each month and supplier with liquor lines."""
+    find = extract_liquor if run.feed == PAPER else _conforming_suppliers
+    return run.read_or("liquor_lines", partial(find, run), months).select(*SUPPLIER_MONTH).distinct()
 
 
 def vendors(run: Run) -> DataFrame:
@@ -103,7 +103,17 @@ def vendors(run: Run) -> DataFrame:
     start = run.read("vendors", [listed]) if listed else trader_lists.opening_vendors(control_lists(run))
     known = {*run.months, *run.finished_months("liquor_lines"), *known_months(run, "invoice_lines")}
     since = [month for month in known if (listed or "") < month <= run.months[-1]]
-    return trader_lists.extend_vendors(start.select("rgno", "since_ym"), liquor_lines(run, since))
+    return trader_lists.extend_vendors(start, liquor_suppliers(run, since))
+
+
+def on_premise_lines(run: Run, months: Months = None) -> DataFrame:
+    """The liquor lines that retailers bought to serve on their premises."""
+
+    def derive(missing: list[str]) -> DataFrame:
+        wholesalers = vendors(run)
+        return extraction.on_premise_lines(extraction.retail_lines(liquor_lines(run, missing), wholesalers))
+
+    return run.read_or("on_premise_lines", derive, months)
 
 
 def dictionary(run: Run, up_to: str) -> DataFrame:
@@ -115,6 +125,11 @@ def dictionary(run: Run, up_to: str) -> DataFrame:
     return run.read(name, [max(ordinary, corrected)]).select(*DICTIONARY_COLUMNS)
 
 
+def previous_dictionary(run: Run) -> DataFrame:
+    """The item dictionary that the run month's review starts from."""
+    return dictionary(run, month_plus(run.month, -1))
+
+
 def stored_address_dictionary(run: Run) -> KeyedTable:
     """The warehouse's table of addresses and their buildings, which both feeds share."""
     return KeyedTable(run.spark, f"{run.warehouse}/address_dictionary", ["src_adrs"], addresses.SEARCH_RECENCY)
@@ -132,8 +147,16 @@ def company_master(run: Run, up_to: str | None = None) -> DataFrame:
     return run.read("company_master", [month]) if month else company_source(run.tables["companies"], "master")
 
 
-def menu_book(run: Run, service: str, only: str | None = None) -> MenuBook:
-    """A service's menus as the tables define them now; with ``only``, those that have this flag set."""
-    menus = service_menus(run.tables["menus"], service)
-    chosen = menus.where(F.col(only) == "Y") if only else menus
-    return MenuBook.of(chosen, run.tables["filter_rules"], run.tables["item_master"])
+def menus(run: Run, service: str) -> DataFrame:
+    """A service's menus as their table defines them now."""
+    return service_menus(run.tables["menus"], service)
+
+
+def menu_items(run: Run, chosen: DataFrame) -> DataFrame:
+    """The products in the denominators and numerators of the chosen :func:`menus`."""
+    return rules.menu_items(chosen, run.tables["filter_rules"], run.tables["item_master"]).drop("service_cd")
+
+
+def share_book(run: Run, chosen: DataFrame) -> ShareBook:
+    """The chosen :func:`menus`, ready for computing their shares."""
+    return ShareBook.of(menu_items(run, chosen))

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.months import months_around
-from tapledger.operators import area_share, checks, estimates, rules, verification
-from tapledger.operators.masters import service_menus
-from tapledger.plans import upstream
-from tapledger.plans.marts import read_mart
+from tapledger.operators import checks, estimates, rules, verification
+from tapledger.plans import marts, upstream
+from tapledger.plans.area_service import derive_area_shares
 from tapledger.plans.run import Job, Run
 
 
 def population_facts(run: Run, *offsets: int) -> DataFrame:
     """All marts' rows for the run's months and for the months at the given distances from them."""
     months = months_around(run.months, *offsets)
-    area, trend, matrix = (read_mart(run, name, months) for name in ("mart_area", "mart_trend", "mart_matrix"))
+    area, trend, matrix = (read(run, months) for read in (marts.area_purchases, marts.trend_lines, marts.matrix_lines))
     return verification.population_facts(area, trend, matrix, run.settings)
 
 
 def _verify_totals(run: Run, name: str, months_back: int) -> DataFrame:
     def build() -> DataFrame:
-        return verification.changes_since(verification.population_totals(population_facts(run, -months_back)), months_back)
+        totals = verification.population_totals(population_facts(run, -months_back))
+        return verification.changes_since(totals, months_back)
 
     changes = run.publish(name, build)
     run.deliver(f"totals_report/{name}", changes, ["pop"], split_by=["measure"])
@@ -57,6 +59,22 @@ def verify_maker_shares(run: Run) -> DataFrame:
     return drift
 
 
+def verify_menus(run: Run) -> DataFrame:
+    """Write the menu report: broken filters, filters and rules that match nothing, and products in no menu."""
+    run = run.replacing()
+    menus, filters, items = (run.tables[name] for name in ("menus", "filter_rules", "item_master"))
+    broken = rules.filter_predicates(filters, items).where(F.col("problem").isNotNull()).drop("predicate")
+    uncovered = run.publish(
+        "uncovered_items", lambda: rules.uncovered_items(menus, filters, items, upstream.tagged_lines(run))
+    )
+    run.together(
+        lambda: run.deliver("menu_report/broken_filters", broken, ["fltr_id"]),
+        lambda: run.deliver("menu_report/dead_filters", rules.dead_filters(menus, filters, items), ["fltr_id"]),
+        lambda: run.deliver("menu_report/uncovered_items", uncovered, [F.desc("amt"), "item"]),
+    )
+    return uncovered
+
+
 def compare_datasets(run: Run, name: str, old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Store the keys on which two versions of a dataset differ, with a summary of their sizes and columns."""
     run = run.for_months(run.month)
@@ -67,26 +85,31 @@ def compare_datasets(run: Run, name: str, old: DataFrame, new: DataFrame, keys:
     return differences
 
 
+def compare_files(run: Run, name: str, old_path: str, new_path: str, keys: list[str]) -> DataFrame:
+    """Store the keys on which two Parquet datasets differ, with a summary of their sizes and columns."""
+    return compare_datasets(run, name, run.spark.read.parquet(old_path), run.spark.read.parquet(new_path), keys)
+
+
 def compare_area_menus(old: Run, new: Run) -> DataFrame:
     """The area menus whose shares differ between two runs, such as before and after a change to the item master."""
 
     def shares(run: Run) -> DataFrame:
-        def derive(months: list[str]) -> DataFrame:
-            mart = read_mart(run, "mart_area", months)
-            return area_share.area_shares(mart, upstream.menu_book(run, "area"), settings=run.settings)
+        return run.read_or("share_area", partial(derive_area_shares, run))
 
-        return run.read_or("share_area", derive)
-
-    def selected_items(run: Run) -> DataFrame:
-        return rules.menu_items(service_menus(run.tables["menus"], "area"), run.tables["filter_rules"], run.tables["item_master"])
-
-    return verification.changed_menus(shares(old), shares(new), selected_items(old), selected_items(new))
+    old_items, new_items = (upstream.menu_items(run, upstream.menus(run, "area")) for run in (old, new))
+    return verification.changed_menus(*old.together(partial(shares, old), partial(shares, new)), old_items, new_items)
 
 
 @Job
 def summarise_reach(run: Run) -> DataFrame:
     """Store each month's sketches of brand buyers, from which any span of months is answered without the lines."""
-    return run.publish(
-        "reach_sketches",
-        lambda: estimates.reach_sketches(upstream.tagged_lines(run), run.tables["item_master"], upstream.company_master(run)),
-    )
+    masters = run.tables["item_master"], upstream.company_master(run)
+    return run.publish("reach_sketches", lambda: estimates.reach_sketches(upstream.tagged_lines(run), *masters))
+
+
+@Job
+def report_price_bands(run: Run) -> DataFrame:
+    """Write the mart report's sheet on each product's usual unit prices."""
+    bands = run.publish("unit_price_bands", lambda: estimates.unit_price_bands(upstream.tagged_lines(run)))
+    run.deliver("mart_report/price_bands", bands, ["item"])
+    return bands

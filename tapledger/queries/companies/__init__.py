@@ -11,15 +11,16 @@ from tapledger.functions.months import month_plus, utc_month
 from tapledger.operators import addresses, companies
 from tapledger.operators.masters import company_source
 from tapledger.plans import companies as jobs
+from tapledger.plans import upstream
 from tapledger.plans.run import Run
-from tapledger.queries.extraction import electronic_liquor
-from tapledger.queries.scratch_runs import CLOSED_MONTH, COLLECTED_MONTH, REVIEW_MONTH, month_run
+from tapledger.queries.scratch_runs import CLOSED_MONTH, COLLECTED_MONTH, REVIEW_MONTH, backfill_run, month_run
 from tapledger.sources.tables import Tables
 
 
 def _run_over_all_liquor(spark: SparkSession, data_dir: str) -> Run:
-    run = month_run(spark, data_dir, COLLECTED_MONTH)
-    return replace(run, given={"liquor_lines": electronic_liquor(run.tables)})
+    """A run of the last month that takes the liquor lines of all months as that month's."""
+    run = backfill_run(spark, data_dir, "invoice_lines")
+    return replace(run, months=run.months[-1], given={"liquor_lines": upstream.liquor_lines(run)})
 
 
 def address_search_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +51,9 @@ def building_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.latest_buildings(Tables(spark, data_dir)["buildings"])
 
 
-def address_register_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_register_match(spark: SparkSession, data_dir: str, month: str = REVIEW_MONTH) -> DataFrame:
     """The base's addresses that no search resolved, matched word by word with the register."""
-    tables = Tables(spark, data_dir)
-    resolved = addresses.resolved_searches(tables["address_searches"]).select("src_adrs").distinct()
-    unresolved = addresses.search_queue(tables["base_lines"]).join(resolved, "src_adrs", "anti")
-    return addresses.match_with_register(unresolved, addresses.latest_buildings(tables["buildings"]))
+    return jobs.match_open_addresses(month_run(spark, data_dir, month, "base_lines"))
 
 
 def company_population_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

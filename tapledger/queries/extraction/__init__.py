@@ -11,31 +11,15 @@ from tapledger.plans import extraction as jobs
 from tapledger.plans import upstream
 from tapledger.queries.scratch_runs import COLLECTED_MONTH, backfill_run, month_run
 from tapledger.sources.scratch import scratch_folder
-from tapledger.sources.tables import Tables
+from tapledger.sources.tables import Tables, months_of
 
 _LINE = ["iss_id", "item_no", "wr_dt", "sup_rgno", "byr_rgno", "item_nm"]
 
 
-def electronic_lines(tables: Tables) -> DataFrame:
-    """The raw lines of the electronic feed, in all months."""
-    return tables["invoice_lines"].where(F.col("feed") == ELECTRONIC)
-
-
-def electronic_liquor(tables: Tables) -> DataFrame:
-    """The liquor lines of the electronic feed, in all months."""
-    return extraction.liquor_lines_by_conformity(electronic_lines(tables))
-
-
-def electronic_on_premise(tables: Tables) -> DataFrame:
-    """Retailers' on-premise lines of the electronic feed, in all months."""
-    liquor = electronic_liquor(tables)
-    vendors = trader_lists.extend_vendors(trader_lists.opening_vendors(tables["control_lists"]), liquor)
-    return extraction.on_premise_lines(extraction.retail_lines(liquor, vendors))
-
-
 def invoice_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the raw lines out by feed and month, and count what was stored and what came late."""
-    return monitoring.landing_summary(jobs.land_invoices(Tables(spark, data_dir)["invoice_lines"], scratch_folder(spark)))
+    landed = jobs.land_invoices(Tables(spark, data_dir)["invoice_lines"], scratch_folder(spark))
+    return monitoring.landing_summary(landed)
 
 
 def line_screening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +30,7 @@ def line_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each electronic supplier follows the notation in each month, and the verdict on it."""
-    return extraction.supplier_conformity(electronic_lines(Tables(spark, data_dir)))
+    return extraction.supplier_conformity(Tables(spark, data_dir).feed_lines("invoice_lines", ELECTRONIC))
 
 
 def extract_liquor_lines(spark: SparkSession, data_dir: str, feed: str = ELECTRONIC) -> DataFrame:
@@ -67,13 +51,14 @@ def vendor_list_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_premise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The liquor lines that retailers bought to serve on their premises."""
-    return electronic_on_premise(Tables(spark, data_dir)).select(*_LINE, "sup_amt", "channel_class")
+    lines = upstream.on_premise_lines(backfill_run(spark, data_dir, "invoice_lines"))
+    return lines.select(*_LINE, "sup_amt", "channel_class")
 
 
 def retailer_list_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the retailer list through the months with liquor trade, and return who stayed, joined and left."""
     run = backfill_run(spark, data_dir, "invoice_lines")
-    months = upstream.months_of(jobs.extract_liquor(run))
+    months = months_of(upstream.liquor_suppliers(run))
     return jobs.update_retailers(run.for_months(months or run.months)).where(F.col("wr_dt").isin(months))
 
 
@@ -116,8 +101,9 @@ def exclusion_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_supplier_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three item texts of each would-be new liquor supplier."""
-    tables = Tables(spark, data_dir)
-    return trader_lists.new_supplier_samples(electronic_lines(tables), electronic_liquor(tables), tables["control_lists"])
+    run = backfill_run(spark, data_dir, "invoice_lines")
+    lines, suppliers = upstream.raw_lines(run), upstream.liquor_suppliers(run)
+    return trader_lists.new_supplier_samples(lines, suppliers, run.tables["control_lists"])
 
 
 def exclusion_lists_update(spark: SparkSession, data_dir: str, month: str = COLLECTED_MONTH) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.operators.marts import ITEM_ATTRIBUTES
-from tapledger.plans import feed_service
+from tapledger.plans import area_service, feed_service
 from tapledger.plans import marts as jobs
 from tapledger.queries.scratch_runs import backfill_run
 
@@ -15,7 +15,12 @@ _MEASURES = ["item_qt", "volume", "sup_amt"]
 
 def mart_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """End buyers' on-premise purchases per month, supplier, buyer and product, with addresses."""
-    return jobs.build_area_mart(backfill_run(spark, data_dir, "tagged_lines")).drop(*ITEM_ATTRIBUTES, "product_group")
+    return jobs.build_area_mart(backfill_run(spark, data_dir, "tagged_lines")).drop(*ITEM_ATTRIBUTES)
+
+
+def mart_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's sales to end buyers per month and product, with its sales region."""
+    return area_service.build_supplier_mart(backfill_run(spark, data_dir, "tagged_lines")).drop(*ITEM_ATTRIBUTES)
 
 
 def mart_trend(spark: SparkSession, data_dir: str) -> DataFrame:

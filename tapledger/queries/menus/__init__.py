@@ -22,7 +22,7 @@ def filter_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products in every menu's denominator and numerator."""
-    return rules.menu_items(*_definitions(Tables(spark, data_dir)))
+    return rules.menu_items(*_definitions(Tables(spark, data_dir))).select("mn_id", "role_cd", "item")
 
 
 def uncovered_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def menu_catalogue(spark: SparkSession, data_dir: str, month: str = CLOSED_MONTH
 def item_catalogue(spark: SparkSession, data_dir: str, client: str = "all") -> DataFrame:
     """Each service's products, numbered by the numeric part of their ids."""
     items = jobs.write_item_catalogue(month_run(spark, data_dir, CLOSED_MONTH), client)
-    return items.select("service_cd", "item", "group_cd", "list_no", "id_no", "item_id", "brnd_nm", "mfg_nm", "vsl_size")
+    details = ["item_id", "brnd_nm", "mfg_nm", "vsl_size"]
+    return items.select("service_cd", "item", "group_cd", "list_no", "id_no", *details)
 
 
 def market_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapledger.operators import graphs, monitoring
-from tapledger.operators.extraction import base_lines
 from tapledger.plans import monitoring as jobs
-from tapledger.queries.extraction import electronic_liquor, electronic_on_premise
 from tapledger.queries.scratch_runs import COLLECTED_MONTH, backfill_run, month_run
-from tapledger.sources.tables import Tables
+
+_FIRST_SUPPLIER = "0000000001"
 
 
 def collection_trend(spark: SparkSession, data_dir: str, month: str = COLLECTED_MONTH) -> DataFrame:
@@ -29,30 +27,38 @@ def missing_supplier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_supplier_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top items of a missing supplier's buyers, before and after it dropped out."""
-    liquor = electronic_liquor(Tables(spark, data_dir))
-    return monitoring.missing_supplier_items(monitoring.trade_pairs(liquor), liquor)
+    return jobs.find_orphans_items(backfill_run(spark, data_dir, "invoice_lines"))
 
 
 def lost_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers that vanished together with their supplier."""
-    return monitoring.lost_buyers(monitoring.trade_pairs(electronic_liquor(Tables(spark, data_dir))))
+    return jobs.find_lost_buyers(backfill_run(spark, data_dir, "invoice_lines"))
 
 
 def lost_buyer_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported trade lost with each missing supplier, with its top five buyers and products."""
-    tables = Tables(spark, data_dir)
-    pairs, on_premise = monitoring.trade_pairs(electronic_liquor(tables)), electronic_on_premise(tables)
-    return monitoring.lost_buyer_population(pairs, base_lines(on_premise), tables["item_dictionary"], tables["item_master"])
+    return jobs.measure_lost_trade(backfill_run(spark, data_dir, "invoice_lines"))
+
+
+def missing_supplier_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All findings on each missing supplier in one row: its figures, its buyers' items, and who and what is lost."""
+    return jobs.report_lost_trade(backfill_run(spark, data_dir, "invoice_lines"))
 
 
 def supplier_drilldown(
-    spark: SparkSession, data_dir: str, supplier: str = "0000000001", month: str = COLLECTED_MONTH
+    spark: SparkSession, data_dir: str, supplier: str = _FIRST_SUPPLIER, month: str = COLLECTED_MONTH
 ) -> DataFrame:
     """One supplier's buyers of the month before: who stayed, who buys elsewhere and who is gone."""
-    return jobs.follow_supplier(month_run(spark, data_dir, month), supplier)
+    return jobs.follow_buyers(month_run(spark, data_dir, month), supplier)
+
+
+def supplier_drilldown_items(
+    spark: SparkSession, data_dir: str, supplier: str = _FIRST_SUPPLIER, month: str = COLLECTED_MONTH
+) -> DataFrame:
+    """The ten largest item texts that one supplier sold before and sells now, and that its buyers buy now."""
+    return jobs.follow_items(month_run(spark, data_dir, month), supplier)
 
 
 def supply_chain_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales lie between a maker's plant and each company, month by month."""
-    tables = Tables(spark, data_dir)
-    return graphs.supply_chain_tiers(electronic_liquor(tables), tables["control_lists"])
+    return jobs.trace_supply_chain(backfill_run(spark, data_dir, "invoice_lines"))

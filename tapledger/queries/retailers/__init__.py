@@ -6,45 +6,36 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapledger.operators import cohorts
 from tapledger.plans import retailer_service as jobs
-from tapledger.plans import upstream
-from tapledger.plans.marts import read_mart
 from tapledger.plans.run import Run
 from tapledger.queries.scratch_runs import backfill_run
 from tapledger.settings import DEFAULTS, Settings
 
 
-def _bottle_buyers(run: Run) -> DataFrame:
-    return cohorts.bottle_buyers(read_mart(run, "mart_area"), run.tables["item_master"], upstream.company_master(run))
+def _run_with(spark: SparkSession, data_dir: str, **sizes: int) -> Run:
+    return replace(backfill_run(spark, data_dir, "tagged_lines"), settings=Settings(**sizes))
 
 
 def cohort_top_amount(spark: SparkSession, data_dir: str, size: int = DEFAULTS.cohort_size) -> DataFrame:
     """The largest retailers of domestic beer and soju."""
-    run = replace(backfill_run(spark, data_dir, "tagged_lines"), settings=Settings(cohort_size=size))
-    return jobs.select_cohort(run).drop("post_cd")
+    return jobs.select_cohort(_run_with(spark, data_dir, cohort_size=size)).drop("post_cd")
 
 
 def cohort_post_codes(spark: SparkSession, data_dir: str, size: int = DEFAULTS.paper_cohort_size) -> DataFrame:
     """The largest retailers within the post codes that the paper feed covers."""
-    run = backfill_run(spark, data_dir, "tagged_lines")
-    items, lists = run.tables["item_master"], run.tables["control_lists"]
-    buyers = cohorts.domestic_buyers(read_mart(run, "mart_area"), items, upstream.company_master(run), lists)
-    return cohorts.largest_buyers(cohorts.in_paper_post_codes(buyers, lists), size)
+    return jobs.paper_cohort(_run_with(spark, data_dir, paper_cohort_size=size))
 
 
 def cohort_rival_and_loyal(
     spark: SparkSession, data_dir: str, rival_size: int = DEFAULTS.rival_size, loyal_size: int = DEFAULTS.loyal_size
 ) -> DataFrame:
     """The largest bottled-beer retailers that buy none of the client's beer, and that buy mostly its beer."""
-    run = backfill_run(spark, data_dir, "tagged_lines")
-    return cohorts.rival_and_loyal(_bottle_buyers(run), run.tables["control_lists"], rival_size, loyal_size)
+    return jobs.rival_and_loyal_cohort(_run_with(spark, data_dir, rival_size=rival_size, loyal_size=loyal_size))
 
 
 def cohort_panel_topup(spark: SparkSession, data_dir: str, size: int = DEFAULTS.panel_size) -> DataFrame:
     """An earlier panel's active retailers, filled up with rivals' largest retailers."""
-    run = backfill_run(spark, data_dir, "tagged_lines")
-    return cohorts.topped_up_panel(_bottle_buyers(run), run.tables["control_lists"], size)
+    return jobs.panel_cohort(_run_with(spark, data_dir, panel_size=size))
 
 
 def retailer_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

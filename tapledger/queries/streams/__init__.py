@@ -13,32 +13,35 @@ from tapledger.streaming.inbox import replay
 
 def stream_invoice_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each arriving invoice line once, and total the stored lines per feed, month and supplier."""
-    inbox = replay(Tables(spark, data_dir)["invoice_lines"])
+    inbox = replay(Tables(spark, data_dir), "invoice_lines")
     return monitoring.supplier_intake(jobs.take_in_invoices(inbox, scratch_folder(spark)).result())
 
 
 def stream_daily_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running collection figures per feed and issue day."""
-    return jobs.watch_daily_collection(replay(Tables(spark, data_dir)["invoice_lines"]), scratch_folder(spark)).result()
+    inbox = replay(Tables(spark, data_dir), "invoice_lines")
+    return jobs.watch_daily_collection(inbox, scratch_folder(spark)).result()
 
 
 def stream_supplier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's running liquor verdict and extracted amount."""
-    return jobs.watch_supplier_verdicts(replay(Tables(spark, data_dir)["invoice_lines"]), scratch_folder(spark)).result()
+    inbox = replay(Tables(spark, data_dir), "invoice_lines")
+    return jobs.watch_supplier_verdicts(inbox, scratch_folder(spark)).result()
 
 
 def stream_new_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review queue of unknown spellings, with their running amounts."""
     tables = Tables(spark, data_dir)
-    return jobs.queue_new_spellings(replay(tables["base_lines"]), scratch_folder(spark), tables).result()
+    return jobs.queue_new_spellings(replay(tables, "base_lines"), scratch_folder(spark), tables).result()
 
 
 def stream_address_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address dictionary, kept from search results that arrive out of order."""
-    return jobs.upsert_addresses(replay(Tables(spark, data_dir)["address_searches"]), scratch_folder(spark)).result()
+    inbox = replay(Tables(spark, data_dir), "address_searches")
+    return jobs.upsert_addresses(inbox, scratch_folder(spark)).result()
 
 
 def stream_national_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trend menu's running national share."""
     tables = Tables(spark, data_dir)
-    return jobs.watch_national_shares(replay(tables["tagged_lines"]), scratch_folder(spark), tables).result()
+    return jobs.watch_national_shares(replay(tables, "tagged_lines"), scratch_folder(spark), tables).result()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.codes import ITEM_KEY
 from tapledger.operators import dictionary, review, spellings, tag_model
+from tapledger.plans import tag_review
 from tapledger.plans import tagging as jobs
 from tapledger.queries.scratch_runs import REVIEW_MONTH, examined_rows, month_run
 from tapledger.sources.formats import CSV
@@ -29,26 +30,27 @@ def _with_true_item(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def tag_candidates(spark: SparkSession, data_dir: str, month: str = REVIEW_MONTH) -> DataFrame:
     """The base's spellings with their amount, price, barcode and type, marked as known or new."""
-    return jobs.prepare_candidates(month_run(spark, data_dir, month, "base_lines"))
+    return tag_review.prepare_candidates(month_run(spark, data_dir, month, "base_lines"))
 
 
 def tag_prediction(spark: SparkSession, data_dir: str, month: str = REVIEW_MONTH) -> DataFrame:
     """A proposed tag for every unreviewed spelling, beside the tag that the review gave it."""
     run = month_run(spark, data_dir, month, "base_lines")
-    return _with_true_item(jobs.propose_tags(run), run.tables)
+    return _with_true_item(tag_review.propose_tags(run), run.tables)
 
 
 def tag_review_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How doubtful each machine-made tag in the dictionary is, and whether the review found it wrong."""
     tables = Tables(spark, data_dir)
     doubts = tag_model.doubt_tags(tables["item_dictionary"], tag_model.train(tables["item_dictionary"]))
-    return _with_true_item(doubts, tables).select(*doubts.columns, (F.col("item") != F.col("true_item")).alias("is_wrong"))
+    is_wrong = F.col("item") != F.col("true_item")
+    return _with_true_item(doubts, tables).select(*doubts.columns, is_wrong.alias("is_wrong"))
 
 
 def similar_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new spelling, the most similar reviewed one of the same size, and its tag."""
     tables = Tables(spark, data_dir)
-    new_keys = dictionary.unknown_key_lines(tables["base_lines"], tables["item_dictionary"]).select(*ITEM_KEY).distinct()
+    new_keys = dictionary.new_keys(tables["base_lines"], tables["item_dictionary"])
     return spellings.similar_spellings(new_keys, tables["item_dictionary"])
 
 
@@ -61,17 +63,18 @@ def barcode_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catch-all category for each unreviewed spelling, from the keyword list."""
     tables = Tables(spark, data_dir)
-    return review.keyword_categories(review.open_keys(tables["base_lines"], tables["item_dictionary"]), tables["control_lists"])
+    unreviewed = review.open_keys(tables["base_lines"], tables["item_dictionary"])
+    return review.keyword_categories(unreviewed, tables["control_lists"])
 
 
 def review_sheet(spark: SparkSession, data_dir: str, month: str = REVIEW_MONTH) -> DataFrame:
     """Each spelling's tag beside the tag most common for its barcode."""
-    return examined_rows(lambda: jobs.prepare_review_sheet(month_run(spark, data_dir, month, "base_lines")))
+    return examined_rows(lambda: tag_review.prepare_review_sheet(month_run(spark, data_dir, month, "base_lines")))
 
 
 def review_priority(spark: SparkSession, data_dir: str, month: str = REVIEW_MONTH) -> DataFrame:
     """Which unreviewed spellings a person must check, and why."""
-    return jobs.prioritise_review(month_run(spark, data_dir, month, "base_lines"))
+    return tag_review.prioritise_review(month_run(spark, data_dir, month, "base_lines"))
 
 
 def review_checks(spark: SparkSession, data_dir: str, month: str = REVIEW_MONTH) -> DataFrame:

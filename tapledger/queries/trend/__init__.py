@@ -10,26 +10,24 @@ from pyspark.sql import functions as F
 from tapledger.operators import trend
 from tapledger.operators.scaling import stack
 from tapledger.plans import trend_service as jobs
-from tapledger.plans import upstream
-from tapledger.plans.marts import read_mart
 from tapledger.queries.scratch_runs import CLOSED_MONTH, backfill_run, month_run
 
 
 def share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's shares by volume, amount, bottles and buyers, with the gap to the month before."""
-    return jobs.compute_trend_shares(backfill_run(spark, data_dir, "tagged_lines"))
+    return jobs.compute_trend_shares(backfill_run(spark, data_dir, "tagged_lines")).drop("mn_type_cd")
 
 
 def trend_combined_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined menus, as sums of their members' numerators."""
-    run = backfill_run(spark, data_dir, "tagged_lines")
-    totals = trend.trend_totals(read_mart(run, "mart_trend"), upstream.menu_book(run, "trend"))
-    return trend.combined_menus(totals, run.tables["menus"])
+    return jobs.compute_combined_menus(backfill_run(spark, data_dir, "tagged_lines"))
 
 
 def trend_fiscal_history(spark: SparkSession, data_dir: str, month: str = CLOSED_MONTH) -> DataFrame:
     """The fiscal year to date, with placeholders for menus and areas seen only in earlier years."""
-    year = jobs.assemble_fiscal_year(month_run(spark, data_dir, month))
+    run = backfill_run(spark, data_dir, "tagged_lines")
+    jobs.compute_trend_shares(run.for_months([month, *(each for each in run.months if each < month)]))
+    year = jobs.assemble_fiscal_year(run.for_months(month))
     figures = ["qt_market", "qt_som", "amt_market", "amt_som", "deal_market"]
     return year.select("period", *trend.MENU_AREA, "kind", "mn_type_cd", *figures)
 
@@ -52,10 +50,9 @@ def trend_publish(
     The default months cross the turn of a fiscal year and publish the last month twice.
     """
     run = backfill_run(spark, data_dir, "tagged_lines")
-    jobs.compute_trend_shares(run.for_months([*run.months, *months]))
-    deliveries = stack(
-        *(jobs.publish_trend(run.for_months(month)).withColumn("turn", F.lit(turn)) for turn, month in enumerate(months))
-    )
+    jobs.export_trend(run.for_months([*run.months, *months]))
+    reports = [jobs.publish_trend(run.for_months(month)) for month in months]
+    deliveries = stack(*(report.withColumn("turn", F.lit(turn)) for turn, report in enumerate(reports)))
     due = deliveries.groupBy("target", "period").agg(F.max_by("source_cnt", "turn").alias("source_cnt"))
     store = jobs.default_store(run)
     held = stack(

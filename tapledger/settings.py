@@ -6,6 +6,10 @@ import json
 from dataclasses import dataclass
 from pathlib import Path
 
+from tapledger.errors import check_choice
+
+COHORT_RULES = ("amount", "rival_and_loyal", "panel")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -25,6 +29,8 @@ class Settings:
     # Figures that rest on fewer companies than this would disclose a company's trade.
     min_companies: int = 3
 
+    # How the electronic feed's retailer cohort is chosen: one of COHORT_RULES.
+    cohort_rule: str = "amount"
     cohort_size: int = 200_000
     paper_cohort_size: int = 40_000
     rival_size: int = 39_000
@@ -35,6 +41,9 @@ class Settings:
     urgent_amount: int = 500_000
     watched_word: str = "라이트"
 
+    def __post_init__(self) -> None:
+        check_choice("cohort_rule", self.cohort_rule, COHORT_RULES)
+
     @classmethod
     def from_file(cls, path: str) -> Settings:
         """The defaults, overridden by the members of a JSON object."""

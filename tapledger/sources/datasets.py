@@ -20,18 +20,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapledger.errors import AlreadyFinished, MissingInput
-from tapledger.sources.files import FileSystem
+from tapledger.functions.text import quoted
+from tapledger.sources.files import FileSystem, side_by_side
 from tapledger.sources.formats import PARQUET, FileFormat
 
 Slice = tuple[str, ...]
 
 _MARKER = "_FINISHED"
+_UNSEALED_MARKER = "_LAYOUT"
 
 
 def _folder_values(folders: Iterable[str]) -> Slice:
     return tuple(unquote(folder.partition("=")[2]) for folder in folders)
 
 
+def _version_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition("-")[0])
+
+
 @dataclass(frozen=True)
 class _Layout:
     """What a reader must know about a version. The marker holds it, so that empty slices are readable too."""
@@ -111,14 +117,19 @@ class Dataset:
         taken = sorted(finished.keys() & draft.slices.keys())
         if taken and not replace:
             raise AlreadyFinished(f"{self.path} already holds {taken}")
-        for each, written in sorted(draft.slices.items()):
+        layout = draft.layout.to_json()
+
+        def move_into_place(each: Slice) -> None:
             home = "/".join([self.path, *(f"{key}={quote(value, safe='')}" for key, value in zip(self.keys, each))])
-            number = int(finished[each].rpartition("=")[2].partition("-")[0]) + 1 if each in finished else 1
+            number = _version_number(finished[each]) + 1 if each in finished else 1
             version = f"{home}/version={number:06d}-{uuid.uuid4().hex[:8]}"
-            self._files.write_text(f"{written}/_LAYOUT", draft.layout.to_json())
+            self._files.write_text(f"{draft.slices[each]}/{_UNSEALED_MARKER}", layout)
             self._files.make_folder(home)
-            self._files.rename(written, version)
-            self._files.rename(f"{version}/_LAYOUT", f"{version}/{_MARKER}")
+            self._files.rename(draft.slices[each], version)
+            # An object store moves a folder file by file, so the marker gets its name only afterwards.
+            self._files.rename(f"{version}/{_UNSEALED_MARKER}", f"{version}/{_MARKER}")
+
+        side_by_side(move_into_place, draft.slices)
 
     def write(self, rows: DataFrame, into: Slice = (), replace: bool = False) -> None:
         """Draft and publish one slice."""
@@ -130,7 +141,7 @@ class Dataset:
         reader = self.file_format.reader(self.spark).schema(layout.schema)
         if not layout.partition_by:
             return reader.option("recursiveFileLookup", True).load(folders)
-        return reader.option("basePath", base).load(folders).select(*(f"`{name}`" for name in layout.schema.names))
+        return reader.option("basePath", base).load(folders).select(*map(quoted, layout.schema.names))
 
 
 @dataclass(frozen=True)

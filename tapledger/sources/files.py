@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from typing import TypeVar
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+_T = TypeVar("_T")
+
+
+def side_by_side(operation: Callable[[_T], None], subjects: Iterable[_T]) -> None:
+    """Apply a file operation to all subjects at once, since each mostly waits for the storage."""
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(operation, subjects))
+
 
 class FileSystem:
     """The file system that holds ``location``, configured as the session is."""

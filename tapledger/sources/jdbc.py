@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,11 @@ class Database:
     connections: int = 8
     batch_size: int = 10_000
 
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> Database:
+        """The database that a JSON object describes, so that credentials stay off the command line."""
+        return cls(spark, **json.loads(Path(path).read_text(encoding="utf-8")))
+
     def _options(self, table: str) -> dict[str, str | int]:
         return {**self.properties, "url": self.url, "dbtable": _plain(table), "numPartitions": self.connections}
 
@@ -40,7 +47,7 @@ class Database:
         if split_by is None:
             return reader.load()
         bounds = f"(SELECT MIN({_plain(split_by)}) AS low, MAX({split_by}) AS high FROM {table}) bounds"
-        low, high = self.spark.read.format("jdbc").options(**{**self._options(table), "dbtable": bounds}).load().first()
+        low, high = self.spark.read.jdbc(self.url, bounds, properties=dict(self.properties)).first()
         return reader.options(partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0).load()
 
     def read_master(self, table: str, split_by: str | None = None) -> DataFrame:

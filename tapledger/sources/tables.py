@@ -26,6 +26,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(values.cast(ArrayType(StructType.fromDDL(schema)))))
 
 
+def months_of(rows: DataFrame) -> list[str]:
+    """The months that have rows, in order. The calendar bounds their number."""
+    return sorted(row.wr_dt for row in rows.select("wr_dt").distinct().collect())
+
+
 class Tables:
     """The tables of :data:`SCHEMAS`, each stored as ``<folder>/<name>.parquet``.
 
@@ -40,6 +45,7 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._frames = replacements
+        self._months: dict[tuple[str, str], list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -52,6 +58,17 @@ class Tables:
             self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def feed_lines(self, name: str, feed: str) -> DataFrame:
+        """One feed's rows of a line table. A table that does not name its feeds is taken to hold that one."""
+        lines = self[name]
+        return lines.where(F.col("feed") == feed) if "feed" in lines.columns else lines
+
+    def months(self, name: str, feed: str) -> list[str]:
+        """The months that a line table has for a feed; none if there is no such table."""
+        if (name, feed) not in self._months:
+            self._months[name, feed] = months_of(self.feed_lines(name, feed)) if name in self else []
+        return self._months[name, feed]
+
     def _read(self, name: str) -> DataFrame:
         if name == "item_master":
             # Analysts add attributes for their filters to name, so this table's columns are taken as found.

@@ -7,11 +7,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.scratch import scratch_folder
+from tapledger.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,8 @@ class Inbox:
 
     def read(self, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of one of the input tables."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.folder)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder)
 
     def start(self, rows: DataFrame, mode: str, output: str, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch of ``rows`` to ``store``, which after a stop may get the last batch again.
@@ -42,10 +42,14 @@ class Inbox:
         return writer.trigger(**trigger).foreachBatch(store).start()
 
 
-def replay(table: DataFrame, batches: int = 3) -> Inbox:
-    """An inbox that delivers a stored table in several batches, for starting a stream's figures from history."""
-    spark = table.sparkSession
-    folder = f"{scratch_folder(spark)}/inbox"
-    table.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), batches)).write.partitionBy("delivery").parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return Inbox(spark, folder, max(1, math.ceil(files / batches)))
+def replay(tables: Tables, name: str, batches: int = 3) -> Inbox:
+    """An inbox that delivers a stored table in several batches, for starting a stream's figures from history.
+
+    The table's own files are read in place. Only a table with too few of them is first cut into more.
+    """
+    table, folder = tables[name], tables.path(name)
+    if len(table.inputFiles()) < batches:
+        folder = f"{scratch_folder(tables.spark)}/inbox"
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+        table = tables.spark.read.schema(table.schema).parquet(folder)
+    return Inbox(tables.spark, folder, math.ceil(len(table.inputFiles()) / batches))

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapledger.codes import ELECTRONIC, ITEM_KEY
+from tapledger.codes import ELECTRONIC, ITEM_KEY, SUPPLIER_MONTH
 from tapledger.functions.numbers import total
-from tapledger.operators import addresses, dictionary, extraction, marts, monitoring, trend
-from tapledger.operators.cells import MenuBook
+from tapledger.operators import addresses, dictionary, extraction, marts, monitoring, rules, trend
 from tapledger.operators.masters import company_source, service_menus
-from tapledger.operators.scaling import materialize
+from tapledger.operators.scaling import fits_broadcast, materialize
 from tapledger.settings import DEFAULTS, Settings
 from tapledger.sources.datasets import Dataset
 from tapledger.sources.keyed_table import KeyedTable
@@ -49,7 +48,8 @@ def take_in_invoices(inbox: Inbox, output: str) -> Stream:
     """Store each invoice line once, by feed and month, however often and however late it is sent.
 
     The stored lines are the job's memory: a batch is compared with the fingerprints of the months
-    that it touches. A batch that runs again after a stop therefore adds only what it had not stored.
+    that it touches, and a small one only with those of its own invoices. A batch that runs again
+    after a stop therefore adds only what it had not stored.
     """
     lines = inbox.read("invoice_lines")
     stored = Dataset(inbox.spark, output, ("feed", "month", "batch"))
@@ -64,7 +64,10 @@ def take_in_invoices(inbox: Inbox, output: str) -> Stream:
         earlier = [each for each in stored.finished() if each[:2] in touched]
         new = distinct_lines(batch)
         if earlier:
-            new = new.join(stored.read(earlier).select("fingerprint"), "fingerprint", "anti").select(*new.columns)
+            seen, invoices = stored.read(earlier), batch.select("iss_id")
+            if fits_broadcast(invoices):
+                seen = seen.join(F.broadcast(invoices), "iss_id", "semi")
+            new = new.join(seen.select("fingerprint"), "fingerprint", "anti").select(*new.columns)
         stored.publish(stored.draft(new, (F.col("feed"), F.col("wr_dt"), f"{number:010d}")))
 
     def read() -> DataFrame:
@@ -75,7 +78,8 @@ def take_in_invoices(inbox: Inbox, output: str) -> Stream:
 
 def watch_daily_collection(inbox: Inbox, output: str) -> Stream:
     """Keep the collection figures per feed and issue day."""
-    return _keep_current(inbox, monitoring.daily_collection(inbox.read("invoice_lines")), ["feed", "issue_day"], output)
+    figures = monitoring.daily_collection(inbox.read("invoice_lines"))
+    return _keep_current(inbox, figures, ["feed", "issue_day"], output)
 
 
 def watch_supplier_verdicts(inbox: Inbox, output: str) -> Stream:
@@ -85,11 +89,10 @@ def watch_supplier_verdicts(inbox: Inbox, output: str) -> Stream:
     judged = extraction.supplier_conformity(
         lines, F.sum(in_notation.cast("long")).alias("liquor_cnt"), total("sup_amt", in_notation).alias("liquor_amt")
     )
-    extracted = (
-        F.when(F.col("verdict") == "rejected", 0).otherwise(F.col(name)).alias(name) for name in ("liquor_cnt", "liquor_amt")
-    )
-    verdicts = judged.select(*extraction.SUPPLIER_MONTH, "line_cnt", "verdict", *extracted)
-    return _keep_current(inbox, verdicts, extraction.SUPPLIER_MONTH, output)
+    is_rejected = F.col("verdict") == "rejected"
+    extracted = [F.when(is_rejected, 0).otherwise(F.col(name)).alias(name) for name in ("liquor_cnt", "liquor_amt")]
+    verdicts = judged.select(*SUPPLIER_MONTH, "line_cnt", "verdict", *extracted)
+    return _keep_current(inbox, verdicts, SUPPLIER_MONTH, output)
 
 
 def queue_new_spellings(inbox: Inbox, output: str, tables: Tables, settings: Settings = DEFAULTS) -> Stream:
@@ -120,8 +123,7 @@ def watch_national_shares(inbox: Inbox, output: str, tables: Tables, settings: S
     The state is a total per month and product; menus are applied to those totals after each batch.
     """
     items, master = tables["item_master"], company_source(tables["companies"], "master")
-    book = MenuBook.of(service_menus(tables["menus"], "trend"), tables["filter_rules"], items)
-    book = MenuBook(materialize(book.baskets), book.roles)
+    members = materialize(rules.menu_items(service_menus(tables["menus"], "trend"), tables["filter_rules"], items))
     totals = (
         marts.trend_mart(inbox.read("tagged_lines"), items, master, tables["control_lists"], settings)
         .groupBy("wr_dt", "item")
@@ -130,9 +132,11 @@ def watch_national_shares(inbox: Inbox, output: str, tables: Tables, settings: S
     shares = Dataset(inbox.spark, output)
 
     def store(all_totals: DataFrame, _: int) -> None:
-        shares.write(trend.national_shares(all_totals, book), replace=True)
+        shares.write(trend.national_shares(all_totals, members), replace=True)
 
     def read() -> DataFrame:
-        return shares.read() if shares.finished() else trend.national_shares(inbox.spark.createDataFrame([], totals.schema), book)
+        if shares.finished():
+            return shares.read()
+        return trend.national_shares(inbox.spark.createDataFrame([], totals.schema), members)
 
     return Stream(inbox.start(totals, "complete", output, store), read)
