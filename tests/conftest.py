@@ -5,6 +5,7 @@ import pytest
 
 import tapledger
 from tapledger.session import get_session
+from tapledger.sources.tables import Tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -16,6 +17,9 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(tapledger.__file__).parents[1]),
+        # The tests run thousands of tiny stages, for which quick compilation pays better than good compilation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = get_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
@@ -26,3 +30,9 @@ def spark():
 def data_root():
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_root):
+    """The smallest sample tables."""
+    return Tables(spark, data_root / "sf0.001")

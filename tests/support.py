@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Callable
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapledger.sources.schemas import SCHEMAS
+from tapledger.sources.tables import Tables
 
 
 def arrow_rows(schema: str, rows: list) -> pa.Table:
@@ -33,6 +39,32 @@ def tuples(rows: DataFrame, *columns) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(spark: SparkSession, function: Callable[..., Column], types: str, inputs: list) -> list:
+    """The results of a column function for each input, which is a tuple if there are several ``types``."""
+    kinds = types.split(", ")
+    schema = ", ".join(f"input{index} {kind}" for index, kind in enumerate(kinds))
+    rows = frame(spark, schema, [each if len(kinds) > 1 else (each,) for each in inputs])
+    return [row[0] for row in rows.select(function(*map(F.col, rows.columns))).collect()]
+
+
+def write_tables(spark: SparkSession, folder: Path, **rows: list) -> Tables:
+    """Store all input tables in a folder; those without given rows are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_rows(name, rows.get(name, [])), folder / f"{name}.parquet")
+    return Tables(spark, folder)
+
+
+def sheet_lines(folder: Path, delimiter: str = ",") -> list[list[str]]:
+    """The header and the rows of the delimited files under a folder, taken in the order of their names."""
+    lines = []
+    for path in sorted(folder.rglob("part-*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            header, *rows = csv.reader(file, delimiter=delimiter)
+        lines = [header, *lines[1:], *rows]
+    return lines
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict):
     """Change session settings for the length of a block."""
