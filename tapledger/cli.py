@@ -181,9 +181,16 @@ def _run_stream(job: Callable[..., streams.Stream], spark: SparkSession, given:
     job(inbox, given.output, *masters).query.awaitTermination()
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.from_file(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _add_table_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="the folder of the input tables")
-    parser.add_argument("--settings", type=Settings.from_file, default=DEFAULTS, help="a JSON file of settings")
+    parser.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="a JSON file of settings")
 
 
 def _add_job_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
