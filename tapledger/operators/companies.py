@@ -12,7 +12,7 @@ from tapledger.operators.checks import count_report
 from tapledger.operators.dictionary import reviewed
 from tapledger.operators.masters import service_items
 from tapledger.operators.ranking import first_per_key, heaviest
-from tapledger.operators.scaling import lookup, stack
+from tapledger.operators.scaling import lookup, materialize, stack
 
 ADDRESS_PARTS = ["addr1", "addr2", "addr3d", "addr3r", "dnum", "rnum", "post_cd"]
 MASTER_COLUMNS = ["com_rgno", "com_nm", *ADDRESS_PARTS, "bldng_cnt", "addr_type", "addr_date"]
@@ -77,6 +77,7 @@ def refined_addresses(chosen: DataFrame, register: DataFrame) -> DataFrame:
     A building that the register lacks borrows the address of the first building on its parcel.
     An address has seven parts, or eight where the city has districts; any other is unusable.
     """
+    register = materialize(register.select("bd_mng_no", "pnu", "com_addr"))
     own = register.select("bd_mng_no", F.col("com_addr").alias("own_addr"))
     borrowed = first_per_key(register, ["pnu"], ["bd_mng_no"]).select("pnu", F.col("com_addr").alias("parcel_addr"))
     named = chosen.where(F.col("com_nm").isNotNull()).withColumn("pnu", parcel("bd_mng_no"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapledger.codes import ON_PREMISE_CHANNEL, SUPPLIER_MONTH
 from tapledger.functions import item_text
 from tapledger.operators.masters import listed_codes
-from tapledger.operators.scaling import lookup, with_costly_columns
+from tapledger.operators.scaling import lookup, per_distinct, with_costly_columns
 
 # The columns of the base.
 _INVOICE = ["iss_id", "item_no", "wr_dt", "iss_dt"]
@@ -88,22 +88,29 @@ def on_premise_lines(retail: DataFrame) -> DataFrame:
     return classified.where(F.col("channel_class").startswith("Y"))
 
 
-def base_lines(on_premise: DataFrame) -> DataFrame:
-    """Parse the free text of each line. Lines without a readable name or size cannot be tagged and drop out."""
+def _read_item_text(rows: DataFrame) -> DataFrame:
     text = F.col("item_nm")
-    spelling = {
+    readings = {
         "clean_nm": item_text.clean_name(item_text.product_text(text)),
-        "item_sz": item_text.size_in_ml(F.col("item_sz")),
-    }
-    details = {
         "barcode": item_text.barcode(text),
         "type_cd": item_text.liquor_type(text),
+    }
+    return with_costly_columns(rows, readings).dropna(subset="clean_nm")
+
+
+def base_lines(on_premise: DataFrame, is_stored: bool = False) -> DataFrame:
+    """Parse the free text of each line. Lines without a readable name or size cannot be tagged and drop out.
+
+    Item texts repeat a lot, so in lines that are stored, and thus cheap to read twice, each is parsed once.
+    """
+    named = per_distinct(on_premise, "item_nm", _read_item_text) if is_stored else _read_item_text(on_premise)
+    sized = with_costly_columns(named, {"item_sz": item_text.size_in_ml(F.col("item_sz"))}).dropna(subset="item_sz")
+    measures = {
         "channel": F.lit(ON_PREMISE_CHANNEL),
         "item_qt": item_text.signed_quantity(F.col("item_qt"), F.col("sup_amt")),
         "item_up": F.abs("item_up"),
     }
-    readable = with_costly_columns(on_premise, spelling).dropna(subset=list(spelling))
-    return readable.withColumns(details).select(*_INVOICE, *_PARTIES, *_ITEM, *_MEASURES)
+    return sized.withColumns(measures).select(*_INVOICE, *_PARTIES, *_ITEM, *_MEASURES)
 
 
 def item_texts(lines: DataFrame) -> DataFrame:

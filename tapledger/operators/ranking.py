@@ -57,7 +57,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
         .select(*keys, "_run", offset.alias("_offset"))
     )
     number = (F.col("_row") + F.col("_offset")).cast("int")
-    return sorted_rows.join(offsets, [*keys, "_run"]).select(*rows.columns, number.alias(name))
+    return sorted_rows.join(lookup(offsets), [*keys, "_run"]).select(*rows.columns, number.alias(name))
 
 
 def ranked(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:

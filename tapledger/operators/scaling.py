@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,18 @@ def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     return stored
 
 
+def per_distinct(rows: DataFrame, key: str, add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add columns that are costly and depend only on a non-null ``key``. The rows are read twice.
+
+    If the distinct keys are few enough to broadcast, each is worked out once. Otherwise each row
+    is worked out where it lies, so the rows are never shuffled.
+    """
+    keys = materialize(rows.select(key).distinct())
+    if not fits_broadcast(keys):
+        return add_columns(rows)
+    return rows.join(F.broadcast(add_columns(keys)), key)
+
+
 def full_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

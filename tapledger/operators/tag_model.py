@@ -28,6 +28,8 @@ _PRICE_BANDS_PER_DOUBLING = 2
 _WEIGHT_SCALE = 1000
 _ODDS_SCALE = 1e12
 
+_SPELLING = ["bucket", "spelling"]
+
 
 def _features(spellings: DataFrame) -> DataFrame:
     """One row per spelling and feature (``kind``, ``value``), keeping the other columns."""
@@ -66,20 +68,20 @@ def train(dictionary: DataFrame) -> DataFrame:
 
 
 def tag_probabilities(spellings: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``probability`` of each tag for each spelling, which needs its key, barcode, type and price."""
-    # Every spelling meets thousands of weights, and a single packed key is much cheaper to group by.
-    packed = spread(spellings.withColumn("spelling", F.struct(*ITEM_KEY)), "spelling")
+    """The ``probability`` of each possible tag for each spelling, which needs its key, barcode, type and price."""
+    # Every spelling meets thousands of weights. Those are summed and compared in the task that has the spelling.
+    packed = spellings.withColumns({"bucket": F.xxhash64(*ITEM_KEY), "spelling": F.struct(*ITEM_KEY)})
     scores = (
-        _features(packed)
-        .select("spelling", "kind", "value")
+        _features(spread(packed, "bucket"))
+        .select(*_SPELLING, "kind", "value")
         .join(lookup(model), ["kind", "value"])
-        .groupBy("spelling", "item")
+        .groupBy(*_SPELLING, "item")
         .agg(F.sum("weight").alias("score"))
     )
-    all_tags = Window.partitionBy("spelling")
+    all_tags = Window.partitionBy(*_SPELLING)
     odds = F.exp((F.col("score") - F.max("score").over(all_tags)) / _WEIGHT_SCALE) * _ODDS_SCALE
-    probability = F.col("odds") / F.sum(F.col("odds").cast("long")).over(all_tags)
-    return scores.withColumn("odds", odds).select("spelling.*", "item", probability.alias("probability"))
+    possible = scores.withColumn("odds", odds.cast("long")).where(F.col("odds") > 0)
+    return possible.select("spelling.*", "item", (F.col("odds") / F.sum("odds").over(all_tags)).alias("probability"))
 
 
 def predict_tags(spellings: DataFrame, model: DataFrame) -> DataFrame:

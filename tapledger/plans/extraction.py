@@ -72,7 +72,7 @@ def build_base(run: Run) -> DataFrame:
     retail = run.publish("retail_lines", lambda: extraction.retail_lines(liquor, vendors))
     on_premise = run.publish("on_premise_lines", lambda: extraction.on_premise_lines(retail))
     base, _ = run.together(
-        lambda: run.publish("base_lines", lambda: extraction.base_lines(on_premise)),
+        lambda: run.publish("base_lines", lambda: extraction.base_lines(on_premise, is_stored=True)),
         lambda: update_retailers.ensure(run),
     )
     return base

@@ -44,6 +44,16 @@ def _keep_current(inbox: Inbox, figures: DataFrame, keys: Sequence[str], output:
     return Stream(inbox.start(figures, "update", output, lambda changed, _: table.upsert(changed)), table.read)
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, with its first arrival and a 128-bit ``fingerprint`` of everything else."""
+    content = [name for name in lines.columns if name != "rcv_ts"]
+    once = lines.groupBy(F.struct(*content).alias("line")).agg(F.min("rcv_ts").alias("rcv_ts"))
+    # Spark's hash skips nulls, so which columns are null is hashed too.
+    hashed = [*map(F.isnull, content), *content]
+    halves = [F.xxhash64(F.lit(half), *hashed).alias(half) for half in ("high", "low")]
+    return once.select("line.*", "rcv_ts").withColumn("fingerprint", F.struct(*halves))
+
+
 def take_in_invoices(inbox: Inbox, output: str) -> Stream:
     """Store each invoice line once, by feed and month, however often and however late it is sent.
 
@@ -53,16 +63,11 @@ def take_in_invoices(inbox: Inbox, output: str) -> Stream:
     """
     lines = inbox.read("invoice_lines")
     stored = Dataset(inbox.spark, output, ("feed", "month", "batch"))
-    content = [name for name in lines.columns if name != "rcv_ts"]
-
-    def distinct_lines(batch: DataFrame) -> DataFrame:
-        once = batch.groupBy(*content).agg(F.min("rcv_ts").alias("rcv_ts"))
-        return once.withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)))
 
     def store(batch: DataFrame, number: int) -> None:
         touched = {tuple(row) for row in batch.select("feed", "wr_dt").distinct().collect()}
         earlier = [each for each in stored.finished() if each[:2] in touched]
-        new = distinct_lines(batch)
+        new = _distinct_lines(batch)
         if earlier:
             seen, invoices = stored.read(earlier), batch.select("iss_id")
             if fits_broadcast(invoices):

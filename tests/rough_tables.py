@@ -32,7 +32,7 @@ _MAY_REPEAT = {"invoice_lines", "base_lines", "tagged_lines", "tag_reviews", "fi
 
 _CODES = [";", ";", ";", ":", ",", ";;", "03", "3", "01", "04", "05", "14", "0", "2000000000001", "12345678901"]
 _WORDS = ["가정", "유흥", "(유)", "RFID", "라거", "ab", "㎖", "ℓ", "生", "L", "1.5", "*20", "2층", "😀", "null"]
-_SIGNS = [" ", " ", "\t", "\n", "\r\n", "　", "-", "/", "//", "(", ")", "[", '"', "'", "\\", ".", "%", "#", "="]
+_SIGNS = [" ", " ", "\t", "\n", "\r\n", "\u3000", "-", "/", "//", "(", ")", "[", '"', "'", "\\", ".", "%", "#", "="]
 
 
 def _garbled(random: Random) -> str:

@@ -88,7 +88,7 @@ RULES = {
         "生맥주 20ℓ(RFID)": "생맥주20L",
         "'%.a.b'": "A.B",
         "r(f)id a": "A",
-        "straße　17˚": "STRASSE17도",
+        "straße\u300017˚": "STRASSE17도",
         " (가)★ ": None,
         "(가) ★": "",
         "()": "",

@@ -1,5 +1,7 @@
 """Datasets, delimited files, keyed tables and working space."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,7 +76,7 @@ def test_an_expected_slice_without_rows_is_published_empty(spark, tmp_path):
 def test_awkward_text_survives_a_csv_file(spark, tmp_path):
     # Made up for the test: text that CSV writers and readers tend to alter.
     texts = [None, "", " a ", "a,b", '"', '""', 'a"b\\', "\\", "a\nb", "a\r\nb", "a\rb", "#a", "007", "null", "솔\t😀"]
-    texts += ["﻿a", "a\x00b", "\x00", "x" * 50_000]
+    texts += ["\ufeffa", "a\x00b", "\x00", "x" * 50_000]
     rows = frame(spark, "first string, second string", [(text, text) for text in texts])
     stored = Dataset(spark, str(tmp_path), file_format=CSV)
     stored.write(rows)
@@ -117,8 +119,7 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
     assert all(str(tmp_path) in path for path in stored.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+def test_a_cluster_without_a_shared_folder_is_refused():
+    on_a_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(spark)
+        shared_folder(on_a_cluster)

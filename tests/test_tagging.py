@@ -109,7 +109,7 @@ def run(spark, tmp_path):
 
 def save(run, folder, new_tag):
     path = folder / f"{new_tag}.csv"
-    path.write_text(f"﻿ITEM, clean_nm ,item_sz\r\nlager,라거,500\r\n{new_tag},라거생,500.0\r\n", encoding="utf-8")
+    path.write_text(f"\ufeffITEM, clean_nm ,item_sz\r\nlager,라거,500\r\n{new_tag},라거생,500.0\r\n", encoding="utf-8")
     return [tuple(row) for row in tagging.save_tags(run, str(path)).collect()]
 
 
