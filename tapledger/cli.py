@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tapledger import __version__
 from tapledger.codes import ELECTRONIC, FEEDS
-from tapledger.errors import CheckFailed, JobError
+from tapledger.errors import BadArgument, CheckFailed, JobError
 from tapledger.functions.months import check_month, month_plus
 from tapledger.operators import checks
 from tapledger.plans import (
@@ -67,6 +67,7 @@ class Command:
     reports_steps: bool = False
 
 
+_INTAKE = Option("--intake", "intake", {"help": "take the lines from this output of stream-invoices"})
 _SUPPLIER = Option("--supplier", "supplier", {"required": True, "help": "the supplier's business id"})
 _SHEET = Option("--sheet", "sheet_path", {"help": "the returned tag sheet, a CSV file with a header"})
 _REQUIRED_SHEET = Option("--sheet", "sheet_path", {**_SHEET.details, "required": True})
@@ -84,7 +85,7 @@ _COMPARED = [
 
 # In the order of a month's work.
 COMMANDS = {
-    "land": Command(extraction.land_months),
+    "land": Command(extraction.land_months, [_INTAKE]),
     "review-exclusions": Command(extraction.review_exclusions),
     "update-exclusions": Command(extraction.update_exclusions),
     "extract": Command(extraction.extract_liquor),
@@ -138,7 +139,7 @@ COMMANDS = {
     "retention": Command(verification.verify_retention),
     "maker-shares": Command(verification.verify_maker_shares),
     "price-bands": Command(verification.report_price_bands),
-    "reach": Command(verification.summarise_reach),
+    "reach": Command(verification.estimate_reach),
     "compare": Command(verification.compare_files, _COMPARED),
     "company-summary": Command(companies.summarise_company_master),
     "dictionary-summary": Command(tagging.summarise_dictionary),
@@ -240,7 +241,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tapledger").setLevel(logging.INFO)
     try:
         given.perform(get_session(), given)
-    except ValueError as error:
+    except BadArgument as error:
         parser.error(str(error))
     except JobError as error:
         log.error("%s", error)

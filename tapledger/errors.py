@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+class BadArgument(ValueError):
+    """A job was called with a month, feed or option that it cannot take. Nothing was written."""
+
+
 class JobError(RuntimeError):
     """A job stopped for a reason that a person has to look at."""
 
@@ -28,6 +32,6 @@ class CheckFailed(JobError):
 
 
 def check_choice(name: str, value: str, choices: Sequence[str]) -> None:
-    """Raise ``ValueError`` unless an argument is one of its choices."""
+    """Raise :class:`BadArgument` unless an argument is one of its choices."""
     if value not in choices:
-        raise ValueError(f"{name} must be one of {', '.join(choices)}, got {value!r}")
+        raise BadArgument(f"{name} must be one of {', '.join(choices)}, got {value!r}")

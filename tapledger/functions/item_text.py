@@ -6,6 +6,8 @@ notation). In practice they use colons, leave codes out, repeat them and decorat
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from string import digits
 
 from pyspark.sql import Column
@@ -59,10 +61,7 @@ def is_valid_line() -> Column:
     """Whether a raw line has a text, a size, a price, a nonzero amount and a nonzero plain quantity."""
     quantity = F.col("item_qt")
     filled = [F.col(name).isNotNull() for name in ("item_nm", "item_sz", "item_qt", "item_up", "sup_amt")]
-    valid = (F.col("sup_amt") != 0) & is_plain_decimal(quantity) & quantity.rlike("[1-9]")
-    for condition in filled:
-        valid = condition & valid
-    return valid
+    return reduce(and_, filled) & (F.col("sup_amt") != 0) & is_plain_decimal(quantity) & quantity.rlike("[1-9]")
 
 
 def has_notation(text: Column) -> Column:
@@ -70,6 +69,11 @@ def has_notation(text: Column) -> Column:
     return text.rlike(_NOTATION)
 
 
+def is_notation_line() -> Column:
+    """Whether a raw line is valid and shows the notation. Some traders in other goods write such texts too."""
+    return is_valid_line() & has_notation(F.col("item_nm"))
+
+
 def _is_blank_or_barcode(field: Column) -> Column:
     # A clean barcode is trimmed to nothing, which leaves the pattern no work.
     others = F.length(F.regexp_replace(F.btrim(field, F.lit(digits)), "[0-9]+", ""))

@@ -9,14 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapledger.errors import BadArgument
+
 FISCAL_LEAD_MONTHS = 6
 _MICROS_PER_DAY = 86_400_000_000
 
 
 def check_month(month: str) -> str:
-    """Return the month, or raise ``ValueError`` if it is not a real ``yyyyMM``."""
+    """Return the month, or raise :class:`BadArgument` if it is not a real ``yyyyMM``."""
     if not isinstance(month, str) or not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", month):
-        raise ValueError(f"month must be written as yyyyMM, got {month!r}")
+        raise BadArgument(f"month must be written as yyyyMM, got {month!r}")
     return month
 
 

@@ -17,7 +17,7 @@ from tapledger.functions.text import or_empty
 from tapledger.operators.cells import ShareBook, basket_cells, roll_up, share_totals
 from tapledger.operators.marts import AREA_COLUMNS
 from tapledger.operators.masters import service_items
-from tapledger.operators.scaling import full_width, stack
+from tapledger.operators.scaling import stack
 from tapledger.settings import DEFAULTS, Settings
 
 # Post codes and roads cross neighbourhoods, so the levels are no tree. L2S joins the districts of a city.
@@ -88,7 +88,7 @@ def area_shares(
 ) -> DataFrame:
     """Every menu's market and share in every area of the given levels, from the month it was ordered."""
     # With ranges a task holds few months and levels, and so writes few files.
-    cells = _area_cells(mart, book, levels, settings).repartitionByRange(full_width(mart), "wr_dt", "area")
+    cells = _area_cells(mart, book, levels, settings).repartitionByRange("wr_dt", "area")
     ordered = share_totals(cells, book).where(F.col("crtn_ym") <= F.col("wr_dt"))
     return _published(ordered, ["wr_dt", "mn_id", "lvl", *AREA_COLUMNS], _exact_figures, "", settings)
 

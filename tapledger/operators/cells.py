@@ -122,6 +122,5 @@ def pair_roles(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
 def share_totals(cells: DataFrame, book: ShareBook) -> DataFrame:
     """One row per month, share and area, with the figures of :func:`pair_roles` and the area in columns."""
     measures = [name for name in cells.columns if name not in (*_PLACE, "basket")]
-    keys = ["wr_dt", *book.share_keys]
-    paired = pair_roles(cells.join(book.roles, ["group_cd", "basket"]), [*keys, "area"], measures)
-    return paired.select(*keys, "area.*", *paired.columns[len(keys) + 1 :])
+    by_role = cells.join(book.roles, ["group_cd", "basket"])
+    return pair_roles(by_role, ["wr_dt", *book.share_keys, "area"], measures).select("*", "area.*").drop("area")

@@ -30,11 +30,6 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def notation_lines(lines: DataFrame) -> DataFrame:
-    """The valid lines whose text shows the notation. Some traders in other goods write such texts too."""
-    return lines.where(item_text.is_valid_line() & item_text.has_notation(F.col("item_nm")))
-
-
 def supplier_conformity(lines: DataFrame, *more_figures: Column) -> DataFrame:
     """Judge each supplier and month by its valid lines.
 
@@ -65,13 +60,14 @@ def conforming_suppliers(lines: DataFrame) -> DataFrame:
 
 def liquor_lines_of(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The notation lines of the :func:`conforming_suppliers`."""
-    return notation_lines(lines).join(lookup(suppliers), SUPPLIER_MONTH, "semi").select(*lines.columns)
+    supplied = lines.join(lookup(suppliers), SUPPLIER_MONTH, "semi")
+    return supplied.where(item_text.is_notation_line()).select(*lines.columns)
 
 
 def liquor_lines_by_exclusion(lines: DataFrame, lists: DataFrame) -> DataFrame:
     """The notation lines of all suppliers but those known not to sell liquor."""
-    excluded = listed_codes(lists, "non_liquor", column="sup_rgno")
-    return notation_lines(lines).join(lookup(excluded), "sup_rgno", "anti").select(*lines.columns)
+    supplied = lines.join(lookup(listed_codes(lists, "non_liquor", column="sup_rgno")), "sup_rgno", "anti")
+    return supplied.where(item_text.is_notation_line()).select(*lines.columns)
 
 
 def retail_lines(liquor: DataFrame, vendors: DataFrame) -> DataFrame:

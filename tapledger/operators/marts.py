@@ -28,6 +28,9 @@ ITEM_ATTRIBUTES = [
 ]
 _LINE_COLUMNS = ["wr_dt", "iss_id", "item_no", "sup_rgno", "byr_rgno", "item", "item_qt", "sup_amt"]
 
+# What the marts need of an end-buyer line. They add the product's other attributes after summing.
+END_BUYER_COLUMNS = [*_LINE_COLUMNS, "volume", "group_cd"]
+
 # Beer written without a channel code; the matrix client does not count it as on-premise.
 _BEER_WITHOUT_CHANNEL = ";;05;"
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.codes import SUPPLIER_MONTH
-from tapledger.functions.item_text import has_notation, is_valid_line, without_first_field
+from tapledger.functions.item_text import is_notation_line, without_first_field
 from tapledger.functions.months import first_day, parse_day, utc_day
 from tapledger.functions.numbers import total
 from tapledger.functions.text import or_empty, yes_no
@@ -39,9 +39,7 @@ def supplier_intake(lines: DataFrame) -> DataFrame:
 
 def daily_collection(lines: DataFrame) -> DataFrame:
     """Lines, notation lines with their amount, and late arrivals per feed and day of issue."""
-    dated = lines.withColumns(
-        {"issued": parse_day(F.col("iss_dt")), "in_notation": is_valid_line() & has_notation(F.col("item_nm"))}
-    )
+    dated = lines.withColumns({"issued": parse_day(F.col("iss_dt")), "in_notation": is_notation_line()})
     day = F.when(F.col("issued").isNull(), "unknown").otherwise(F.col("iss_dt"))
     return dated.groupBy("feed", day.alias("issue_day")).agg(
         F.count("*").alias("line_cnt"),

@@ -69,12 +69,14 @@ def _best_matches(new: DataFrame, probes: Column, known: DataFrame, signatures:
         F.explode(signatures).alias("signature"),
     )
     probing = spread(new, *ITEM_KEY).select(*ITEM_KEY, "pairs", F.explode(probes).alias("signature"))
-    shared = F.size(F.array_intersect("pairs", "match_pairs"))
-    similarity = shared / (F.size("pairs") + F.size("match_pairs") - shared)
-    matches = probing.join(lookup(materialize(index)), ["item_sz", "signature"]).select(
-        *ITEM_KEY, "match_nm", "item", similarity.alias("similarity")
+    shared, sizes = F.size(F.array_intersect("pairs", "match_pairs")), F.size("pairs") + F.size("match_pairs")
+    matches = (
+        probing.join(lookup(materialize(index)), ["item_sz", "signature"])
+        # The threshold, solved for the shared pairs so that those are counted once.
+        .where(shared * (1 + at_least) >= sizes * at_least)
+        .select(*ITEM_KEY, "match_nm", "item", (shared / (sizes - shared)).alias("similarity"))
     )
-    return first_per_key(matches.where(F.col("similarity") >= at_least), ITEM_KEY, [F.desc("similarity"), "match_nm"])
+    return first_per_key(matches, ITEM_KEY, [F.desc("similarity"), "match_nm"])
 
 
 def similar_spellings(keys: DataFrame, dictionary: DataFrame, exact_budget: int = 1000) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.codes import SUPPLIER_MONTH
+from tapledger.functions.item_text import is_notation_line
 from tapledger.functions.months import shift_month
 from tapledger.functions.text import or_empty
-from tapledger.operators.extraction import liquor_lines_by_exclusion, notation_lines
+from tapledger.operators.extraction import liquor_lines_by_exclusion
 from tapledger.operators.masters import listed_codes
 from tapledger.operators.ranking import listed
 from tapledger.operators.scaling import lookup, materialize, stack
@@ -81,21 +82,21 @@ def change_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy("wr_dt").agg(*counts)
 
 
-def _pending_lines(lines: DataFrame, lists: DataFrame) -> DataFrame:
+def _pending_sales(lines: DataFrame, lists: DataFrame) -> DataFrame:
+    """The number of notation lines per month, excluded supplier and text that nobody has cleared."""
     return (
-        notation_lines(lines)
-        .join(lookup(listed_codes(lists, "non_liquor", column="sup_rgno")), "sup_rgno", "semi")
+        lines.join(lookup(listed_codes(lists, "non_liquor", column="sup_rgno")), "sup_rgno", "semi")
+        .groupBy(*SUPPLIER_MONTH, "item_nm")
+        .agg(F.count_if(is_notation_line()).alias("line_cnt"))
+        .where(F.col("line_cnt") > 0)
         .join(lookup(listed_codes(lists, "cleared_item", column="item_nm")), "item_nm", "anti")
     )
 
 
 def exclusion_review_items(lines: DataFrame, lists: DataFrame) -> DataFrame:
     """Texts in the notation that excluded suppliers sold and nobody has cleared: they may be liquor after all."""
-    return (
-        _pending_lines(lines, lists)
-        .groupBy("wr_dt", "item_nm")
-        .agg(F.count("*").alias("line_cnt"), F.count_distinct("sup_rgno").alias("sup_cnt"))
-    )
+    by_text = _pending_sales(lines, lists).groupBy("wr_dt", "item_nm")
+    return by_text.agg(F.sum("line_cnt").alias("line_cnt"), F.count("*").alias("sup_cnt"))
 
 
 def exclusion_list_changes(lines: DataFrame, lists: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def exclusion_list_changes(lines: DataFrame, lists: DataFrame) -> DataFrame:
     def entries(rows: DataFrame, list_name: str, code: str, action: str) -> DataFrame:
         return rows.select(F.lit(list_name).alias("list_cd"), F.col(code).alias("code"), F.lit(action).alias("action"))
 
-    pending = materialize(_pending_lines(lines, lists).select("sup_rgno", "item_nm").distinct())
+    pending = materialize(_pending_sales(lines, lists))
     liquor_texts = lookup(listed_codes(lists, "liquor_item", column="item_nm"))
     to_exclude = lists.where(F.col("list_cd") == "non_liquor_add")
     says_nobody = lookup(to_exclude.where(F.col("code").isin(*_NOBODY)).select("list_cd"))

@@ -37,7 +37,7 @@ def area_purchases(run: Run, months: Months = None) -> DataFrame:
     """The area mart, for adding up. In unstored months its rows are single lines and lack the supplier's address."""
 
     def derive(missing: list[str]) -> DataFrame:
-        return marts.area_purchases(end_buyer_lines(run, missing), upstream.company_master(run), run.settings)
+        return marts.area_purchases(_derive_end_buyers(run, missing), upstream.company_master(run), run.settings)
 
     return run.read_or("mart_area", derive, months)
 
@@ -63,7 +63,7 @@ def _publish_by_group(run: Run, name: str, build: Callable[[], DataFrame]) -> Da
 @Job
 def build_area_mart(run: Run) -> DataFrame:
     """Store the end-buyer lines and the area service's mart, by product group."""
-    lines = _publish_by_group(run, "end_buyer_lines", partial(_derive_end_buyers, run))
+    lines = _publish_by_group(run, "end_buyer_lines", lambda: _derive_end_buyers(run).select(*marts.END_BUYER_COLUMNS))
     build = partial(marts.area_mart, lines, run.tables["item_master"], upstream.company_master(run), run.settings)
     return _publish_by_group(run, "mart_area", build)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.codes import ELECTRONIC, FEEDS
-from tapledger.errors import AlreadyFinished, check_choice
+from tapledger.errors import AlreadyFinished, BadArgument, check_choice
 from tapledger.functions.months import check_month
 from tapledger.operators.scaling import materialize, stack
 from tapledger.settings import DEFAULTS, Settings
@@ -37,8 +37,9 @@ class Run:
     """One month of one feed, to be processed from ``tables`` into the folder ``warehouse``.
 
     Several ``months`` make a backfill, which reads and writes them all in one pass. ``replace``
-    publishes new versions of outputs that are already finished. ``given`` hands a job the rows of
-    a named dataset directly, in place of what the warehouse holds.
+    publishes new versions of outputs that are already finished. A month without lines is taken for
+    a mistake unless ``allow_empty`` is set. ``given`` hands a job the rows of a named dataset
+    directly, in place of what the warehouse holds.
     """
 
     tables: Tables
@@ -47,6 +48,7 @@ class Run:
     feed: str = ELECTRONIC
     settings: Settings = DEFAULTS
     replace: bool = False
+    allow_empty: bool = False
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     _derived: dict[tuple[str, str], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -54,7 +56,7 @@ class Run:
         months = self.months if isinstance(self.months, (list, tuple, set)) else [self.months]
         self.months = sorted({check_month(month) for month in months})
         if not self.months:
-            raise ValueError("a run needs at least one month")
+            raise BadArgument("a run needs at least one month")
         check_choice("feed", self.feed, FEEDS)
 
     @property
@@ -65,7 +67,7 @@ class Run:
     def month(self) -> str:
         """The month of a job that cannot be backfilled, because each month builds on the one before."""
         if len(self.months) > 1:
-            raise ValueError("this job takes one month at a time")
+            raise BadArgument("this job takes one month at a time")
         return self.months[0]
 
     def for_months(self, months: str | Sequence[str]) -> Run:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapledger.codes import ELECTRONIC, ITEM_KEY, PAPER
-from tapledger.errors import CheckFailed, MissingInput
+from tapledger.errors import BadArgument, CheckFailed, MissingInput
 from tapledger.functions.months import month_plus
 from tapledger.operators import checks, dictionary, review
 from tapledger.plans import upstream
@@ -101,7 +101,7 @@ def save_tags(run: Run, sheet_path: str | None = None) -> DataFrame:
     steps: dict[str, Callable[[], DataFrame]] = {}
     if run.feed == ELECTRONIC:
         if sheet_path is None:
-            raise ValueError("the electronic feed needs a tag sheet")
+            raise BadArgument("the electronic feed needs a tag sheet")
         steps["checks"] = lambda: accept_tag_sheet.ensure(run, sheet_path)
         steps["merge"] = lambda: merge_dictionary.ensure(run)
     steps["tag"] = lambda: tag_lines.ensure(run)
@@ -122,7 +122,7 @@ def save_tags(run: Run, sheet_path: str | None = None) -> DataFrame:
 def carry_dictionary_over(run: Run) -> DataFrame:
     """Give a paper month the electronic feed's dictionary of two months before, the corrected one if there is one."""
     if run.feed != PAPER:
-        raise ValueError("only the paper feed borrows its dictionary")
+        raise BadArgument("only the paper feed borrows its dictionary")
     source = replace(run, feed=ELECTRONIC, months=month_plus(run.month, -_PAPER_LAG_MONTHS))
 
     def borrow() -> DataFrame:

@@ -29,10 +29,12 @@ from tapledger.sources.tables import literal_rows
 
 def _lines(run: Run, name: str, months: Months) -> DataFrame:
     def from_input(missing: list[str]) -> DataFrame:
+        required = set() if run.allow_empty else set(run.months).intersection(missing)
+        absent = sorted(month for month in required if month not in run.tables.months(name, run.feed))
+        if absent:
+            raise MissingInput(f"there are no {name} for {run.feed} {', '.join(absent)}")
         if name in run.tables:
             return run.tables.feed_lines(name, run.feed).where(F.col("wr_dt").isin(missing))
-        if set(missing) & set(run.months):
-            raise MissingInput(f"there are no {name} for {run.feed} {', '.join(missing)}")
         return literal_rows(run.spark, [], SCHEMAS[name])
 
     return run.read_or(name, from_input, months)

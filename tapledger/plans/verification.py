@@ -107,6 +107,11 @@ def summarise_reach(run: Run) -> DataFrame:
     return run.publish("reach_sketches", lambda: estimates.reach_sketches(upstream.tagged_lines(run), *masters))
 
 
+def estimate_reach(run: Run) -> DataFrame:
+    """Estimate how many retailers stocked each brand over all of the run's months, from the monthly sketches."""
+    return estimates.buyer_reach(summarise_reach.ensure(run), F.lit(f"{run.months[0]}-{run.months[-1]}"))
+
+
 @Job
 def report_price_bands(run: Run) -> DataFrame:
     """Write the mart report's sheet on each product's usual unit prices."""

@@ -9,7 +9,8 @@ WITH liquor_lines AS (FROM base_lines), queue AS ({{address_search_queue}}), unr
 ), candidates AS (
     SELECT DISTINCT src_adrs, bd_mng_no, pnu
     FROM pairs JOIN places USING (name, number)
-    WHERE starts_with(sd_nm, words[1]) AND list_has_all(words, list_filter(string_split(sgg_nm, ' '), lambda w: w <> ''))
+    WHERE starts_with(sd_nm, words[1])
+        AND list_has_all(words, list_filter(string_split(sgg_nm, ' '), lambda w: w <> ''))
 )
 SELECT src_adrs, count(c.bd_mng_no) AS candidate_cnt,
     CASE WHEN count(DISTINCT pnu) = 1 THEN min(c.bd_mng_no) END AS bd_mng_no

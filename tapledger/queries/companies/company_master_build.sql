@@ -15,10 +15,12 @@ WITH sides AS (
     SELECT 2, com_rgno, 'refined', com_nm, addr1, addr2, addr3d, addr3r, dnum, rnum, post_cd, bldng_cnt, 'NEW', '202210'
     FROM company_refined_addresses
     UNION ALL
-    SELECT 3, com_rgno, 'carried', name, addr1, addr2, addr3d, addr3r, dnum, rnum, post_cd, bldng_cnt, addr_type, addr_date
+    SELECT 3, com_rgno, 'carried', name, addr1, addr2, addr3d, addr3r, dnum, rnum, post_cd, bldng_cnt, addr_type,
+        addr_date
     FROM companies JOIN traders USING (com_rgno) WHERE src = 'master' AND com_nm IS NOT NULL
     UNION ALL
-    SELECT 4, com_rgno, 'legacy', name, addr1, if(len(p) = 2 AND p[1] <> '', coalesce(addr2 || ' ' || p[1], p[1]), addr2),
+    SELECT 4, com_rgno, 'legacy', name, addr1,
+        if(len(p) = 2 AND p[1] <> '', coalesce(addr2 || ' ' || p[1], p[1]), addr2),
         if(len(p) = 2, p[2], p[1]), addr3r, dnum, rnum, post_cd, 0, 'OLD', '202210'
     FROM legacy JOIN traders USING (com_rgno)
     UNION ALL BY NAME

@@ -5,7 +5,8 @@ WITH was AS (SELECT DISTINCT list_cd, code FROM control_lists WHERE list_cd IN (
     becomes AS (
         (FROM was EXCEPT SELECT 'non_liquor', sup_rgno FROM pending_lines WHERE item_nm IN (FROM liquor))
         UNION SELECT 'non_liquor', code FROM additions WHERE NOT EXISTS (FROM additions WHERE code IN ('', '0'))
-        UNION SELECT 'cleared_item', item_nm FROM invoice_lines WHERE item_nm IS NOT NULL AND sup_rgno IN (FROM additions)
+        UNION SELECT 'cleared_item', item_nm FROM invoice_lines
+            WHERE item_nm IS NOT NULL AND sup_rgno IN (FROM additions)
         UNION SELECT 'cleared_item', item_nm FROM pending_lines WHERE item_nm NOT IN (FROM liquor)
     )
 SELECT list_cd, code,

@@ -12,6 +12,7 @@ WITH conditions AS (
 SELECT fltr_id,
     CASE WHEN bool_or(bad_column) THEN 'column' WHEN bool_or(bad_operator) THEN 'operator'
          WHEN bool_or(bad_value) THEN 'value' END AS problem,
-    CASE WHEN problem IS NULL THEN string_agg(item_col_cd || ' ' || cnd_opr || ' ' || if(is_list, '(' || operand || ')', operand),
+    CASE WHEN problem IS NULL THEN string_agg(
+        item_col_cd || ' ' || cnd_opr || ' ' || if(is_list, '(' || operand || ')', operand),
         ' AND ' ORDER BY item_col_cd, cnd_opr) END AS predicate
 FROM conditions GROUP BY fltr_id

@@ -9,7 +9,8 @@ WITH coded AS (
                  CASE WHEN vsl_type_cd = 'KEG' THEN 'B05' WHEN vsl_type_cd = 'BOTTLE' AND vsl_size = 330 THEN 'B06'
                       ELSE 'B07' END
              WHEN group_cd = 'S' AND sj_type_cd NOT IN ('T6', 'T7') THEN
-                 CASE WHEN sj_type_cd = 'T4' OR vsl_size IS NULL THEN 'S03' WHEN vsl_size = 360 THEN 'S01' ELSE 'S02' END
+                 CASE WHEN sj_type_cd = 'T4' OR vsl_size IS NULL THEN 'S03' WHEN vsl_size = 360 THEN 'S01'
+                     ELSE 'S02' END
         END AS code
     FROM item_master WHERE use_yn = 'Y' AND list_contains(services, 'area')
 )

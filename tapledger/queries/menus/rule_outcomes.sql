@@ -12,6 +12,7 @@ WITH attributes AS (
     WHERE problem IS NULL
 )
 SELECT * EXCLUDE (side),
-    coalesce(CASE cnd_opr WHEN 'in' THEN side = 0 WHEN '=' THEN side = 0 WHEN 'not in' THEN side <> 0 WHEN '<>' THEN side <> 0
-        WHEN '<' THEN side < 0 WHEN '<=' THEN side <= 0 WHEN '>' THEN side > 0 WHEN '>=' THEN side >= 0 END, false) AS met
+    side IS NOT NULL AND CASE cnd_opr
+        WHEN 'in' THEN side = 0 WHEN '=' THEN side = 0 WHEN 'not in' THEN side <> 0 WHEN '<>' THEN side <> 0
+        WHEN '<' THEN side < 0 WHEN '<=' THEN side <= 0 WHEN '>' THEN side > 0 WHEN '>=' THEN side >= 0 END AS met
 FROM compared

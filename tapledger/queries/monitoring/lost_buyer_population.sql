@@ -12,7 +12,8 @@ WITH lost AS (
     UNION ALL
     SELECT wr_dt, sup_rgno, 'item', item, sum(sup_amt) FROM lost GROUP BY ALL
 ), placed AS (
-    SELECT *, name || ' : ' || amt::BIGINT AS entry, rank() OVER (PARTITION BY wr_dt, sup_rgno, kind ORDER BY amt DESC) AS place
+    SELECT *, name || ' : ' || amt::BIGINT AS entry,
+        rank() OVER (PARTITION BY wr_dt, sup_rgno, kind ORDER BY amt DESC) AS place
     FROM entries
 )
 SELECT wr_dt, sup_rgno, coalesce(sum(amt) FILTER (kind = 'item'), 0) AS pop_amt,

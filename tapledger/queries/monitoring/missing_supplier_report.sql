@@ -2,10 +2,12 @@
 WITH raw AS (SELECT wr_dt, sup_rgno, byr_rgno FROM invoice_lines WHERE feed = 'dti'), suppliers AS (
     SELECT wr_dt, sup_rgno, min(sup_nm) AS sup_nm, sum(sup_amt) AS prev_amt, count(DISTINCT byr_rgno) AS byr_cnt,
         count(DISTINCT byr_rgno) FILTER (buys) AS byr_raw_cnt
-    FROM missing_supplier_lines LEFT JOIN (SELECT DISTINCT wr_dt, byr_rgno, true AS buys FROM raw) USING (wr_dt, byr_rgno)
+    FROM missing_supplier_lines
+        LEFT JOIN (SELECT DISTINCT wr_dt, byr_rgno, true AS buys FROM raw) USING (wr_dt, byr_rgno)
     GROUP BY wr_dt, sup_rgno
 ), trade AS (
-    SELECT wr_dt, sup_rgno, sum(sup_amt) FILTER (period = 'prev') AS earlier, sum(sup_amt) FILTER (period = 'now') AS later,
+    SELECT wr_dt, sup_rgno, sum(sup_amt) FILTER (period = 'prev') AS earlier,
+        sum(sup_amt) FILTER (period = 'now') AS later,
         count(DISTINCT byr_rgno) FILTER (period = 'now') AS active
     FROM orphaned_trade GROUP BY ALL
 )

@@ -12,7 +12,8 @@ WITH fresh AS (
     QUALIFY rank() OVER (PARTITION BY wr_dt, sup_rgno ORDER BY amt DESC) <= 3
 ), tops AS (
     SELECT wr_dt, sup_rgno,
-        string_agg(if(contains(t, ';'), substr(t, strpos(t, ';') + 1), ''), ', ' ORDER BY amt DESC, item_nm) AS top_items
+        string_agg(if(contains(t, ';'), substr(t, strpos(t, ';') + 1), ''), ', '
+            ORDER BY amt DESC, item_nm) AS top_items
     FROM texts GROUP BY ALL
 )
 SELECT wr_dt, sup_rgno, label[1] AS sup_nm, label[2] AS sup_addr, amt, if(since_ym = wr_dt, 'Y', 'N') AS first_time,

@@ -22,7 +22,8 @@ COLLECTED_MONTH = "202301"
 def month_run(spark: SparkSession, data_dir: str, month: str, *whole_tables: str, feed: str = ELECTRONIC) -> Run:
     """A run of one month, which takes all rows of the ``whole_tables`` as that month's."""
     tables = Tables(spark, data_dir)
-    return Run(tables, scratch_folder(spark), month, feed, given={name: tables[name] for name in whole_tables})
+    given = {name: tables[name] for name in whole_tables}
+    return Run(tables, scratch_folder(spark), month, feed, allow_empty=True, given=given)
 
 
 def backfill_run(spark: SparkSession, data_dir: str, lines: str, feed: str = ELECTRONIC) -> Run:

@@ -6,7 +6,8 @@ reach(barcode, other) AS (
     SELECT clean_nm, item_sz, if(min(other) IS NULL, [clean_nm, item_sz::VARCHAR], [min(other)]) AS cluster
     FROM usage LEFT JOIN reach USING (barcode) GROUP BY clean_nm, item_sz
 ), clusters AS (
-    SELECT cluster, first(clean_nm ORDER BY clean_nm, item_sz) AS root_nm, first(item_sz ORDER BY clean_nm, item_sz) AS root_sz,
+    SELECT cluster, first(clean_nm ORDER BY clean_nm, item_sz) AS root_nm,
+        first(item_sz ORDER BY clean_nm, item_sz) AS root_sz,
         count(*) AS key_cnt, count(DISTINCT item) AS tag_cnt
     FROM members LEFT JOIN (FROM item_dictionary WHERE saw <> '안봄') USING (clean_nm, item_sz) GROUP BY cluster
 )

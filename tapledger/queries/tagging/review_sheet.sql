@@ -1,6 +1,7 @@
 -- uses: keyed_reviews
 WITH totals AS (
-    SELECT clean_nm, item_sz, sum(sup_amt) AS amt, coalesce(string_agg(DISTINCT type_cd, ' ' ORDER BY type_cd), '') AS types
+    SELECT clean_nm, item_sz, sum(sup_amt) AS amt,
+        coalesce(string_agg(DISTINCT type_cd, ' ' ORDER BY type_cd), '') AS types
     FROM base_lines GROUP BY ALL
 ), barcodes AS (
     SELECT clean_nm, item_sz, barcode FROM base_lines GROUP BY clean_nm, item_sz, barcode
@@ -8,7 +9,8 @@ WITH totals AS (
 ), proposals AS (
     SELECT clean_nm, item_sz, min(nullif(item, '')) AS item FROM keyed_reviews GROUP BY ALL
 ), sheet AS (
-    SELECT t.*, if(d.item IS NULL, 'NEW', 'OLD') AS old_new, coalesce(d.item, p.item) AS item, coalesce(b.barcode, '') AS barcode
+    SELECT t.*, if(d.item IS NULL, 'NEW', 'OLD') AS old_new, coalesce(d.item, p.item) AS item,
+        coalesce(b.barcode, '') AS barcode
     FROM totals t JOIN barcodes b USING (clean_nm, item_sz) LEFT JOIN proposals p USING (clean_nm, item_sz)
         LEFT JOIN (FROM item_dictionary WHERE saw <> '안봄') d USING (clean_nm, item_sz)
 ), usual AS (

@@ -10,6 +10,7 @@ WITH by_area AS (
         LEFT JOIN item_master m ON m.item = d.item
         LEFT JOIN companies c ON c.com_rgno = b.byr_rgno AND c.src = 'master'
 )
-SELECT l.* EXCLUDE (step, tag), if(f.item IS NULL, tag, f.sup_fix.item) AS item, if(f.item IS NULL, step, 'override') AS status
+SELECT l.* EXCLUDE (step, tag), if(f.item IS NULL, tag, f.sup_fix.item) AS item,
+    if(f.item IS NULL, step, 'override') AS status
 FROM by_area l LEFT JOIN item_master f ON f.item = l.tag
     AND f.sup_fix.sup_rgno = l.sup_rgno AND f.sup_fix.clean_nm = l.clean_nm AND f.sup_fix.item_sz = l.item_sz

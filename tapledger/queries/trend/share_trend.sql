@@ -2,7 +2,8 @@
 WITH facts AS (
     SELECT wr_dt, mn_id, role_cd, byr_rgno, volume, sup_amt, item_qt, greatest(depth - 1, 0) AS addr_lvl,
         if(depth < 1, '전국', addr1) AS addr1, if(depth < 2, '전체', addr2) AS addr2, if(depth < 3, '전체', addr3) AS addr3
-    FROM (SELECT *, unnest([0, 1, 2, 3]) AS depth FROM mart_trend) JOIN menu_item_matches USING (item) JOIN menus USING (mn_id)
+    FROM (SELECT *, unnest([0, 1, 2, 3]) AS depth FROM mart_trend)
+        JOIN menu_item_matches USING (item) JOIN menus USING (mn_id)
     WHERE service_cd = 'trend'
 ), sums AS (
     SELECT wr_dt, mn_id, addr_lvl, addr1, addr2, addr3, role_cd,

@@ -1,6 +1,7 @@
 -- uses: population_month_pairs
 WITH volumes AS (
-    SELECT pop, wr_dt, coalesce(maker, '') AS maker, sum(if(is_now, 0, volume)) AS earlier, sum(if(is_now, volume, 0)) AS later
+    SELECT pop, wr_dt, coalesce(maker, '') AS maker, sum(if(is_now, 0, volume)) AS earlier,
+        sum(if(is_now, volume, 0)) AS later
     FROM population_month_pairs GROUP BY ALL
 )
 SELECT pop, wr_dt, maker, coalesce(earlier / nullif(sum(earlier) OVER whole, 0), 0) AS prev_share,

@@ -92,7 +92,8 @@ class DatabaseTable:
 
     def load(self, rows: DataFrame, period: str) -> None:
         """Executors fill a staging table; one transaction then swaps the period, dropping rows of repeated tasks."""
-        columns = ", ".join(map(_plain, rows.columns))
+        # Reading the table first finds a missing column early, and makes Spark load the JDBC classes.
+        columns = ", ".join(map(_plain, self.read().select(*rows.columns).columns))
         staging = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
         swap = [
             f"DELETE FROM {self.name} WHERE {self.period_column} = '{_plain(period)}'",

@@ -58,7 +58,9 @@ class KeyedTable:
         return current.select(*self._keys, "current.*").select(*columns)
 
     def _store(self, rows: DataFrame, number: int, kind: str) -> None:
-        self._parts.write(rows.withColumn(_UPDATE_NUMBER, F.lit(number).cast("long")), (f"{number:010d}", kind))
+        # A stream's few changed rows come in as many partitions as its state has, and would each make a file.
+        numbered = rows.hint("rebalance").withColumn(_UPDATE_NUMBER, F.lit(number).cast("long"))
+        self._parts.write(numbered, (f"{number:010d}", kind))
 
     def _live_parts(self) -> list[Slice]:
         parts = sorted(self._parts.finished())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tapledger.errors import MissingInput
 from tapledger.sources.files import FileSystem
 from tapledger.sources.schemas import SCHEMAS
 
@@ -70,6 +71,8 @@ class Tables:
         return self._months[name, feed]
 
     def _read(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingInput(f"there is no table {self.path(name)}")
         if name == "item_master":
             # Analysts add attributes for their filters to name, so this table's columns are taken as found.
             return tidy_master(self.spark.read.parquet(self.path(name)))

@@ -17,12 +17,13 @@ from tapledger.codes import ELECTRONIC, ITEM_KEY, SUPPLIER_MONTH
 from tapledger.functions.numbers import total
 from tapledger.operators import addresses, dictionary, extraction, marts, monitoring, rules, trend
 from tapledger.operators.masters import company_source, service_menus
-from tapledger.operators.scaling import fits_broadcast, materialize
+from tapledger.operators.scaling import materialize
 from tapledger.settings import DEFAULTS, Settings
 from tapledger.sources.datasets import Dataset
 from tapledger.sources.keyed_table import KeyedTable
 from tapledger.sources.tables import Tables
 from tapledger.streaming.inbox import Inbox
+from tapledger.streaming.intake import InvoiceIntake
 
 
 @dataclass(frozen=True)
@@ -44,41 +45,10 @@ def _keep_current(inbox: Inbox, figures: DataFrame, keys: Sequence[str], output:
     return Stream(inbox.start(figures, "update", output, lambda changed, _: table.upsert(changed)), table.read)
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, with its first arrival and a 128-bit ``fingerprint`` of everything else."""
-    content = [name for name in lines.columns if name != "rcv_ts"]
-    once = lines.groupBy(F.struct(*content).alias("line")).agg(F.min("rcv_ts").alias("rcv_ts"))
-    # Spark's hash skips nulls, so which columns are null is hashed too.
-    hashed = [*map(F.isnull, content), *content]
-    halves = [F.xxhash64(F.lit(half), *hashed).alias(half) for half in ("high", "low")]
-    return once.select("line.*", "rcv_ts").withColumn("fingerprint", F.struct(*halves))
-
-
 def take_in_invoices(inbox: Inbox, output: str) -> Stream:
-    """Store each invoice line once, by feed and month, however often and however late it is sent.
-
-    The stored lines are the job's memory: a batch is compared with the fingerprints of the months
-    that it touches, and a small one only with those of its own invoices. A batch that runs again
-    after a stop therefore adds only what it had not stored.
-    """
-    lines = inbox.read("invoice_lines")
-    stored = Dataset(inbox.spark, output, ("feed", "month", "batch"))
-
-    def store(batch: DataFrame, number: int) -> None:
-        touched = {tuple(row) for row in batch.select("feed", "wr_dt").distinct().collect()}
-        earlier = [each for each in stored.finished() if each[:2] in touched]
-        new = _distinct_lines(batch)
-        if earlier:
-            seen, invoices = stored.read(earlier), batch.select("iss_id")
-            if fits_broadcast(invoices):
-                seen = seen.join(F.broadcast(invoices), "iss_id", "semi")
-            new = new.join(seen.select("fingerprint"), "fingerprint", "anti").select(*new.columns)
-        stored.publish(stored.draft(new, (F.col("feed"), F.col("wr_dt"), f"{number:010d}")))
-
-    def read() -> DataFrame:
-        return stored.read().drop("fingerprint") if stored.finished() else inbox.spark.createDataFrame([], lines.schema)
-
-    return Stream(inbox.start(lines, "append", output, store), read)
+    """Store each invoice line once, by feed and month, however often and however late it is sent."""
+    intake = InvoiceIntake(inbox.spark, output)
+    return Stream(inbox.start(inbox.read("invoice_lines"), "append", output, intake.add), intake.read)
 
 
 def watch_daily_collection(inbox: Inbox, output: str) -> Stream:

@@ -35,10 +35,12 @@ def test_ties_at_the_cut_go_by_territory_and_then_by_id(spark):
 
 
 def test_rivals_and_loyal_buyers_are_cut_separately(spark):
-    volumes = {"r1": (9, None), "r2": (8, None), "r3": (7, None), "mixed": (20, 9), "l1": (6, 3), "l2": (5, 5), "nil": (0, 0)}
+    volumes = {"r1": (9, None), "r2": (8, None), "r3": (7, None)}
+    volumes |= {"mixed": (20, 9), "l1": (6, 3), "l2": (5, 5), "nil": (0, 0)}
     buyers = frame(spark, BOTTLE_BUYERS, [("202201", name, "나래도", *figures) for name, figures in volumes.items()])
     cohort = cohorts.rival_and_loyal(buyers, frame(spark, "control_lists", []), rival_size=2, loyal_size=1)
-    assert tuples(cohort, "segment", "place", "byr_rgno") == [("loyal", 1, "l1"), ("rival", 1, "r1"), ("rival", 2, "r2")]
+    placed = tuples(cohort, "segment", "place", "byr_rgno")
+    assert placed == [("loyal", 1, "l1"), ("rival", 1, "r1"), ("rival", 2, "r2")]
 
 
 @pytest.mark.parametrize(("size", "admitted"), [(0, []), (3, [9]), (5, [7, 7, 8, 9]), (99, [5, 7, 7, 8, 9])])
@@ -56,4 +58,7 @@ def test_ratios_count_soju_and_beer_in_their_own_cases(spark):
     figures = "volume double, amt double, own_volume double, own_amt double"
     rows = [("202201", "나래도", "B1", "S01", 32_400, 5, 10_800, 5), ("202201", "나래도", "B2", "B03", 10_000, -5, 0, 0)]
     ratios = cohorts.retailer_ratios(frame(spark, f"{keys}, {figures}", rows))
-    assert tuples(ratios, "byr_rgno", "qt_ratio", "qt_own_ratio", "amt_ratio") == [("B1", 75, 25, None), ("B2", 25, 0, None)]
+    assert tuples(ratios, "byr_rgno", "qt_ratio", "qt_own_ratio", "amt_ratio") == [
+        ("B1", 75, 25, None),
+        ("B2", 25, 0, None),
+    ]

@@ -33,7 +33,8 @@ def test_the_latest_search_that_resolves_gives_an_address_its_building(spark):
 
 def test_the_register_keeps_each_buildings_latest_version(spark):
     moment = datetime(2022, 1, 1)
-    versions = [building(HOUSE, 9), building(HOUSE, 1, updt_time=moment), building(HOUSE, 2, updt_time=moment, sgg_nm=None)]
+    versions = [building(HOUSE, 9), building(HOUSE, 1, updt_time=moment)]
+    versions += [building(HOUSE, 2, updt_time=moment, sgg_nm=None)]
     assert tuples(addresses.latest_buildings(frame(spark, "buildings", versions)), "com_addr") == [
         ("나래도,,달동,7,별로,12-3,01234",)
     ]
@@ -114,7 +115,8 @@ def search_service(spark, tmp_path):
 def test_the_outside_search_is_asked_only_about_addresses_it_has_not_answered(spark, tmp_path):
     typed = ["old road", "new road (rear)", "dead road"]
     lines = [invoice(month, byr_addr=address) for month in ("202201", "202202") for address in typed]
-    tables = write_tables(spark, tmp_path / "input", invoice_lines=lines, address_searches=[search(1, "old road", [HOUSE])])
+    log = [search(1, "old road", [HOUSE])]
+    tables = write_tables(spark, tmp_path / "input", invoice_lines=lines, address_searches=log)
     january = Run(tables, str(tmp_path / "warehouse"), "202201")
 
     assert tuples(jobs.search_addresses(january), "src_adrs", "status", "hits") == [
@@ -124,4 +126,5 @@ def test_the_outside_search_is_asked_only_about_addresses_it_has_not_answered(sp
     ]
     stored = jobs.update_address_dictionary(january)
     assert tuples(stored, "src_adrs", "bd_mng_no") == [("new road (rear)", ANNEX), ("old road", HOUSE)]
-    assert tuples(jobs.search_addresses(january.for_months("202202")), "status") == [("failed",), ("logged",), ("logged",)]
+    february = jobs.search_addresses(january.for_months("202202"))
+    assert tuples(february, "status") == [("failed",), ("logged",), ("logged",)]

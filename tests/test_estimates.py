@@ -32,12 +32,14 @@ def test_wrong_tags_are_doubted_more_than_right_ones(spark, data_root):
 
 
 def test_every_spelling_gets_a_prediction_that_does_not_depend_on_partitioning(spark):
-    known = [spelling("PALELAGER"), spelling("LAGER500"), spelling("DARKSTOUT", "stout"), spelling("STOUT", "cider", "안봄")]
+    known = [spelling("PALELAGER"), spelling("LAGER500"), spelling("DARKSTOUT", "stout")]
+    known += [spelling("STOUT", "cider", "안봄")]
     new = [spelling("LAGERX"), spelling("STOUT1", item_up=-5.0), spelling("", item_up=0.0), spelling("😀" * 3000)]
 
     def predict(dictionary_rows):
         model = tag_model.train(frame(spark, "item_dictionary", dictionary_rows))
-        return tuples(tag_model.predict_tags(frame(spark, "item_dictionary", new), model), "clean_nm", "item", "confidence")
+        predictions = tag_model.predict_tags(frame(spark, "item_dictionary", new), model)
+        return tuples(predictions, "clean_nm", "item", "confidence")
 
     predicted = predict(known)
     assert [item for _, item, _ in predicted] == ["lager", "lager", "stout", "lager"]
@@ -67,7 +69,7 @@ def test_similar_spellings_against_all_pairs(spark, exact_budget, least_recall):
     keys = frame(spark, "clean_nm string, item_sz double", sorted(new))
     found = spellings.similar_spellings(keys, frame(spark, "item_dictionary", rows), exact_budget).collect()
 
-    assert len({(row.clean_nm, row.item_sz) for row in found}) == len(found) == sum(each >= 0.5 for each in best.values())
+    assert sorted((row.clean_nm, row.item_sz) for row in found) == sorted(key for key in new if best[key] >= 0.5)
     assert all(0.5 <= row.similarity == similarity(row.clean_nm, row.match_nm) for row in found)
     assert all((row.match_nm, row.item_sz) in known for row in found)
     assert mean(row.similarity == best[row.clean_nm, row.item_sz] for row in found) >= least_recall

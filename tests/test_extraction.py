@@ -43,12 +43,14 @@ def test_suppliers_are_judged_month_by_month(spark):
 def test_a_wholesaler_keeps_its_first_month(spark):
     known = frame(spark, VENDORS, [("old", None), ("old", None), ("recent", "202112")])
     suppliers = frame(spark, SUPPLIERS, [("202201", "old"), ("202201", "recent"), ("202203", "new"), ("202202", "new")])
-    assert tuples(trader_lists.extend_vendors(known, suppliers)) == [("new", "202202"), ("old", None), ("recent", "202112")]
+    vendors = trader_lists.extend_vendors(known, suppliers)
+    assert tuples(vendors) == [("new", "202202"), ("old", None), ("recent", "202112")]
 
 
 def test_a_buyer_loses_its_purchases_from_the_month_it_turns_wholesaler(spark):
     buyers = ["bar", "old", "turned", None]
-    lines = frame(spark, "invoice_lines", [invoice(month, buyer=each) for month in ("202201", "202202") for each in buyers])
+    rows = [invoice(month, buyer=buyer) for month in ("202201", "202202") for buyer in buyers]
+    lines = frame(spark, "invoice_lines", rows)
     retail = extraction.retail_lines(lines, frame(spark, VENDORS, [("old", None), ("turned", "202202")]))
     assert tuples(retail, "wr_dt", "byr_rgno") == [("202201", "bar"), ("202201", "turned"), ("202202", "bar")]
 

@@ -25,7 +25,7 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     both_ways = {(a, b) for a, b in links if a != b} | {(b, a) for a, b in links if a != b}
 
     labelled = graphs.connected_components(frame(spark, "node string, neighbour string", [*links, ("alone", None)]))
-    components = [set(row.nodes) for row in labelled.groupBy("component").agg({"node": "collect_list"}).toDF("_", "nodes").collect()]
+    components = [set(nodes) for _, nodes in labelled.groupBy("component").agg({"node": "collect_list"}).collect()]
     assert labelled.count() == len({node for node, _ in both_ways})
     assert all(nodes == distances([min(nodes)], both_ways).keys() for nodes in components)
 

@@ -35,17 +35,19 @@ def tables(spark, tmp_path_factory):
     closed = [tagged("stout", buyer, 10, month) for month in ("202208", "202209") for buyer in BUYERS]
     raw = [invoice(month, buyer=buyer) for month in ("202210", "202211") for buyer in BUYERS]
     paper = [invoice("202210", supplier, feed="inv") for supplier in ("S1", "grocer")]
+    beers = [product("lager", dist_nm="Quorrin", mkt_ctgy_nm="Normal"), product("stout", "Other", item_id="BZ0")]
+    lists = [entry("territory", "나래도", seq=1), entry("paper_post", "09999"), entry("non_liquor_add", "grocer")]
     return write_tables(
         spark,
         tmp_path_factory.mktemp("input"),
         tagged_lines=[*closed, tagged("lager", "B1", 10, "202208"), tagged("lager", "B1", 30, "202209")],
         invoice_lines=[*raw, invoice("202211", "B3", "B4"), *paper],
-        item_master=[product("lager", dist_nm="Quorrin", mkt_ctgy_nm="Normal"), product("stout", "Other", item_id="BZ0")],
+        item_master=beers,
         item_dictionary=[spelling()],
         menus=[menu("M1"), menu("T1", service="trend")],
         filter_rules=OWN_OF_ALL,
         companies=[company("B1"), company("B2", post_cd="09999"), company("B3")],
-        control_lists=[entry("territory", "나래도", seq=1), entry("paper_post", "09999"), entry("non_liquor_add", "grocer")],
+        control_lists=lists,
     )
 
 
@@ -54,7 +56,7 @@ def run(tables, tmp_path):
     return Run(tables, str(tmp_path), "202209")
 
 
-def stop(*_):
+def stop(*_, **__):
     raise OSError("stopped")
 
 
@@ -94,6 +96,21 @@ def test_landed_months_serve_without_the_input_table(spark, run, tmp_path):
         extraction.extract_liquor(alone.for_months("202211"))
 
 
+def test_a_month_without_lines_is_refused_unless_allowed(run):
+    with pytest.raises(MissingInput, match="203001"):
+        extraction.extract_liquor(run.for_months(["202210", "203001"]))
+    assert not run.finished_months("liquor_lines")
+    assert extraction.extract_liquor(replace(run, months="203001", allow_empty=True)).isEmpty()
+
+
+def test_reach_over_stored_months_needs_no_lines(spark, run, tmp_path):
+    verification.summarise_reach(run.for_months(["202208", "202209"]))
+    masters = {name: run.tables[name] for name in ("item_master", "companies")}
+    later = replace(run, tables=Tables(spark, tmp_path / "nothing", **masters), months=["202208", "202209"])
+    reach = verification.estimate_reach(later).where("addr1 = '전국'")
+    assert tuples(reach, "brnd_nm", "buyer_cnt") == [("lager", 1), ("stout", 3)]
+
+
 def test_a_failing_task_publishes_nothing(spark, run):
     rows = spark.range(8, numPartitions=8).where(F.assert_true(F.col("id") < 7).isNull())
     with pytest.raises(Exception, match="is not true"):

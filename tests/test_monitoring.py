@@ -42,7 +42,8 @@ def suppliers(liquor):
 def test_a_line_is_late_from_the_eleventh_of_the_next_month(spark):
     deadline = datetime(2023, 1, 11, tzinfo=timezone.utc)
     rows = [invoice("202212", rcv_ts=deadline, amount=None), invoice("202212", rcv_ts=deadline - timedelta(seconds=1))]
-    assert tuples(monitoring.landing_summary(frame(spark, "invoice_lines", rows))) == [("dti", "202212", 2, 1, 100.0, 1)]
+    summary = monitoring.landing_summary(frame(spark, "invoice_lines", rows))
+    assert tuples(summary) == [("dti", "202212", 2, 1, 100.0, 1)]
 
 
 def test_a_new_suppliers_top_items_keep_ties(spark, liquor, suppliers):

@@ -14,7 +14,8 @@ from tests.support import frame, session_settings, tuples
 def rows(spark):
     """Rows of which most belong to one key and many are equal, in a session that keeps all its partitions."""
     random = Random(1)
-    values = [(random.choice(["hot"] * 8 + ["a", "b"]), random.choice([1, 1, random.randrange(50)])) for _ in range(3000)]
+    keys = random.choices(["hot", "a", "b"], weights=[8, 1, 1], k=3000)
+    values = [(key, random.choice([1, 1, random.randrange(50)])) for key in keys]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield frame(spark, "key string, weight long", values).repartition(6)
 

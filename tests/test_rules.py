@@ -36,8 +36,9 @@ def test_filters_select_products_in_use_of_the_menus_group(spark, items):
     }
     rule_rows = [rule(name, *each) for name, listed in conditions.items() for each in listed]
     menus = frame(spark, "menus", [menu(name, name, None) for name in (*conditions, "undefined")])
+    matches = rules.menu_items(menus, frame(spark, "filter_rules", rule_rows * 2), items)
     selected = {}
-    for name, item in tuples(rules.menu_items(menus, frame(spark, "filter_rules", rule_rows * 2), items), "mn_id", "item"):
+    for name, item in tuples(matches, "mn_id", "item"):
         selected.setdefault(name, []).append(item)
     assert selected == {
         "among": ["large", "small"],
@@ -85,6 +86,7 @@ def test_products_in_no_menu_are_listed_with_their_trade(spark, items):
 
 def test_products_are_numbered_by_the_number_that_ends_their_id(spark):
     ids = {"a": "BR10", "b": "BR9", "c": "X009", "d": None, "e": "BR" + "1" * 19}
-    master = frame(spark, "item_master", [product(name, item_id=each, services=["area", None]) for name, each in ids.items()])
+    rows = [product(name, item_id=each, services=["area", None]) for name, each in ids.items()]
+    master = frame(spark, "item_master", rows)
     numbered = tuples(catalogues.item_catalogue(master), "item", "id_no", "list_no")
     assert numbered == [("a", 10, 5), ("b", 9, 3), ("c", 9, 3), ("d", None, 1), ("e", None, 1)]

@@ -33,12 +33,12 @@ def area_mart(spark, *rows, **more):
 
 def test_cells_equal_a_plain_count_with_more_baskets_than_one_mask_word_holds(spark):
     random = Random(1)
-    products = [f"P{number}" for number in range(20)]
-    baskets = {(f"M{number}", role): random.sample(products, 4) for number in range(100) for role in ("deno", "nume")}
+    products, roles = [f"P{number}" for number in range(20)], ("deno", "nume")
+    baskets = {(f"M{number}", role): random.sample(products, 4) for number in range(100) for role in roles}
     facts = [
-        (random.choice(["202201", "202202"]), "B", f"B{buyer}", f"town {buyer % 5}", random.choice(products), amount)
-        for buyer in random.choices(range(40), k=400)
-        for amount in [random.randrange(-3, 10)]
+        (month, "B", f"B{buyer}", f"town {buyer % 5}", random.choice(products), random.randrange(-3, 10))
+        for month in ("202201", "202202")
+        for buyer in random.choices(range(40), k=200)
     ]
     amounts, buyers = defaultdict(int), defaultdict(set)
     for month, _, buyer, town, item, amount in facts:
@@ -49,7 +49,6 @@ def test_cells_equal_a_plain_count_with_more_baskets_than_one_mask_word_holds(sp
     expected = [
         (*key, *(amounts[(*key, role)] for role in roles), *(len(buyers[(*key, role)]) for role in roles))
         for key in sorted({key[:3] for key in amounts if key[3] == "deno"})
-        for roles in [("deno", "nume")]
     ]
 
     members = [(name, "", "B", role, item) for (name, role), basket in baskets.items() for item in basket]
@@ -63,8 +62,8 @@ def test_cells_equal_a_plain_count_with_more_baskets_than_one_mask_word_holds(sp
 
 def test_the_area_mart_keeps_on_premise_purchases_of_end_buyers_with_an_address(spark):
     lines = [tagged(buyer=buyer) for buyer in ("bar", "bar", "listed", "reseller", "no post code", "no master")]
-    lines += [tagged(buyer="bar", item_nm=HOUSEHOLD_TEXT, supplier="plant"), tagged("cider", "reseller", supplier="plant")]
-    lines += [tagged(buyer="reseller", month="202208")]
+    lines += [tagged(buyer="bar", item_nm=HOUSEHOLD_TEXT, supplier="plant")]
+    lines += [tagged("cider", "reseller", supplier="plant"), tagged(buyer="reseller", month="202208")]
     companies = [company("bar", addr3r=None), company("listed"), company("no post code", post_cd=None)]
     companies += [company("reseller", "누리특별자치시")]
     mart = area_mart(spark, lines, companies, [entry("plant", "plant"), entry("first_trade", "listed")] * 2)
@@ -89,8 +88,9 @@ def test_areas_with_fewer_than_three_buyers_are_masked(spark, book):
 
 
 def test_regional_shares_count_suppliers_and_round_ties_up(spark, book):
-    sales = [tagged("lager", quantity=1), tagged("stout", quantity=15, supplier="S2"), tagged("stout", quantity=16, supplier="S3")]
-    suppliers = [company(number, city="솔시 동구") for number in ("S1", "S2", "S3")]
+    sold = {"S1": ("lager", 1), "S2": ("stout", 15), "S3": ("stout", 16)}
+    sales = [tagged(item, quantity=quantity, supplier=number) for number, (item, quantity) in sold.items()]
+    suppliers = [company(number, city="솔시 동구") for number in sold]
     lines, items, master, lists = inputs(spark, sales, suppliers, [entry("wide_region", "나래도", "솔시", "East")] * 2)
     mart = marts.supplier_mart(marts.end_buyer_lines(lines, items, lists), items, master, lists)
     shares = area_share.region_shares(area_share.region_totals(mart, book))

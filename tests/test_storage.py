@@ -84,7 +84,8 @@ def test_awkward_text_survives_a_csv_file(spark, tmp_path):
 
 
 def test_tab_separated_files_write_empty_text_as_nothing(spark, tmp_path):
-    Dataset(spark, str(tmp_path), file_format=TSV).write(frame(spark, "a string, b string, c string", [("", None, "솔")]))
+    rows = frame(spark, "a string, b string, c string", [("", None, "솔")])
+    Dataset(spark, str(tmp_path), file_format=TSV).write(rows)
     assert "a\tb\tc\n\t\t솔\n" in [path.read_text(encoding="utf-8") for path in tmp_path.rglob("part-*.csv")]
 
 

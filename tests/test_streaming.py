@@ -6,11 +6,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tapledger.plans.extraction import land_months
+from tapledger.plans.run import Run
 from tapledger.sources.datasets import Dataset
 from tapledger.sources.tables import Tables
 from tapledger.streaming import jobs
 from tapledger.streaming.inbox import Inbox, replay
-from tests.rows import ARRIVAL, OWN_OF_ALL, TWO_BEERS, base, building_number, company, invoice, menu, search, spelling, tagged
+from tests.rows import (
+    ARRIVAL,
+    OWN_OF_ALL,
+    TWO_BEERS,
+    base,
+    building_number,
+    company,
+    invoice,
+    menu,
+    search,
+    spelling,
+    tagged,
+)
 from tests.support import arrow_rows, frame, session_settings, tuples, write_tables
 
 
@@ -55,6 +69,13 @@ def test_each_invoice_line_is_stored_once(feed):
     ]
 
 
+def test_a_month_is_landed_from_the_intake(spark, feed, tmp_path):
+    feed(jobs.take_in_invoices, "invoice_lines", [invoice(), invoice(feed="")])
+    assert feed(jobs.take_in_invoices, "invoice_lines", [invoice("202202"), invoice(feed="")]).count() == 3
+    run = Run(Tables(spark, tmp_path / "nothing"), str(tmp_path / "warehouse"), "202201")
+    assert tuples(land_months(run, str(tmp_path / "output"))) == tuples(frame(spark, "invoice_lines", [invoice()]))
+
+
 def test_a_verdict_is_revised_both_ways(feed):
     def verdict(*texts, crash=False):
         rows = [invoice(text=text) for text in texts]
@@ -69,7 +90,8 @@ def test_a_verdict_is_revised_both_ways(feed):
 def test_late_lines_count_on_their_own_day(feed):
     assert feed(jobs.watch_daily_collection, "invoice_lines", []).isEmpty()
     feed(jobs.watch_daily_collection, "invoice_lines", [invoice(iss_dt="20220123"), invoice(iss_dt="20220230")])
-    days = feed(jobs.watch_daily_collection, "invoice_lines", [invoice(iss_dt="20220123", rcv_ts=ARRIVAL + timedelta(1))])
+    late = invoice(iss_dt="20220123", rcv_ts=ARRIVAL + timedelta(days=1))
+    days = feed(jobs.watch_daily_collection, "invoice_lines", [late])
     assert tuples(days, "issue_day", "line_cnt", "late_cnt") == [("20220123", 2, 1), ("unknown", 1, 0)]
 
 
@@ -83,7 +105,8 @@ def test_a_spelling_stops_being_urgent_when_returns_arrive(spark, feed, tmp_path
 
 def test_an_older_search_that_arrives_later_changes_nothing(feed):
     feed(jobs.upsert_addresses, "address_searches", [search(1, "a", [building_number(1)], day=5)])
-    later = [search(2, "a", [building_number(2)], day=4), search(3, "a", [], day=6), search(4, "b", [building_number(3)])]
+    later = [search(2, "a", [building_number(2)], day=4), search(3, "a", [], day=6)]
+    later += [search(4, "b", [building_number(3)])]
     stored = feed(jobs.upsert_addresses, "address_searches", later, crash=True)
     assert tuples(stored, "src_adrs", "search_id") == [("a", 1), ("b", 4)]
 
@@ -92,7 +115,8 @@ def test_the_national_share_follows_the_lines(spark, feed, tmp_path):
     masters = {"item_master": TWO_BEERS, "filter_rules": OWN_OF_ALL, "menus": [menu(service="trend")]}
     tables = write_tables(spark, tmp_path / "input", companies=[company()], **masters)
     feed(jobs.watch_national_shares, "tagged_lines", [tagged("stout", quantity=30)], tables)
-    shares = feed(jobs.watch_national_shares, "tagged_lines", [tagged("lager"), tagged(buyer="unknown")], tables, crash=True)
+    later = [tagged("lager"), tagged(buyer="unknown")]
+    shares = feed(jobs.watch_national_shares, "tagged_lines", later, tables, crash=True)
     assert tuples(shares, "qt_market", "qt_som") == [(20000.0, 25.0)]
 
 

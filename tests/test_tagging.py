@@ -17,7 +17,8 @@ BY_PROVINCE = product("either", retag={"provinces": ["나래도"], "item_in": "l
 
 def test_each_supplier_has_one_vote_on_barcode_and_type(spark):
     lines = [base(supplier="large", barcode="R9", type_cd="03")] * 5
-    lines += [base(supplier="S1", barcode="R1", type_cd="05"), base(supplier="S2", barcode="R1", type_cd="04"), base("신상")]
+    lines += [base(supplier="S1", barcode="R1", type_cd="05"), base(supplier="S2", barcode="R1", type_cd="04")]
+    lines += [base("신상")]
     known = frame(spark, "item_dictionary", [spelling()])
     candidates = dictionary.tag_candidates(frame(spark, "base_lines", lines), known, "202210")
     assert tuples(candidates, "clean_nm", "amt", "barcode", "type_cd", "is_new", "saw", "wr_dt") == [
@@ -27,9 +28,11 @@ def test_each_supplier_has_one_vote_on_barcode_and_type(spark):
 
 
 def test_every_kind_of_flaw_in_a_sheet_is_found(spark):
-    sheet = [review("a"), review("a", size="500.0"), review("b", None), review("c", "larger"), review("d", size="500ml")]
+    sheet = [review("a"), review("a", size="500.0"), review("b", None)]
+    sheet += [review("c", "larger"), review("d", size="500ml")]
     lines = frame(spark, "base_lines", [base(name) for name in "abbcd"])
-    findings = dictionary.sheet_findings(frame(spark, "tag_reviews", sheet), lines, frame(spark, "item_master", TWO_BEERS))
+    items = frame(spark, "item_master", TWO_BEERS)
+    findings = dictionary.sheet_findings(frame(spark, "tag_reviews", sheet), lines, items)
     assert tuples(findings, "check_nm", "clean_nm", "item", "cnt") == [
         ("bad_key", None, None, 1),
         ("repeated_key", "a", None, 2),
@@ -43,7 +46,8 @@ def test_every_kind_of_flaw_in_a_sheet_is_found(spark):
 
 def test_the_sheet_wins_over_the_dictionary_and_merging_again_changes_nothing(spark):
     known = frame(spark, "item_dictionary", [spelling("a", "stout", "안봄"), spelling("b")])
-    rows = [review("a", type_cd="5", amt="#####"), review("a", size="500.0", type_cd="05"), review("c"), review("c", "stout")]
+    rows = [review("a", type_cd="5", amt="#####"), review("a", size="500.0", type_cd="05")]
+    rows += [review("c"), review("c", "stout")]
     sheet = frame(spark, "tag_reviews", rows)
     merged = dictionary.merge_dictionary(known, sheet)
     assert tuples(merged, "clean_nm", "item", "saw", "type_cd", "origin", "conflict") == [
@@ -72,7 +76,8 @@ def test_tags_come_from_the_dictionary_then_the_province_then_supplier_fixes(spa
         frame(spark, "item_master", [product("lager", sup_fix=fix), BY_PROVINCE]),
         frame(spark, "companies", [company("inside"), company("no province", None)]),
     )
-    assert tuples(tagged, "item_no", "item", "status") == [(number, *outcome) for number, (_, *outcome) in cases.items()]
+    expected = [(number, *outcome) for number, (_, *outcome) in cases.items()]
+    assert tuples(tagged, "item_no", "item", "status") == expected
 
 
 def test_a_tag_that_differs_from_its_barcodes_usual_one_is_marked(spark):
@@ -102,8 +107,8 @@ def test_keywords_are_literal_and_the_best_ranked_wins(spark):
 @pytest.fixture
 def run(spark, tmp_path):
     lines = [base("라거"), base("라거"), base("라거생")]
-    products = [*TWO_BEERS, BY_PROVINCE]
-    tables = write_tables(spark, tmp_path / "input", base_lines=lines, item_master=products, item_dictionary=[spelling()])
+    masters = {"item_master": [*TWO_BEERS, BY_PROVINCE], "item_dictionary": [spelling()]}
+    tables = write_tables(spark, tmp_path / "input", base_lines=lines, **masters)
     return Run(tables, str(tmp_path), "202210")
 
 

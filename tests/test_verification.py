@@ -34,7 +34,8 @@ def test_retention_follows_the_common_companies(facts):
 
 
 def test_drift_covers_makers_of_either_month(facts):
-    assert tuples(verification.maker_share_drift(facts), "maker", "drift") == [("", 0.25), ("own", 0.5), ("rival", -0.75)]
+    drift = verification.maker_share_drift(facts)
+    assert tuples(drift, "maker", "drift") == [("", 0.25), ("own", 0.5), ("rival", -0.75)]
 
 
 def test_datasets_are_compared_on_their_common_columns(spark):
