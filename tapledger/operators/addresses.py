@@ -106,25 +106,27 @@ def match_with_register(queue: DataFrame, register: DataFrame) -> DataFrame:
     its neighbourhood and lot, are two consecutive words of the address. The address resolves if
     all candidates share a parcel.
 
-    Addresses are never paired with single buildings. The register is counted per road address,
-    per lot and per both, and an address's candidates are those by road plus those by lot minus
-    those by both.
+    Addresses are never paired with single buildings. The buildings that any address mentions are
+    counted per road address, per lot and per both, and an address's candidates are those by road
+    plus those by lot minus those by both.
     """
+    addresses = materialize(queue.select("src_adrs", words("search_text").alias("words")))
+    consecutive = F.array_distinct(F.transform("words", lambda _, index: F.slice("words", index + 1, 2)))
+    mentions = addresses.withColumn("pair", F.explode(consecutive))
+
+    ways = F.create_map(F.lit("road"), F.array(*_ROAD), F.lit("lot"), F.array(*_LOT))
     places = materialize(
-        register.groupBy(*_CITY, *_ROAD, *_LOT).agg(
-            F.count("*").alias("cnt"), F.min("bd_mng_no").alias("least"), F.max("bd_mng_no").alias("greatest")
-        )
+        register.select("*", F.explode(ways).alias("way", "pair"))
+        .join(lookup(materialize(mentions.select("pair").distinct())), "pair", "semi")
+        .groupBy(*_CITY, *_ROAD, *_LOT, "way", "pair")
+        .agg(F.count("*").alias("cnt"), F.min("bd_mng_no").alias("least"), F.max("bd_mng_no").alias("greatest"))
     )
     figures = [F.sum("cnt").alias("cnt"), F.min("least").alias("least"), F.max("greatest").alias("greatest")]
-    ways = F.create_map(F.lit("road"), F.array(*_ROAD), F.lit("lot"), F.array(*_LOT))
-    by_pair = places.select("*", F.explode(ways).alias("way", "pair")).groupBy(*_CITY, "way", "pair").agg(*figures)
+    by_pair = places.groupBy(*_CITY, "way", "pair").agg(*figures)
 
-    addresses = materialize(queue.select("src_adrs", words("search_text").alias("words")))
-    pairs = F.array_distinct(F.transform("words", lambda _, index: F.slice("words", index + 1, 2)))
     in_province = F.col("sd_nm").startswith(F.get("words", 0))
     in_city = F.size(F.array_except(words("sgg_nm", " "), "words")) == 0
-    by_words = addresses.withColumn("pair", F.explode(pairs)).join(lookup(by_pair), "pair")
-    found = materialize(by_words.where(in_province & in_city).drop("words"))
+    found = materialize(mentions.join(lookup(by_pair), "pair").where(in_province & in_city).drop("words"))
 
     def found_by(way: str, names: list[str]) -> DataFrame:
         parts = (F.col("pair")[index].alias(name) for index, name in enumerate(names))
@@ -133,7 +135,7 @@ def match_with_register(queue: DataFrame, register: DataFrame) -> DataFrame:
     counted_twice = (
         found_by("road", _ROAD)
         .join(found_by("lot", _LOT), ["src_adrs", *_CITY])
-        .join(lookup(places), [*_CITY, *_ROAD, *_LOT])
+        .join(lookup(places.where(F.col("way") == "road")), [*_CITY, *_ROAD, *_LOT])
         .select("src_adrs", (-F.col("cnt")).alias("cnt"))
     )
     candidates = stack(addresses.select("src_adrs"), found, counted_twice).groupBy("src_adrs").agg(*figures)

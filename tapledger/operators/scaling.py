@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +25,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _optimized_plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _is_plain_table(rows: DataFrame) -> bool:
+    return _optimized_plan(rows).children().isEmpty() and bool(rows.inputFiles())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the files behind the rows bound them to ``spark.tapledger.broadcastBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(_optimized_plan(rows).stats().sizeInBytes())) <= limit
 
 
 def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -41,7 +50,7 @@ def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """
     if fits_broadcast(rows if bounded_by is None else bounded_by):
         return F.broadcast(rows)
-    stored = materialize(rows)
+    stored = rows if _is_plain_table(rows) else materialize(rows)
     if fits_broadcast(stored):
         return F.broadcast(stored)
     # Without this, Spark leaves a hot key whole where splitting it would cost the next step a shuffle.

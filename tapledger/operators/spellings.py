@@ -1,18 +1,22 @@
 """Finding the reviewed spelling that a new one most resembles.
 
 Similarity is the Jaccard index of two names' sets of adjacent character pairs, and only spellings
-of the same size are compared. No step pairs all spellings of a size:
+of the same size are compared. Names meet only where they share a *signature*:
 
 * A match must share one of the new name's rarest pairs (prefix filtering). Looking those up is
   exact, and cheap for a name whose rarest pairs are really rare.
-* A name made of common pairs has many look-alikes, and then usually a very close one. MinHash
-  bands, the most selective first, find that without meeting the rest.
-* Whatever the bands do not settle goes through the exact lookup after all.
+* A name made of common pairs has many look-alikes. MinHash bands find a close one without meeting
+  the rest. If it is close enough, that settles the name; if not, the exact lookup only has to beat it.
+
+Most names that meet are told apart by a few bit operations (the bitmap filter of Sandes, Teodoro
+and Melo, 2020). A common signature is cut into blocks, so that no task does all of its comparisons.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from math import prod
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.codes import ITEM_KEY
@@ -24,76 +28,126 @@ from tapledger.operators.scaling import lookup, materialize, spread, stack
 MIN_SIMILARITY = 0.5
 
 _BANDS = 24
-_BAND_WIDTHS = (8, 4)
+_BAND_WIDTH = 5
 
 # A name counts as settled once a better match would have been missed with at most this probability.
 _MISS_CHANCE = 0.03
 
+# Less than any two similarities differ by.
+_NUDGE = 1e-12
+
+# The size is joined as text: Spark would shuffle once more for a floating-point key.
+_SIGNATURE = ["size_text", "signature"]
+_BLOCK_SIZE = 1000
+_MASK_WORDS = [f"word{index}" for index in range(4)]
+_CODE_POINTS = 0x110000
+
+
+def _pair_number(pair: Column) -> Column:
+    return F.ascii(pair).cast("long") * _CODE_POINTS + F.ascii(pair.substr(2, 1))
 
-def _with_pairs(spellings: DataFrame) -> DataFrame:
-    return spellings.where(F.length("clean_nm") > 1).withColumn("pairs", character_runs(F.col("clean_nm"), 2))
 
+def _mask_word(index: int) -> Column:
+    """One word of a bit mask in which each of the ``pairs`` sets one bit."""
+    in_word = F.filter("pairs", lambda pair: F.pmod(F.xxhash64(pair), len(_MASK_WORDS)) == index)
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    return F.reduce(in_word, none, lambda bits, pair: bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(pair))))
 
-def _with_probes(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Add the rarest pairs of which a match must share one (``probes``), and the comparisons they ``cost``."""
+
+def _profiles(spellings: DataFrame) -> DataFrame:
+    """The spellings that have any pairs, with their ``pairs``, the number of those (``length``) and their mask."""
+    pairs = F.transform(character_runs(F.col("clean_nm"), 2), _pair_number)
+    details = {name: _mask_word(index) for index, name in enumerate(_MASK_WORDS)}
+    details |= {"length": F.size("pairs"), "size_text": (F.col("item_sz") + 0.0).cast("string")}
+    named = spread(spellings.where(F.length("clean_nm") > 1), *ITEM_KEY)
+    return materialize(named.withColumn("pairs", pairs).withColumns(details))
+
+
+def _with_rarities(new: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each name's pairs with the ``count`` of known names that have them, rarest first."""
     frequencies = known.select("item_sz", F.explode("pairs").alias("pair")).groupBy("item_sz", "pair").count()
-    pairs = new.select(*ITEM_KEY, F.size("pairs").alias("length"), F.explode("pairs").alias("pair"))
-    rarity = F.row_number().over(Window.partitionBy(*ITEM_KEY).orderBy("count", "pair"))
-    may_differ = F.col("length") - F.ceil(F.col("length") * MIN_SIMILARITY)
-    return _with_pairs(
-        pairs.join(lookup(frequencies), ["item_sz", "pair"], "left")
-        .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= may_differ + 1) & F.col("count").isNotNull())
+    rarities = (
+        new.select(*ITEM_KEY, F.explode("pairs").alias("pair"))
+        .join(lookup(frequencies), ["item_sz", "pair"], "left")
+        .fillna({"count": 0})
         .groupBy(*ITEM_KEY)
-        .agg(F.collect_list("pair").alias("probes"), F.sum("count").alias("cost"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "pair"))).alias("rarities"))
     )
+    return new.join(rarities, ITEM_KEY)
+
 
+def _rarest() -> Column:
+    """The rarest pairs, of which any name that is at least ``floor`` alike must have one."""
+    may_lack = F.col("length") - F.ceil(F.col("length") * F.col("floor"))
+    return F.slice("rarities", 1, (may_lack + 1).cast("int"))
 
-def _band_hashes(width: int) -> Column:
-    def band_hash(band: Column) -> Column:
-        def min_hash(row: Column) -> Column:
-            return F.array_min(F.transform("pairs", lambda pair: F.xxhash64(pair, band, row)))
 
-        return F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(width)), min_hash))
+def _bands() -> Column:
+    """For each of several random orders, a hash of the name's first few pairs in that order."""
 
-    return F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band_hash)
+    def band(seed: Column) -> Column:
+        shuffled = F.sort_array(F.transform("pairs", lambda pair: F.xxhash64(pair, seed)))
+        return F.xxhash64(F.slice(shuffled, 1, _BAND_WIDTH))
 
+    return F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band)
 
-def _best_matches(new: DataFrame, probes: Column, known: DataFrame, signatures: Column, at_least: float) -> DataFrame:
-    """Each new name's best match among the known names with a signature that is one of its probes."""
+
+def _is_settled() -> Column:
+    """Whether the bands would almost surely have found a name that beats ``similarity``."""
+    shared, length = F.col("similarity") * F.col("length"), F.col("length")
+    band_agrees = prod(F.try_divide(shared - drawn, length - drawn) for drawn in range(_BAND_WIDTH))
+    return F.coalesce((shared >= _BAND_WIDTH) & (F.pow(1 - band_agrees, _BANDS) <= _MISS_CHANCE), F.lit(False))
+
+
+def _meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join the probes to the index by signature. The index rows of a common signature are spread over blocks."""
+    counts = index.groupBy(*_SIGNATURE).agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
+    common, blocks = lookup(counts.where(F.col("blocks") > 1)), F.coalesce("blocks", F.lit(1))
+    index = index.join(common, _SIGNATURE, "left").withColumn("block", F.pmod(F.xxhash64("match_nm"), blocks))
+    probes = probes.join(common, _SIGNATURE, "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    keys = [*_SIGNATURE, "block"]
+    return spread(probes, *keys).join(spread(index.drop("blocks"), *keys).hint("merge"), keys)
+
+
+def _best_matches(new: DataFrame, probes: Column, known: DataFrame, signatures: Column) -> DataFrame:
+    """Each new name's best match, from its ``floor`` up, among the known names with one of its probes as signature."""
+    profile = [F.col(name).alias(f"match_{name}") for name in ("pairs", "length", *_MASK_WORDS)]
     index = known.select(
-        "item_sz",
-        F.col("clean_nm").alias("match_nm"),
-        "item",
-        F.col("pairs").alias("match_pairs"),
-        F.explode(signatures).alias("signature"),
+        "size_text", F.explode(signatures).alias("signature"), F.col("clean_nm").alias("match_nm"), "item", *profile
     )
-    probing = spread(new, *ITEM_KEY).select(*ITEM_KEY, "pairs", F.explode(probes).alias("signature"))
-    shared, sizes = F.size(F.array_intersect("pairs", "match_pairs")), F.size("pairs") + F.size("match_pairs")
+    floor, lengths = F.col("floor"), F.col("length") + F.col("match_length")
+    surely_unshared = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"match_{word}"))) for word in _MASK_WORDS)
+    shared = F.size(F.array_intersect("pairs", "match_pairs"))
     matches = (
-        probing.join(lookup(materialize(index)), ["item_sz", "signature"])
-        # The threshold, solved for the shared pairs so that those are counted once.
-        .where(shared * (1 + at_least) >= sizes * at_least)
-        .select(*ITEM_KEY, "match_nm", "item", (shared / (sizes - shared)).alias("similarity"))
+        _meetings(new.withColumn("signature", F.explode(probes)), index)
+        .where((surely_unshared * (1 + floor) <= lengths * (1 - floor)) & (shared * (1 + floor) >= lengths * floor))
+        .select(*ITEM_KEY, "match_nm", "item", (shared / (lengths - shared)).alias("similarity"))
     )
+    return _most_similar(matches)
+
+
+def _most_similar(matches: DataFrame) -> DataFrame:
     return first_per_key(matches, ITEM_KEY, [F.desc("similarity"), "match_nm"])
 
 
-def similar_spellings(keys: DataFrame, dictionary: DataFrame, exact_budget: int = 1000) -> DataFrame:
+def similar_spellings(keys: DataFrame, dictionary: DataFrame, exact_budget: int = 2000) -> DataFrame:
     """For each key, the most similar reviewed spelling (``match_nm``) and its tag, if it is at least half alike.
 
-    A key that the exact lookup would compare with more than ``exact_budget`` names tries the bands first.
+    A key that the exact lookup would bring together with more than ``exact_budget`` names tries the bands first.
     """
-    known = _with_pairs(reviewed(dictionary).select(*ITEM_KEY, "item"))
-    waiting = materialize(_with_probes(_with_pairs(keys.select(*ITEM_KEY)), known))
-    found = []
-    for width in _BAND_WIDTHS:
-        crowded = waiting.where(F.col("cost") > exact_budget)
-        if crowded.isEmpty():
-            break
-        sure_from = (1 - _MISS_CHANCE ** (1 / _BANDS)) ** (1 / width)
-        same_size = spread(known.join(lookup(crowded.select("item_sz").distinct()), "item_sz", "semi"), *ITEM_KEY)
-        bands = _band_hashes(width)
-        found.append(materialize(_best_matches(crowded, bands, same_size, bands, sure_from)))
-        waiting = waiting.join(found[-1], ITEM_KEY, "anti")
-    return stack(*found, _best_matches(waiting, F.col("probes"), known, F.col("pairs"), MIN_SIMILARITY))
+    known = _profiles(reviewed(dictionary).select(*ITEM_KEY, "item"))
+    new = materialize(_with_rarities(_profiles(keys.select(*ITEM_KEY)), known))
+    new = new.withColumn("floor", F.lit(MIN_SIMILARITY))
+    exact_cost = F.reduce(_rarest()["count"], F.lit(0).cast("long"), lambda cost, count: cost + count)
+    crowded = new.where(exact_cost > exact_budget)
+    if crowded.isEmpty():
+        return _best_matches(new, _rarest()["pair"], known, F.col("pairs"))
+
+    banded = materialize(known.withColumn("bands", _bands()))
+    close = materialize(_best_matches(spread(crowded, *ITEM_KEY), _bands(), banded, F.col("bands")))
+    unsettled = (
+        new.join(close.select(*ITEM_KEY, "similarity"), ITEM_KEY, "left")
+        .where(~_is_settled())
+        .withColumn("floor", F.coalesce(F.col("similarity") + _NUDGE, "floor"))
+    )
+    return _most_similar(stack(close, _best_matches(unsettled, _rarest()["pair"], known, F.col("pairs"))))

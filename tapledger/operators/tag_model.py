@@ -53,7 +53,7 @@ def _features(spellings: DataFrame) -> DataFrame:
 
 def train(dictionary: DataFrame) -> DataFrame:
     """The ``weight`` with which each feature speaks for each tag, learnt from the reviewed rows."""
-    examples = _features(reviewed(dictionary))
+    examples = _features(spread(reviewed(dictionary), *ITEM_KEY))
     counts = materialize(examples.groupBy("kind", "value", "item").agg(F.count("*").alias("both")))
     is_prior = F.col("kind") == _PRIOR
     per_tag = counts.where(is_prior).select("item", F.col("both").alias("with_tag"))
