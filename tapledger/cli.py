@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger import __version__
+import tapledger
 from tapledger.codes import ELECTRONIC, FEEDS
 from tapledger.errors import BadArgument, CheckFailed, JobError
 from tapledger.functions.months import check_month, month_plus
@@ -218,8 +218,8 @@ def _add_stream_arguments(parser: argparse.ArgumentParser, job: Callable[..., st
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A command's help is its job's docstring."""
-    parser = argparse.ArgumentParser(prog="tapledger", description=__doc__)
-    parser.add_argument("--version", action="version", version=__version__)
+    parser = argparse.ArgumentParser(prog="tapledger", description=tapledger.__doc__)
+    parser.add_argument("--version", action="version", version=tapledger.__version__)
     commands = parser.add_subparsers(metavar="command", required=True)
 
     def add(name: str, job: Callable) -> argparse.ArgumentParser:

@@ -12,6 +12,7 @@ PUBLISHED = "decimal(18,2)"
 
 # Six decimals keep every real quantity and drop the noise that summing doubles leaves.
 _EXACT = "decimal(30,6)"
+_NOISE = 5e-7
 _TIE_MARGIN = 1e-4
 
 
@@ -36,7 +37,7 @@ def _nearest_hundredths(dividend: Column, divisor: Column, scale: int, goes_up:
     Doubles decide every quotient that is clearly off a tie. The few that are not are decided by
     cross-multiplying decimals, so the result is exact without decimal arithmetic on every row.
     """
-    quotient = F.try_divide(dividend.cast("double") * (100 * scale), divisor)
+    quotient = F.when(F.abs(divisor) > _NOISE, dividend.cast("double") * (100 * scale) / divisor)
     below = F.floor(quotient)
     past_half = quotient - below - 0.5
     excess = dividend.cast(_EXACT) * (200 * scale) - divisor.cast(_EXACT) * (below * 2 + 1)

@@ -66,11 +66,6 @@ def candidate_counts(candidates: DataFrame) -> DataFrame:
     return count_report(candidates, {kind: (part, everything) for kind, part in parts.items()})
 
 
-def unknown_key_lines(base: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The lines whose spelling the dictionary lacks."""
-    return base.join(lookup(dictionary.select(*ITEM_KEY)), ITEM_KEY, "anti")
-
-
 def new_keys(base: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The month's spellings that the dictionary lacks."""
     return base.select(*ITEM_KEY).distinct().join(dictionary, ITEM_KEY, "anti")

@@ -11,6 +11,7 @@ from tapledger.operators.masters import listed_codes
 from tapledger.plans import upstream
 from tapledger.plans.run import Job, Run
 from tapledger.sources.datasets import Dataset
+from tapledger.sources.tables import months_of
 from tapledger.streaming.intake import InvoiceIntake
 
 
@@ -26,11 +27,13 @@ def land_invoices(lines: DataFrame, warehouse: str, replace: bool = False) -> Da
     return landed.read(draft.slices) if draft.slices else draft.read()
 
 
+@Job
 def land_months(run: Run, intake: str | None = None) -> DataFrame:
     """Store the raw lines of the run's feed and months, from the input table or from a stream's intake folder."""
     lines = InvoiceIntake(run.spark, intake).read(run.months) if intake else run.tables["invoice_lines"]
-    is_due = (F.col("feed") == run.feed) & F.col("wr_dt").isin(run.months)
-    return land_invoices(lines.where(is_due), run.warehouse, run.replace)
+    due = lines.where((F.col("feed") == run.feed) & F.col("wr_dt").isin(run.months))
+    run.require_months("invoice_lines", months_of(due))
+    return run.publish("invoice_lines", lambda: due)
 
 
 @Job

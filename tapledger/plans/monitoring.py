@@ -101,7 +101,7 @@ def report_missing_suppliers(run: Run) -> DataFrame:
 
 @Job
 def report_lost_trade(run: Run) -> DataFrame:
-    """Report what went missing with those suppliers, and return the overview that has a row for each of them."""
+    """Report the suppliers that dropped out and what went missing with them; return one row for each."""
     buyers = run.publish("lost_buyers", partial(find_lost_buyers, run))
     report, items, population = run.together(
         lambda: report_missing_suppliers.ensure(run),

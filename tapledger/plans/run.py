@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.codes import ELECTRONIC, FEEDS
-from tapledger.errors import AlreadyFinished, BadArgument, check_choice
+from tapledger.errors import AlreadyFinished, BadArgument, MissingInput, check_choice
 from tapledger.functions.months import check_month
 from tapledger.operators.scaling import materialize, stack
 from tapledger.settings import DEFAULTS, Settings
@@ -80,6 +80,12 @@ class Run:
         """The same run for an output that follows the masters, and so gets a new version every time."""
         return replace(self, months=self.month, replace=True)
 
+    def require_months(self, name: str, available: Iterable[str]) -> None:
+        """Fail if one of the run's months has no lines, unless the run allows that."""
+        absent = sorted(set(self.months).difference(available))
+        if absent and not self.allow_empty:
+            raise MissingInput(f"there are no {name} for {self.feed} {', '.join(absent)}")
+
     def dataset(self, name: str, file_format: FileFormat = PARQUET) -> Dataset:
         """A dataset of the warehouse that is kept by feed and month."""
         folder = name if file_format == PARQUET else f"sheets/{name}"

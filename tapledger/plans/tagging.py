@@ -16,18 +16,21 @@ from tapledger.functions.months import month_plus
 from tapledger.operators import checks, dictionary, review
 from tapledger.plans import upstream
 from tapledger.plans.run import Job, Run
+from tapledger.sources.files import FileSystem
 from tapledger.sources.formats import CSV
 from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.tables import literal_rows, tidy_master
 
 log = logging.getLogger(__name__)
 
-# A paper month is closed before the electronic months that precede it are reviewed.
+# How much older than a paper month the electronic dictionary is that it borrows.
 _PAPER_LAG_MONTHS = 2
 
 
 def read_tag_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A returned tag sheet: a CSV file with a header, all text. It needs the spelling and the tag, in any order."""
+    if not FileSystem(spark, path).exists(path):
+        raise MissingInput(f"there is no tag sheet {path}")
     sheet = tidy_master(CSV.reader(spark).load(path))
     missing = [name for name in (*ITEM_KEY, "item") if name not in sheet.columns]
     if missing:

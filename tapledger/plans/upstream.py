@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.codes import PAPER, SUPPLIER_MONTH
-from tapledger.errors import MissingInput
 from tapledger.functions.months import month_plus
 from tapledger.operators import addresses, extraction, rules, trader_lists
 from tapledger.operators.cells import ShareBook
@@ -29,10 +28,8 @@ from tapledger.sources.tables import literal_rows
 
 def _lines(run: Run, name: str, months: Months) -> DataFrame:
     def from_input(missing: list[str]) -> DataFrame:
-        required = set() if run.allow_empty else set(run.months).intersection(missing)
-        absent = sorted(month for month in required if month not in run.tables.months(name, run.feed))
-        if absent:
-            raise MissingInput(f"there are no {name} for {run.feed} {', '.join(absent)}")
+        if not run.allow_empty and set(run.months).intersection(missing):
+            run.require_months(name, known_months(run, name))
         if name in run.tables:
             return run.tables.feed_lines(name, run.feed).where(F.col("wr_dt").isin(missing))
         return literal_rows(run.spark, [], SCHEMAS[name])

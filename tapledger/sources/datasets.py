@@ -3,9 +3,9 @@
     <dataset>/feed=dti/month=202209/version=000001-3fa9c2d1/part-*.parquet
                                                            /_FINISHED
 
-Spark writes a draft; publishing moves each slice of it into a new version folder and then puts
-the marker there. Readers take the newest version that has its marker. A job that stops half-way
-therefore shows nothing partial, and replacing a slice never touches the files being read.
+Every write goes to a new version folder, and publishing puts the marker there. Readers take the
+newest version that has its marker. A job that stops half-way therefore shows nothing partial, and
+replacing a slice never touches the files being read.
 """
 
 from __future__ import annotations
@@ -92,7 +92,8 @@ class Dataset:
     ) -> Draft:
         """Write rows for later publishing, in one pass however many slices they fill.
 
-        ``into`` has an entry per key: a value, or a column that routes each row. ``expected`` slices
+        ``into`` has an entry per key: a value, or a column that routes each row. A single slice is
+        written in place; routed ones are written aside and moved when published. ``expected`` slices
         are published even if no row goes to them. With ``order_by``, a slice's files hold its rows in
         order when taken by name. ``columns`` picks what is written, after routing and ordering.
         """
@@ -102,14 +103,20 @@ class Dataset:
             routed = routed.orderBy(*routes, *partition_by, *order_by)
         if columns:
             routed = routed.select(*columns, *routes)
-        folder = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        self.file_format.writer(routed).partitionBy(*routes, *partition_by).save(folder)
+        layout = _Layout(routed.drop(*routes).schema, partition_by)
+        writer = self.file_format.writer(routed).partitionBy(*routes, *partition_by)
+        if not routes:
+            folder = self._new_version(tuple(into), self.finished())
+            writer.save(folder)
+            return Draft(self, folder, layout, {tuple(into): folder})
 
+        folder = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        writer.save(folder)
         slices = {each: f"{folder}/empty-{index}" for index, each in enumerate(expected)}
         for written in self._files.glob("/".join([folder, *(f"{route}=*" for route in routes)])):
             found = iter(_folder_values(written.rsplit("/", len(routes))[1:]))
             slices[tuple(next(found) if isinstance(to, Column) else to for to in into)] = written
-        return Draft(self, folder, _Layout(routed.drop(*routes).schema, partition_by), slices)
+        return Draft(self, folder, layout, slices)
 
     def publish(self, draft: Draft, replace: bool = False) -> None:
         """Make a draft visible. Published slices are refused, unless ``replace`` lets it supersede them."""
@@ -119,17 +126,17 @@ class Dataset:
             raise AlreadyFinished(f"{self.path} already holds {taken}")
         layout = draft.layout.to_json()
 
-        def move_into_place(each: Slice) -> None:
-            home = "/".join([self.path, *(f"{key}={quote(value, safe='')}" for key, value in zip(self.keys, each))])
-            number = _version_number(finished[each]) + 1 if each in finished else 1
-            version = f"{home}/version={number:06d}-{uuid.uuid4().hex[:8]}"
-            self._files.write_text(f"{draft.slices[each]}/{_UNSEALED_MARKER}", layout)
-            self._files.make_folder(home)
-            self._files.rename(draft.slices[each], version)
-            # An object store moves a folder file by file, so the marker gets its name only afterwards.
+        def seal(each: Slice) -> None:
+            version = written = draft.slices[each]
+            self._files.write_text(f"{written}/{_UNSEALED_MARKER}", layout)
+            if written != draft.folder:
+                version = self._new_version(each, finished)
+                self._files.make_folder(version.rpartition("/")[0])
+                self._files.rename(written, version)
+            # The marker gets its name last, when it and all other files are complete and in place.
             self._files.rename(f"{version}/{_UNSEALED_MARKER}", f"{version}/{_MARKER}")
 
-        side_by_side(move_into_place, draft.slices)
+        side_by_side(seal, draft.slices)
 
     def write(self, rows: DataFrame, into: Slice = (), replace: bool = False) -> None:
         """Draft and publish one slice."""
@@ -137,6 +144,11 @@ class Dataset:
             raise AlreadyFinished(f"{self.path} already holds {into}")
         self.publish(self.draft(rows, into), replace)
 
+    def _new_version(self, each: Slice, finished: dict[Slice, str]) -> str:
+        number = _version_number(finished[each]) + 1 if each in finished else 1
+        folders = (f"{key}={quote(value, safe='')}" for key, value in zip(self.keys, each))
+        return "/".join([self.path, *folders, f"version={number:06d}-{uuid.uuid4().hex[:8]}"])
+
     def _load(self, folders: list[str], base: str, layout: _Layout) -> DataFrame:
         reader = self.file_format.reader(self.spark).schema(layout.schema)
         if not layout.partition_by:
@@ -154,5 +166,5 @@ class Draft:
     slices: dict[Slice, str]
 
     def read(self) -> DataFrame:
-        """The drafted rows. Publishing moves the files, after which they are read from the dataset."""
+        """The drafted rows. Publishing may move the files; after it, read them from the dataset."""
         return self.dataset._load([self.folder], self.folder, self.layout)

@@ -1,7 +1,10 @@
 """The streaming jobs. Each reads an inbox and keeps a stored table under ``output`` current.
 
 Invoices come up to months late and must still count, so there are no watermarks. State stays small
-all the same: it has a row per day, supplier, product or new spelling, never one per line.
+all the same: it has a row per day, supplier, product or spelling, never one per line.
+
+Spark turns adaptive execution off in a stream with state, so no such stream joins its lines: a
+hot key would stay whole.
 """
 
 from __future__ import annotations
@@ -15,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapledger.codes import ELECTRONIC, ITEM_KEY, SUPPLIER_MONTH
 from tapledger.functions.numbers import total
-from tapledger.operators import addresses, dictionary, extraction, marts, monitoring, rules, trend
+from tapledger.operators import addresses, extraction, marts, monitoring, rules, trend
 from tapledger.operators.masters import company_source, service_menus
-from tapledger.operators.scaling import materialize
+from tapledger.operators.scaling import materialize, stack
 from tapledger.settings import DEFAULTS, Settings
 from tapledger.sources.datasets import Dataset
 from tapledger.sources.keyed_table import KeyedTable
@@ -73,9 +76,10 @@ def watch_supplier_verdicts(inbox: Inbox, output: str) -> Stream:
 def queue_new_spellings(inbox: Inbox, output: str, tables: Tables, settings: Settings = DEFAULTS) -> Stream:
     """Keep a review queue of the spellings in arriving base lines that the dictionary lacks."""
     queue = (
-        dictionary.unknown_key_lines(inbox.read("base_lines"), tables["item_dictionary"])
+        inbox.read("base_lines")
         .groupBy(*ITEM_KEY)
         .agg(F.count("*").alias("line_cnt"), F.sum("sup_amt").alias("amt"), F.min("iss_dt").alias("first_dt"))
+        .join(tables["item_dictionary"].select(*ITEM_KEY), ITEM_KEY, "anti")
         .withColumn("urgent", F.abs("amt") >= settings.urgent_amount)
     )
     return _keep_current(inbox, queue, ITEM_KEY, output)
@@ -95,23 +99,25 @@ def upsert_addresses(inbox: Inbox, output: str) -> Stream:
 def watch_national_shares(inbox: Inbox, output: str, tables: Tables, settings: Settings = DEFAULTS) -> Stream:
     """Keep each trend menu's national share as tagged lines arrive.
 
-    The state is a total per month and product; menus are applied to those totals after each batch.
+    Each batch adds its lines to the totals per month and product that the batch before it stored,
+    so it can run twice without counting twice. The menus are applied to those totals.
     """
     items, master = tables["item_master"], company_source(tables["companies"], "master")
     members = materialize(rules.menu_items(service_menus(tables["menus"], "trend"), tables["filter_rules"], items))
-    totals = (
-        marts.trend_mart(inbox.read("tagged_lines"), items, master, tables["control_lists"], settings)
-        .groupBy("wr_dt", "item")
-        .agg(F.sum("volume").alias("qt"), F.sum("sup_amt").alias("amt"))
-    )
-    shares = Dataset(inbox.spark, output)
+    mart = marts.trend_mart(inbox.read("tagged_lines"), items, master, tables["control_lists"], settings)
+    sales = mart.select("wr_dt", "item", F.col("volume").alias("qt"), F.col("sup_amt").alias("amt"))
+    totals, shares = Dataset(inbox.spark, f"{output}/totals", ["batch"]), Dataset(inbox.spark, f"{output}/shares")
 
-    def store(all_totals: DataFrame, _: int) -> None:
-        shares.write(trend.national_shares(all_totals, members), replace=True)
+    def store(batch: DataFrame, number: int) -> None:
+        previous, current = (f"{number - 1:010d}",), (f"{number:010d}",)
+        so_far = stack(batch, totals.read([previous])) if number else batch
+        summed = so_far.groupBy("wr_dt", "item").agg(F.sum("qt").alias("qt"), F.sum("amt").alias("amt"))
+        totals.write(summed, current, replace=True)
+        shares.write(trend.national_shares(totals.read([current]), members), replace=True)
 
     def read() -> DataFrame:
         if shares.finished():
             return shares.read()
-        return trend.national_shares(inbox.spark.createDataFrame([], totals.schema), members)
+        return trend.national_shares(inbox.spark.createDataFrame([], sales.schema), members)
 
-    return Stream(inbox.start(totals, "complete", output, store), read)
+    return Stream(inbox.start(sales, "append", output, store), read)

@@ -59,7 +59,8 @@ def test_shares_round_as_exact_fractions_do(spark):
 
 
 def test_a_share_of_nothing_is_null(spark):
-    assert evaluate(spark, numbers.half_even, "double, double", [(1.0, 0.0), (0.0, 0.0)]) == [None, None]
+    pairs = [(1.0, 0.0), (0.0, 0.0), (1.0, 0.1 + 0.2 - 0.3)]
+    assert evaluate(spark, numbers.half_even, "double, double", pairs) == [None] * 3
 
 
 def test_markets_round_ties_to_even_despite_the_noise_of_doubles(spark):

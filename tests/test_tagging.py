@@ -138,10 +138,12 @@ def test_ambiguous_lines_hold_the_month_back_until_the_dictionary_is_corrected(r
     assert save(run, tmp_path, "either")[2] == ("tag", "success", 3)
 
 
-def test_a_sheet_without_its_key_columns_is_refused(spark, tmp_path):
+def test_a_sheet_that_is_missing_or_lacks_its_key_columns_is_refused(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text("clean_nm,tag\na,b\n")
     with pytest.raises(MissingInput, match="item_sz, item"):
         tagging.read_tag_sheet(spark, str(tmp_path / "sheet.csv"))
+    with pytest.raises(MissingInput, match="no tag sheet"):
+        tagging.read_tag_sheet(spark, str(tmp_path / "elsewhere.csv"))
 
 
 def test_the_paper_feed_borrows_a_dictionary_and_only_tags(spark, run):
