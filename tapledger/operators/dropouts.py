@@ -16,7 +16,7 @@ from tapledger.functions.months import month_plus, shift_month
 from tapledger.functions.numbers import total
 from tapledger.functions.text import or_empty, yes_no
 from tapledger.operators.masters import service_items
-from tapledger.operators.ranking import heaviest, listed, ranked, top_with_ties
+from tapledger.operators.ranking import first_per_key, heaviest, listed, ranked, top_with_ties
 from tapledger.operators.scaling import lookup, materialize, stack
 from tapledger.operators.trader_lists import absent_from, as_next_month
 
@@ -25,6 +25,10 @@ _TOP_LOSSES = 5
 _DRILLDOWN_TEXTS = 10
 
 
+def _as_month_before(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("wr_dt", shift_month("wr_dt", -1))
+
+
 def _purchases_of(orphans: DataFrame, liquor: DataFrame) -> DataFrame:
     """The orphans' liquor lines from all suppliers, by ``period``: 'prev' the month before, 'now' the month itself."""
     periods = F.create_map(F.lit("prev"), shift_month("wr_dt", -1), F.lit("now"), F.col("wr_dt"))
@@ -34,8 +38,9 @@ def _purchases_of(orphans: DataFrame, liquor: DataFrame) -> DataFrame:
 
 def orphaned_buyers(liquor: DataFrame, suppliers: DataFrame) -> DataFrame:
     """What each missing supplier last sold to each buyer (``amt``), dated by the month in which it is missed."""
-    return (
-        absent_from(as_next_month(liquor), suppliers)
+    last_supplied = _as_month_before(absent_from(as_next_month(suppliers), suppliers))
+    return as_next_month(
+        liquor.join(lookup(last_supplied), SUPPLIER_MONTH, "semi")
         .groupBy(*SUPPLIER_MONTH, "byr_rgno")
         .agg(F.min("sup_nm").alias("sup_nm"), F.sum("sup_amt").alias("amt"))
     )
@@ -87,18 +92,54 @@ def missing_supplier_report(orphans: DataFrame, liquor: DataFrame, lines: DataFr
     )
 
 
-def missing_supplier_items(orphans: DataFrame, liquor: DataFrame) -> DataFrame:
-    """The three largest items of a missing supplier's buyers, in the month before and in the month itself."""
-    keys = [*SUPPLIER_MONTH, "period"]
-    by_text = (
-        _purchases_of(orphans, liquor)
-        .groupBy(*BUYER_MONTH, "period", "item_nm")
-        .agg(F.sum("sup_amt").alias("amt"))
-        .join(lookup(orphans.select(*BUYER_MONTH, "sup_rgno")), BUYER_MONTH)
+def _main_buyers(links: DataFrame, bought: DataFrame, fan_out: int) -> DataFrame:
+    """Each supplier's buyer with the most item texts, among those whose texts times suppliers exceed ``fan_out``."""
+    texts = bought.groupBy(*BUYER_MONTH).agg(F.count("*").alias("texts"))
+    suppliers = links.groupBy(*BUYER_MONTH).agg(F.count("*").alias("suppliers"))
+    wide = texts.join(suppliers, BUYER_MONTH).where(F.col("texts") * F.col("suppliers") > fan_out)
+    widest = first_per_key(links.join(wide, BUYER_MONTH), SUPPLIER_MONTH, [F.desc("texts"), "byr_rgno"])
+    return materialize(widest.select(*links.columns))
+
+
+def _plus_main_buyers(others: DataFrame, main: DataFrame, bought: DataFrame) -> DataFrame:
+    """Add each supplier's main buyer to its ``others``' totals, for every text that can reach the top.
+
+    Those are the others' texts and the main buyer's leading ones. A leading text can only fall
+    behind if the others returned more of it than they bought, so each such text admits one more.
+    """
+    keys = [*SUPPLIER_MONTH, "period", "item_nm"]
+    setbacks = others.where(F.col("amt") < 0).groupBy(*SUPPLIER_MONTH).count()
+    places = F.sequence(F.lit(1), F.zeroifnull("count").cast("int") + _TOP_TEXTS)
+    placed = ranked(bought.join(lookup(main), BUYER_MONTH, "semi"), [*BUYER_MONTH, "period"], "amt")
+    wanted = main.join(setbacks, SUPPLIER_MONTH, "left").withColumn("place", F.explode(places))
+    return (
+        stack(others, wanted.join(placed, [*BUYER_MONTH, "place"]).select(*keys))
+        .groupBy(*keys)
+        .agg(total("amt").alias("others_amt"))
+        .join(lookup(main), SUPPLIER_MONTH, "left")
+        .join(bought, [*BUYER_MONTH, "period", "item_nm"], "left")
+        .select(*keys, (F.col("others_amt") + F.zeroifnull("amt")).alias("amt"))
+    )
+
+
+def missing_supplier_items(orphans: DataFrame, liquor: DataFrame, fan_out: int = 200_000) -> DataFrame:
+    """The three largest items of a missing supplier's buyers, in the month before and in the month itself.
+
+    A chain may be the orphan of many suppliers. Where repeating its texts for each of them would
+    make more than ``fan_out`` rows, only the texts that matter are repeated. The result is the same.
+    """
+    keys, links = [*SUPPLIER_MONTH, "period"], orphans.select(*SUPPLIER_MONTH, "byr_rgno")
+    by_buyer = _purchases_of(orphans, liquor).groupBy(*BUYER_MONTH, "period", "item_nm")
+    bought = materialize(by_buyer.agg(F.sum("sup_amt").alias("amt")))
+    main = _main_buyers(links, bought, fan_out)
+    totals = (
+        bought.join(lookup(links.join(main, links.columns, "anti")), BUYER_MONTH)
         .groupBy(*keys, "item_nm")
         .agg(F.sum("amt").alias("amt"))
     )
-    return top_with_ties(by_text, keys, "amt", _TOP_TEXTS)
+    if not main.isEmpty():
+        totals = _plus_main_buyers(materialize(totals), main, bought)
+    return top_with_ties(totals, keys, "amt", _TOP_TEXTS)
 
 
 def vanished_buyers(orphans: DataFrame, liquor: DataFrame) -> DataFrame:
@@ -114,8 +155,7 @@ def lost_buyers(vanished: DataFrame) -> DataFrame:
 
 def last_lines_of(vanished: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that the :func:`vanished_buyers` bought in their last month."""
-    last_seen = vanished.select(shift_month("wr_dt", -1).alias("wr_dt"), "byr_rgno")
-    return lines.join(lookup(last_seen), BUYER_MONTH, "semi")
+    return lines.join(lookup(_as_month_before(vanished.select(*BUYER_MONTH))), BUYER_MONTH, "semi")
 
 
 def _listed_where(condition: Column, text: Column, name: str) -> Column:

@@ -69,8 +69,9 @@ def collection_trend(lines: DataFrame, liquor: DataFrame, suppliers: DataFrame)
 def new_supplier_report(liquor: DataFrame, suppliers: DataFrame, vendors: DataFrame) -> DataFrame:
     """Suppliers that were absent the calendar month before, with name, amount and their three largest items."""
     label = F.struct(or_empty("sup_nm").alias("sup_nm"), or_empty("sup_addr").alias("sup_addr"))
+    newcomers = absent_from(suppliers, as_next_month(suppliers))
     by_text = materialize(
-        absent_from(liquor, as_next_month(suppliers))
+        liquor.join(lookup(newcomers), SUPPLIER_MONTH, "semi")
         .groupBy(*SUPPLIER_MONTH, "item_nm")
         .agg(F.sum("sup_amt").alias("amt"), F.max(label).alias("label"))
     )

@@ -1,14 +1,17 @@
 """The collection reports, on a market in which one supplier comes and one goes at the turn of the year."""
 
 from datetime import datetime, timedelta, timezone
+from random import Random
 
 import pytest
 
 from tapledger.codes import SUPPLIER_MONTH
 from tapledger.operators import dropouts, monitoring
+from tapledger.operators.scaling import materialize
 from tests.rows import invoice
 from tests.support import frame, tuples
 
+MONTHS = ["202212", "202301"]
 LIQUOR = [
     invoice("202212", "gone", "moved", amount=100.0, sup_nm="Gone Ltd"),
     invoice("202212", "gone", "lost", amount=40.0, byr_nm="Lost Bar"),
@@ -63,6 +66,24 @@ def test_lost_buyers_are_placed_by_their_purchases_from_all_suppliers(liquor, su
     assert placed == [("dry", "", 50.0, 1), ("lost", "Lost Bar", 50.0, 1)]
 
 
+def test_setting_a_chain_apart_does_not_change_the_top_items(spark):
+    random = Random(1)
+    texts, suppliers = [f"text {number}" for number in range(12)], [f"S{number}" for number in range(40)]
+    rows = [invoice(month, "steady", "chain", text, random.randrange(1, 9)) for month in MONTHS for text in texts]
+    rows += [invoice("202212", supplier, "chain", texts[0], 0) for supplier in suppliers[5:]]
+    rows += [
+        invoice(month, supplier if month == "202212" else "steady", f"bar of {supplier}", text, random.randrange(-8, 4))
+        for month in MONTHS
+        for supplier in suppliers[:35]
+        for text in random.sample(texts, 5)
+    ]
+    trade = frame(spark, "invoice_lines", rows)
+    orphans = materialize(dropouts.orphaned_buyers(trade, trade.select(*SUPPLIER_MONTH).distinct()))
+    plain = tuples(dropouts.missing_supplier_items(orphans, trade))
+    assert len(plain) > 2 * 3 * len(suppliers)
+    assert tuples(dropouts.missing_supplier_items(orphans, trade, fan_out=0)) == plain
+
+
 def test_the_drilldown_follows_each_buyer(liquor, lines):
     followed = dropouts.supplier_drilldown(dropouts.buyers_of(liquor, "gone"), liquor, lines, "gone", "202301")
     assert tuples(followed) == [
