@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapledger.errors import AlreadyFinished, CheckFailed, MissingInput
 from tapledger.operators import extraction as extraction_steps
 from tapledger.operators import marts as mart_steps
+from tapledger.operators import matrix
 from tapledger.plans import (
     area_service,
     catalogues,
@@ -242,6 +243,21 @@ def test_the_matrix_report_has_an_ordered_sheet_per_category(run, tmp_path):
     assert (total.parent / "sheet=Normal").is_dir()
 
 
+def test_the_audit_stops_at_a_null_figure(run):
+    figures = {**dict.fromkeys(matrix.FIGURES, F.lit(1.0)), "cate_ms": F.lit(None).cast("double")}
+    run.publish("share_matrix", lambda: run.spark.range(1).withColumns(figures))
+    with pytest.raises(CheckFailed, match="null figure"):
+        matrix_service.audit_matrix(run)
+    assert not run.finished_months("matrix_negative_lines")
+
+
+def test_the_totals_report_has_a_sheet_for_volume_and_one_for_amount(run, tmp_path):
+    verification.verify_month_on_month(run)
+    sheets = {folder.name: sheet_lines(folder) for folder in (tmp_path / "sheets").rglob("measure=*")}
+    assert sheets["measure=volume"][1][:4] == ["area_domestic_beer", "202209", "20000.0", "30000.0"]
+    assert sheets["measure=amount"][1][:4] == ["area_domestic_beer", "202209", "40000.0", "60000.0"]
+
+
 def test_a_catalogue_takes_its_headings_from_a_mapping(run, tmp_path):
     catalogues.write_item_catalogue(run, "trend", headings={"item": "제품", "list_no": "번호"})
     assert sheet_lines(tmp_path / "sheets/catalogue") == [["제품", "번호"], ["stout", "1"], ["lager", "2"]]
