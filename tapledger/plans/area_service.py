@@ -82,8 +82,10 @@ def _export_shares(
 
 def derive_area_shares(run: Run, months: Months = None, levels: Sequence[str] = area_share.ALL_LEVELS) -> DataFrame:
     """The area menus' shares, from the mart and the menus as they are now. Nothing is published."""
-    book = upstream.share_book(run, upstream.menus(run, "area"))
-    return area_share.area_shares(marts.area_purchases(run, months), book, levels, run.settings)
+    mart, book = run.together(
+        lambda: marts.area_purchases(run, months), lambda: upstream.share_book(run, upstream.menus(run, "area"))
+    )
+    return area_share.area_shares(mart, book, levels, run.settings)
 
 
 @Job

@@ -24,8 +24,11 @@ def _derive_shares(run: Run, months: list[str]) -> DataFrame:
     """Shares from the mart. The gaps use the stored result of the month before, or else that month's mart."""
     before = set(months_around(months, -1)).difference(months)
     stored = before.intersection(run.finished_months("share_trend"))
-    book = upstream.share_book(run, upstream.menus(run, "trend"))
-    totals = trend.trend_totals(marts.trend_lines(run, {*months, *(before - stored)}), book)
+    mart, book = run.together(
+        lambda: marts.trend_lines(run, {*months, *(before - stored)}),
+        lambda: upstream.share_book(run, upstream.menus(run, "trend")),
+    )
+    totals = trend.trend_totals(mart, book)
     if stored:
         totals = totals.unionByName(run.read("share_trend", stored).select(*totals.columns))
     return trend.trend_shares(totals).where(F.col("wr_dt").isin(months))
