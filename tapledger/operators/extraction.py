@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapledger.codes import ON_PREMISE_CHANNEL, SUPPLIER_MONTH
 from tapledger.functions import item_text
 from tapledger.operators.masters import listed_codes
-from tapledger.operators.scaling import lookup, per_distinct, with_costly_columns
+from tapledger.operators.scaling import lookup, with_costly_columns
 
 # The columns of the base.
 _INVOICE = ["iss_id", "item_no", "wr_dt", "iss_dt"]
@@ -94,12 +94,9 @@ def _read_item_text(rows: DataFrame) -> DataFrame:
     return with_costly_columns(rows, readings).dropna(subset="clean_nm")
 
 
-def base_lines(on_premise: DataFrame, is_stored: bool = False) -> DataFrame:
-    """Parse the free text of each line. Lines without a readable name or size cannot be tagged and drop out.
-
-    Item texts repeat a lot, so in lines that are stored, and thus cheap to read twice, each is parsed once.
-    """
-    named = per_distinct(on_premise, "item_nm", _read_item_text) if is_stored else _read_item_text(on_premise)
+def base_lines(on_premise: DataFrame) -> DataFrame:
+    """Parse the free text of each line. Lines without a readable name or size cannot be tagged and drop out."""
+    named = _read_item_text(on_premise)
     sized = with_costly_columns(named, {"item_sz": item_text.size_in_ml(F.col("item_sz"))}).dropna(subset="item_sz")
     measures = {
         "channel": F.lit(ON_PREMISE_CHANNEL),

@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import add
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tapledger.sources.scratch import scratch_folder
+from tapledger.sources.scratch import scratch_folder, scratch_scope
 
 BROADCAST_LIMIT_SETTING = "spark.tapledger.broadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+# Bytes that Spark's hash tables spend on each row and on each of its fields, besides the texts.
+_ROW_BYTES, _FIELD_BYTES = 32, 8
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,10 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the optimizer a true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, derive: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what a computation of several steps returns, and remove the tables of its steps."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _stored(derive(), folder)
 
 
 def _optimized_plan(rows: DataFrame) -> JavaObject:
@@ -33,10 +47,34 @@ def _is_plain_table(rows: DataFrame) -> bool:
     return _optimized_plan(rows).children().isEmpty() and bool(rows.inputFiles())
 
 
+def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = reduce(add, (_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, T.ArrayType):
+        zero = F.lit(0).cast("long")
+        content = F.aggregate(value, zero, lambda total, each: total + _bytes_in_memory(each, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes_in_memory(F.map_entries(value), T.ArrayType(entry))
+    else:
+        return F.lit(_FIELD_BYTES)
+    return F.zeroifnull(content) + _FIELD_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind the rows bound them to ``spark.tapledger.broadcastBytes``."""
+    """Whether the rows take at most ``spark.tapledger.broadcastBytes`` of memory.
+
+    Files can hold many times their size, so the optimizer's estimate only serves to rule rows out
+    unread. All others are read, and their unpacked sizes are added up.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return int(str(_optimized_plan(rows).stats().sizeInBytes())) <= limit
+    if int(str(_optimized_plan(rows).stats().sizeInBytes())) > limit:
+        return False
+    size = _bytes_in_memory(F.struct("*"), rows.schema) + _ROW_BYTES
+    [(total,)] = rows.coalesce(1).select(F.zeroifnull(F.sum(size))).collect()
+    return total <= limit
 
 
 def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -50,24 +88,15 @@ def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """
     if fits_broadcast(rows if bounded_by is None else bounded_by):
         return F.broadcast(rows)
-    stored = rows if _is_plain_table(rows) else materialize(rows)
-    if fits_broadcast(stored):
-        return F.broadcast(stored)
-    # Without this, Spark leaves a hot key whole where splitting it would cost the next step a shuffle.
-    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return stored
+    if bounded_by is None and _is_plain_table(rows):
+        return rows
+    stored = materialize(rows)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def per_distinct(rows: DataFrame, key: str, add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add columns that are costly and depend only on a non-null ``key``. The rows are read twice.
-
-    If the distinct keys are few enough to broadcast, each is worked out once. Otherwise each row
-    is worked out where it lies, so the rows are never shuffled.
-    """
-    keys = materialize(rows.select(key).distinct())
-    if not fits_broadcast(keys):
-        return add_columns(rows)
-    return rows.join(F.broadcast(add_columns(keys)), key)
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -75,7 +104,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left alone, adaptive execution would merge partitions by their size before that step.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -46,14 +46,26 @@ class FileSystem:
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder ahead of time. Any that :meth:`make_temporary_folder` did not create is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path(path)):
+            self._fs.delete(self._path(path), True)
+
+    def qualified(self, path: str) -> str:
+        """The path as a full URI."""
+        return self._fs.makeQualified(self._path(path)).toUri().toString()
+
     def rename(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def write_text(self, path: str, text: str = "") -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small new file, creating its folder if need be."""
         with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
+
+    def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode("utf-8"))
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:

@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from tapledger.sources.files import FileSystem
 
+_folders_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -23,8 +28,28 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def lasting_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder, which lasts as long as the application."""
     folder = f"{shared_folder(spark)}/tapledger-{uuid.uuid4().hex}"
     FileSystem(spark, folder).make_temporary_folder(folder)
     return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Like :func:`lasting_folder`, but inside a :func:`scratch_scope` it lasts only as long as that."""
+    folder = lasting_folder(spark)
+    _folders_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block when the block ends."""
+    folders: list[str] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            FileSystem(spark, folder).remove_temporary_folder(folder)
