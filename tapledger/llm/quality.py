@@ -42,7 +42,7 @@ BOILERPLATE_PHRASES = (
 
 _SYMBOL = r"[#*$%&|<>]"
 _MENU_SEPARATOR = r"[|›•·]|\s[>/]\s"
-_SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*(?:\s|$)|[。！？।؟]"""
+_SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*(?:\s|\z)|[。！？।؟]"""
 _PILE_OF_MARKS = r"[!?#*$%&@^~=+]{2,}"
 _REPEAT_WINDOW = 8
 
@@ -73,7 +73,7 @@ def _failed_rule(line: Column, n_words: Column, rules: QualityRules) -> Column:
     def is_dense(pattern: str, per_word: float) -> Column:
         return _count(line, pattern) > F.greatest(n_words * per_word, F.lit(1.0))
 
-    is_label = line.rlike(rf"^\W*{_any_of(rules.navigation_labels)}[^\p{{L}}\p{{N}}.]*$")
+    is_label = line.rlike(rf"^[^\pL\pN]*+{_any_of(rules.navigation_labels)}[^\pL\pN.]*\z")
     is_notice = (n_words <= rules.max_notice_words) & line.rlike(_any_of(rules.boilerplate_phrases))
     return (
         F.when(n_words == 0, None)

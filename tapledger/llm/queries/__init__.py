@@ -52,7 +52,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "reject_reason",
         *(f"n_{rule}_lines" for rule in LINE_RULES),
         "lost_chars",
-        F.crc32(F.col("clean_text").cast("binary")).alias("clean_crc32"),
+        F.md5("clean_text").alias("clean_md5"),
     )
 
 
@@ -81,7 +81,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats benchmark items, which items those are, and where."""
+    """How much of each document repeats benchmark items, and which items those are."""
     found = find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
@@ -90,7 +90,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
         "contaminated",
-        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
