@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +18,11 @@ CHUNK_BYTES = 4 << 20
 _STARTS_WORD = np.arange(256) > 0x20
 _STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
+# Marks that are cut off a word when they follow an ASCII letter: all but those that special tokens are made of.
+CLOSING_MARKS = "".join(sorted(set(string.punctuation) - set("<|>[]_/")))
+_CLOSES_WORD = np.isin(np.arange(256), list(CLOSING_MARKS.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.LargeStringArray]:
     """The texts in runs of about so many bytes, which bounds the working memory. No text is cut."""
@@ -42,6 +49,51 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
+@dataclass(frozen=True)
+class Lists:
+    """Lists of numbers laid end to end. List i is ``values[bounds[i]:bounds[i + 1]]``."""
+
+    values: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of_arrow(cls, lists: pa.Array) -> Lists:
+        return cls(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
+
+    @classmethod
+    def of_rows(cls, matrix: np.ndarray) -> Lists:
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+    @classmethod
+    def gathered(cls, parts: list[tuple[np.ndarray, Lists]]) -> Lists:
+        """Lists in the order of their numbers, from parts that each give some of the numbers and their lists."""
+        sizes = np.concatenate([part.sizes for _, part in parts])
+        places = np.empty(len(sizes), np.intp)
+        places[np.concatenate([numbers for numbers, _ in parts])] = np.arange(len(sizes))
+        return cls(np.concatenate([part.values for _, part in parts]), bounds_of(sizes)).take(places)
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.bounds)
+
+    @property
+    def owners(self) -> np.ndarray:
+        """For each value, the list that it is in."""
+        return np.repeat(np.arange(len(self)), self.sizes)
+
+    def take(self, numbers: np.ndarray) -> Lists:
+        content, bounds = text_bytes(self.as_binary().take(numbers))
+        return Lists(content.view(self.values.dtype), bounds // self.values.itemsize)
+
+    def as_binary(self) -> pa.LargeBinaryArray:
+        """Each list's bytes."""
+        buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Texts as lists of pieces, each different piece held once. Text i has ``codes[bounds[i]:bounds[i + 1]]``."""
@@ -69,18 +121,26 @@ class Pieces:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def cut_before_words(texts: pa.LargeStringArray) -> Pieces:
-    """Cut texts before each space that a word follows. The pieces of a text add up to the whole text."""
+def text_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, without copying them, and the bounds of the texts in them."""
     _, offsets, data = texts.buffers()
     edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]]
-    edges = edges - edges[0]
+    return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
 
+def cut_at_words(texts: pa.LargeStringArray) -> Pieces:
+    """Cut texts into words, each with the one space before it, and what lies between them. Nothing is left out."""
+    content, edges = text_bytes(texts)
     is_cut = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == 0x20)
-    is_cut[spaces[_STARTS_WORD[content[spaces + 1]]]] = True
-    is_cut[edges[edges > 0] - 1] = False  # What follows a text's last byte belongs to the next text.
     is_cut[edges] = True
+
+    blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
+    blanks = blanks[_STARTS_WORD[content[blanks + 1]] & ~is_cut[blanks + 1]]
+    is_cut[blanks] = True
+    is_cut[blanks[content[blanks] == ord("\n")] + 1] = True
+    marks = np.flatnonzero(_CLOSES_WORD.take(content))
+    is_cut[marks[_ENDS_WORD[content[marks - 1]]]] = True
+
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     return Pieces.of(pieces, np.searchsorted(cuts, edges))

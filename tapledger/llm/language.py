@@ -14,7 +14,7 @@ from tapledger.llm.batches import (
     CHUNK_BYTES,
     Pieces,
     bounds_of,
-    cut_before_words,
+    cut_at_words,
     positions_in,
     sums_between,
     text_chunks,
@@ -107,8 +107,8 @@ def _sums(scores: np.ndarray, parts: Pieces) -> np.ndarray:
 
 
 def _pieces_and_words(texts: pa.LargeStringArray) -> tuple[Pieces, Pieces]:
-    """The texts cut at spaces, and each different piece cut into its lower-case runs of letters."""
-    pieces = cut_before_words(texts)
+    """The texts cut into pieces, and each different piece cut into its lower-case runs of letters."""
+    pieces = cut_at_words(texts)
     spaced = pc.utf8_replace_slice(pc.utf8_lower(pieces.distinct), 0, 0, " ")
     return pieces, Pieces.of_lists(pc.split_pattern_regex(spaced, _NOT_A_WORD))
 

@@ -1,25 +1,30 @@
-"""A published BPE tokenizer, with a shortcut for the words that are one token on their own."""
+"""A published BPE tokenizer, with a shortcut for the pre-tokens that are one token on their own."""
 
 from __future__ import annotations
 
 import hashlib
 import json
 import os
-from array import array
+import string
+import unicodedata
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tapledger.errors import BadArgument
-from tapledger.llm.batches import bounds_of, cut_before_words, positions_in, sums_between
+from tapledger.llm.batches import CLOSING_MARKS, Lists, bounds_of, cut_at_words, sums_between, text_bytes
+from tapledger.llm.merges import MergeTable
 
-_REMEMBERED_PIECES = 600_000
-_LONGEST_REMEMBERED_PIECE = 64
-_PROBE = "It's  two spaces,\ta tab \n and 1234 Wörter … 日本語 é !? end "
+_REMEMBERED_PIECES = 50_000
+_LONGEST_WORD_BYTES = 48
+_BASIC_PLANE = 0x10000
+_HANGUL_JAMO = range(0x1100, 0x1200)
+_PROBE = "It's  two spaces,\ta tab \n and\n\n1234 Wörter, camelCase (sic)... … 日本語 é !?\nWe'll end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,12 +36,12 @@ def prove_whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     """The pre-tokens that the merges turn into exactly one token, with its id.
 
     Being in the vocabulary is not enough, since earlier merges can lead away from an entry. So
-    the merges are run once on every entry.
+    the library's merges are run once on every entry.
     """
     model = tokenizer.model
-    candidates = {entry.removesuffix(model.end_of_word_suffix or "") for entry in tokenizer.get_vocab(False)}
-    merged = ((candidate, model.tokenize(candidate)) for candidate in candidates)
-    return {candidate: tokens[0].id for candidate, tokens in merged if len(tokens) == 1}
+    suffix = model.end_of_word_suffix or ""
+    entries = {entry.removesuffix(suffix): id_ for entry, id_ in tokenizer.get_vocab(False).items() if entry.endswith(suffix)}
+    return {entry: id_ for entry, id_ in entries.items() if [token.id for token in model.tokenize(entry)] == [id_]}
 
 
 @dataclass(frozen=True)
@@ -45,18 +50,29 @@ class Vocabulary:
 
     definition: str
     whole_tokens: dict[str, int]
+    merges: np.ndarray
     special_strings_are_text: bool
 
     @classmethod
     def load(cls, path: str, special_strings_are_text: bool = False) -> Vocabulary:
-        """Read a ``tokenizer.json`` file, which must hold a BPE model whose tokens stay within words."""
-        definition = Path(path).read_bytes().decode("utf-8", "replace")
+        """Read a ``tokenizer.json`` file, which must hold a plain BPE model whose tokens stay within words."""
+        try:
+            return cls._of(Path(path).read_bytes().decode("utf-8", "replace"), special_strings_are_text)
+        except BadArgument as error:
+            raise BadArgument(f"{path}: {error}") from None
+
+    @classmethod
+    @lru_cache(maxsize=2)
+    def _of(cls, definition: str, special_strings_are_text: bool) -> Vocabulary:
         model = json.loads(definition)["model"] if definition.lstrip().startswith("{") else {}
-        if model.get("type") != "BPE" or model.get("dropout"):
-            raise BadArgument(f"{path} is not a tokenizer.json file with a BPE model without dropout")
-        vocabulary = cls(definition, prove_whole_tokens(Tokenizer.from_str(definition)), special_strings_are_text)
-        if not Encoder(vocabulary).agrees_with_library():
-            raise BadArgument(f"the tokens of {path} depend on neighbouring words")
+        if model.get("type") != "BPE" or model.get("dropout") or model.get("continuing_subword_prefix"):
+            raise BadArgument("not a tokenizer.json file with a plain BPE model")
+        ids = model["vocab"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32).reshape(-1, 3)
+        vocabulary = cls(definition, prove_whole_tokens(Tokenizer.from_str(definition)), merges, special_strings_are_text)
+        if not vocabulary.encoder.agrees_with_library():
+            raise BadArgument("its tokens depend on neighbouring words")
         return vocabulary
 
     @property
@@ -69,11 +85,16 @@ class Vocabulary:
         return Encoder(self)
 
     def __reduce__(self) -> tuple:
-        return Vocabulary, (self.definition, self.whole_tokens, self.special_strings_are_text)
+        return Vocabulary, (self.definition, self.whole_tokens, self.merges, self.special_strings_are_text)
 
 
 class Encoder:
-    """Gives the tokens that the library gives for whole texts, working out each different word only once."""
+    """Gives the tokens that the library gives for whole texts, working out each different word of a batch once.
+
+    A word of plain letters is one pre-token, and the library is asked only how it spells each letter.
+    Such words are looked up among the whole tokens, and the rest of them are merged, all as arrays.
+    Any other piece of text is cut into pre-tokens by the library, and takes the same two steps singly.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
@@ -81,59 +102,108 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = vocabulary.special_strings_are_text
         self._added = list(self.tokenizer.get_added_tokens_decoder().values())
-        self._added_strings = [token.content for token in self._added]
-        self._normalizer, self._pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self._merge = self.tokenizer.model.tokenize
         self._whole_tokens = vocabulary.whole_tokens
-        self._remembered: dict[str, bytes] = {}
+        self._whole_keys = pa.array(list(vocabulary.whole_tokens), pa.large_binary())
+        self._whole_ids = np.array(list(vocabulary.whole_tokens.values()), np.int32)
+        self._short_piece_ids = lru_cache(_REMEMBERED_PIECES)(self._piece_ids)
+        self._spelling = lru_cache(_BASIC_PLANE)(self._find_spelling)
+
+        ids, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix or ""
+        self.n_ids = max(ids.values()) + 1
+        self._merges = MergeTable(vocabulary.merges, self.n_ids)
+        # The id that each character of a pre-token starts as, inside a word and at its end.
+        self._inner_ids, self._last_ids = np.full((2, _BASIC_PLANE), -1, np.int32)
+        for symbol in (each for each in ids if len(each) == 1 and ord(each) < _BASIC_PLANE and each + suffix in ids):
+            self._inner_ids[ord(symbol)], self._last_ids[ord(symbol)] = ids[symbol], ids[symbol + suffix]
 
     def agrees_with_library(self) -> bool:
-        """Whether a text may be cut between its words without changing its tokens."""
-        spans_words = any(token.lstrip or token.rstrip or " " in token.content for token in self._added)
-        if spans_words or self._pre_tokenizer is None:
-            return False
-        ids, _ = self.encode(pa.array([_PROBE], pa.large_string()))
-        return ids.tolist() == self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        """Whether a text may be cut around its words without changing its tokens."""
+        separators = set(CLOSING_MARKS + string.whitespace)
+        for token in self._added:
+            if token.lstrip or token.rstrip or token.content.isalpha() or separators & set(token.content):
+                return False
+        expected = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        probe = pa.array([_PROBE], pa.large_string())
+        return self.tokenizer.pre_tokenizer is not None and self.encode(probe).values.tolist() == expected
 
     def count(self, texts: pa.LargeStringArray) -> np.ndarray:
         """The number of tokens of each text."""
-        pieces = cut_before_words(texts)
-        _, lengths = self._ids_of_pieces(pieces.distinct)
-        return sums_between(lengths[pieces.codes], pieces.bounds)
-
-    def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of all texts in a row, and how many belong to each text."""
-        pieces = cut_before_words(texts)
-        ids, lengths = self._ids_of_pieces(pieces.distinct)
-        used_lengths = lengths[pieces.codes]
-        positions = positions_in(bounds_of(lengths)[pieces.codes], used_lengths)
-        return ids[positions], sums_between(used_lengths, pieces.bounds)
-
-    def _ids_of_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._remembered) > _REMEMBERED_PIECES:
-            # The pieces met first are mostly the common ones.
-            while len(self._remembered) > _REMEMBERED_PIECES * 3 // 4:
-                self._remembered.popitem()
-        known = self._remembered.get
-        packed = [known(piece) or self._learn(piece) for piece in pieces.to_numpy(zero_copy_only=False)]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return np.frombuffer(b"".join(packed), np.uint32), lengths
-
-    def _learn(self, piece: str) -> bytes:
-        packed = array("I", self._ids(piece)).tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self._remembered[piece] = packed
-        return packed
-
-    def _ids(self, piece: str) -> list[int]:
-        normal = piece if self._normalizer is None else self._normalizer.normalize_str(piece)
-        for added in self._added_strings:
-            if added in piece or added in normal:
-                return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        pieces = cut_at_words(texts)
+        return sums_between(self._ids_of_pieces(pieces.distinct).sizes.take(pieces.codes), pieces.bounds)
+
+    def encode(self, texts: pa.LargeStringArray) -> Lists:
+        """The token ids of each text."""
+        pieces = cut_at_words(texts)
+        by_piece = self._ids_of_pieces(pieces.distinct).take(pieces.codes)
+        return Lists(by_piece.values, by_piece.bounds[pieces.bounds])
+
+    def _ids_of_pieces(self, pieces: pa.Array) -> Lists:
+        words, pre_tokens = self._plain_words(pieces)
+        found = pc.fill_null(pc.index_in(pre_tokens, self._whole_keys), -1).to_numpy()
+        whole = Lists.of_rows(self._whole_ids[found[found >= 0], None])
+
+        characters = _code_points(pre_tokens.filter(found < 0).cast(pa.large_string()))
+        symbols, last = self._inner_ids.take(characters.values), characters.bounds[1:] - 1
+        symbols[last] = self._last_ids.take(characters.values[last])
+        merged = self._merges.apply(Lists(symbols, characters.bounds))
+
+        others = np.delete(np.arange(len(pieces)), words)
+        singly = [
+            self._short_piece_ids(piece) if len(piece) <= _LONGEST_WORD_BYTES else self._piece_ids(piece)
+            for piece in pieces.take(others).to_pylist()
+        ]
+        rest = Lists.of_arrow(pa.array(singly, pa.large_list(pa.int32())))
+        return Lists.gathered([(words[found >= 0], whole), (words[found < 0], merged), (others, rest)])
+
+    def _plain_words(self, pieces: pa.Array) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+        """Which pieces are short runs of plain letters after at most one space, and the pre-token of each."""
+        characters = _code_points(pieces)
+        codes = np.minimum(characters.values, _BASIC_PLANE - 1)
+        is_used = np.bincount(codes) > 0
+        spellings = [self._spelling(chr(code)).encode() for code in np.flatnonzero(is_used)]
+        alphabet = Lists(np.frombuffer(b"".join(spellings), np.uint8), bounds_of([len(each) for each in spellings]))
+        spelled = alphabet.take((np.cumsum(is_used) - 1).take(codes))
+
+        starts = characters.bounds[:-1]
+        has_space = codes[starts] == ord(" ")
+        letters = sums_between(spelled.sizes > 0, characters.bounds)
+        is_short = pc.binary_length(pieces).to_numpy() <= _LONGEST_WORD_BYTES
+        words = np.flatnonzero(is_short & (letters > 0) & (letters + has_space == characters.sizes))
+
+        space = "".join(self._pre_tokens(" a")).removesuffix(self._spelling("a"))
+        prefixes = pa.array([b"", space.encode()], pa.large_binary()).take(has_space[words].astype(np.int8))
+        bare = Lists(spelled.values, spelled.bounds[characters.bounds]).as_binary().take(words)
+        return words, pc.binary_join_element_wise(prefixes, bare, pa.scalar(b"", pa.large_binary()))
+
+    def _find_spelling(self, character: str) -> str:
+        """What a plain letter becomes in a pre-token, whatever letters stand beside it; nothing for other characters."""
+        is_letter = unicodedata.category(character) in ("Lu", "Ll", "Lo") and ord(character) not in _HANGUL_JAMO
+        if not is_letter or not unicodedata.is_normalized("NFKC", character):
+            return ""
+        spelling, beside = ("".join(self._pre_tokens(each)) for each in (character, "a"))
+        has_ids = all(ord(each) < _BASIC_PLANE and self._inner_ids[ord(each)] >= 0 for each in spelling)
+        return spelling if has_ids and self._pre_tokens(f"a{character}a") == [beside + spelling + beside] else ""
+
+    def _normalised(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return text if normalizer is None else normalizer.normalize_str(text)
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        return [pre_token for pre_token, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normalised(text))]
+
+    def _piece_ids(self, piece: str) -> list[int]:
+        if any(token.content in (self._normalised(piece) if token.normalized else piece) for token in self._added):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
         ids = []
-        for pre_token, _ in self._pre_tokenizer.pre_tokenize_str(normal):
+        for pre_token in self._pre_tokens(piece):
             if pre_token in self._whole_tokens:
                 ids.append(self._whole_tokens[pre_token])
             else:
-                ids += [token.id for token in self._merge(pre_token)]
+                ids += [token.id for token in self.tokenizer.model.tokenize(pre_token)]
         return ids
+
+
+def _code_points(texts: pa.LargeStringArray) -> Lists:
+    content, _ = text_bytes(texts)
+    characters = np.frombuffer(str(content, "utf-8").encode("utf-32-le"), "<i4")
+    return Lists(characters, bounds_of(pc.utf8_length(texts).to_numpy()))

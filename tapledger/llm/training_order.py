@@ -12,12 +12,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapledger.errors import BadArgument
-from tapledger.llm.batches import bounds_of, text_chunks
+from tapledger.llm.batches import Lists, bounds_of, text_chunks
 from tapledger.llm.columns import constant_array, text_or_empty
 from tapledger.llm.feistel import FeistelPermutation
 from tapledger.llm.token_store import INDEX, MANIFEST, Manifest, shard_name
@@ -51,23 +52,22 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, dtype: str) -
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        position = 0
+        run, position = TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
             for texts in text_chunks(batch["text"]):
-                ids, counts = shared.value.encoder.encode(texts)
-                ids = np.insert(ids.astype(dtype), np.cumsum(counts), end_id)
-                bounds = bounds_of(counts + 1)
-                buffers = [None, pa.py_buffer(bounds * ids.itemsize), pa.py_buffer(ids)]
-                tokens = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
+                ids = shared.value.encoder.encode(texts)
+                closed = Lists(np.insert(ids.values.astype(dtype), ids.bounds[1:], end_id), bounds_of(ids.sizes + 1))
+                added = {"run": np.full(len(texts), run), "start": position + closed.bounds[:-1], "count": closed.sizes}
                 rows = batch.slice(done, len(texts)).drop_columns("text")
-                for name, values in (("start", position + bounds[:-1]), ("count", counts + 1), ("tokens", tokens)):
+                for name, values in added.items():
                     rows = rows.append_column(name, pa.array(values))
-                yield rows
-                position, done = position + bounds[-1], done + len(texts)
+                yield rows.append_column("tokens", closed.as_binary().cast(pa.binary()))
+                position, done = position + len(closed.values), done + len(texts)
 
-    texts = docs.select("doc_id", F.spark_partition_id().alias("run"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode, f"{texts.drop('text').schema.toDDL()}, start long, count long, tokens binary")
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    id_column = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(encode, f"{id_column}, run long, start long, count long, tokens binary")
 
 
 def _run_starts(encoded: DataFrame) -> list[int]:
