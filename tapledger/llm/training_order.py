@@ -6,14 +6,15 @@ finding the order takes no sort, and each task writes one range of slots from fr
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,19 +29,25 @@ from tapledger.operators.scaling import materialize
 from tapledger.sources.files import FileSystem
 from tapledger.sources.scratch import scratch_scope
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class SequenceLayout:
-    """How the stream of tokens is cut up. Shards are made smaller than ``max_shard_bytes`` to reach ``min_shards``."""
+    """How the stream of tokens is cut up. Shards are made smaller than ``max_shard_bytes`` to reach ``min_shards``.
+
+    They are written in ``waves``, so the executors' disks never hold more than that part of the corpus.
+    """
 
     sequence_length: int = 2048
     end_token: str = "<|endoftext|>"
     min_shards: int = 64
     max_shard_bytes: int = 256 << 20
+    waves: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.sequence_length, self.min_shards, self.max_shard_bytes) < 1:
-            raise BadArgument("sequence_length, min_shards and max_shard_bytes must be at least 1")
+        if min(self.sequence_length, self.min_shards, self.max_shard_bytes, self.waves) < 1:
+            raise BadArgument("sequence_length, min_shards, max_shard_bytes and waves must be at least 1")
 
     def sequences_per_shard(self, n_tokens: int, token_bytes: int) -> int:
         tokens = min(n_tokens // self.min_shards, self.max_shard_bytes // token_bytes)
@@ -108,8 +115,8 @@ def _placed_pieces(encoded: DataFrame, run_starts: list[int], manifest: Manifest
     )
 
 
-def _written(pieces: DataFrame, folder: str, manifest: Manifest) -> DataFrame:
-    """The index rows of the pieces. Computing them writes the shards; a repeated task writes the same bytes again."""
+def _written(pieces: DataFrame, shards: range, folder: str, manifest: Manifest) -> DataFrame:
+    """The index rows of some shards. Computing them writes the shards; a repeated task writes the same bytes again."""
     schema = pieces.drop("tokens").withColumn("crc32", F.lit(None).cast("long")).schema
 
     def write_shards(rows: Iterator[dict]) -> Iterator[dict]:
@@ -123,10 +130,22 @@ def _written(pieces: DataFrame, folder: str, manifest: Manifest) -> DataFrame:
                     raise OSError(f"the pieces of shard {shard} do not fill its slots")
                 file.publish(shard_name(shard))
 
-    in_order = pieces.repartitionById(max(manifest.n_shards, 1), "shard").sortWithinPartitions("slot", "position")
+    due = pieces.where(F.col("shard").between(shards.start, shards.stop - 1))
+    in_order = due.repartitionById(max(len(shards), 1), "shard").sortWithinPartitions("slot", "position")
     return in_order.mapInArrow(lambda rows: batches_of(write_shards(rows_of(rows)), to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, have Spark drop a query's shuffle files when the query ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def write_training_order(
     docs: DataFrame, folder: str, tokenizer_path: str, shuffle_key: str, layout: SequenceLayout = SequenceLayout()
 ) -> DataFrame:
@@ -146,11 +165,10 @@ def write_training_order(
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary.load(tokenizer_path, special_strings_are_text=True)
-    tokenizer = vocabulary.encoder.tokenizer
-    end_id = tokenizer.token_to_id(layout.end_token)
+    end_id = vocabulary.encoder.tokenizer.token_to_id(layout.end_token)
     if end_id is None:
         raise BadArgument(f"{tokenizer_path} has no token {layout.end_token!r}")
-    dtype = "<u2" if max(tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+    dtype = "<u2" if vocabulary.encoder.n_ids <= 1 << 16 else "<u4"
 
     ship_library(spark)
     folder_uri = new_output_folder(spark, folder)
@@ -166,7 +184,10 @@ def write_training_order(
             shuffle_key=shuffle_key,
             tokenizer_sha256=vocabulary.sha256,
         )
-        index = _written(_placed_pieces(encoded, run_starts, manifest), folder_uri, manifest)
-        index.write.parquet(f"{folder}/{INDEX}")
+        pieces = _placed_pieces(encoded, run_starts, manifest)
+        with _shuffles_released(spark):
+            for first, stop in pairwise(manifest.n_shards * wave // layout.waves for wave in range(layout.waves + 1)):
+                index = _written(pieces, range(first, stop), folder_uri, manifest)
+                index.write.parquet(f"{folder}/{INDEX}", mode="append")
     FileSystem(spark, folder).write_text(f"{folder}/{MANIFEST}", manifest.to_json())
     return spark.read.schema(index.schema).parquet(f"{folder}/{INDEX}")
