@@ -23,8 +23,9 @@ def _without_loops(links: DataFrame) -> DataFrame:
     return materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
 
 
-def _in_random_order(name: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(name, F.lit(seed)).alias("order"), F.col(name).alias("name"))
+def _in_order_of_pass(name: str, seed: int) -> Column:
+    order = F.xxhash64(name, F.lit(seed)) if seed % 2 else F.lit(0).cast("long")
+    return F.struct(order.alias("order"), F.col(name).alias("name"))
 
 
 def _contracted(links: DataFrame, merged: DataFrame) -> DataFrame:
@@ -39,12 +40,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     first of its neighbourhood in a fresh random order. The graph shrinks by a constant factor in
-    each pass, so even a long chain takes a logarithmic number of them.
+    each pass, so even a long chain takes a logarithmic number of them. Every other pass, the first
+    included, uses the nodes' own order instead, which settles a star around its first node at once.
     """
     links = _without_loops(_both_ways(links))
     merges = []
     for seed in count():
-        first = F.least(F.min(_in_random_order("neighbour", seed)), _in_random_order("node", seed))
+        first = F.least(F.min(_in_order_of_pass("neighbour", seed)), _in_order_of_pass("node", seed))
         merges.append(materialize(links.groupBy("node").agg(first["name"].alias("component"))))
         links = _contracted(links, merges[-1])
         if links.isEmpty():

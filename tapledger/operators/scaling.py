@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import add
@@ -11,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapledger.sources.scratch import scratch_folder, scratch_scope
+from tapledger.sources.scratch import lasting_folder, scratch_folder, scratch_scope
 
 BROADCAST_LIMIT_SETTING = "spark.tapledger.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 # Bytes that Spark's hash tables spend on each row and on each of its fields, besides the texts.
 _ROW_BYTES, _FIELD_BYTES = 32, 8
+_REMEMBERED_SIZES = 1024
+
+_measured: dict[tuple, int] = {}
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
@@ -24,12 +28,13 @@ def _stored(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows once, into a table in the shared folder.
 
-    This cuts the lineage, survives the loss of executors, and gives the optimizer a true size.
+    This cuts the lineage, survives the loss of executors, and gives the optimizer a true size. The
+    table goes with the enclosing scratch scope, unless it is ``lasting``.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession))
+    return _stored(rows, (lasting_folder if lasting else scratch_folder)(rows.sparkSession))
 
 
 def materialize_outcome(spark: SparkSession, derive: Callable[[], DataFrame]) -> DataFrame:
@@ -43,8 +48,11 @@ def _optimized_plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()
 
 
-def _is_plain_table(rows: DataFrame) -> bool:
-    return _optimized_plan(rows).children().isEmpty() and bool(rows.inputFiles())
+def _scanned_bytes(plan: JavaObject) -> float:
+    """The size of the one table that a plan filters and projects; infinite if the plan does anything more."""
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return int(str(plan.stats().sizeInBytes())) if plan.children().isEmpty() else math.inf
 
 
 def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
@@ -63,18 +71,27 @@ def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
     return F.zeroifnull(content) + _FIELD_BYTES
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    """What the rows of a small scan take in memory. Masters are looked up again and again, so answers are kept."""
+    plan, files = _optimized_plan(rows), rows.inputFiles()
+    identity = (*files, _scanned_bytes(plan), plan.semanticHash())
+    if not files or (size := _measured.get(identity)) is None:
+        row_size = _bytes_in_memory(F.struct("*"), rows.schema) + _ROW_BYTES
+        [(size,)] = rows.coalesce(1).select(F.zeroifnull(F.sum(row_size))).collect()
+        if len(_measured) >= _REMEMBERED_SIZES:
+            _measured.clear()
+        _measured[identity] = size
+    return size
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows take at most ``spark.tapledger.broadcastBytes`` of memory.
+    """Whether the rows come straight from a table and take at most ``spark.tapledger.broadcastBytes`` of memory.
 
-    Files can hold many times their size, so the optimizer's estimate only serves to rule rows out
-    unread. All others are read, and their unpacked sizes are added up.
+    Files can hold many times their size, so that size only serves to rule a table out unread.
+    The others are read, and the unpacked sizes of the rows are added up.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if int(str(_optimized_plan(rows).stats().sizeInBytes())) > limit:
-        return False
-    size = _bytes_in_memory(F.struct("*"), rows.schema) + _ROW_BYTES
-    [(total,)] = rows.coalesce(1).select(F.zeroifnull(F.sum(size))).collect()
-    return total <= limit
+    return _scanned_bytes(_optimized_plan(rows)) <= limit and _measured_bytes(rows) <= limit
 
 
 def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -82,15 +99,13 @@ def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
 
     A lookup that :func:`fits_broadcast` is broadcast, so that the other side stays where it is.
     ``bounded_by`` is a table known to be at least as large, whose size is then checked instead.
-    Where the bound is too loose, the lookup is written out and measured. If it is really large,
-    both sides are shuffled and adaptive execution splits the partitions of hot keys. It can do so
-    only when each side is a plain shuffle, which reading the lookup back from a table ensures.
+    Any other lookup is written out and measured. If it is really large, both sides are shuffled and
+    adaptive execution splits the partitions of hot keys. It can do so only when each side is a
+    plain shuffle, which reading the lookup back from a table ensures.
     """
     if fits_broadcast(rows if bounded_by is None else bounded_by):
         return F.broadcast(rows)
-    if bounded_by is None and _is_plain_table(rows):
-        return rows
-    stored = materialize(rows)
+    stored = rows if _optimized_plan(rows).nodeName() == "LogicalRelation" else materialize(rows)
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
