@@ -13,6 +13,7 @@ are repeated for neither:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from tapledger.operators.scaling import lookup, materialize
 
 _PLACE = ["wr_dt", "group_cd", "area"]
 _WORD_BITS = 64
+_BITS_OF_EACH_BYTE = json.dumps([[bit for bit in range(8) if byte >> bit & 1] for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,7 @@ def basket_cells(
     which must not vary within a company and month, become the struct ``area``.
     """
     tallies = _tallies(facts.withColumn("area", F.struct(*areas)), book, company, measures)
+    bits_of_byte = F.from_json(F.lit(_BITS_OF_EACH_BYTE), "array<array<int>>")
     # An area's tallies are brought together, so that their cells merge before they are shuffled. Going
     # by a hash keeps Spark from relying on that, which leaves it free to split a large area.
     return (
@@ -88,9 +91,9 @@ def basket_cells(
         .hint("rebalance", "locality")
         .select("*", F.posexplode("mask").alias("word", "bits"))
         .where(F.col("bits").isNotNull())
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
-        .where(F.getbit("bits", "bit") == 1)
-        .groupBy(*_PLACE, (F.col("word") * _WORD_BITS + F.col("bit")).alias("basket"))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1), F.lit(8))))
+        .withColumn("bit", F.explode(bits_of_byte[F.expr("cast(shiftright(bits, shift) & 255 AS int)")]))
+        .groupBy(*_PLACE, (F.col("word") * _WORD_BITS + F.col("shift") + F.col("bit")).alias("basket"))
         .agg(*(F.sum(name).alias(name) for name in (*measures, "com")))
     )
 

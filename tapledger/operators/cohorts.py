@@ -9,7 +9,7 @@ from tapledger.codes import BEER, BUYER_MONTH, SOJU
 from tapledger.functions.numbers import PUBLISHED, half_away_from_zero, percent, total
 from tapledger.functions.text import without
 from tapledger.operators.masters import listed_codes, service_items, territories
-from tapledger.operators.ranking import numbered
+from tapledger.operators.ranking import numbered_across_tasks
 from tapledger.operators.scaling import lookup, materialize, stack
 from tapledger.settings import DEFAULTS, Settings
 
@@ -65,7 +65,7 @@ def _eligible(buyers: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def _placed(buyers: DataFrame, keys: list[str], weight: str) -> DataFrame:
-    return numbered(buyers, keys, [F.desc(weight), "territory_seq", "byr_rgno"], "place")
+    return numbered_across_tasks(buyers, keys, [F.desc(weight), "territory_seq", "byr_rgno"], "place")
 
 
 def domestic_buyers(coded: DataFrame, master: DataFrame, lists: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def topped_up_panel(buyers: DataFrame, lists: DataFrame, size: int) -> DataFrame
     members = marked.where(F.col("origin") == "panel")
     candidates = marked.where((F.col("origin") == "topup") & F.col("own_volume").isNull())
     cuts = (
-        numbered(candidates.select("wr_dt", "volume"), ["wr_dt"], [F.desc("volume")], "place")
+        numbered_across_tasks(candidates.select("wr_dt", "volume"), ["wr_dt"], [F.desc("volume")], "place")
         .join(lookup(members.groupBy("wr_dt").agg(F.count("*").alias("taken"))), "wr_dt", "left")
         .where(F.col("place") + F.zeroifnull("taken") <= size)
         .groupBy("wr_dt")

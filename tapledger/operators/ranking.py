@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapledger.functions.months import month_number
-from tapledger.operators.scaling import lookup, materialize
+from tapledger.operators.scaling import lookup, materialize, shuffle_width
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -40,6 +40,19 @@ def listed(text: Column, *order: str) -> Column:
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each key 1, 2, 3 in the given order, however large a key's group is. Keys are not null.
 
+    Each row is shuffled once. The largest groups, as many as a shuffle has partitions, are
+    :func:`numbered_across_tasks`. No other can exceed a partition's fair share, so a window will do.
+    """
+    by_size = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *keys)
+    largest = F.broadcast(materialize(by_size.limit(shuffle_width(rows.sparkSession))))
+    large, small = (rows.join(largest, list(keys), how).select(*rows.columns) for how in ("semi", "anti"))
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return small.withColumn(name, number).union(numbered_across_tasks(large, keys, order, name))
+
+
+def numbered_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Like :func:`numbered`, for groups that are few and large.
+
     The rows are sorted across the cluster, which cuts a large group into consecutive runs in
     several partitions. A row's number is its position in its run plus the length of the runs
     before it. Equal rows are told apart by where they came from, so they too can be cut.
@@ -62,7 +75,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 def ranked(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Add ``place``: 1 plus the number of heavier rows of the same key, however large a key's group is."""
-    in_order = numbered(rows, keys, [F.desc(weight)], "place")
+    in_order = numbered_across_tasks(rows, keys, [F.desc(weight)], "place")
     places = in_order.groupBy(*keys, weight).agg(F.min("place").alias("place"))
     return in_order.drop("place").join(lookup(places), [*keys, weight]).select(*rows.columns, "place")
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tapledger.operators import cohorts
-from tests.rows import entry, product
+from tests.rows import company, entry, product
 from tests.support import frame, tuples
 
 BOTTLE_BUYERS = "wr_dt string, byr_rgno string, addr1 string, volume double, own_volume double"
@@ -62,3 +62,15 @@ def test_ratios_count_soju_and_beer_in_their_own_cases(spark):
         ("B1", 75, 25, None),
         ("B2", 25, 0, None),
     ]
+
+
+def test_the_company_sheet_cleans_names_and_rounds_half_a_cent_of_a_case_up(spark):
+    columns = "wr_dt string, addr1 string, byr_rgno string, mkt_cd string, volume double, amt double"
+    bought = [("B1", "B03", 30.0, 1.0), ("B1", "S01", 10_800.0, 2.0), ("B2", "B01", 20.0, 4.0)]
+    master = [company("B1", com_nm="=Moon=", dnum="7", rnum=""), company("B2", city=None, com_nm=None)]
+    analysis = frame(spark, columns, [("202209", "나래도", *row) for row in bought])
+    sheet = cohorts.retailer_sheet(analysis, frame(spark, "companies", master))
+    assert tuples(sheet, "byr_rgno", "retailer_name", "address", sheet.qt_territory.cast("string"), "amt_territory") == [
+        ("B1", "Moon", "나래도 솔시 달동 7 별로  01234", "1.01", 7),
+        ("B2", None, "나래도 달동 별로 01234", "1.01", 7),
+    ]

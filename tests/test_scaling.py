@@ -1,23 +1,27 @@
 """Properties of the plans that small data cannot show by its results."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tapledger.operators import addresses, cells, extraction
-from tapledger.operators.scaling import BROADCAST_LIMIT_SETTING, lookup, materialize
+from tapledger.operators import addresses, cells, extraction, transactions
+from tapledger.operators.scaling import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, materialize, materialize_outcome
 from tapledger.plans import area_service, upstream
 from tapledger.plans.run import Run
+from tests.rows import product
 from tests.support import frame, session_settings
 
+FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Spark's thresholds, shrunk so that a few hundred thousand rows behave like a large table.
 AS_IF_LARGE = {
     BROADCAST_LIMIT_SETTING: "10000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "32",
 }
 
@@ -54,10 +58,60 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark, plan_of
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def test_a_large_lookup_leaves_the_sessions_settings_alone(spark):
+    with session_settings(spark, {**AS_IF_LARGE, FORCE_SKEW_JOIN: "false"}):
+        before = spark.conf.getAll
+        lookup(with_hot_key(spark))
+        assert spark.conf.getAll == before
+
+
+def local_files(rows):
+    return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+
+
+@pytest.mark.parametrize(
+    ("count", "value"),
+    [(400_000, "id"), (3000, "repeat('a long and repetitive text ', 100) || id")],
+    ids=["many rows that compress well", "one column of many that holds all the bytes"],
+)
+def test_small_files_that_unpack_beyond_the_limit_are_not_broadcast(spark, plan_of, count, value):
+    limit, others = 4_000_000, (F.lit(0).alias(f"other{number}") for number in range(13))
+    table = materialize(spark.range(count).select(F.expr(value).alias("value"), *others)).select("value")
+    assert sum(path.stat().st_size for path in local_files(table)) < limit / 4
+    with session_settings(spark, {**AS_IF_LARGE, BROADCAST_LIMIT_SETTING: str(limit)}):
+        assert not fits_broadcast(table)
+        assert "Broadcast" not in plan_of(table.join(lookup(table), "value"))
+
+
+def test_the_tables_of_a_computations_steps_are_removed_once_its_outcome_is_stored(spark):
+    steps = []
+
+    def derive():
+        step = materialize(spark.range(5))
+        steps.extend(local_files(step))
+        return step.where("id > 1")
+
+    assert materialize_outcome(spark, derive).count() == 3
+    assert steps and not any(path.exists() for path in steps)
+
+
+def test_the_feeds_lines_are_shuffled_once_however_many_buyers_there_are(spark, plan_of):
+    constants = {"wr_dt": "202201", "item": "lager", "iss_dt": "", "item_no": ""}
+    constants |= dict.fromkeys(["item_qt", "item_up", "sup_amt", "tax_amt"], 1.0)
+    lines = with_hot_key(spark).toDF("iss_id", "byr_rgno").withColumns({n: F.lit(v) for n, v in constants.items()})
+    with session_settings(spark, AS_IF_LARGE):
+        items = frame(spark, "item_master", [product(dist_nm="Quorrin")])
+        feed = transactions.transaction_feed(materialize(lines), items, "Quorrin")
+        plan = plan_of(feed)
+        assert feed.agg(F.count("*"), F.max("seq")).first() == (300_000, 100_010)
+    # The lines of the largest buyers had their one shuffle when they were sorted and stored.
+    assert len(re.findall(r"\) Exchange\nInput .*iss_id", plan)) == 1 and "SortMergeJoin" not in plan
+
+
 def test_an_area_with_a_third_of_all_companies_is_split(spark, plan_of):
     book = cells.ShareBook.of(frame(spark, "group_cd string, role_cd string, item string", [("B", "deno", "lager")]))
     facts = with_hot_key(spark).withColumns({"wr_dt": F.lit("202201"), "group_cd": F.lit("B"), "item": F.lit("lager")})
-    with session_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, {**AS_IF_LARGE, FORCE_SKEW_JOIN: "false"}):
         counted = cells.basket_cells(materialize(facts), book, "id", {}, ["key"])
         assert max(row.com for row in counted.collect()) > 100_000
     assert re.search(r"Arguments: .*skewed", plan_of(counted))
@@ -81,5 +135,6 @@ def test_parsing_needs_no_shuffle_and_cleans_each_name_once(sample, plan_of):
 
 def test_area_shares_scan_the_lines_twice_however_many_menus_and_levels(sample, tmp_path, plan_of):
     plan = plan_of(area_service.derive_area_shares(Run(sample, str(tmp_path), "202209")))
-    assert plan.count("tagged_lines.parquet") == 2
+    # The first scan, for the plants' own customers, has already been stored and measured.
+    assert plan.count("tagged_lines.parquet") == 1
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
