@@ -24,6 +24,10 @@ _TOP_TEXTS = 3
 _TOP_LOSSES = 5
 _DRILLDOWN_TEXTS = 10
 
+# A buyer is a chain if it has more than this many item texts, and more than this many missing suppliers.
+_CHAIN_BREADTH = 8
+_POOL_MONTH = ["wr_dt", "pool"]
+
 
 def _as_month_before(rows: DataFrame) -> DataFrame:
     return rows.withColumn("wr_dt", shift_month("wr_dt", -1))
@@ -92,54 +96,61 @@ def missing_supplier_report(orphans: DataFrame, liquor: DataFrame, lines: DataFr
     )
 
 
-def _main_buyers(links: DataFrame, bought: DataFrame, fan_out: int) -> DataFrame:
-    """Each supplier's buyer with the most item texts, among those whose texts times suppliers exceed ``fan_out``."""
+def _chain_links(links: DataFrame, bought: DataFrame) -> DataFrame:
+    """The links between missing suppliers and chains."""
     texts = bought.groupBy(*BUYER_MONTH).agg(F.count("*").alias("texts"))
     suppliers = links.groupBy(*BUYER_MONTH).agg(F.count("*").alias("suppliers"))
-    wide = texts.join(suppliers, BUYER_MONTH).where(F.col("texts") * F.col("suppliers") > fan_out)
-    widest = first_per_key(links.join(wide, BUYER_MONTH), SUPPLIER_MONTH, [F.desc("texts"), "byr_rgno"])
-    return materialize(widest.select(*links.columns))
+    chains = texts.join(suppliers, BUYER_MONTH).where(F.least("texts", "suppliers") > _CHAIN_BREADTH)
+    return links.join(lookup(chains), BUYER_MONTH, "semi")
+
+
+def _pools(chain_links: DataFrame) -> DataFrame:
+    """Each supplier's ``pool``: 128 bits that stand for its set of chains."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "byr_rgno")).alias(half) for half in ("high", "low")]
+    return chain_links.groupBy(*SUPPLIER_MONTH).agg(F.struct(*halves).alias("pool"))
+
 
+def _totals(bought: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """What the buyers that are ``members`` of each key bought together, by period and text."""
+    return bought.join(lookup(members), BUYER_MONTH).groupBy(*keys, "period", "item_nm").agg(F.sum("amt").alias("amt"))
 
-def _plus_main_buyers(others: DataFrame, main: DataFrame, bought: DataFrame) -> DataFrame:
-    """Add each supplier's main buyer to its ``others``' totals, for every text that can reach the top.
 
-    Those are the others' texts and the main buyer's leading ones. A leading text can only fall
+def _plus_pools(own: DataFrame, pools: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Add each supplier's pool to the totals of its other buyers, for every text that can reach the top.
+
+    Those are the other buyers' texts and the pool's leading ones. A leading text can only fall
     behind if the others returned more of it than they bought, so each such text admits one more.
     """
     keys = [*SUPPLIER_MONTH, "period", "item_nm"]
-    setbacks = others.where(F.col("amt") < 0).groupBy(*SUPPLIER_MONTH).count()
+    setbacks = own.where(F.col("amt") < 0).groupBy(*SUPPLIER_MONTH).count()
     places = F.sequence(F.lit(1), F.zeroifnull("count").cast("int") + _TOP_TEXTS)
-    placed = ranked(bought.join(lookup(main), BUYER_MONTH, "semi"), [*BUYER_MONTH, "period"], "amt")
-    wanted = main.join(setbacks, SUPPLIER_MONTH, "left").withColumn("place", F.explode(places))
+    wanted = pools.join(setbacks, SUPPLIER_MONTH, "left").withColumn("place", F.explode(places))
+    leading = wanted.join(ranked(pooled, [*_POOL_MONTH, "period"], "amt"), [*_POOL_MONTH, "place"])
     return (
-        stack(others, wanted.join(placed, [*BUYER_MONTH, "place"]).select(*keys))
+        stack(own, leading.select(*keys))
         .groupBy(*keys)
-        .agg(total("amt").alias("others_amt"))
-        .join(lookup(main), SUPPLIER_MONTH, "left")
-        .join(bought, [*BUYER_MONTH, "period", "item_nm"], "left")
-        .select(*keys, (F.col("others_amt") + F.zeroifnull("amt")).alias("amt"))
+        .agg(total("amt").alias("own_amt"))
+        .join(lookup(pools), SUPPLIER_MONTH, "left")
+        .join(lookup(pooled), [*_POOL_MONTH, "period", "item_nm"], "left")
+        .select(*keys, (F.col("own_amt") + F.zeroifnull("amt")).alias("amt"))
     )
 
 
-def missing_supplier_items(orphans: DataFrame, liquor: DataFrame, fan_out: int = 200_000) -> DataFrame:
+def missing_supplier_items(orphans: DataFrame, liquor: DataFrame) -> DataFrame:
     """The three largest items of a missing supplier's buyers, in the month before and in the month itself.
 
-    A chain may be the orphan of many suppliers. Where repeating its texts for each of them would
-    make more than ``fan_out`` rows, only the texts that matter are repeated. The result is the same.
+    Chains may be the orphans of many suppliers. Their texts are added up once for each set of chains
+    that suppliers have, and only the few that matter are repeated per supplier.
     """
-    keys, links = [*SUPPLIER_MONTH, "period"], orphans.select(*SUPPLIER_MONTH, "byr_rgno")
+    links = orphans.select(*SUPPLIER_MONTH, "byr_rgno")
     by_buyer = _purchases_of(orphans, liquor).groupBy(*BUYER_MONTH, "period", "item_nm")
     bought = materialize(by_buyer.agg(F.sum("sup_amt").alias("amt")))
-    main = _main_buyers(links, bought, fan_out)
-    totals = (
-        bought.join(lookup(links.join(main, links.columns, "anti")), BUYER_MONTH)
-        .groupBy(*keys, "item_nm")
-        .agg(F.sum("amt").alias("amt"))
-    )
-    if not main.isEmpty():
-        totals = _plus_main_buyers(materialize(totals), main, bought)
-    return top_with_ties(totals, keys, "amt", _TOP_TEXTS)
+    chain_links = materialize(_chain_links(links, bought))
+    pools = _pools(chain_links)
+    members = chain_links.join(pools, SUPPLIER_MONTH).drop("sup_rgno").distinct()
+    own = materialize(_totals(bought, links.join(chain_links, links.columns, "anti"), SUPPLIER_MONTH))
+    totals = _plus_pools(own, pools, materialize(_totals(bought, members, _POOL_MONTH)))
+    return top_with_ties(totals, [*SUPPLIER_MONTH, "period"], "amt", _TOP_TEXTS)
 
 
 def vanished_buyers(orphans: DataFrame, liquor: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The collection reports, on a market in which one supplier comes and one goes at the turn of the year."""
 
+from collections import Counter
 from datetime import datetime, timedelta, timezone
+from itertools import product
 from random import Random
 
 import pytest
@@ -8,7 +10,8 @@ import pytest
 from tapledger.codes import SUPPLIER_MONTH
 from tapledger.operators import dropouts, monitoring
 from tapledger.operators.scaling import materialize
-from tests.rows import invoice
+from tests.rows import ON_PREMISE_TEXT, TWO_BEERS, base, invoice, spelling
+from tests.rows import product as item
 from tests.support import frame, tuples
 
 MONTHS = ["202212", "202301"]
@@ -66,22 +69,79 @@ def test_lost_buyers_are_placed_by_their_purchases_from_all_suppliers(liquor, su
     assert placed == [("dry", "", 50.0, 1), ("lost", "Lost Bar", 50.0, 1)]
 
 
-def test_setting_a_chain_apart_does_not_change_the_top_items(spark):
+def test_chains_that_hundreds_of_missing_suppliers_share_are_added_up_once_per_set(spark, monkeypatch):
     random = Random(1)
-    texts, suppliers = [f"text {number}" for number in range(12)], [f"S{number}" for number in range(40)]
-    rows = [invoice(month, "steady", "chain", text, random.randrange(1, 9)) for month in MONTHS for text in texts]
-    rows += [invoice("202212", supplier, "chain", texts[0], 0) for supplier in suppliers[5:]]
-    rows += [
-        invoice(month, supplier if month == "202212" else "steady", f"bar of {supplier}", text, random.randrange(-8, 4))
-        for month in MONTHS
-        for supplier in suppliers[:35]
-        for text in random.sample(texts, 5)
-    ]
+    texts, chains = [f"text {number}" for number in range(60)], ["north", "south", "east", "west"]
+    buyers = {f"S{number}": [*random.sample(chains, number % 5), f"bar {number}"] for number in range(300)}
+    purchases = {(month, chain): {text: random.randrange(1, 9) for text in texts} for month in MONTHS for chain in chains}
+    for month, (*_, bar) in product(MONTHS, buyers.values()):
+        purchases[month, bar] = {texts[0]: 0} | {text: random.randrange(-8, 4) for text in random.sample(texts, 3)}
+    rows = [invoice(month, "steady", buyer, *line) for (month, buyer), own in purchases.items() for line in own.items()]
+    rows += [invoice(MONTHS[0], supplier, buyer, texts[0], 0) for supplier in buyers for buyer in buyers[supplier]]
+
+    expected = []
+    for supplier, (period, month) in product(buyers, zip(("prev", "now"), MONTHS)):
+        totals = Counter()
+        for buyer in buyers[supplier]:
+            totals.update(purchases[month, buyer])
+        places = {text: 1 + sum(other > amount for other in totals.values()) for text, amount in totals.items()}
+        expected += [(MONTHS[1], supplier, period, text, totals[text], place) for text, place in places.items() if place <= 3]
+
+    stored = []
+    monkeypatch.setattr(dropouts, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
     trade = frame(spark, "invoice_lines", rows)
     orphans = materialize(dropouts.orphaned_buyers(trade, trade.select(*SUPPLIER_MONTH).distinct()))
-    plain = tuples(dropouts.missing_supplier_items(orphans, trade))
-    assert len(plain) > 2 * 3 * len(suppliers)
-    assert tuples(dropouts.missing_supplier_items(orphans, trade, fan_out=0)) == plain
+    assert tuples(dropouts.missing_supplier_items(orphans, trade)) == sorted(expected)
+    assert max(table.count() for table in stored) < len(buyers) * len(texts) * len(MONTHS) / 10
+
+
+def test_the_collection_trend_counts_each_month_and_leaves_out_null_buyers(liquor, lines, suppliers):
+    assert tuples(monitoring.collection_trend(lines, liquor, suppliers)) == [
+        ("202212", 5, 5, 1.0, 2, 3, 205.0, 2.5),
+        ("202301", 7, 6, 6 / 7, 2, 2, 62.0, 3.0),
+    ]
+
+
+def test_lost_trade_counts_reported_products_and_keeps_ties_at_the_fifth_place(spark):
+    amounts = {"a": 70.0, "b": 60.0, "c": 50.0, "d": 40.0, "e": 30.0, "f": 30.0, "g": 20.0}
+    gone = [("202301", "S1", buyer, buyer.upper(), 0.0) for buyer in amounts] + [("202301", "S2", "z", "Z", 0.0)]
+    bought = [base("흑맥" if buyer == "g" else "라거", buyer=buyer, amount=amount) for buyer, amount in amounts.items()]
+    bought += [base("와인", buyer="a"), base("unknown", buyer="z"), base(buyer="stayed")]
+    population = dropouts.lost_buyer_population(
+        frame(spark, "wr_dt string, sup_rgno string, byr_rgno string, byr_nm string, prev_amt double", gone),
+        frame(spark, "base_lines", [{**line, "wr_dt": "202212"} for line in bought] + [base(buyer="z")]),
+        frame(spark, "item_dictionary", [spelling(), spelling("흑맥", "stout"), spelling("와인", "wine")]),
+        frame(spark, "item_master", [*TWO_BEERS, item("wine", services=[])]),
+    )
+    assert tuples(population) == [
+        ("202301", "S1", 300.0, "A : 70, B : 60, C : 50, D : 40, E : 30, F : 30", "lager : 280, stout : 20"),
+        ("202301", "S2", 0.0, "", ""),
+    ]
+
+
+def test_the_overview_has_one_row_per_supplier_even_without_findings(spark):
+    def table(columns, *rows):
+        return frame(spark, f"wr_dt string, sup_rgno string, {columns}", [("202301", *row) for row in rows])
+
+    tied = [("S1", "prev", "2;03;b", 1), ("S1", "prev", "1;03;a", 1)]
+    overview = dropouts.missing_supplier_overview(
+        table("prev_amt double", ("S1", 9.0), ("S2", 1.0)),
+        table("period string, item_nm string, place int", *tied, ("S1", "now", "3;03;c", 1)),
+        table("byr_nm string, place int", ("S1", "Sixth", 6), ("S1", "Fifth", 5), ("S1", "Top", 1)),
+        table("pop_amt double, top_buyers string, top_items string", ("S1", 7.0, "Top : 7", "lager : 7")),
+    )
+    assert tuples(overview.drop("wr_dt")) == [
+        ("S1", 9.0, "03;a, 03;b", "03;c", "Top, Fifth", 7.0, "Top : 7", "lager : 7"),
+        ("S2", 1.0, "", "", "", 0.0, "", ""),
+    ]
+
+
+def test_the_item_views_show_that_a_supplier_turned_to_other_goods(liquor, lines):
+    assert tuples(dropouts.drilldown_items(dropouts.buyers_of(liquor, "gone"), liquor, lines, "gone", "202301")) == [
+        ("bought_now", ON_PREMISE_TEXT, 1, 50.0, 1),
+        ("sold_before", ON_PREMISE_TEXT, 4, 195.0, 1),
+        ("sold_now", "ice", 1, 100.0, 1),
+    ]
 
 
 def test_the_drilldown_follows_each_buyer(liquor, lines):

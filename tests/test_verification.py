@@ -57,3 +57,15 @@ def test_lost_doubled_and_added_keys_fail_the_check(spark, keys):
     found, expected = (frame(spark, "key string", [(key,) for key in each]) for each in (keys, "ab"))
     with pytest.raises(CheckFailed):
         checks.require_one_row_each(found, expected, ["key"])
+
+
+def test_a_menu_is_listed_if_its_rows_changed_or_were_expected_to(spark):
+    shares, members = "mn_id string, area string, share double", "mn_id string, role_cd string, item string"
+    same = [("steady", "north", None), ("silent", "north", 1.0)]
+    changed = verification.changed_menus(
+        frame(spark, shares, [*same, ("moved", "north", 1.0), ("surprise", "north", None)]),
+        frame(spark, shares, [*same, ("moved", "north", 2.0), ("moved", "south", 2.0), ("surprise", "north", 0.0)]),
+        frame(spark, members, [("steady", "deno", "lager"), ("silent", "nume", "lager")]),
+        frame(spark, members, [("steady", "deno", "lager"), ("moved", "deno", "stout")]),
+    )
+    assert tuples(changed) == [("moved", True, 1, 2), ("silent", True, 0, 0), ("surprise", False, 1, 1)]
