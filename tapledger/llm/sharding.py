@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.errors import BadArgument
-from tapledger.llm.columns import constant_array, let, record, spare_name, text_or_empty
+from tapledger.llm.columns import constant_array, let, record, spare_name, text_or_empty, with_fields
 from tapledger.operators.scaling import materialize, shuffle_width
 from tapledger.sources.scratch import scratch_scope
 
@@ -60,14 +60,14 @@ def _splitters(ranges: list[KeyRange]) -> list[Key]:
 
 def _measured(keys: DataFrame, splitters: list[Key]) -> list[KeyRange]:
     by_range = keys.groupBy(_range_number(F.col("key"), splitters).alias("range"))
-    totals = by_range.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size")).collect()
+    totals = by_range.agg(F.min("key"), F.max("key"), F.sum("rows"), F.sum("size")).collect()
     return [KeyRange(tuple(low), tuple(high), rows, size) for _, low, high, rows, size in sorted(totals)]
 
 
 def _sampled_splitters(keys: DataFrame, ranges: list[KeyRange], overfull: list[bool], aim: float) -> set[Key]:
     """Keys that cut the overfull ranges into parts of about ``aim`` bytes.
 
-    A row is drawn with a chance proportional to its size, so the sample's expected size depends
+    A key is drawn with a chance proportional to its size, so the sample's expected size depends
     on the number of ranges aimed at, and not on the number of rows.
     """
     stride = aim / _SAMPLES_PER_RANGE
@@ -76,7 +76,6 @@ def _sampled_splitters(keys: DataFrame, ranges: list[KeyRange], overfull: list[b
         keys.where(draw * stride < F.col("size"))
         .select(_range_number(F.col("key"), _splitters(ranges)).alias("range"), "key", "size")
         .where(F.get(constant_array(overfull, "boolean"), F.col("range")))
-        .distinct()
     )
     splitters = set()
     for _, drawn in groupby(sorted(sample.collect()), key=lambda row: row["range"]):
@@ -91,9 +90,10 @@ def _sampled_splitters(keys: DataFrame, ranges: list[KeyRange], overfull: list[b
 
 
 def find_ranges(keys: DataFrame, count: int) -> list[KeyRange]:
-    """Cut rows of ``key`` and ``size`` into ranges that hold at most ``1 / count`` of all bytes, or a single key.
+    """Cut the keys into ranges that hold at most ``1 / count`` of all bytes, or a single key.
 
-    Samples propose the splitters and exact sums check them. Ranges found overfull are sampled again.
+    ``keys`` has each ``key`` once, with its ``rows`` and their ``size``. Samples propose the splitters
+    and exact sums check them. Ranges found overfull are sampled again.
     """
     ranges = _measured(keys, [])
     capacity = sum(each.size for each in ranges) / count
@@ -140,7 +140,8 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     major = F.lpad(F.hex(F.xxhash64(text_or_empty())), 16, "0") if key is None else key.cast("string")
     full_key = record(major=F.coalesce(major, F.lit("")), minor=F.xxhash64("doc_id", text_or_empty()))
     with scratch_scope(docs.sparkSession):
-        keys = materialize(docs.select(full_key.alias("key"), text_size().alias("size")))
+        by_key = docs.select(full_key.alias("key"), text_size().alias("size")).groupBy("key")
+        keys = materialize(by_key.agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
         ranges = find_ranges(keys, max(math.ceil(shards / tolerance), tasks))
 
     rows_before = [0, *accumulate(each.rows for each in ranges)]
@@ -151,7 +152,7 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     sort_key, number, task, position = (spare_name(docs, stem) for stem in ("key", "range", "task", "position"))
     in_range = F.row_number().over(Window.partitionBy(task, number).orderBy(sort_key)) - 1
     return (
-        docs.withColumn(sort_key, full_key)
+        with_fields(docs, F.struct(full_key.alias(sort_key)))
         .withColumn(number, _range_number(F.col(sort_key), _splitters(ranges)))
         .withColumn(task, F.get(constant_array(task_of_range, "int"), F.col(number)))
         .repartitionById(tasks, task)
