@@ -127,7 +127,8 @@ def _block_schedule(units: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
     in_blocks = units.join(plans, "source").withColumn("block", F.pmod("draw", "blocks"))
     blocks = in_blocks.groupBy("source", "block", "size", "quota").agg(F.sum("tokens").alias("tokens"))
     last_epoch = F.expr("(quota - 1) DIV size").cast("int")
-    permuted = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block")
+    keyed_order = F.xxhash64(F.lit(seed), "source", "epoch", "block")
+    permuted = Window.partitionBy("source", "epoch").orderBy(keyed_order, "block")
     readings = materialize(
         blocks.where(F.col("quota") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
@@ -149,10 +150,9 @@ def _block_schedule(units: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
         .groupBy(*crossing.columns)
         .agg(F.max("draw").alias("last_draw"))
     )
-    return stack(readings.where(is_whole), cut).select(
+    return stack(readings.where(is_whole), cut).join(plans.drop("quota"), "source").select(
         F.struct("source", "block").alias("block"),
-        "epoch",
-        "last_draw",
+        *("blocks", "weight", "exponent", "epoch", "last_draw"),
         (F.col("spent") / F.col("quota")).alias("begins"),
         (F.col("length") / F.col("quota")).alias("lasts"),
     )
@@ -174,21 +174,20 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
     """
     size = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     draw = _draw(target.seed)
-    units = materialize(docs.select(_source_key().alias("source"), draw.alias("draw"), size.alias("tokens")))
-    plans = _source_plans(units, target)
-    schedule = materialize_outcome(docs.sparkSession, lambda: _block_schedule(units, plans, target.seed))
 
+    def derive() -> DataFrame:
+        units = materialize(docs.select(_source_key().alias("source"), draw.alias("draw"), size.alias("tokens")))
+        return _block_schedule(units, _source_plans(units, target), target.seed)
+
+    schedule = materialize_outcome(docs.sparkSession, derive)
     names = [spare_name(docs, stem) for stem in ("plan", "reading")]
     plan, reading = map(F.col, names)
+    planned = attach(docs, _source_key(), schedule.select("block.source", "blocks").distinct(), names[0], "inner")
     block = record(source=_source_key(), block=F.pmod(draw, plan["blocks"]))
-    scheduled = attach(attach(docs, _source_key(), plans, names[0], "inner"), block, schedule, names[1], "inner")
+    scheduled = attach(planned, block, schedule, names[1], "inner")
     place_in_block = F.shiftrightunsigned(F.xxhash64(draw, reading["epoch"]), 11) / 2.0**53
-    added = {
-        "epoch": reading["epoch"],
-        "weight": plan["weight"],
-        "exponent": plan["exponent"],
-        "progress": reading["begins"] + reading["lasts"] * place_in_block,
-    }
+    added = {name: reading[name] for name in ("epoch", "weight", "exponent")}
+    added["progress"] = reading["begins"] + reading["lasts"] * place_in_block
     is_included = reading["last_draw"].isNull() | (draw <= reading["last_draw"])
     return scheduled.where(is_included).withColumns(added).drop(*names)
 

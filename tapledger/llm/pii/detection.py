@@ -72,7 +72,7 @@ def _gender(word: Column, lists: Mapping[str, list[str]]) -> Column:
 
 
 def names_in(mention: Column) -> Column:
-    """The ``kind``, lower-case ``value`` and ``gender`` of each name in a match of :data:`ENTITY`, if it is a person."""
+    """The ``kind``, lower-case ``value`` and ``gender`` of each person's name in a match of :data:`ENTITY`."""
 
     def described(names: Column) -> Column:
         title = F.regexp_extract(mention, r"^\p{L}+", 0)
@@ -89,7 +89,7 @@ def names_in(mention: Column) -> Column:
 
 
 def parsed(mention: Column) -> Column:
-    """A mention's ``kind``, its ``cue``, the ``written`` rest, and the ``value`` that all spellings of the entity share.
+    """A mention's ``kind``, its ``cue``, the ``written`` rest, and the ``value`` that all its spellings share.
 
     A word that is in none of the forms has no kind: only its document can tell whether it is a name.
     """

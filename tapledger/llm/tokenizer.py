@@ -38,9 +38,9 @@ def prove_whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     Being in the vocabulary is not enough, since earlier merges can lead away from an entry. So
     the library's merges are run once on every entry.
     """
-    model = tokenizer.model
+    model, ids = tokenizer.model, tokenizer.get_vocab(with_added_tokens=False)
     suffix = model.end_of_word_suffix or ""
-    entries = {entry.removesuffix(suffix): id_ for entry, id_ in tokenizer.get_vocab(False).items() if entry.endswith(suffix)}
+    entries = {entry.removesuffix(suffix): id_ for entry, id_ in ids.items() if entry.endswith(suffix)}
     return {entry: id_ for entry, id_ in entries.items() if [token.id for token in model.tokenize(entry)] == [id_]}
 
 
@@ -69,8 +69,9 @@ class Vocabulary:
             raise BadArgument("not a tokenizer.json file with a plain BPE model")
         ids = model["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32).reshape(-1, 3)
-        vocabulary = cls(definition, prove_whole_tokens(Tokenizer.from_str(definition)), merges, special_strings_are_text)
+        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32)
+        whole_tokens = prove_whole_tokens(Tokenizer.from_str(definition))
+        vocabulary = cls(definition, whole_tokens, merges.reshape(-1, 3), special_strings_are_text)
         if not vocabulary.encoder.agrees_with_library():
             raise BadArgument("its tokens depend on neighbouring words")
         return vocabulary
@@ -176,7 +177,7 @@ class Encoder:
         return words, pc.binary_join_element_wise(prefixes, bare, pa.scalar(b"", pa.large_binary()))
 
     def _find_spelling(self, character: str) -> str:
-        """What a plain letter becomes in a pre-token, whatever letters stand beside it; nothing for other characters."""
+        """What a plain letter becomes in a pre-token, whatever letters stand beside it; else nothing."""
         is_letter = unicodedata.category(character) in ("Lu", "Ll", "Lo") and ord(character) not in _HANGUL_JAMO
         if not is_letter or not unicodedata.is_normalized("NFKC", character):
             return ""

@@ -110,7 +110,8 @@ class _ArchiveWriter:
         for serial, page in enumerate(pages):
             if record_type == RESPONSE:
                 page |= {"payload_bytes": len(page["payload"]), "payload_digest": payload_digest(page["payload"])}
-            yield page | {"record_type": record_type, "record_id": self.record_id(record_type, task, serial, page["content"])}
+            record_id = self.record_id(record_type, task, serial, page["content"])
+            yield page | {"record_type": record_type, "record_id": record_id}
 
     def write(self, pages: Iterable[dict], record_type: str) -> Iterator[dict]:
         task = TaskContext.get().partitionId()
@@ -247,6 +248,7 @@ def read_records(selection: DataFrame, folder: str, plan: ReadPlan = ReadPlan())
     folder_uri = FileSystem(spark, folder).qualified(folder)
     places = selection.select("file", "offset", "length", "payload_digest")
     splits = spread(places.withColumn("split", F.floor(F.col("offset") / plan.split_bytes)), "file", "split")
-    records = _per_task(splits.sortWithinPartitions("file", "offset"), lambda rows: _fetch(rows, folder_uri, plan), _RECORDS)
+    in_order = splits.sortWithinPartitions("file", "offset")
+    records = _per_task(in_order, lambda rows: _fetch(rows, folder_uri, plan), _RECORDS)
     id_type = selection.schema["page_id"].dataType
     return records.withColumns({name: F.col(name).cast(id_type) for name in ("page_id", "refers_to")})
