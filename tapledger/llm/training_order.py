@@ -6,7 +6,6 @@ finding the order takes no sort, and each task writes one range of slots from fr
 
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
@@ -14,23 +13,22 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapledger.errors import BadArgument
 from tapledger.llm.batches import Lists, bounds_of, text_chunks
-from tapledger.llm.columns import constant_array, text_or_empty
+from tapledger.llm.columns import constant_array, record, text_or_empty, with_fields
 from tapledger.llm.feistel import FeistelPermutation
 from tapledger.llm.token_store import INDEX, MANIFEST, Manifest, shard_name
 from tapledger.llm.tokenizer import Vocabulary
 from tapledger.llm.workers import Draft, batches_of, new_output_folder, rows_of, ship_library
+from tapledger.llm.working_space import shuffles_released
 from tapledger.operators.scaling import materialize
 from tapledger.sources.files import FileSystem
 from tapledger.sources.scratch import scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @dataclass(frozen=True)
 class SequenceLayout:
@@ -96,7 +94,7 @@ def _placed_pieces(encoded: DataFrame, run_starts: list[int], manifest: Manifest
     first, stop = F.greatest(start, sequence_start), F.least(start + F.col("count"), sequence_start + length)
     tokens = F.substr("tokens", ((first - start) * width + 1).cast("int"), ((stop - first) * width).cast("int"))
     padding = np.full(-manifest.n_tokens % length, manifest.end_id, manifest.dtype).tobytes()
-    return (
+    pieces = (
         encoded.withColumn("start", start + F.get(constant_array(run_starts, "bigint"), F.col("run")))
         .withColumn("sequence", F.explode(F.expr(f"sequence(start DIV {length}, (start + count - 1) DIV {length})")))
         .select(
@@ -109,9 +107,13 @@ def _placed_pieces(encoded: DataFrame, run_starts: list[int], manifest: Manifest
         )
         # The generator keeps the cut before the call to Python, which would else hold whole documents once per piece.
         .select(F.inline(F.array(F.struct("*"))))
-        .withColumn("slot", slot_of("sequence"))
-        .withColumn("shard", F.expr(f"slot DIV {manifest.sequences_per_shard}").cast("int"))
-        .withColumn("byte_offset", (F.col("slot") % manifest.sequences_per_shard * length + F.col("position")) * width)
+    )
+    slot, per_shard = F.col("slot"), manifest.sequences_per_shard
+    return with_fields(pieces, record(slot=slot_of("sequence"))).withColumns(
+        {
+            "shard": F.expr(f"slot DIV {per_shard}").cast("int"),
+            "byte_offset": (slot % per_shard * length + F.col("position")) * width,
+        }
     )
 
 
@@ -135,17 +137,6 @@ def _written(pieces: DataFrame, shards: range, folder: str, manifest: Manifest)
     return in_order.mapInArrow(lambda rows: batches_of(write_shards(rows_of(rows)), to_arrow_schema(schema)), schema)
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, have Spark drop a query's shuffle files when the query ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def write_training_order(
     docs: DataFrame, folder: str, tokenizer_path: str, shuffle_key: str, layout: SequenceLayout = SequenceLayout()
 ) -> DataFrame:
@@ -185,7 +176,7 @@ def write_training_order(
             tokenizer_sha256=vocabulary.sha256,
         )
         pieces = _placed_pieces(encoded, run_starts, manifest)
-        with _shuffles_released(spark):
+        with shuffles_released(spark):
             for first, stop in pairwise(manifest.n_shards * wave // layout.waves for wave in range(layout.waves + 1)):
                 index = _written(pieces, range(first, stop), folder_uri, manifest)
                 index.write.parquet(f"{folder}/{INDEX}", mode="append")
