@@ -7,13 +7,13 @@ bounds their overlap. The upper corners of two boxes bound it in the same way fo
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 
-from tapledger.llm.batches import bounds_of, positions_in, sums_between
+from tapledger.llm.batches import Lists, bounds_of, positions_in, sums_between
 from tapledger.llm.shingles import Similarity
 
 _LEAF_POINTS = 32
@@ -23,64 +23,50 @@ _SHINGLES_PER_GROUP = 16
 _MIN_GROUPS, _MAX_GROUPS = 32, 8192
 
 
-@dataclass(frozen=True)
-class Sets:
-    """Sets of 64-bit numbers, of which set i is ``values[bounds[i]:bounds[i + 1]]``."""
-
-    values: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, sets: Sequence[np.ndarray]) -> Sets:
-        return cls(np.concatenate(sets), bounds_of([len(each) for each in sets]))
-
-    @property
-    def sizes(self) -> np.ndarray:
-        return np.diff(self.bounds)
-
-    @property
-    def owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.bounds) - 1), self.sizes)
-
-    def count_vectors(self) -> np.ndarray:
-        """One point per set."""
-        n_sets = len(self.bounds) - 1
-        n_groups = int(np.clip(self.sizes.max() // _SHINGLES_PER_GROUP, _MIN_GROUPS, _MAX_GROUPS))
-        cells = self.owners * n_groups + (self.values >> 32) % n_groups
-        return np.bincount(cells, minlength=n_sets * n_groups).astype(np.int32).reshape(n_sets, n_groups)
-
-    def overlaps(self, pairs: np.ndarray) -> np.ndarray:
-        """The exact size of the intersection for each pair of set numbers.
-
-        Near copies share almost everything, so each set is first restated by how it differs from
-        the majority. That leaves the difference between any two sets as it is, and makes them tiny.
-        """
-        n_sets, sizes = len(self.bounds) - 1, self.sizes
-        _, codes, holders = np.unique(self.values, return_inverse=True, return_counts=True)
-        is_common = 2 * holders > n_sets
-        owners, in_majority = self.owners, is_common[codes]
-        is_lacking = np.ones((n_sets, np.count_nonzero(is_common)), bool)
-        is_lacking[owners[in_majority], (np.cumsum(is_common) - 1)[codes[in_majority]]] = False
-        lacking_owners, lacking = np.nonzero(is_lacking)
-
-        owners = np.concatenate([owners[~in_majority], lacking_owners])
-        codes = np.concatenate([codes[~in_majority], np.flatnonzero(is_common)[lacking]])
-        restated = Sets(codes[np.argsort(owners, kind="stable")], bounds_of(np.bincount(owners, minlength=n_sets)))
-        differences = restated.sizes[pairs].sum(axis=1) - 2 * restated._overlaps_of_codes(pairs, len(holders))
-        return (sizes[pairs].sum(axis=1) - differences) // 2
-
-    def _overlaps_of_codes(self, pairs: np.ndarray, n_codes: int) -> np.ndarray:
-        """:meth:`overlaps` for values below ``n_codes``: each first set is marked once, for all its partners."""
-        sizes, order = self.sizes, np.argsort(pairs[:, 0], kind="stable")
-        overlaps, is_marked = np.zeros(len(pairs), np.int64), np.zeros(n_codes, bool)
-        for first, (start, stop) in enumerate(pairwise(bounds_of(np.bincount(pairs[:, 0])))):
-            if start < stop and sizes[first]:
-                own, partners = self.values[self.bounds[first] : self.bounds[first + 1]], pairs[order[start:stop], 1]
-                is_marked[own] = True
-                hits = is_marked[self.values[positions_in(self.bounds[partners], sizes[partners])]]
-                overlaps[order[start:stop]] = sums_between(hits, bounds_of(sizes[partners]))
-                is_marked[own] = False
-        return overlaps
+def count_vectors(sets: Lists) -> np.ndarray:
+    """One point for each set of 64-bit hashes."""
+    n_groups = int(np.clip(sets.sizes.max() // _SHINGLES_PER_GROUP, _MIN_GROUPS, _MAX_GROUPS))
+    cells = sets.owners * n_groups + (sets.values >> 32) % n_groups
+    return np.bincount(cells, minlength=len(sets) * n_groups).astype(np.int32).reshape(len(sets), n_groups)
+
+
+def _relative_to_majority(sets: Lists) -> Lists:
+    """Each set as what it has that most do not, and what it lacks that most have, in numbers counted from 0."""
+    _, codes, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
+    is_common = 2 * holders > len(sets)
+    owners, in_majority = sets.owners, is_common[codes]
+    is_lacking = np.ones((len(sets), np.count_nonzero(is_common)), bool)
+    is_lacking[owners[in_majority], (np.cumsum(is_common) - 1)[codes[in_majority]]] = False
+    lacking_owners, lacking = np.nonzero(is_lacking)
+
+    owners = np.concatenate([owners[~in_majority], lacking_owners])
+    codes = np.concatenate([codes[~in_majority], np.flatnonzero(is_common)[lacking]])
+    return Lists(codes[np.argsort(owners, kind="stable")], bounds_of(np.bincount(owners, minlength=len(sets))))
+
+
+def _shared_codes(sets: Lists, pairs: np.ndarray) -> np.ndarray:
+    """Intersection sizes for sets of small numbers. Each first set is marked once, for all its partners."""
+    order = np.argsort(pairs[:, 0], kind="stable")
+    shared, is_marked = np.zeros(len(pairs), np.int64), np.zeros(sets.values.max(initial=0) + 1, bool)
+    for first, (start, stop) in enumerate(pairwise(bounds_of(np.bincount(pairs[:, 0])))):
+        if start < stop and sets.sizes[first]:
+            own, partners = sets.values[sets.bounds[first] : sets.bounds[first + 1]], pairs[order[start:stop], 1]
+            is_marked[own] = True
+            hits = is_marked[sets.values[positions_in(sets.bounds[partners], sets.sizes[partners])]]
+            shared[order[start:stop]] = sums_between(hits, bounds_of(sets.sizes[partners]))
+            is_marked[own] = False
+    return shared
+
+
+def overlaps(sets: Lists, pairs: np.ndarray) -> np.ndarray:
+    """The exact size of the intersection for each pair of set numbers.
+
+    Near copies share almost everything, so each set is first restated by how it differs from the
+    majority. That leaves the difference between any two sets as it is, and makes them tiny.
+    """
+    restated = _relative_to_majority(sets)
+    differences = restated.sizes[pairs].sum(axis=1) - 2 * _shared_codes(restated, pairs)
+    return (sets.sizes[pairs].sum(axis=1) - differences) // 2
 
 
 @dataclass(frozen=True)

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.errors import BadArgument
-from tapledger.llm.batches import bounds_of
+from tapledger.llm.batches import Lists, bounds_of
 from tapledger.llm.columns import attach, row_key, spare_name, text_or_empty
-from tapledger.llm.count_tree import Box, Sets, candidate_pairs, component_roots
+from tapledger.llm.count_tree import Box, candidate_pairs, component_roots, count_vectors, overlaps
 from tapledger.llm.shingles import Similarity, meeting_keys, shingle_sets
 from tapledger.llm.workers import ship_library
+from tapledger.llm.working_space import shuffles_released
 from tapledger.operators.graphs import connected_components
-from tapledger.operators.ranking import first_per_key, numbered
+from tapledger.operators.ranking import first_per_key, numbered_across_tasks
 from tapledger.operators.scaling import lookup, materialize, materialize_outcome, spread, stack
 
 PAGE_SETS = 1024
@@ -38,7 +39,7 @@ def _hash_lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: its ``node`` (a 128-bit digest of its set, null if that is empty), ``n_shingles`` and meeting ``keys``."""
+    """Per row: its ``node`` (its set's digest, null if that is empty), ``n_shingles`` and meeting ``keys``."""
 
     @F.arrow_udf("struct<node: binary, n_shingles: long, keys: array<long>>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -77,8 +78,8 @@ def _members(docs: DataFrame, nodes: DataFrame, cells: DataFrame, width: int) ->
     wanted = nodes.join(cells, F.xxhash64("node") == F.col("tag")).select("row_key", "node", "copies", "cells")
     texts = docs.select(row_key().alias("row_key"), text_or_empty().alias("text")).join(lookup(wanted), "row_key")
     once = first_per_key(texts, ["node"], ["row_key"])
-    members = once.select("node", "copies", "cells", F.col("cells")[0].alias("home"), shingles("text").alias("shingles"))
-    return members.withColumn("size", F.size("shingles").cast("long"))
+    members = once.select("node", "copies", "cells", shingles("text").alias("shingles"))
+    return members.withColumns({"home": F.col("cells")[0], "size": F.size("shingles").cast("long")})
 
 
 def _cliques(members: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
@@ -132,7 +133,7 @@ def _seats(members: DataFrame, cliques: DataFrame, page_sets: int) -> DataFrame:
     )
     capacity = F.least(F.lit(page_sets), F.ceil(_PAGE_SHINGLES / F.pow(F.lit(2), "scale")))
     page = F.struct("cell", "scale", F.floor((F.col("seat") - 1) / capacity).alias("number"))
-    return numbered(seats, ["cell", "scale"], ["clan", "size", "node"], "seat").withColumn("page", page)
+    return numbered_across_tasks(seats, ["cell", "scale"], ["clan", "size", "node"], "seat").withColumn("page", page)
 
 
 def _tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
@@ -158,27 +159,22 @@ def _tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _sets_of(column: pa.ChunkedArray) -> Sets:
-    lists = column.combine_chunks()
-    return Sets(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
-
-
 def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """For each node of a tile that links with any: one ``neighbour`` of its component, and its linked documents."""
-    sets, settled, sides = _sets_of(tile["shingles"]), _sets_of(tile["settled"]), tile["side"].to_numpy()
-    points = sets.count_vectors()
+    """For each node of a tile that links with any: its component's first node (``neighbour``), and its ``links``."""
+    tile = tile.sort_by("node")
+    sets, settled = (Lists.of_arrow(tile[name].combine_chunks()) for name in ("shingles", "settled"))
+    points, sides = count_vectors(sets), tile["side"].to_numpy()
     trees = [Box.around(points, np.flatnonzero(sides == side)) for side in np.unique(sides)]
     pairs = candidate_pairs(points, trees[0], trees[-1], similarity)
     if len(pairs) and len(settled.values):
-        pairs = pairs[settled.overlaps(pairs) == 0]
+        pairs = pairs[overlaps(settled, pairs) == 0]
     if len(pairs):
-        pairs = pairs[similarity.holds(sets.overlaps(pairs), *sets.sizes[pairs].T)]
+        pairs = pairs[similarity.holds(overlaps(sets, pairs), *sets.sizes[pairs].T)]
 
     links = np.zeros(tile.num_rows, np.int64)
     np.add.at(links, pairs.ravel(), tile["copies"].to_numpy()[pairs[:, ::-1].ravel()])
-    linked = np.flatnonzero(links)
-    neighbours = component_roots(tile.num_rows, pairs)[linked]
-    return pa.table({"node": tile["node"].take(linked), "neighbour": tile["node"].take(neighbours), "links": links[linked]})
+    neighbours = tile["node"].take(component_roots(tile.num_rows, pairs))
+    return pa.table({"node": tile["node"], "neighbour": neighbours, "links": links}).filter(links > 0)
 
 
 def _links(members: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
@@ -191,7 +187,7 @@ def _links(members: DataFrame, similarity: Similarity, page_sets: int) -> DataFr
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
-    """One narrow row per input row, with its ``n_links`` and the ``first`` row of its group (``doc_id``, ``row_key``)."""
+    """One narrow row per input row, with its ``n_links`` and the id and key of its group's ``first`` row."""
     if page_sets < 1:
         raise BadArgument("page_sets must be at least 1")
     ship_library(docs.sparkSession)
@@ -238,7 +234,8 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity(), pa
         rows = _grouped_rows(docs, similarity, page_sets)
         return rows.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
-    return materialize_outcome(docs.sparkSession, derive)
+    with shuffles_released(docs.sparkSession):
+        return materialize_outcome(docs.sparkSession, derive)
 
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity(), page_sets: int = PAGE_SETS) -> DataFrame:
@@ -255,7 +252,8 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity(), p
         return counted.where(~F.col("stays") | (F.col("count") > 1)).drop("count")
 
     # These are the rows that go, and those of which one of several stays.
-    exceptions = materialize_outcome(docs.sparkSession, derive)
+    with shuffles_released(docs.sparkSession):
+        exceptions = materialize_outcome(docs.sparkSession, derive)
     name, place = spare_name(docs, "exception"), spare_name(docs, "place")
     plain = attach(docs, row_key(), exceptions, name, "anti")
     repeated = attach(docs, row_key(), exceptions.where("stays"), name, "semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -14,6 +15,9 @@ import xxhash
 from tapledger.errors import BadArgument
 from tapledger.llm.batches import Pieces, scrambled, text_chunks
 
+# More groups let more of the emptiest ones be left out, but make all of them smaller.
+_GROUPS_PER_DIFFERENCE = 1.125
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -30,9 +34,13 @@ class Similarity:
         """Whether sets of these sizes and this overlap link; for numbers, arrays and columns alike."""
         return 100 * overlap >= self.percent * (first_size + second_size - overlap)
 
-    def most_differences(self, size: int) -> int:
-        """In how many shingles a set of this size can differ from one that it links with."""
-        return size * (100 - self.percent) // self.percent
+    def largest_partner(self, size: int) -> int:
+        """The size of the largest set that one of this size can link with."""
+        return size * 100 // self.percent
+
+    def most_differences(self, size: int, partner_size: int) -> int:
+        """In how many shingles two linked sets of at most these sizes can differ."""
+        return (size + partner_size) * (100 - self.percent) // (100 + self.percent)
 
 
 def _chained(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -77,12 +85,13 @@ def meeting_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
     empty ones that unrelated sets would share. The number of groups depends on the size class of
     the larger set, so a set has keys for each class in which a larger partner could lie.
     """
-    differences = similarity.most_differences(len(shingles))
-    if not differences:
-        return shingles[:0]
-    keys = []
-    for limit in _class_limits(len(shingles), len(shingles) + differences):
-        n_groups = similarity.most_differences(limit) + 1
+    size, largest_partner = len(shingles), similarity.largest_partner(len(shingles))
+    keys = [shingles[:0]]
+    for limit in _class_limits(size, largest_partner):
+        differences = similarity.most_differences(size, min(limit, largest_partner))
+        if not differences:
+            continue
+        n_groups = math.ceil(_GROUPS_PER_DIFFERENCE * (similarity.most_differences(limit, limit) + 1))
         groups = (shingles % np.uint64(n_groups)).astype(np.intp)
         checksums = scrambled(np.arange(n_groups, dtype=np.uint64) + np.uint64(limit << 32))
         np.add.at(checksums, groups, shingles)
