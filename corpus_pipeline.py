@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.llm import decontamination, jaccard, mixing, quality, training_order
-from tapledger.llm.queries import NEAR_COPIES, SHUFFLE_KEY, TRAINING_TOKENIZER, table
+from tapledger.llm.queries import SHUFFLE_KEY, TRAINING_TOKENIZER, table
+from tapledger.llm.shingles import Similarity
 from tapledger.llm.tokenizer import tokenizer_file
 from tapledger.operators.scaling import materialize
 from tapledger.sources.scratch import scratch_folder
@@ -29,7 +30,7 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
-    return jaccard.keep_one_per_group(docs, NEAR_COPIES)
+    return jaccard.keep_one_per_group(docs, Similarity(width=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the shards to the folder in ``spark.tapledger.tokenShardFolder``, else to scratch, and return their index."""
+    """Write the shards to ``spark.tapledger.tokenShardFolder``, or else to scratch, and return their index."""
     folder = spark.conf.get(OUTPUT_SETTING, None) or scratch_folder(spark)
     return training_order.write_training_order(docs, folder, tokenizer_file(TRAINING_TOKENIZER), SHUFFLE_KEY)
 
