@@ -3,10 +3,10 @@
 Similarity is the Jaccard index of two names' sets of adjacent character pairs, and only spellings
 of the same size are compared. Names meet only where they share a *signature*:
 
-* A match must share one of the new name's rarest pairs (prefix filtering). Looking those up is
-  exact, and cheap for a name whose rarest pairs are really rare.
-* A name made of common pairs has many look-alikes. MinHash bands find a close one without meeting
-  the rest. If it is close enough, that settles the name; if not, the exact lookup only has to beat it.
+1. MinHash bands find a close look-alike without meeting the rest. If it is so close that a better
+   one would almost surely have been found too, that settles the name.
+2. Any better match for the other names must share one of their rarest pairs (prefix filtering).
+   Looking those up is exact, and the fewer are needed, the closer the match that is to be beaten.
 
 Most names that meet are told apart by a few bit operations (the bitmap filter of Sandes, Teodoro
 and Melo, 2020). A common signature is cut into blocks, so that no task does all of its comparisons.
@@ -55,10 +55,10 @@ def _mask_word(index: int) -> Column:
 
 
 def _profiles(spellings: DataFrame) -> DataFrame:
-    """The spellings that have any pairs, with their ``pairs``, the number of those (``length``) and their mask."""
+    """The spellings that have any pairs, with their ``pairs``, their number (``length``), mask and ``bands``."""
     pairs = F.transform(character_runs(F.col("clean_nm"), 2), _pair_number)
     details = {name: _mask_word(index) for index, name in enumerate(_MASK_WORDS)}
-    details |= {"length": F.size("pairs"), "size_text": (F.col("item_sz") + 0.0).cast("string")}
+    details |= {"length": F.size("pairs"), "size_text": (F.col("item_sz") + 0.0).cast("string"), "bands": _bands()}
     named = spread(spellings.where(F.length("clean_nm") > 1), *ITEM_KEY)
     return materialize(named.withColumn("pairs", pairs).withColumns(details))
 
@@ -130,24 +130,15 @@ def _most_similar(matches: DataFrame) -> DataFrame:
     return first_per_key(matches, ITEM_KEY, [F.desc("similarity"), "match_nm"])
 
 
-def similar_spellings(keys: DataFrame, dictionary: DataFrame, exact_budget: int = 2000) -> DataFrame:
-    """For each key, the most similar reviewed spelling (``match_nm``) and its tag, if it is at least half alike.
-
-    A key that the exact lookup would bring together with more than ``exact_budget`` names tries the bands first.
-    """
+def similar_spellings(keys: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For each key, the most similar reviewed spelling (``match_nm``) and its tag, if it is at least half alike."""
     known = _profiles(reviewed(dictionary).select(*ITEM_KEY, "item"))
-    new = materialize(_with_rarities(_profiles(keys.select(*ITEM_KEY)), known))
-    new = new.withColumn("floor", F.lit(MIN_SIMILARITY))
-    exact_cost = F.reduce(_rarest()["count"], F.lit(0).cast("long"), lambda cost, count: cost + count)
-    crowded = new.where(exact_cost > exact_budget)
-    if crowded.isEmpty():
-        return _best_matches(new, _rarest()["pair"], known, F.col("pairs"))
-
-    banded = materialize(known.withColumn("bands", _bands()))
-    close = materialize(_best_matches(spread(crowded, *ITEM_KEY), _bands(), banded, F.col("bands")))
+    new = _profiles(keys.select(*ITEM_KEY)).withColumn("floor", F.lit(MIN_SIMILARITY))
+    close = materialize(_best_matches(new, F.col("bands"), known, F.col("bands")))
     unsettled = (
         new.join(close.select(*ITEM_KEY, "similarity"), ITEM_KEY, "left")
         .where(~_is_settled())
         .withColumn("floor", F.coalesce(F.col("similarity") + _NUDGE, "floor"))
     )
-    return _most_similar(stack(close, _best_matches(unsettled, _rarest()["pair"], known, F.col("pairs"))))
+    better = _best_matches(_with_rarities(unsettled, known), _rarest()["pair"], known, F.col("pairs"))
+    return _most_similar(stack(close, better))

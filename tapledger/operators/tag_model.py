@@ -1,34 +1,42 @@
 """A naive Bayes model of the reviewed dictionary, for proposing tags and for doubting machine-made ones.
 
-The model is a table of weights per feature and tag. Training is a count and scoring is a join,
-so neither depends on the model fitting in one machine. Weights are whole numbers, which makes
-their sums, and so the predictions, independent of how the rows are partitioned.
+The model has one row per feature, which holds its weights for all tags that it was seen with.
+Training is a count and scoring is a join, so neither depends on the model fitting in one machine,
+and a spelling meets one row per feature however many tags there are. Weights are whole numbers,
+which makes their sums, and so the predictions, independent of how the rows are partitioned.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.codes import ITEM_KEY
 from tapledger.functions.text import character_runs
 from tapledger.operators.dictionary import reviewed, unreviewed
-from tapledger.operators.ranking import first_per_key
-from tapledger.operators.scaling import lookup, materialize, spread
+from tapledger.operators.scaling import lookup, materialize, spread, with_costly_columns
 
 # How much each kind of feature counts. The runs of one name overlap, so each says little that is new.
 _IMPORTANCE = {"name": 0.35, "size": 2.0, "barcode": 1.0, "type": 0.5, "price": 0.5}
 
-# Every spelling has this feature. It carries the tags' frequencies, and gives a stranger a prediction too.
-_PRIOR = "prior"
-
 # The odds that a feature reflects the spelling's own tag and not the dictionary at large.
 _SIGNAL_ODDS = 20.0
 _PRICE_BANDS_PER_DOUBLING = 2
 _WEIGHT_SCALE = 1000
 _ODDS_SCALE = 1e12
 
-_SPELLING = ["bucket", "spelling"]
+# An entry packs a tag's number above a weight, so that sorting entries brings each tag's together.
+_WEIGHT_BITS = 32
+
+
+@dataclass(frozen=True)
+class TagModel:
+    """``tags`` has each tag's ``number`` and ``prior`` weight, and ``features`` each feature's packed ``entries``."""
+
+    tags: DataFrame
+    features: DataFrame
 
 
 def _features(spellings: DataFrame) -> DataFrame:
@@ -41,7 +49,6 @@ def _features(spellings: DataFrame) -> DataFrame:
     name = F.concat(F.lit("^"), F.regexp_replace("clean_nm", "[0-9]+", "0"), F.lit("$"))
     runs = F.concat(character_runs(name, 1), character_runs(name, 2), character_runs(name, 3))
     others = F.array(
-        feature(_PRIOR, F.lit(_PRIOR)),
         feature("size", F.col("item_sz")),
         feature("barcode", F.col("barcode")),
         feature("type", F.col("type_cd")),
@@ -51,47 +58,96 @@ def _features(spellings: DataFrame) -> DataFrame:
     return spellings.select("*", F.inline(features)).where(F.col("value") != "")
 
 
-def train(dictionary: DataFrame) -> DataFrame:
-    """The ``weight`` with which each feature speaks for each tag, learnt from the reviewed rows."""
-    examples = _features(spread(reviewed(dictionary), *ITEM_KEY))
-    counts = materialize(examples.groupBy("kind", "value", "item").agg(F.count("*").alias("both")))
-    is_prior = F.col("kind") == _PRIOR
-    per_tag = counts.where(is_prior).select("item", F.col("both").alias("with_tag"))
-    with_feature = F.sum("both").over(Window.partitionBy("kind", "value"))
-    totals = counts.join(lookup(per_tag), "item").withColumns(
-        {"with_feature": with_feature, "spellings": per_tag.agg(F.sum("with_tag")).scalar()}
+def _entry(number: Column, weight: Column) -> Column:
+    return F.shiftleft(number.cast("long"), _WEIGHT_BITS) + (weight * _WEIGHT_SCALE).cast("long")
+
+
+def _sum(values: Column) -> Column:
+    return F.reduce(values, F.lit(0).cast("long"), lambda total, value: total + value)
+
+
+def train(dictionary: DataFrame) -> TagModel:
+    """Learn from the reviewed rows how common each tag is, and how strongly each feature speaks for it."""
+    examples = reviewed(dictionary)
+    # Tags are products, so they are as few as the rows of the item master.
+    listed = examples.groupBy("item").count().agg(F.sort_array(F.collect_list(F.struct("item", "count"))).alias("tags"))
+    tags = materialize(
+        listed.select(_sum(F.col("tags.count")).alias("spellings"), F.posexplode("tags").alias("number", "tag"))
+        .select("number", "tag.item", F.col("tag.count").alias("with_tag"), "spellings")
+        .withColumn("prior", _entry(F.col("number"), F.log("with_tag")))
     )
-    lift = (F.col("both") / F.col("with_tag")) / (F.col("with_feature") / F.col("spellings"))
+    counts = _features(spread(examples, *ITEM_KEY)).groupBy("kind", "value", "item").agg(F.count("*").alias("both"))
+    with_feature = F.sum("both").over(Window.partitionBy("kind", "value"))
+    lift = (F.col("both") / F.col("with_tag")) / (with_feature / F.col("spellings"))
     importance = F.map_from_arrays(F.lit(list(_IMPORTANCE)), F.lit(list(_IMPORTANCE.values())))[F.col("kind")]
-    weight = F.when(is_prior, F.log("with_tag")).otherwise(importance * F.log1p(_SIGNAL_ODDS * lift))
-    return totals.select("kind", "value", "item", (weight * _WEIGHT_SCALE).cast("long").alias("weight"))
-
-
-def tag_probabilities(spellings: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``probability`` of each possible tag for each spelling, which needs its key, barcode, type and price."""
-    # Every spelling meets thousands of weights. Those are summed and compared in the task that has the spelling.
-    packed = spellings.withColumns({"bucket": F.xxhash64(*ITEM_KEY), "spelling": F.struct(*ITEM_KEY)})
-    scores = (
-        _features(spread(packed, "bucket"))
-        .select(*_SPELLING, "kind", "value")
-        .join(lookup(model), ["kind", "value"])
-        .groupBy(*_SPELLING, "item")
-        .agg(F.sum("weight").alias("score"))
+    features = (
+        counts.join(lookup(tags), "item")
+        .withColumn("entry", _entry(F.col("number"), importance * F.log1p(_SIGNAL_ODDS * lift)))
+        .groupBy("kind", "value")
+        .agg(F.collect_list("entry").alias("entries"))
     )
-    all_tags = Window.partitionBy(*_SPELLING)
-    odds = F.exp((F.col("score") - F.max("score").over(all_tags)) / _WEIGHT_SCALE) * _ODDS_SCALE
-    possible = scores.withColumn("odds", odds.cast("long")).where(F.col("odds") > 0)
-    return possible.select("spelling.*", "item", (F.col("odds") / F.sum("odds").over(all_tags)).alias("probability"))
+    return TagModel(tags.select("number", "item", "prior"), materialize(features))
+
+
+def matched_features(spellings: DataFrame, model: TagModel, *kept: str) -> DataFrame:
+    """One row per ``spelling`` and feature, with the feature's ``entries`` if the model knows it."""
+    packed = spellings.withColumns({"bucket": F.xxhash64(*ITEM_KEY), "spelling": F.struct(*ITEM_KEY, *kept)})
+    features = _features(spread(packed, "bucket")).select("bucket", "spelling", "kind", "value")
+    return features.join(lookup(model.features), ["kind", "value"], "left")
+
+
+def _in_tag_order(model: TagModel, column: str) -> Column:
+    return model.tags.agg(F.sort_array(F.collect_list(F.struct("number", column)))[column]).scalar()
+
+
+def tag_odds(spellings: DataFrame, model: TagModel, *kept: str) -> DataFrame:
+    """Each spelling's key and ``kept`` columns, with all ``tags`` and their ``odds`` in that order.
+
+    A spelling needs its key, barcode, type and price.
+    """
+    entries, ends, scores = F.col("entries"), F.col("ends"), F.col("scores")
+
+    def end_of_run(entry: Column, index: Column) -> Column:
+        following = F.shiftright(F.get(entries, index + 1), _WEIGHT_BITS)
+        return F.when(~F.shiftright(entry, _WEIGHT_BITS).eqNullSafe(following), index + 1)
+
+    def sum_of_run(end: Column, tag: Column) -> Column:
+        start = F.zeroifnull(F.get(ends, tag - 1))
+        return _sum(F.slice(entries, start + 1, end - start)) % (1 << _WEIGHT_BITS)
+
+    def odds(score: Column) -> Column:
+        return (F.exp((score - F.col("best")) / _WEIGHT_SCALE) * _ODDS_SCALE).cast("long")
+
+    gathered = (
+        matched_features(spellings, model, *kept)
+        .groupBy("bucket", "spelling")
+        .agg(F.flatten(F.collect_list("entries")).alias("entries"))
+        .select("spelling.*", "entries")
+    )
+    # Each step is computed once per spelling, and not again for every element that the next one looks at.
+    for step in (
+        {"entries": F.sort_array(F.concat(entries, _in_tag_order(model, "prior")))},
+        {"ends": F.array_compact(F.transform(entries, end_of_run))},
+        {"scores": F.transform(ends, sum_of_run)},
+        {"best": F.array_max(scores)},
+        {"odds": F.transform(scores, odds)},
+    ):
+        gathered = with_costly_columns(gathered, step)
+    return gathered.select(*ITEM_KEY, *kept, _in_tag_order(model, "item").alias("tags"), "odds")
+
+
+def _probability(place: Column) -> Column:
+    return F.try_divide(F.get("odds", place.cast("int") - 1), _sum(F.col("odds")))
 
 
-def predict_tags(spellings: DataFrame, model: DataFrame) -> DataFrame:
+def predict_tags(spellings: DataFrame, model: TagModel) -> DataFrame:
     """Each spelling's likeliest tag (``item``) and its ``confidence``; both are null if the model is empty."""
-    best = first_per_key(tag_probabilities(spellings, model), ITEM_KEY, [F.desc("probability"), "item"])
-    return spellings.select(*ITEM_KEY).join(best.withColumnRenamed("probability", "confidence"), ITEM_KEY, "left")
+    place = F.array_position("odds", F.array_max("odds"))
+    likeliest = F.get("tags", place.cast("int") - 1).alias("item")
+    return tag_odds(spellings, model).select(*ITEM_KEY, likeliest, _probability(place).alias("confidence"))
 
 
-def doubt_tags(dictionary: DataFrame, model: DataFrame) -> DataFrame:
+def doubt_tags(dictionary: DataFrame, model: TagModel) -> DataFrame:
     """For each unreviewed dictionary row, the probability (``doubt``) that its tag is wrong."""
-    machine_made = unreviewed(dictionary)
-    rated = machine_made.join(tag_probabilities(machine_made, model), [*ITEM_KEY, "item"], "left")
-    return rated.select(*ITEM_KEY, "item", (1.0 - F.zeroifnull("probability")).alias("doubt"))
+    doubt = 1.0 - F.zeroifnull(_probability(F.array_position("tags", F.col("item"))))
+    return tag_odds(unreviewed(dictionary), model, "item").select(*ITEM_KEY, "item", doubt.alias("doubt"))

@@ -48,13 +48,20 @@ def test_every_spelling_gets_a_prediction_that_does_not_depend_on_partitioning(s
     assert [row[1:] for row in predict([])] == [(None, None)] * len(new)
 
 
+def test_a_spelling_meets_one_row_per_feature_however_many_tags_there_are(spark):
+    def joined_rows(tags):
+        known = frame(spark, "item_dictionary", [spelling(f"LAGER{number}", f"tag {number}") for number in range(tags)])
+        return tag_model.matched_features(frame(spark, "item_dictionary", [spelling("LAGER")]), tag_model.train(known))
+
+    assert joined_rows(2).count() == joined_rows(200).count() < 25
+
+
 def similarity(a, b):
     left, right = (set(zip(name, name[1:])) for name in (a, b))
     return len(left & right) / len(left | right) if left | right else 0
 
 
-@pytest.mark.parametrize(("exact_budget", "least_recall"), [(10**6, 1.0), (0, 0.95)])
-def test_similar_spellings_against_all_pairs(spark, exact_budget, least_recall):
+def test_similar_spellings_against_all_pairs(spark):
     random = Random(1)
     stems = ["".join(random.choices("가나다라마바사AB😀", k=12)) for _ in range(12)]
 
@@ -63,16 +70,19 @@ def test_similar_spellings_against_all_pairs(spark, exact_budget, least_recall):
         return {(name, random.choice([360.0, 500.0])) for name in (*variants, "", "가", "aaaa", "aa")}
 
     known = names(300)
-    new = names(120) - known
+    distant = {(name[:-4] + "".join(random.choices("다라xyz", k=4)), size) for name, size in sorted(names(120))}
+    new = (names(120) | distant) - known
     best = {key: max(similarity(key[0], name) for name, size in known if size == key[1]) for key in new}
     rows = [spelling(name, item_sz=size) for name, size in sorted(known)]
     keys = frame(spark, "clean_nm string, item_sz double", sorted(new))
-    found = spellings.similar_spellings(keys, frame(spark, "item_dictionary", rows), exact_budget).collect()
+    found = spellings.similar_spellings(keys, frame(spark, "item_dictionary", rows)).collect()
 
     assert sorted((row.clean_nm, row.item_sz) for row in found) == sorted(key for key in new if best[key] >= 0.5)
     assert all(0.5 <= row.similarity == similarity(row.clean_nm, row.match_nm) for row in found)
     assert all((row.match_nm, row.item_sz) in known for row in found)
-    assert mean(row.similarity == best[row.clean_nm, row.item_sz] for row in found) >= least_recall
+    assert mean(row.similarity == best[row.clean_nm, row.item_sz] for row in found) >= 0.95
+    marginal = [row for row in found if best[row.clean_nm, row.item_sz] < 0.6]
+    assert len(marginal) > 20 and all(row.similarity == best[row.clean_nm, row.item_sz] for row in marginal)
 
 
 def test_reach_estimates_are_close_to_the_exact_counts(spark, data_root):
