@@ -36,7 +36,7 @@ class FolderTable:
         self._dataset = dataset
 
     def has(self, period: str) -> bool:
-        return (period,) in self._dataset.finished()
+        return self._dataset.has((period,))
 
     def load(self, rows: DataFrame, period: str) -> None:
         self._dataset.write(rows, (period,), replace=True)

@@ -11,9 +11,10 @@ replacing a slice never touches the files being read.
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tapledger.errors import AlreadyFinished, MissingInput
 from tapledger.functions.text import quoted
-from tapledger.sources.files import FileSystem, side_by_side
+from tapledger.sources.files import FileSystem, any_of, side_by_side
 from tapledger.sources.formats import PARQUET, FileFormat
 
 Slice = tuple[str, ...]
@@ -38,6 +39,11 @@ def _version_number(folder: str) -> int:
     return int(folder.rpartition("=")[2].partition("-")[0])
 
 
+def published_versions(files: FileSystem, pattern: str) -> list[str]:
+    """The version folders that match a pattern and have their marker. Those of one slice come oldest first."""
+    return [marker.rpartition("/")[0] for marker in files.glob(f"{pattern}/{_MARKER}")]
+
+
 @dataclass(frozen=True)
 class _Layout:
     """What a reader must know about a version. The marker holds it, so that empty slices are readable too."""
@@ -45,8 +51,8 @@ class _Layout:
     schema: StructType
     partition_by: Sequence[str]
 
-    def to_json(self) -> str:
-        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": list(self.partition_by)})
+    def to_json(self, stamp: str | None) -> str:
+        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": list(self.partition_by), "stamp": stamp})
 
     @classmethod
     def from_json(cls, text: str) -> _Layout:
@@ -64,16 +70,27 @@ class Dataset:
         self.file_format = file_format
         self._files = FileSystem(spark, path)
 
-    def finished(self) -> dict[Slice, str]:
-        """The published slices, each with the folder of its newest version."""
-        pattern = "/".join([self.path, *(f"{key}=*" for key in self.keys), "version=*", _MARKER])
-        versions = (marker.rpartition("/")[0] for marker in self._files.glob(pattern))
+    def finished(self, among: Iterable[Slice] | None = None) -> dict[Slice, str]:
+        """The published slices, of all or only ``among`` some, each with the folder of its newest version."""
+        if among is None or not self.keys:
+            slices = "/".join([*(f"{key}=*" for key in self.keys), "version=*"])
+        else:
+            slices = any_of(f"{self._slice_folder(each)}/version=*" for each in among)
+        versions = published_versions(self._files, f"{self.path}/{slices}")
         return {_folder_values(folder.split("/")[-1 - len(self.keys) : -1]): folder for folder in versions}
 
+    def has(self, each: Slice) -> bool:
+        return bool(self.finished([each]))
+
+    def stamps(self, among: Iterable[Slice]) -> dict[Slice, str | None]:
+        """For those of the slices that are published, the stamp that their draft carried."""
+        markers = {each: self._files.read_text(f"{folder}/{_MARKER}") for each, folder in self.finished(among).items()}
+        return {each: json.loads(marker).get("stamp") for each, marker in markers.items()}
+
     def read(self, slices: Iterable[Slice] | None = None) -> DataFrame:
-        """The rows of the given slices, or of all. No file of any other slice is listed or opened."""
-        finished = self.finished()
-        wanted = sorted(finished if slices is None else slices)
+        """The rows of the given slices, or of all. No other slice is listed or opened."""
+        wanted = sorted(self.finished() if slices is None else slices)
+        finished = self.finished(wanted)
         missing = [each for each in wanted if each not in finished]
         if missing or not wanted:
             raise MissingInput(f"{self.path} has nothing published" + (f" for {missing}" if missing else ""))
@@ -89,6 +106,8 @@ class Dataset:
         partition_by: Sequence[str] = (),
         order_by: Sequence[Column | str] = (),
         columns: Sequence[Column | str] = (),
+        expected_parts: Sequence[str] = (),
+        stamps: Mapping[Slice, str] | None = None,
     ) -> Draft:
         """Write rows for later publishing, in one pass however many slices they fill.
 
@@ -96,6 +115,8 @@ class Dataset:
         written in place; routed ones are written aside and moved when published. ``expected`` slices
         are published even if no row goes to them. With ``order_by``, a slice's files hold its rows in
         order when taken by name. ``columns`` picks what is written, after routing and ordering.
+        ``expected_parts`` are values of the one ``partition_by`` column that get a file even without rows.
+        ``stamps`` are kept with the slices, to say what each was made from.
         """
         routes = {f"slice_{key}": to for key, to in zip(self.keys, into, strict=True) if isinstance(to, Column)}
         routed = rows.withColumns(routes)
@@ -105,30 +126,36 @@ class Dataset:
             routed = routed.select(*columns, *routes)
         layout = _Layout(routed.drop(*routes).schema, partition_by)
         writer = self.file_format.writer(routed).partitionBy(*routes, *partition_by)
-        if not routes:
-            folder = self._new_version(tuple(into), self.finished())
+        if routes:
+            folder = f"{self.path}/_drafts/{uuid.uuid4().hex}"
             writer.save(folder)
-            return Draft(self, folder, layout, {tuple(into): folder})
+            slices = {each: f"{folder}/empty-{index}" for index, each in enumerate(expected)}
+            for written in self._files.glob("/".join([folder, *(f"{route}=*" for route in routes)])):
+                found = iter(_folder_values(written.rsplit("/", len(routes))[1:]))
+                slices[tuple(next(found) if isinstance(to, Column) else to for to in into)] = written
+        else:
+            folder = self._new_version(tuple(into), self.finished([tuple(into)]))
+            writer.save(folder)
+            slices = {tuple(into): folder}
+
+        def fill_in(part: str) -> None:
+            if not self._files.exists(part):
+                self.file_format.writer(routed.drop(*routes, *partition_by).limit(0)).save(part)
 
-        folder = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        writer.save(folder)
-        slices = {each: f"{folder}/empty-{index}" for index, each in enumerate(expected)}
-        for written in self._files.glob("/".join([folder, *(f"{route}=*" for route in routes)])):
-            found = iter(_folder_values(written.rsplit("/", len(routes))[1:]))
-            slices[tuple(next(found) if isinstance(to, Column) else to for to in into)] = written
-        return Draft(self, folder, layout, slices)
+        parts = [f"{each}/{partition_by[0]}={part}" for each in slices.values() for part in expected_parts]
+        side_by_side(fill_in, parts)
+        return Draft(self, folder, layout, slices, stamps or {})
 
     def publish(self, draft: Draft, replace: bool = False) -> None:
         """Make a draft visible. Published slices are refused, unless ``replace`` lets it supersede them."""
-        finished = self.finished()
+        finished = self.finished(draft.slices)
         taken = sorted(finished.keys() & draft.slices.keys())
         if taken and not replace:
             raise AlreadyFinished(f"{self.path} already holds {taken}")
-        layout = draft.layout.to_json()
 
         def seal(each: Slice) -> None:
             version = written = draft.slices[each]
-            self._files.write_text(f"{written}/{_UNSEALED_MARKER}", layout)
+            self._files.write_text(f"{written}/{_UNSEALED_MARKER}", draft.layout.to_json(draft.stamps.get(each)))
             if written != draft.folder:
                 version = self._new_version(each, finished)
                 self._files.make_folder(version.rpartition("/")[0])
@@ -140,14 +167,16 @@ class Dataset:
 
     def write(self, rows: DataFrame, into: Slice = (), replace: bool = False) -> None:
         """Draft and publish one slice."""
-        if not replace and into in self.finished():
+        if not replace and self.has(into):
             raise AlreadyFinished(f"{self.path} already holds {into}")
         self.publish(self.draft(rows, into), replace)
 
+    def _slice_folder(self, each: Slice) -> str:
+        return "/".join(f"{key}={quote(value, safe='')}" for key, value in zip(self.keys, each))
+
     def _new_version(self, each: Slice, finished: dict[Slice, str]) -> str:
         number = _version_number(finished[each]) + 1 if each in finished else 1
-        folders = (f"{key}={quote(value, safe='')}" for key, value in zip(self.keys, each))
-        return "/".join([self.path, *folders, f"version={number:06d}-{uuid.uuid4().hex[:8]}"])
+        return posixpath.join(self.path, self._slice_folder(each), f"version={number:06d}-{uuid.uuid4().hex[:8]}")
 
     def _load(self, folders: list[str], base: str, layout: _Layout) -> DataFrame:
         reader = self.file_format.reader(self.spark).schema(layout.schema)
@@ -164,6 +193,7 @@ class Draft:
     folder: str
     layout: _Layout
     slices: dict[Slice, str]
+    stamps: Mapping[Slice, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """The drafted rows. Publishing may move the files; after it, read them from the dataset."""

@@ -19,6 +19,11 @@ def side_by_side(operation: Callable[[_T], None], subjects: Iterable[_T]) -> Non
         list(pool.map(operation, subjects))
 
 
+def any_of(names: Iterable[str]) -> str:
+    """A part of a glob pattern that matches just these paths, each of two or more names, without listing any folder."""
+    return "{" + ",".join(names) + "}"
+
+
 class FileSystem:
     """The file system that holds ``location``, configured as the session is."""
 

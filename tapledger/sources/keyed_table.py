@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapledger.sources.datasets import Dataset, Slice
+from tapledger.sources.series import last_number, serial
 
 _UPDATE_NUMBER = "update_no"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -19,6 +20,7 @@ class KeyedTable:
 
     Of a key's rows, the one with the greatest ``newest_by`` values counts, and among equals the
     one that was stored last. With a ``schema``, the table reads as empty before its first update.
+    Only the last snapshot and the updates since are ever listed, however many came before.
     """
 
     def __init__(
@@ -36,31 +38,40 @@ class KeyedTable:
         self._keys = list(keys)
         self._newest_by = [*newest_by, _UPDATE_NUMBER]
         self._snapshot_every = snapshot_every
+        self._last_seen = 0
 
     def exists(self) -> bool:
-        return bool(self._parts.finished())
+        return self._last_update() > 0
 
     def upsert(self, rows: DataFrame) -> None:
         """Apply an update, whole or not at all. Applying the last update again changes nothing."""
-        number = max((int(update) for update, _ in self._parts.finished()), default=0) + 1
+        number = self._last_update() + 1
         self._store(rows, number, _CHANGES)
-        if len(self._live_parts()) > self._snapshot_every:
+        if number % self._snapshot_every == 0:
             self._store(self.read(), number, _SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        if self._schema and not self.exists():
+        parts = self._live_parts()
+        if self._schema and not parts:
             return self._parts.spark.createDataFrame([], self._schema)
-        rows = self._parts.read(self._live_parts())
+        rows = self._parts.read(parts)
         columns = [name for name in rows.columns if name != _UPDATE_NUMBER]
         values = F.struct(*(name for name in columns if name not in self._keys))
         current = rows.groupBy(*self._keys).agg(F.max_by(values, F.struct(*self._newest_by)).alias("current"))
         return current.select(*self._keys, "current.*").select(*columns)
 
     def _store(self, rows: DataFrame, number: int, kind: str) -> None:
-        self._parts.write(rows.withColumn(_UPDATE_NUMBER, F.lit(number).cast("long")), (f"{number:010d}", kind))
+        self._parts.write(rows.withColumn(_UPDATE_NUMBER, F.lit(number).cast("long")), (serial(number), kind))
+        self._last_seen = number
+
+    def _last_update(self) -> int:
+        self._last_seen = last_number(lambda number: self._parts.has((serial(number), _CHANGES)), self._last_seen)
+        return self._last_seen
 
     def _live_parts(self) -> list[Slice]:
-        parts = sorted(self._parts.finished())
-        last_snapshot = max((index for index, (_, kind) in enumerate(parts) if kind == _SNAPSHOT), default=0)
-        return parts[last_snapshot:]
+        last = self._last_update()
+        due = range(last - last % self._snapshot_every, 0, -self._snapshot_every)
+        snapshot = next((number for number in due if self._parts.has((serial(number), _SNAPSHOT))), 0)
+        changes = [(serial(number), _CHANGES) for number in range(snapshot + 1, last + 1)]
+        return [(serial(snapshot), _SNAPSHOT), *changes] if snapshot else changes

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.operators.scaling import fits_broadcast
+from tapledger.operators.scaling import stack
 from tapledger.sources.datasets import Dataset, Slice
 from tapledger.sources.schemas import SCHEMAS
-from tapledger.sources.tables import literal_rows, months_of
+from tapledger.sources.series import last_number, serial
+from tapledger.sources.tables import literal_rows
+
+_RUNS_PER_MERGE = 8
+_DAY_GROUPS = 64
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
@@ -21,35 +29,75 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
     return once.select("line.*", "rcv_ts").withColumn("fingerprint", F.struct(*halves))
 
 
+def _index_entries(lines: DataFrame, *more: str) -> DataFrame:
+    """The columns by which the fingerprints are sorted. ``day`` stands for the issue day, however that is written."""
+    return lines.select("wr_dt", F.pmod(F.hash("iss_dt"), F.lit(_DAY_GROUPS)).alias("day"), "iss_id", *more)
+
+
+def live_runs(last: int) -> list[int]:
+    """The runs that together hold all of a month's ``last`` updates, newest first.
+
+    Every eighth run takes in the seven before it, every 64th the 63 before it, and so on.
+    """
+    runs, covered = [], 1
+    while last:
+        while last % (covered * _RUNS_PER_MERGE) == 0:
+            covered *= _RUNS_PER_MERGE
+        runs.append(last)
+        last -= covered
+    return runs
+
+
+def _within(extent: Row) -> Column:
+    is_day = (F.col("wr_dt") == extent.wr_dt) & F.col("day").isin(extent.days)
+    return is_day & F.col("iss_id").between(extent.first_id, extent.last_id)
+
+
 class InvoiceIntake:
     """Invoice lines by feed, month and batch.
 
-    A line may be sent again any time later, so the stored lines themselves are the memory of what
-    was seen: a batch is compared with the fingerprints of the months that it touches, and a small
-    one only with those of its own invoices.
+    A line may be sent again any time later, so the fingerprints of all lines are kept: by month, in
+    a few runs that are sorted by day and invoice. A batch is compared only with the parts of those
+    runs that its own days and invoices lie in, and it lists nothing else.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._stored = Dataset(spark, path, ("feed", "month", "batch"))
+        self._runs = Dataset(spark, f"{path}/fingerprints", ("month", "run"))
+        self._last_runs: dict[str, int] = defaultdict(int)
 
     def add(self, batch: DataFrame, number: int) -> None:
         """Store the batch's new lines. A batch that comes again after a stop adds only what it had not stored."""
+        ids = [F.min("iss_id").alias("first_id"), F.max("iss_id").alias("last_id")]
+        extents = _index_entries(batch).groupBy("wr_dt").agg(F.collect_set("day").alias("days"), *ids).collect()
         new = _distinct_lines(batch)
-        earlier = self._slices(months_of(batch))
-        if earlier:
-            seen = self._stored.read(earlier)
-            if fits_broadcast(batch):
-                seen = seen.join(F.broadcast(batch.select("iss_id").distinct()), "iss_id", "semi")
+        runs = [(each.wr_dt, serial(run)) for each in extents for run in live_runs(self._last_run(each.wr_dt))]
+        if runs:
+            seen = self._runs.read(runs).where(reduce(or_, map(_within, extents)))
             new = new.join(seen.select("fingerprint"), "fingerprint", "anti").select(*new.columns)
-        self._stored.publish(self._stored.draft(new, (F.col("feed"), F.col("wr_dt"), f"{number:010d}")))
+        # Lines count as seen only once their fingerprints are stored. Until then a repeated batch replaces them.
+        draft = self._stored.draft(new, (F.col("feed"), F.col("wr_dt"), serial(number)))
+        self._stored.publish(draft, replace=True)
+        if draft.slices:
+            self._remember(list(draft.slices))
 
     def read(self, months: list[str] | None = None) -> DataFrame:
         """The lines of the given months, or of all."""
-        slices = self._slices(months)
+        slices = [each for each in self._stored.finished() if months is None or each[1] in months]
         if not slices:
             return literal_rows(self._stored.spark, [], SCHEMAS["invoice_lines"])
         return self._stored.read(slices).drop("fingerprint")
 
-    def _slices(self, months: list[str] | None) -> list[Slice]:
-        stored = self._stored.finished()
-        return [(feed, month, batch) for feed, month, batch in stored if months is None or month in months]
+    def _last_run(self, month: str) -> int:
+        self._last_runs[month] = last_number(lambda run: self._runs.has((month, serial(run))), self._last_runs[month])
+        return self._last_runs[month]
+
+    def _remember(self, slices: list[Slice]) -> None:
+        """Give each month of the slices its next run: their fingerprints, and those of the runs that it takes in."""
+        due = {month: self._last_runs[month] + 1 for _, month, _ in slices}
+        absorbed = [(month, serial(run)) for month, n in due.items() for run in {*live_runs(n - 1)} - {*live_runs(n)}]
+        entries = _index_entries(self._stored.read(slices), "fingerprint")
+        if absorbed:
+            entries = stack(entries, self._runs.read(absorbed))
+        run = F.map_from_arrays(F.lit(list(due)), F.lit([serial(number) for number in due.values()]))[F.col("wr_dt")]
+        self._runs.publish(self._runs.draft(entries, (F.col("wr_dt"), run), order_by=["day", "iss_id"]))

@@ -24,6 +24,7 @@ from tapledger.operators.scaling import materialize, stack
 from tapledger.settings import DEFAULTS, Settings
 from tapledger.sources.datasets import Dataset
 from tapledger.sources.keyed_table import KeyedTable
+from tapledger.sources.series import last_number, serial
 from tapledger.sources.tables import Tables
 from tapledger.streaming.inbox import Inbox
 from tapledger.streaming.intake import InvoiceIntake
@@ -106,18 +107,18 @@ def watch_national_shares(inbox: Inbox, output: str, tables: Tables, settings: S
     members = materialize(rules.menu_items(service_menus(tables["menus"], "trend"), tables["filter_rules"], items))
     mart = marts.trend_mart(inbox.read("tagged_lines"), items, master, tables["control_lists"], settings)
     sales = mart.select("wr_dt", "item", F.col("volume").alias("qt"), F.col("sup_amt").alias("amt"))
-    totals, shares = Dataset(inbox.spark, f"{output}/totals", ["batch"]), Dataset(inbox.spark, f"{output}/shares")
+    totals, shares = (Dataset(inbox.spark, f"{output}/{name}", ["batch"]) for name in ("totals", "shares"))
 
     def store(batch: DataFrame, number: int) -> None:
-        previous, current = (f"{number - 1:010d}",), (f"{number:010d}",)
+        previous, current = (serial(number),), (serial(number + 1),)
         so_far = stack(batch, totals.read([previous])) if number else batch
         summed = so_far.groupBy("wr_dt", "item").agg(F.sum("qt").alias("qt"), F.sum("amt").alias("amt"))
         totals.write(summed, current, replace=True)
-        shares.write(trend.national_shares(totals.read([current]), members), replace=True)
+        shares.write(trend.national_shares(totals.read([current]), members), current, replace=True)
 
     def read() -> DataFrame:
-        if shares.finished():
-            return shares.read()
+        if last := last_number(lambda number: shares.has((serial(number),))):
+            return shares.read([(serial(last),)])
         return trend.national_shares(inbox.spark.createDataFrame([], sales.schema), members)
 
     return Stream(inbox.start(sales, "append", output, store), read)

@@ -5,6 +5,7 @@ import pytest
 
 import tapledger
 from tapledger.session import get_session
+from tapledger.sources.files import FileSystem
 from tapledger.sources.tables import Tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -36,3 +37,17 @@ def data_root():
 def sample(spark, data_root):
     """The smallest sample tables."""
     return Tables(spark, data_root / "sf0.001")
+
+
+@pytest.fixture
+def listed_paths(monkeypatch):
+    """Every path that a listing of the storage returns during a test."""
+    listed, glob = [], FileSystem.glob
+
+    def recorded(files, pattern):
+        found = glob(files, pattern)
+        listed.extend(found)
+        return found
+
+    monkeypatch.setattr(FileSystem, "glob", recorded)
+    return listed

@@ -1,5 +1,6 @@
 """Datasets, delimited files, keyed tables and working space."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from tapledger.sources.files import FileSystem
 from tapledger.sources.formats import CSV, TSV
 from tapledger.sources.keyed_table import KeyedTable
 from tapledger.sources.scratch import shared_folder
+from tapledger.sources.series import last_number, serial
 from tapledger.sources.tables import Tables
 from tests.support import frame, session_settings, sheet_lines, tuples
 
@@ -107,6 +109,31 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key_across_snapshots(spark,
     assert not any("update=0000000001" in path for path in table.read().inputFiles())
 
 
+def test_an_update_lists_no_more_paths_after_hundreds_of_others(spark, tmp_path, listed_paths):
+    def one_round(table):
+        listed_paths.clear()
+        for _ in range(4):
+            table.upsert(frame(spark, "key string, value int", [("a", 1)]))
+            assert table.read().count() == 1
+        return len(listed_paths)
+
+    young = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=4)
+    one_round(young)
+    early = one_round(young)
+    for number in range(9, 601):
+        shutil.copytree(tmp_path / f"update={serial(number - 4)}", tmp_path / f"update={serial(number)}")
+    old = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=4)
+    listed_paths.clear()
+    assert old.exists() and len(listed_paths) < 20
+    assert one_round(old) == early
+    assert (tmp_path / f"update={serial(604)}" / "kind=snapshot").is_dir()
+
+
+@pytest.mark.parametrize(("last", "known"), [(0, 0), (1, 0), (7, 0), (8, 8), (1000, 0), (1000, 999)])
+def test_the_last_number_of_a_series_is_found(last, known):
+    assert last_number(lambda number: number <= last, known) == last
+
+
 def test_a_master_may_have_untidy_column_names(spark, tmp_path):
     master = frame(spark, "a string, b string, c string", [("lager", "Y", "x")]).toDF(" ITEM", "use_yn ", "REG_DT")
     master.write.parquet(str(tmp_path / "item_master.parquet"))

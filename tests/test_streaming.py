@@ -1,5 +1,6 @@
 """The streaming jobs across stops: late rows count, and a batch that runs twice counts once."""
 
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tapledger.sources.datasets import Dataset
 from tapledger.sources.tables import Tables
 from tapledger.streaming import jobs
 from tapledger.streaming.inbox import Inbox, replay
+from tapledger.streaming.intake import InvoiceIntake, live_runs
 from tests.rows import (
     ARRIVAL,
     OWN_OF_ALL,
@@ -37,8 +39,8 @@ def feed(spark, tmp_path, monkeypatch):
     folder, publish = tmp_path / "inbox", Dataset.publish
     folder.mkdir()
 
-    def publish_and_stop(*arguments):
-        publish(*arguments)
+    def publish_and_stop(*arguments, **options):
+        publish(*arguments, **options)
         raise OSError("stopped")
 
     def run(job, table, rows, *masters, crash=False):
@@ -69,6 +71,26 @@ def test_each_invoice_line_is_stored_once(feed):
     ]
 
 
+def test_a_months_fingerprints_stay_in_few_runs():
+    assert [live_runs(last) for last in (0, 3, 8, 9, 64, 74)] == [[], [3, 2, 1], [8], [9, 8], [64], [74, 73, 72, 64]]
+    assert max(len(live_runs(last)) for last in range(9000)) < 30
+
+
+def test_a_resent_line_is_recognised_after_its_run_was_merged(spark, tmp_path, listed_paths):
+    def batch(*numbers):
+        lines = [invoice(iss_id=f"I{number}", iss_dt="20220102" if number % 2 else None) for number in numbers]
+        return frame(spark, "invoice_lines", lines)
+
+    intake = InvoiceIntake(spark, str(tmp_path))
+    for number in range(8):
+        intake.add(batch(number), number)
+    listed_paths.clear()
+    intake.add(batch(0, 3, 8), 8)
+    assert set(re.findall(r"(batch|run)=0*([0-9]+)", " ".join(listed_paths))) == {("batch", "8"), ("run", "8")}
+    InvoiceIntake(spark, str(tmp_path)).add(batch(0, 3, 8), 8)
+    assert tuples(intake.read(), "iss_id") == [(f"I{number}",) for number in range(9)]
+
+
 def test_a_month_is_landed_from_the_intake(spark, feed, tmp_path):
     feed(jobs.take_in_invoices, "invoice_lines", [invoice(), invoice(feed="")])
     assert feed(jobs.take_in_invoices, "invoice_lines", [invoice("202202"), invoice(feed="")]).count() == 3
