@@ -72,10 +72,11 @@ _SUPPLIER = Option("--supplier", "supplier", {"required": True, "help": "the sup
 _SHEET = Option("--sheet", "sheet_path", {"help": "the returned tag sheet, a CSV file with a header"})
 _REQUIRED_SHEET = Option("--sheet", "sheet_path", {**_SHEET.details, "required": True})
 _DELIMITER = Option("--delimiter", "delimiter", {"default": "\t", "help": "the field separator; a tab by default"})
-_STAGE = Option("--stage", "stage", {"required": True, "choices": closing.STAGES})
+_STAGE = Option("--stage", "stage", {"required": True, "choices": (*closing.STAGES, closing.ALL_STAGES)})
 _SERVICE_CLIENT = Option("--client", "client", {"default": "all", "choices": ("all", *closing.CLIENTS)})
 _CATALOGUE_CLIENT = Option("--client", "client", {"default": "all", "choices": ("all", *catalogues.CLIENTS)})
 _DATABASE = Option("--database", "store", {"help": "a JSON file with the client database's url and properties"})
+_OLD_INPUT = Option("--old-input", "old_input", {"required": True, "help": "a folder with the masters as they were"})
 _COMPARED = [
     Option("--name", "name", {"required": True, "help": "the name under which the differences are stored"}),
     Option("--old", "old_path", {"required": True, "help": "the old version, in Parquet"}),
@@ -113,6 +114,7 @@ COMMANDS = {
     "tag-lines": Command(tagging.tag_lines),
     "save-tags": Command(tagging.save_tags, [_SHEET], reports_steps=True),
     "verify-menus": Command(verification.verify_menus),
+    "changed-menus": Command(verification.report_changed_menus, [_OLD_INPUT]),
     "area-mart": Command(marts.build_area_mart),
     "trend-mart": Command(marts.build_trend_mart),
     "matrix-mart": Command(marts.build_matrix_mart),
@@ -133,6 +135,7 @@ COMMANDS = {
     "audit-matrix": Command(matrix_service.audit_matrix),
     "transactions": Command(feed_service.deliver_transactions, [_DATABASE]),
     "services": Command(closing.run_services, [_STAGE, _SERVICE_CLIENT], reports_steps=True),
+    "deliveries": Command(closing.delivered_files),
     "close-month": Command(closing.close_month),
     "month-on-month": Command(verification.verify_month_on_month),
     "year-on-year": Command(verification.verify_year_on_year),

@@ -23,6 +23,10 @@ class MissingInput(JobError):
     """A job needs data that no earlier job has published."""
 
 
+class OutdatedInput(JobError):
+    """A job needs data that was published before something that it is made from changed."""
+
+
 class CheckFailed(JobError):
     """A result failed validation. ``rows`` is what was examined, for finding out why."""
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapledger.errors import BadArgument
 
+EARLIEST_MONTH, LATEST_MONTH = "000001", "999912"
 FISCAL_LEAD_MONTHS = 6
 _MICROS_PER_DAY = 86_400_000_000
 

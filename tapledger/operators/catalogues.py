@@ -35,3 +35,10 @@ def with_predicates(catalogue: DataFrame, rules: DataFrame, items: DataFrame) ->
     predicates = filter_predicates(rules, items).drop("problem")
     with_denominator = catalogue.join(predicates.toDF("fltr_id1", "deno_predicate"), "fltr_id1")
     return with_denominator.join(predicates.toDF("fltr_id2", "nume_predicate"), "fltr_id2")
+
+
+def with_market_names(markets: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the name (``mkt_nm``) that the list 'market_name' gives each ``mkt_cd``, or else the code itself."""
+    entries = lists.where(F.col("list_cd") == "market_name")
+    names = entries.groupBy(F.col("code").alias("mkt_cd")).agg(F.min("val").alias("mkt_nm"))
+    return markets.join(names, "mkt_cd", "left").withColumn("mkt_nm", F.coalesce("mkt_nm", "mkt_cd"))

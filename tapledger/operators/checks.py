@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,20 @@ def require_same_count(rows: DataFrame, expected: DataFrame) -> None:
         raise CheckFailed(f"{found} rows where {wanted} were expected", rows)
 
 
+class Contents(NamedTuple):
+    """What tells two tables apart whatever the order of their rows: the number of rows, and a checksum."""
+
+    rows: int
+    checksum: int
+
+
+def contents(rows: DataFrame) -> Contents:
+    """Sum up a table in one pass."""
+    row_hash = F.xxhash64(*(part for name in rows.columns for part in (F.isnull(quoted(name)), quoted(name))))
+    count, checksum = rows.select(F.count("*"), F.sum(row_hash.cast("decimal(20)"))).first()
+    return Contents(count, int(checksum or 0))
+
+
 def count_report(rows: DataFrame, part_and_whole: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """One line per ``kind``: the rows that meet its first condition, also as a percentage of its second."""
     lines = [

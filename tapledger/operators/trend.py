@@ -20,7 +20,7 @@ MEASURES = ["qt", "amt", "bottle", "deal"]
 
 _SUMS = {"qt": "volume", "amt": "sup_amt", "bottle": "item_qt"}
 _WHOLE_NATION = {"addr1": NATION, "addr2": WHOLE_AREA, "addr3": WHOLE_AREA}
-_DISPLAY_AREA = ["mn_id", "addr_lvl", "addr1", "addr2", "address"]
+DISPLAY_AREA = ["mn_id", "addr_lvl", "addr1", "addr2", "address"]
 _WEB_COLUMNS = {"data_qt": "qt", "data_amt": "amt", "data_dealer": "deal"}
 
 # The client's units: millilitres per equivalent unit of whisky and of beer, and won per unit of amount.
@@ -127,7 +127,12 @@ def trend_export(shares: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         for figure, text in {"market": market_text, "som": share_text, "gap": _two_decimals(gap)}.items():
             figures.append(F.coalesce(F.when(is_open, text), F.lit(_NO_FIGURE)).alias(f"{measure}_{figure}"))
     displayed = shares.withColumn("address", F.elt(F.col("addr_lvl") + 1, "addr1", "addr2", "addr3"))
-    return displayed.select("wr_dt", fiscal_period("wr_dt").alias("period"), *_DISPLAY_AREA, *figures)
+    return displayed.select("wr_dt", fiscal_period("wr_dt").alias("period"), *DISPLAY_AREA, *figures)
+
+
+def areas_seen(exported: DataFrame) -> DataFrame:
+    """Each menu and area of :func:`trend_export` with its first month: all that a later year's web view needs of it."""
+    return exported.groupBy(*DISPLAY_AREA).agg(F.min("wr_dt").alias("wr_dt"))
 
 
 def web_view(exported: DataFrame, month: str) -> DataFrame:
@@ -144,7 +149,7 @@ def web_view(exported: DataFrame, month: str) -> DataFrame:
     ]
     return (
         exported.where(F.col("wr_dt") <= month)
-        .groupBy(*_DISPLAY_AREA)
+        .groupBy(*DISPLAY_AREA)
         .agg(F.sort_array(this_year).alias("periods"))
-        .select(*_DISPLAY_AREA, F.lit(fiscal_labels(month).year).alias("fiscal_year"), *texts)
+        .select(*DISPLAY_AREA, F.lit(fiscal_labels(month).year).alias("fiscal_year"), *texts)
     )

@@ -28,6 +28,8 @@ RESULT_SETS = {
     "ANVR06": (("L6",), ("addr1", "addr2", "post_cd", "addr3d", "addr3r")),
 }
 REGION_SET = "ANVR13"
+AREA_LISTS = {code: code.replace("ANVR", "ADDR") for code in RESULT_SETS}
+EXPORTED_FILES = (*RESULT_SETS, REGION_SET, *AREA_LISTS.values(), "CD_DIMENSION", "CD_ANVR", "LV2W_MAP")
 
 # The column headings of the client's files, where they are not the column's name in capitals.
 HEADINGS = {
@@ -122,13 +124,13 @@ def export_area_shares(run: Run, delimiter: str = "\t") -> DataFrame:
 
     Returns the number of rows and of masked rows per set and area, counted from the written files.
     """
-    shares, file_format = compute_area_shares.ensure(run), Delimited(delimiter, quote_empty=False)
+    shares, file_format = compute_area_shares.ensure(run.keeping()), Delimited(delimiter, quote_empty=False)
     steps = []
     for code, (_, areas) in RESULT_SETS.items():
         rows = shares.where(F.col("set_cd") == code)
         area_list = rows.select("wr_dt", *areas).distinct()
         steps.append(partial(_export_shares, run, code, rows, areas, (), file_format))
-        steps.append(partial(_export, run, code.replace("ANVR", "ADDR"), area_list, areas, areas, file_format))
+        steps.append(partial(_export, run, AREA_LISTS[code], area_list, areas, areas, file_format))
     for name, table in _code_tables(run).items():
         columns = table.drop("wr_dt").columns
         steps.append(partial(_export, run, name, table, columns, columns, file_format))

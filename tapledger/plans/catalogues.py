@@ -1,19 +1,29 @@
-"""Jobs that write the clients' catalogues. They follow the masters, so running one again writes a new version."""
+"""Jobs that write the clients' catalogues. They follow the masters, so running one again writes a new version.
+
+Which columns a sheet has is kept in the control list 'catalogue_column'. Its ``code`` names the
+sheet, like ``items/area/B`` or ``menus/trend``, or several sheets, like ``items/area`` or ``items``;
+``code2`` is a column, ``val`` its heading and ``seq`` its place. The most specific code counts, and
+a sheet that has none gets the standard columns. The list 'market_name' names the market codes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.errors import check_choice
+from tapledger.errors import MissingInput, check_choice
 from tapledger.operators import catalogues, cohorts
+from tapledger.plans import upstream
 from tapledger.plans.run import Run
 
 CLIENTS = ("area", "trend", "matrix", "brand")
 
-# The columns of each sheet, in order, with the headings that clients see.
+# The standard columns of each sheet, in order, with the headings that clients see.
 MENU_HEADINGS = {
     "mn_id": "Menu",
     "mn_nm": "Title",
@@ -30,7 +40,8 @@ ITEM_HEADINGS = {
     "vsl_type_cd": "Container",
     "vsl_size": "Size (ml)",
 }
-MARKET_HEADINGS = {"mkt_cd": "Market", "item": "Product"}
+MARKET_CODE_HEADINGS = {"mkt_cd": "Market", "mkt_nm": "Market Name"}
+MARKET_HEADINGS = {**MARKET_CODE_HEADINGS, "item": "Product"}
 
 
 def _of_client(catalogue: DataFrame, client: str) -> DataFrame:
@@ -38,24 +49,53 @@ def _of_client(catalogue: DataFrame, client: str) -> DataFrame:
     return catalogue if client == "all" else catalogue.where(F.col("service_cd") == client)
 
 
+def _listed_layouts(run: Run) -> dict[str, dict[str, str]]:
+    """The headings, by column and in order, under each code of the list 'catalogue_column'."""
+    entries = upstream.control_lists(run).where(F.col("list_cd") == "catalogue_column").distinct()
+    layouts: dict[str, dict[str, str]] = defaultdict(dict)
+    for entry in entries.orderBy(F.asc_nulls_last("seq"), "code2").collect():
+        layouts[entry.code][entry.code2] = entry.val or entry.code2
+    return layouts
+
+
+def _write_sheets(
+    run: Run, kind: str, rows: DataFrame, split_by: Sequence[str], order_by: Sequence[str], standard: Mapping[str, str]
+) -> None:
+    """Write one sheet for each value of ``split_by``, each in its own layout."""
+    layouts, steps = _listed_layouts(run), []
+    parts = F.array(*(F.coalesce(F.nullif(name, F.lit("")), F.lit("none")) for name in split_by))
+    for (values,) in rows.select(parts).distinct().collect():
+        codes = ("/".join([kind, *values[:depth]]) for depth in range(len(values), -1, -1))
+        headings = next((layouts[code] for code in codes if code in layouts), standard)
+        if unknown := sorted(headings.keys() - set(rows.columns)):
+            raise MissingInput(f"the catalogue of {kind} has no columns {', '.join(unknown)}")
+        name = "/".join(["catalogue", kind, *(quote(value, safe="").replace(".", "%2E") for value in values)])
+        sheet = rows.where(parts == F.lit(values))
+        steps.append(partial(run.replacing().deliver, name, sheet, order_by, headings=headings))
+    run.together(*steps)
+
+
 def write_menu_catalogue(run: Run, client: str = "all", *, headings: Mapping[str, str] = MENU_HEADINGS) -> DataFrame:
     """Write the menus in effect in the run's month, one sheet per service."""
     menus = _of_client(catalogues.menu_catalogue(run.tables["menus"], run.tables["filter_rules"], run.month), client)
-    run.replacing().deliver(f"catalogue/{client}/menus", menus, ["mn_id"], headings=headings, split_by=["service_cd"])
+    _write_sheets(run, "menus", menus, ["service_cd"], ["mn_id"], headings)
     return menus
 
 
 def write_item_catalogue(run: Run, client: str = "all", *, headings: Mapping[str, str] = ITEM_HEADINGS) -> DataFrame:
     """Write the products, one sheet per service and product group."""
     items = _of_client(catalogues.item_catalogue(run.tables["item_master"]), client)
-    run.replacing().deliver(
-        f"catalogue/{client}/items", items, ["list_no", "item"], headings=headings, split_by=["service_cd", "group_cd"]
-    )
+    _write_sheets(run, "items", items, ["service_cd", "group_cd"], ["list_no", "item"], headings)
     return items
 
 
 def write_market_catalogue(run: Run) -> DataFrame:
-    """Write the retailer service's sheet of products and their market codes."""
-    markets = cohorts.market_items(run.tables["item_master"])
-    run.replacing().deliver("catalogue/markets", markets, ["mkt_cd", "item"], headings=MARKET_HEADINGS)
+    """Write the retailer service's sheet of products with their markets, and that of the market codes and names."""
+    run, markets = run.replacing(), cohorts.market_items(run.tables["item_master"])
+    named = catalogues.with_market_names(markets, upstream.control_lists(run))
+    codes = named.select(*MARKET_CODE_HEADINGS).distinct()
+    run.together(
+        lambda: run.deliver("catalogue/markets", named, ["mkt_cd", "item"], headings=MARKET_HEADINGS),
+        lambda: run.deliver("catalogue/market_codes", codes, ["mkt_cd"], headings=MARKET_CODE_HEADINGS),
+    )
     return markets

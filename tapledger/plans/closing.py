@@ -8,8 +8,10 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tapledger.errors import check_choice
+from tapledger.errors import MissingInput, check_choice
+from tapledger.operators.scaling import stack
 from tapledger.plans import (
     area_service,
     companies,
@@ -20,8 +22,10 @@ from tapledger.plans import (
     retailer_service,
     tagging,
     trend_service,
+    upstream,
 )
 from tapledger.plans.run import Job, Run
+from tapledger.sources.formats import CSV, TSV
 from tapledger.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
@@ -34,7 +38,8 @@ class ServiceStep(NamedTuple):
     perform: Callable[[Run], DataFrame]
 
 
-STAGES = ("mart", "agg")
+STAGES = ("mart", "agg", "deliver")
+ALL_STAGES = "whole"
 CLIENTS = ("area", "retailer", "brand", "trend", "matrix", "feed")
 SERVICE_STEPS = (
     ServiceStep("mart_area", "mart", ("area", "retailer", "brand"), marts.build_area_mart.ensure),
@@ -47,27 +52,49 @@ SERVICE_STEPS = (
     ServiceStep("share_brand", "agg", ("brand",), area_service.compute_brand_shares.ensure),
     ServiceStep("share_matrix", "agg", ("matrix",), matrix_service.compute_matrix_shares.ensure),
     ServiceStep("transaction_feed", "agg", ("feed",), feed_service.deliver_transactions),
+    ServiceStep("area_export", "deliver", ("area",), area_service.export_area_shares.ensure),
+    ServiceStep("retailer_sheet", "deliver", ("retailer",), retailer_service.build_retailer_sheet.ensure),
+    ServiceStep("trend_combined", "deliver", ("trend",), trend_service.compute_combined_menus.ensure),
+    ServiceStep("trend_history", "deliver", ("trend",), trend_service.assemble_fiscal_year),
+    ServiceStep("trend_tables", "deliver", ("trend",), trend_service.publish_trend),
 )
 
+# The files that each client receives, with their formats.
+CLIENT_SHEETS = {
+    "area": {f"area_export/{name}": TSV for name in area_service.EXPORTED_FILES},
+    "retailer": {"retailer_export/ratios": TSV, "retailer_export/companies": TSV},
+    "brand": {"brand_report": CSV},
+    "matrix": {"matrix_report": CSV},
+}
+
 
 def run_services(run: Run, stage: str, client: str = "all") -> DataFrame:
-    """Store the marts (``stage`` 'mart') or the results ('agg') of one client or of all.
+    """Store the marts (``stage`` 'mart') or the results ('agg'), hand those over ('deliver'), or do it 'whole'.
 
-    Returns each dataset's ``status``, 'done' or 'failed', and its stored rows. One client's failure
-    does not hold up the others, and running again redoes only what is not finished.
+    This is for one client or for all. Returns each dataset's ``status`` and its stored rows. A step
+    is 'done', 'failed', or 'skipped' because one of an earlier stage failed for its client. One
+    client's failure does not hold up the others, and running again redoes only what is not finished.
     """
-    check_choice("stage", stage, STAGES)
+    check_choice("stage", stage, (*STAGES, ALL_STAGES))
     check_choice("client", client, ("all", *CLIENTS))
+    held_up: set[str] = set()
 
-    def attempt(step: ServiceStep) -> tuple[str, str, str, int]:
+    def attempt(step: ServiceStep) -> tuple[str, int]:
+        if held_up.intersection(step.clients):
+            return "skipped", 0
         try:
-            return step.dataset, stage, "done", step.perform(run).count()
+            return "done", step.perform(run).count()
         except Exception:
             log.exception("%s failed", step.dataset)
-            return step.dataset, stage, "failed", 0
-
-    chosen = [step for step in SERVICE_STEPS if step.stage == stage and client in ("all", *step.clients)]
-    outcomes = run.together(*(partial(attempt, step) for step in chosen))
+            return "failed", 0
+
+    outcomes = []
+    for current in STAGES if stage == ALL_STAGES else [stage]:
+        steps = [step for step in SERVICE_STEPS if step.stage == current and client in ("all", *step.clients)]
+        for step, (status, rows) in zip(steps, run.together(*(partial(attempt, step) for step in steps))):
+            outcomes.append((step.dataset, current, status, rows))
+            if status == "failed":
+                held_up.update(step.clients)
     return literal_rows(run.spark, outcomes, "dataset string, stage string, status string, row_cnt bigint")
 
 
@@ -78,8 +105,27 @@ def close_month(run: Run) -> DataFrame:
     Each stage reads what the one before it stored. Spellings that are not yet tagged count nowhere.
     """
     run = run.for_months(run.month)
+    extraction.extract_liquor.ensure(run)
     extraction.build_base.ensure(run)
+    if run.replace or upstream.searches_applied_up_to(run, run.feed) < run.month:
+        companies.update_address_dictionary(run)
     companies.build_company_master.ensure(run)
     tagging.tag_lines.ensure(run)
     marts.build_area_mart.ensure(run)
     return run.publish("headline_shares", lambda: area_service.derive_area_shares(run, levels=("L0", "L1")))
+
+
+def delivered_files(run: Run) -> DataFrame:
+    """List the clients' finished files of the month, each with its header and its rows as read back."""
+    run, listed = run.for_months(run.month), []
+    for client, sheets in CLIENT_SHEETS.items():
+        for sheet, file_format in sheets.items():
+            if run.month in run.finished_months(sheet, file_format):
+                rows = run.read(sheet, file_format=file_format)
+                header = [name for name in rows.columns if name not in ("report", "sheet")]
+                facts = {"client": client, "sheet": sheet, "header": ", ".join(header)}
+                labels = [F.lit(fact).alias(name) for name, fact in facts.items()]
+                listed.append(rows.select(*labels, F.count("*").alias("row_cnt")))
+    if not listed:
+        raise MissingInput(f"nothing was delivered for {run.feed} {run.month}")
+    return stack(*listed)

@@ -14,6 +14,7 @@ from tapledger.operators.scaling import stack
 from tapledger.plans import upstream
 from tapledger.plans.run import Job, Run
 from tapledger.sources.address_search import AddressSearch
+from tapledger.sources.files import FileSystem
 from tapledger.sources.formats import CSV
 
 
@@ -50,13 +51,17 @@ def search_addresses(run: Run) -> DataFrame:
 def update_address_dictionary(run: Run) -> DataFrame:
     """Upsert the searches of the run's months into the stored address dictionary, and return all of it.
 
-    The latest search of an address wins whenever it is applied, so a month can be applied again.
-    A dictionary that does not exist yet also takes in the logged searches of all earlier months.
+    Earlier months that were never applied are taken in too. The latest search of an address wins
+    whenever it is applied, so a month can be applied again.
     """
-    stored, month = upstream.stored_address_dictionary(run), utc_month("searched_ts")
-    is_due = month.isin(run.months) if stored.exists() else month <= run.months[-1]
-    searches = _with_own_searches(run, run.tables["address_searches"].where(is_due), run.months)
+    stored, month, last = upstream.stored_address_dictionary(run), utc_month("searched_ts"), run.months[-1]
+    logged_up_to, own_up_to = upstream.searches_applied_up_to(run), upstream.searches_applied_up_to(run, run.feed)
+    is_due = month.isin(run.months) | ((month > logged_up_to) & (month <= last))
+    skipped = (each for each in run.finished_months("address_answers") if own_up_to < each <= last)
+    searches = _with_own_searches(run, run.tables["address_searches"].where(is_due), [*run.months, *skipped])
     stored.upsert(addresses.address_dictionary(searches))
+    if last > own_up_to:
+        FileSystem(run.spark, run.warehouse).write_text(f"{upstream.applied_searches_folder(run)}/{run.feed}/{last}")
     return stored.read()
 
 

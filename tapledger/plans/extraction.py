@@ -72,7 +72,7 @@ def update_retailers(run: Run) -> DataFrame:
 @Job
 def build_base(run: Run) -> DataFrame:
     """Narrow the liquor lines to retailers' on-premise purchases and parse them, updating both trader lists."""
-    liquor = extract_liquor.ensure(run)
+    liquor = extract_liquor.ensure(run.keeping())
     vendors = update_vendors.ensure(run)
     retail = run.publish("retail_lines", lambda: extraction.retail_lines(liquor, vendors))
     on_premise = run.publish("on_premise_lines", lambda: extraction.on_premise_lines(retail))

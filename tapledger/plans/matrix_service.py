@@ -46,7 +46,7 @@ def compute_matrix_shares(run: Run) -> DataFrame:
     shares = run.publish("share_matrix", lambda: _shares_of(run, markets, brands))
     reported = shares.where(F.col("category").isin(*SHEETS)).withColumn("sheet", F.col("category"))
     order = ["addr1", "addr2", "brand", "tier", "division"]
-    run.deliver("matrix_report", reported, order, headings=HEADINGS, split_by=["sheet"])
+    run.deliver("matrix_report", reported, order, headings=HEADINGS, split_by=["sheet"], sheets=SHEETS)
     return shares
 
 

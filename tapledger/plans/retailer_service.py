@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapledger.codes import PAPER
 from tapledger.operators import cohorts
@@ -12,13 +13,39 @@ from tapledger.plans import marts, upstream
 from tapledger.plans.run import Job, Months, Run
 from tapledger.sources.formats import TSV
 
+# The columns of the client's two files, in order, with their headings.
+RATIO_HEADINGS = {
+    "wr_dt": "YM",
+    "byr_rgno": "VAT_NO",
+    "mkt_cd": "MARKET_CODE",
+    "qt_ratio": "QT_RETAILER_RATIO",
+    "amt_ratio": "AMT_RETAILER_RATIO",
+    "qt_own_ratio": "QT_HJ_RATIO",
+    "amt_own_ratio": "AMT_HJ_RATIO",
+}
+COMPANY_HEADINGS = {
+    "wr_dt": "YM",
+    "byr_rgno": "VAT_NO",
+    "retailer_name": "RETAILER_NAME",
+    "address": "ADDRESS",
+    "addr1": "LEVEL1",
+    "addr2": "LEVEL2",
+    "addr3d": "LEVEL3",
+    "post_cd": "POST_CD",
+    "bldng_cnt": "ADDRESS_CNT",
+    "territory": "TERRITORY",
+    "qt_territory": "QT_TERRITORY",
+    "amt_territory": "AMT_TERRITORY",
+}
+
 
 def _coded_mart(run: Run, months: Months = None) -> DataFrame:
     return cohorts.with_market_codes(marts.area_purchases(run, months), run.tables["item_master"])
 
 
 def _domestic_buyers(run: Run) -> DataFrame:
-    coded = run.read_or("market_purchases", partial(_coded_mart, run))
+    # The stored purchases only save work. A cohort that is to be replaced is ranked from the mart itself.
+    coded = _coded_mart(run) if run.replace else run.read_or("market_purchases", partial(_coded_mart, run))
     return cohorts.domestic_buyers(coded, upstream.company_master(run), upstream.control_lists(run))
 
 
@@ -60,7 +87,7 @@ def select_cohort(run: Run) -> DataFrame:
 
 def _analysis_mart(run: Run) -> DataFrame:
     purchases = run.publish("market_purchases", lambda: cohorts.market_purchases(_coded_mart(run), run.settings))
-    cohort = select_cohort.ensure(run)
+    cohort = select_cohort.ensure(run.keeping())
     return run.publish("mart_cohort", lambda: cohorts.analysis_mart(purchases, cohort))
 
 
@@ -69,14 +96,15 @@ def compute_retailer_ratios(run: Run) -> DataFrame:
     """Store and export the cohort retailers' ratios per market code."""
     analysis = _analysis_mart(run)
     ratios = run.publish("retailer_ratios", lambda: cohorts.retailer_ratios(analysis))
-    run.deliver("retailer_export/ratios", ratios, ["byr_rgno", "mkt_cd"], file_format=TSV)
+    run.deliver("retailer_export/ratios", ratios, ["byr_rgno", "mkt_cd"], headings=RATIO_HEADINGS, file_format=TSV)
     return ratios
 
 
 @Job
 def build_retailer_sheet(run: Run) -> DataFrame:
     """Store and export the cohort retailers' names and addresses."""
-    analysis = _analysis_mart(run)
+    analysis = _analysis_mart(run.keeping())
     sheet = run.publish("retailer_sheet", lambda: cohorts.retailer_sheet(analysis, upstream.company_master(run)))
-    run.deliver("retailer_export/companies", sheet, ["byr_rgno"], file_format=TSV)
+    placed = sheet.withColumn("territory", F.col("addr1"))
+    run.deliver("retailer_export/companies", placed, ["byr_rgno"], headings=COMPANY_HEADINGS, file_format=TSV)
     return sheet

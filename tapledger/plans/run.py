@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -14,13 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.codes import ELECTRONIC, FEEDS
-from tapledger.errors import AlreadyFinished, BadArgument, MissingInput, check_choice
+from tapledger.errors import AlreadyFinished, BadArgument, MissingInput, OutdatedInput, check_choice
 from tapledger.functions.months import check_month
 from tapledger.operators.scaling import materialize, stack
+from tapledger.plans import lineage
 from tapledger.settings import DEFAULTS, Settings
-from tapledger.sources.datasets import Dataset
-from tapledger.sources.files import FileSystem, side_by_side
+from tapledger.sources.datasets import Dataset, published_versions
+from tapledger.sources.files import FileSystem, any_of, side_by_side
 from tapledger.sources.formats import CSV, PARQUET, Delimited, FileFormat
+from tapledger.sources.scratch import scratch_scope
 from tapledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -31,6 +34,8 @@ Months = Iterable[str] | None
 # A function that computes a dataset's rows for the given months.
 Derivation = Callable[[list[str]], DataFrame]
 
+_VERSION_FOLDER = re.compile(r"(?P<name>[^/]+)/feed=[^/]+/month=(?P<month>[0-9]{6})/version=(?P<version>[^/]+)")
+
 
 @dataclass
 class Run:
@@ -72,9 +77,11 @@ class Run:
 
     def for_months(self, months: str | Sequence[str]) -> Run:
         """The same run for other months."""
-        other = replace(self, months=months)
-        other._derived = self._derived
-        return other
+        return self._changed(months=months)
+
+    def keeping(self) -> Run:
+        """The same run for what a job only builds on: that is made if it is missing or outdated, but never replaced."""
+        return self._changed(replace=False)
 
     def replacing(self) -> Run:
         """The same run for an output that follows the masters, and so gets a new version every time."""
@@ -86,6 +93,13 @@ class Run:
         if absent and not self.allow_empty:
             raise MissingInput(f"there are no {name} for {self.feed} {', '.join(absent)}")
 
+    def require_current(self, name: str) -> None:
+        """Fail if one of the run's months of a dataset is outdated."""
+        outdated = sorted(month for month, is_current in self._currency(name, self.months).items() if not is_current)
+        if outdated and name not in self.given:
+            months = ", ".join(outdated)
+            raise OutdatedInput(f"the inputs of {name} for {self.feed} {months} have changed; publish it again first")
+
     def dataset(self, name: str, file_format: FileFormat = PARQUET) -> Dataset:
         """A dataset of the warehouse that is kept by feed and month."""
         folder = name if file_format == PARQUET else f"sheets/{name}"
@@ -95,6 +109,10 @@ class Run:
         """The months of this feed for which a dataset is published, in order."""
         return sorted(month for feed, month in self.dataset(name, file_format).finished() if feed == self.feed)
 
+    def current_months(self, name: str, months: Months = None) -> set[str]:
+        """Those of the months, by default the run's, for which a dataset is published and not outdated."""
+        return {month for month, is_current in self._currency(name, self._chosen(months)).items() if is_current}
+
     def latest_month(self, name: str, up_to: str) -> str | None:
         """The last month, not after ``up_to``, for which a dataset is published."""
         return max((month for month in self.finished_months(name) if month <= up_to), default=None)
@@ -106,9 +124,10 @@ class Run:
         return self.dataset(name, file_format).read((self.feed, month) for month in self._chosen(months))
 
     def read_or(self, name: str, derive: Derivation, months: Months = None) -> DataFrame:
-        """Like :meth:`read`, but ``derive`` supplies the months that are not published."""
+        """Like :meth:`read`, but ``derive`` supplies the months that are not published or, unless records, outdated."""
         wanted = self._chosen(months)
-        missing = wanted - set(self.finished_months(name))
+        usable = self.finished_months(name) if name in lineage.RECORDS else self.current_months(name, wanted)
+        missing = wanted.difference(usable)
         if name in self.given or not missing:
             return self.read(name, wanted)
         derived = derive(sorted(missing))
@@ -119,7 +138,7 @@ class Run:
         wanted = sorted(self._chosen(months))
         missing = [month for month in wanted if (name, month) not in self._derived]
         if missing:
-            rows = materialize(derive(missing).where(F.col("wr_dt").isin(missing)))
+            rows = materialize(derive(missing).where(F.col("wr_dt").isin(missing)), lasting=True)
             self._derived.update({(name, month): rows for month in missing})
         parts = dict.fromkeys(self._derived[name, month] for month in wanted)
         return stack(*parts).where(F.col("wr_dt").isin(wanted))
@@ -131,13 +150,16 @@ class Run:
         *,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        outside_input: str = "",
     ) -> DataFrame:
         """One step of a job: store a table for the run's months and return it as stored.
 
-        Finished months are left as they are, and if all are, nothing is built. ``check`` sees the
-        written rows before anyone else can, and stops their publication by raising.
+        Finished months are left as they are unless they are outdated, and if all are, nothing is built.
+        ``outside_input`` identifies what else the table is made from, such as a file handed in. ``check``
+        sees the written rows before anyone else can, and stops their publication by raising.
         """
-        self._publish(name, PARQUET, build, check, partition_by=partition_by)
+        stamps = {month: f"{stamp} {outside_input}" for month, stamp in self._stamps(name, self.months).items()}
+        self._publish(name, PARQUET, build, stamps, check, partition_by=partition_by)
         return self.dataset(name).read((self.feed, month) for month in self.months)
 
     def deliver(
@@ -149,15 +171,20 @@ class Run:
         headings: Mapping[str, str] | None = None,
         file_format: Delimited = CSV,
         split_by: Sequence[str] = (),
+        sheets: Sequence[str] = (),
     ) -> None:
         """One step of a job: write a sheet for each month, or one for each value of ``split_by``.
 
         ``headings`` maps the columns to write, in their order, to the names that readers see.
+        ``sheets`` are values of ``split_by`` that get a sheet even without rows. A finished sheet is
+        written again if the rows now come from other versions of the month's tables.
         """
-        layout = {"order_by": order_by, "partition_by": split_by}
+        read = [found for found in map(_VERSION_FOLDER.search, rows.inputFiles()) if found]
+        stamps = {month: lineage.digest(each[0] for each in read if each["month"] == month) for month in self.months}
+        layout = {"order_by": order_by, "partition_by": split_by, "expected_parts": sheets}
         if headings:
             layout["columns"] = [*(F.col(column).alias(heading) for column, heading in headings.items()), *split_by]
-        self._publish(name, file_format, lambda: rows, None, **layout)
+        self._publish(name, file_format, lambda: rows, stamps, None, **layout)
 
     def together(self, *steps: Callable[[], Any]) -> list:
         """Run independent steps at the same time, so that small ones do not leave the cluster idle."""
@@ -165,6 +192,25 @@ class Run:
             running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
             return [step.result() for step in running]
 
+    def _changed(self, **changes: Any) -> Run:
+        other = replace(self, **changes)
+        other._derived = self._derived
+        return other
+
+    def _stamps(self, name: str, months: Iterable[str]) -> dict[str, str]:
+        """What the months of a dataset would be built from now."""
+        datasets = [f"{source}/feed={self.feed}" for source in lineage.upstream_of(name)]
+        pattern = f"{self.warehouse}/{any_of(datasets)}/month=*/version=*"
+        folders = published_versions(FileSystem(self.spark, self.warehouse), pattern) if datasets else []
+        versions = {(each["name"], each["month"]): each["version"] for each in map(_VERSION_FOLDER.search, folders)}
+        return {month: lineage.stamp(name, self.feed, month, versions) for month in months}
+
+    def _currency(self, name: str, months: Iterable[str]) -> dict[str, bool]:
+        """For those of the months that are published, whether they are still current."""
+        stored = self.dataset(name).stamps((self.feed, month) for month in months)
+        due = self._stamps(name, [month for _, month in stored]) if stored else {}
+        return {month: stamp is None or stamp.startswith(due[month]) for (_, month), stamp in stored.items()}
+
     def _chosen(self, months: Months) -> set[str]:
         return set(self.months if months is None else months)
 
@@ -173,22 +219,25 @@ class Run:
         name: str,
         file_format: FileFormat,
         build: Callable[[], DataFrame],
+        stamps: Mapping[str, str],
         check: Callable[[DataFrame], None] | None,
         **layout: Sequence,
     ) -> None:
-        finished = [] if self.replace else self.finished_months(name, file_format)
-        pending = [month for month in self.months if month not in finished]
+        dataset, due = self.dataset(name, file_format), {(self.feed, month): stamps[month] for month in self.months}
+        stored = {} if self.replace else dataset.stamps(due)
+        due = {each: stamp for each, stamp in due.items() if stored.get(each) != stamp}
+        pending = [month for _, month in due]
         if not pending:
             log.info("%s is already finished", name)
             return
-        rows, month = build(), pending[0]
-        if len(self.months) > 1:
-            rows, month = rows.where(F.col("wr_dt").isin(pending)), F.col("wr_dt")
-        dataset = self.dataset(name, file_format)
-        draft = dataset.draft(rows, (self.feed, month), expected=[(self.feed, each) for each in pending], **layout)
+        with scratch_scope(self.spark):
+            rows, month = build(), pending[0]
+            if len(self.months) > 1:
+                rows, month = rows.where(F.col("wr_dt").isin(pending)), F.col("wr_dt")
+            draft = dataset.draft(rows, (self.feed, month), expected=due, stamps=due, **layout)
         if check:
             check(draft.read())
-        dataset.publish(draft, self.replace)
+        dataset.publish(draft, replace=True)
         log.info("published %s for %s %s", name, self.feed, ", ".join(pending))
 
 
@@ -196,7 +245,7 @@ class Job:
     """Decorator for a function of a :class:`Run` whose steps publish one result.
 
     Calling the job refuses months for which it has run to its end. After a stop it can simply be
-    called again: steps that finished are skipped.
+    called again: steps that finished are skipped, unless what they were made from has changed.
     """
 
     def __init__(self, body: Callable[..., DataFrame]):
@@ -206,7 +255,8 @@ class Job:
 
     def __call__(self, run: Run, *arguments: Any, **options: Any) -> DataFrame:
         if not run.replace and self.is_finished(run):
-            raise AlreadyFinished(f"{self.name} is already finished for {run.feed} {', '.join(run.months)}")
+            months = ", ".join(run.months)
+            raise AlreadyFinished(f"{self.name} is already finished for {run.feed} {months}; replace it to redo it")
         return self.ensure(run, *arguments, **options)
 
     def ensure(self, run: Run, *arguments: Any, **options: Any) -> DataFrame:

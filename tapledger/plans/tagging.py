@@ -44,17 +44,19 @@ def read_tag_sheet(spark: SparkSession, path: str) -> DataFrame:
 def accept_tag_sheet(run: Run, sheet_path: str) -> DataFrame:
     """Check a returned sheet and accept it only if nothing is found.
 
-    Every attempt is kept with its findings, which a failure also carries as its rows.
+    Every attempt is kept with its findings, which a failure also carries as its rows. A sheet
+    that differs from the accepted one is examined afresh and takes its place.
     """
+    returned = read_tag_sheet(run.spark, sheet_path)
 
     def examine() -> DataFrame:
         attempt, base, items = run.replacing(), upstream.base_lines(run), run.tables["item_master"]
-        sheet = attempt.publish("returned_sheets", lambda: read_tag_sheet(run.spark, sheet_path))
+        sheet = attempt.publish("returned_sheets", lambda: returned)
         findings = attempt.publish("sheet_findings", lambda: dictionary.sheet_findings(sheet, base, items))
         checks.require_none(findings, findings, "the tag sheet has findings")
         return sheet
 
-    return run.publish("tag_reviews", examine)
+    return run.publish("tag_reviews", examine, outside_input=str(checks.contents(returned)))
 
 
 def _require_unique_spellings(rows: DataFrame) -> None:

@@ -8,12 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.errors import CheckFailed
-from tapledger.functions.months import fiscal_labels, months_around
-from tapledger.operators import trend
+from tapledger.errors import AlreadyFinished, CheckFailed
+from tapledger.functions.months import EARLIEST_MONTH, fiscal_labels, fiscal_year_start, month_plus, months_around
+from tapledger.operators import checks, trend
+from tapledger.operators.scaling import stack
 from tapledger.plans import marts, upstream
 from tapledger.plans.run import Job, Months, Run
-from tapledger.sources.client_tables import ClientStore, FolderStore
+from tapledger.sources.client_tables import ClientStore, ClientTable, FolderStore
 from tapledger.sources.tables import literal_rows
 
 # The client's tables, each with the column that it is loaded by.
@@ -23,7 +24,7 @@ CLIENT_TABLES = {"web": "fiscal_year", "export": "period", "marker": "period"}
 def _derive_shares(run: Run, months: list[str]) -> DataFrame:
     """Shares from the mart. The gaps use the stored result of the month before, or else that month's mart."""
     before = set(months_around(months, -1)).difference(months)
-    stored = before.intersection(run.finished_months("share_trend"))
+    stored = run.current_months("share_trend", before)
     mart, book = run.together(
         lambda: marts.trend_lines(run, {*months, *(before - stored)}),
         lambda: upstream.share_book(run, upstream.menus(run, "trend")),
@@ -46,13 +47,30 @@ def _exported(run: Run, months: Months = None) -> DataFrame:
     return run.read_or("trend_export", partial(_derive_export, run), months)
 
 
-def _earlier_months(run: Run) -> list[str]:
-    known = {*upstream.known_months(run, "tagged_lines"), *run.finished_months("share_trend")}
-    return sorted(month for month in known if month < run.month)
+def _months_with_shares(run: Run, first: str, last: str) -> list[str]:
+    stored = (month for month in run.finished_months("share_trend") if first <= month <= last)
+    return sorted({*stored, *upstream.known_months(run, "tagged_lines", first, last)})
+
+
+def _areas_of_earlier_years(run: Run) -> list[DataFrame]:
+    """The menus and areas that had figures before the run's fiscal year, if there was any month before it.
+
+    They are stored once a year, under its last month, and each year's list builds on the one before.
+    """
+    year_end = month_plus(fiscal_year_start(run.month), -1)
+    lists = run.current_months("trend_areas", (each for each in run.finished_months("trend_areas") if each <= year_end))
+    known = [run.read("trend_areas", [max(lists)])] if lists else []
+    since = _months_with_shares(run, month_plus(max(lists), 1) if lists else EARLIEST_MONTH, year_end)
+    if not since:
+        return known
+    closed_year = run.keeping().for_months(year_end)
+    return [closed_year.publish("trend_areas", lambda: trend.areas_seen(stack(*known, _exported(run, since))))]
 
 
 def _derive_web_view(run: Run) -> DataFrame:
-    return trend.web_view(_exported(run, [*_earlier_months(run), run.month]), run.month)
+    this_year = [*_months_with_shares(run, fiscal_year_start(run.month), month_plus(run.month, -1)), run.month]
+    exported, earlier = run.together(partial(_exported, run, this_year), partial(_areas_of_earlier_years, run))
+    return trend.web_view(stack(exported, *earlier), run.month)
 
 
 @Job
@@ -77,11 +95,11 @@ def compute_combined_menus(run: Run) -> DataFrame:
 def assemble_fiscal_year(run: Run) -> DataFrame:
     """Bring the stored trend history up to the month before the run's, and return the fiscal year to date.
 
-    The history is kept by month and product group, and a month that it has is not added again.
+    The history is kept by month and product group, and a month is stored again only if it was corrected.
     """
-    shares, earlier = _shares(run), _earlier_months(run)
+    shares, earlier = _shares(run), _months_with_shares(run, EARLIEST_MONTH, month_plus(run.month, -1))
     if earlier:
-        history = run.for_months(earlier).publish(
+        history = run.keeping().for_months(earlier).publish(
             "trend_history",
             lambda: _shares(run, earlier).withColumn("product_group", F.col("mn_type_cd")),
             partition_by=["product_group"],
@@ -114,21 +132,36 @@ class _Load(NamedTuple):
     target_cnt: int
 
 
+def _newest_published(marker: ClientTable, month: str) -> str:
+    """The last month of a month's fiscal year that the client's site shows, if that is later; else the month."""
+    year = (month_plus(fiscal_year_start(month), index) for index in reversed(range(12)))
+    return next(each for each in year if each == month or marker.has(fiscal_labels(each).period))
+
+
 def publish_trend(run: Run, store: ClientStore | None = None) -> DataFrame:
     """Load the month into the trend client's tables, and return the row counts of source and target.
 
     The fiscal year is replaced in 'web' and the period is added to 'export' unless it is there.
     The client's site shows a period once it is in 'marker', so that comes last, and only if the
-    counts agree. Publishing a month again is harmless.
+    counts agree. Publishing the newest month again with the same figures is harmless.
+
+    A month whose figures have changed, or that a later one of its year already follows, is refused
+    unless the run replaces. Then 'web' still reaches up to the year's newest published month.
     """
     store = store or default_store(run)
+    web, export, marker = (store.table(name, column) for name, column in CLIENT_TABLES.items())
     year, period = fiscal_labels(run.month)
-
-    def load(target: str, label: str, rows: DataFrame, always: bool = False) -> _Load:
-        table = store.table(target, CLIENT_TABLES[target])
-
+    newest = _newest_published(marker, run.month)
+    exported = export_trend.ensure(run.keeping())
+    is_loaded = not run.replace and export.has(period)
+    if newest > run.month and not run.replace:
+        raise AlreadyFinished(f"the client's site already shows {newest}; replace {run.month} to correct it")
+    if is_loaded and checks.contents(exported) != checks.contents(export.read(period).to(exported.schema)):
+        raise AlreadyFinished(f"the client has other figures for {period}; replace the month to correct them")
+
+    def load(target: str, table: ClientTable, label: str, rows: DataFrame, is_due: bool = True) -> _Load:
         def fill() -> int:
-            if always or run.replace or not table.has(label):
+            if is_due:
                 table.load(rows, label)
             return table.read(label).count()
 
@@ -138,9 +171,10 @@ def publish_trend(run: Run, store: ClientStore | None = None) -> DataFrame:
         return literal_rows(run.spark, loads, "target string, period string, source_cnt bigint, target_cnt bigint")
 
     loads = run.together(
-        lambda: load("web", year, run.read_or("trend_web_view", lambda _: _derive_web_view(run)), always=True),
-        lambda: load("export", period, _exported(run).drop("wr_dt")),
+        lambda: load("web", web, year, build_web_view.ensure(run.keeping().for_months(newest))),
+        lambda: load("export", export, period, exported, not is_loaded),
     )
     if any(each.source_cnt != each.target_cnt for each in loads):
         raise CheckFailed(f"the client's tables do not hold the rows of {period}", report(loads))
-    return report([*loads, load("marker", period, literal_rows(run.spark, [(period,)], "period string"))])
+    marked = literal_rows(run.spark, [(period,)], "period string")
+    return report([*loads, load("marker", marker, period, marked, not marker.has(period))])

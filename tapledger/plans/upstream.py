@@ -7,13 +7,14 @@ fly. So each job can run alone, and a chain of jobs computes nothing twice.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.codes import PAPER, SUPPLIER_MONTH
-from tapledger.functions.months import month_plus
+from tapledger.functions.months import EARLIEST_MONTH, LATEST_MONTH, month_plus, utc_month
 from tapledger.operators import addresses, extraction, rules, trader_lists
 from tapledger.operators.cells import ShareBook
 from tapledger.operators.dictionary import DICTIONARY_COLUMNS
@@ -21,25 +22,30 @@ from tapledger.operators.masters import company_source, service_menus
 from tapledger.operators.scaling import stack
 from tapledger.plans.run import Months, Run
 from tapledger.sources.datasets import Dataset
+from tapledger.sources.files import FileSystem
 from tapledger.sources.keyed_table import KeyedTable
 from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.tables import literal_rows
 
+log = logging.getLogger(__name__)
+
 
 def _lines(run: Run, name: str, months: Months) -> DataFrame:
     def from_input(missing: list[str]) -> DataFrame:
         if not run.allow_empty and set(run.months).intersection(missing):
-            run.require_months(name, known_months(run, name))
+            run.require_months(name, known_months(run, name, run.months[0], run.months[-1]))
         if name in run.tables:
             return run.tables.feed_lines(name, run.feed).where(F.col("wr_dt").isin(missing))
         return literal_rows(run.spark, [], SCHEMAS[name])
 
+    run.require_current(name)
     return run.read_or(name, from_input, months)
 
 
-def known_months(run: Run, name: str) -> list[str]:
-    """The months of a line table that the warehouse or the input tables hold."""
-    return sorted({*run.tables.months(name, run.feed), *run.finished_months(name)})
+def known_months(run: Run, name: str, first: str = EARLIEST_MONTH, last: str = LATEST_MONTH) -> list[str]:
+    """The months of a line table, from ``first`` to ``last``, that the warehouse or the input tables hold."""
+    stored = (month for month in run.finished_months(name) if first <= month <= last)
+    return sorted({*run.tables.months(name, run.feed, first, last), *stored})
 
 
 def raw_lines(run: Run, months: Months = None) -> DataFrame:
@@ -100,8 +106,9 @@ def vendors(run: Run) -> DataFrame:
     """The wholesalers up to the run's last month: the last list before the run, and all suppliers since."""
     listed = run.latest_month("vendors", month_plus(run.months[0], -1))
     start = run.read("vendors", [listed]) if listed else trader_lists.opening_vendors(control_lists(run))
-    known = {*run.months, *run.finished_months("liquor_lines"), *known_months(run, "invoice_lines")}
-    since = [month for month in known if (listed or "") < month <= run.months[-1]]
+    first, last = month_plus(listed, 1) if listed else EARLIEST_MONTH, month_plus(run.months[-1], -1)
+    extracted = (month for month in run.finished_months("liquor_lines") if first <= month <= last)
+    since = {*run.months, *extracted, *known_months(run, "invoice_lines", first, last)}
     return trader_lists.extend_vendors(start, liquor_suppliers(run, since))
 
 
@@ -116,11 +123,14 @@ def on_premise_lines(run: Run, months: Months = None) -> DataFrame:
 
 
 def dictionary(run: Run, up_to: str) -> DataFrame:
-    """The item dictionary as of a month. A corrected version of a month takes the place of the ordinary one."""
+    """The item dictionary as of a month. A correction takes the place of the version that it was made to."""
     ordinary, corrected = (run.latest_month(name, up_to) or "" for name in ("item_dictionary", "corrected_dictionary"))
     if not ordinary and not corrected:
         return run.tables["item_dictionary"]
     name = "corrected_dictionary" if corrected >= ordinary else "item_dictionary"
+    if corrected == ordinary and not run.current_months(name, [corrected]):
+        log.warning("the dictionary of %s was merged again after its correction, which no longer applies", corrected)
+        name = "item_dictionary"
     return run.read(name, [max(ordinary, corrected)]).select(*DICTIONARY_COLUMNS)
 
 
@@ -134,10 +144,24 @@ def stored_address_dictionary(run: Run) -> KeyedTable:
     return KeyedTable(run.spark, f"{run.warehouse}/address_dictionary", ["src_adrs"], addresses.SEARCH_RECENCY)
 
 
+def applied_searches_folder(run: Run) -> str:
+    """Where a file ``<feed>/<month>`` says that the stored dictionary has that feed's searches up to the month."""
+    return f"{run.warehouse}/address_dictionary/_applied"
+
+
+def searches_applied_up_to(run: Run, feed: str = "*") -> str:
+    """The last month up to which a run of the feed, or of any, has put the searches into the stored dictionary."""
+    markers = FileSystem(run.spark, run.warehouse).glob(f"{applied_searches_folder(run)}/{feed}/[0-9]*")
+    return max((marker.rpartition("/")[2] for marker in markers), default="")
+
+
 def address_dictionary(run: Run) -> DataFrame:
-    """Each searched address's building."""
-    stored = stored_address_dictionary(run)
-    return stored.read() if stored.exists() else addresses.address_dictionary(run.tables["address_searches"])
+    """Each searched address's building, from the stored dictionary and the logged searches that it lacks so far."""
+    stored, searches = stored_address_dictionary(run), run.tables["address_searches"]
+    if not stored.exists():
+        return addresses.address_dictionary(searches)
+    recent = addresses.resolved_searches(searches.where(utc_month("searched_ts") > searches_applied_up_to(run)))
+    return addresses.latest_searches(stack(stored.read(), recent))
 
 
 def company_master(run: Run, up_to: str | None = None) -> DataFrame:

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.errors import MissingInput
 from tapledger.functions.months import months_around
 from tapledger.operators import checks, estimates, rules, verification
+from tapledger.operators.scaling import materialize_outcome
 from tapledger.plans import marts, upstream
 from tapledger.plans.area_service import derive_area_shares
 from tapledger.plans.run import Job, Run
+from tapledger.sources.scratch import scratch_folder
+from tapledger.sources.tables import Tables
+
+_MENU_MASTERS = ("item_master", "menus", "filter_rules")
 
 
 def population_facts(run: Run, *offsets: int) -> DataFrame:
@@ -100,6 +107,30 @@ def compare_area_menus(old: Run, new: Run) -> DataFrame:
     return verification.changed_menus(*old.together(partial(shares, old), partial(shares, new)), old_items, new_items)
 
 
+def report_changed_menus(run: Run, old_input: str) -> DataFrame:
+    """Write the menu report's sheet on the area menus whose shares differ between an old copy of the masters and now.
+
+    ``old_input`` is a folder with the item master, the menus or the filter rules as they were. Both
+    sides are computed afresh from the same tagged lines, so only the masters can make a difference.
+    """
+    old_tables = Tables(run.spark, old_input)
+    old_masters = {name: old_tables[name] for name in _MENU_MASTERS if name in old_tables}
+    if not old_masters:
+        raise MissingInput(f"{old_input} has none of the tables {', '.join(_MENU_MASTERS)}")
+    current = {name: run.tables[name] for name in _MENU_MASTERS} | {
+        "companies": upstream.company_master(run).withColumn("src", F.lit("master")),
+        "control_lists": upstream.control_lists(run),
+    }
+
+    def trial(masters: dict[str, DataFrame]) -> Run:
+        tables, given = Tables(run.spark, run.tables.folder, **masters), {"tagged_lines": upstream.tagged_lines(run)}
+        return replace(run, tables=tables, warehouse=scratch_folder(run.spark), given=given)
+
+    changed = materialize_outcome(run.spark, lambda: compare_area_menus(trial(current | old_masters), trial(current)))
+    run.replacing().deliver("menu_report/changed_menus", changed, ["mn_id"])
+    return changed
+
+
 @Job
 def summarise_reach(run: Run) -> DataFrame:
     """Store each month's sketches of brand buyers, from which any span of months is answered without the lines."""

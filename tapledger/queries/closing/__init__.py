@@ -12,12 +12,23 @@ from tapledger.plans import closing as jobs
 from tapledger.queries.scratch_runs import CLOSED_MONTH, COLLECTED_MONTH, month_run
 
 
+def _all_done(outcomes: DataFrame) -> DataFrame:
+    checks.require_none(outcomes, outcomes.where(F.col("status") != "done"), "a service failed")
+    return outcomes.drop("status")
+
+
 def service_run_all(spark: SparkSession, data_dir: str, month: str = CLOSED_MONTH) -> DataFrame:
     """Store all marts and then all clients' results for a month, and count the rows of each."""
     run = month_run(spark, data_dir, month)
-    outcomes = stack(*(jobs.run_services(run, stage) for stage in jobs.STAGES))
-    checks.require_none(outcomes, outcomes.where(F.col("status") == "failed"), "a service failed")
-    return outcomes.drop("status")
+    outcomes = stack(*(jobs.run_services(run, stage) for stage in ("mart", "agg")))
+    return _all_done(outcomes)
+
+
+def client_deliveries(spark: SparkSession, data_dir: str, month: str = CLOSED_MONTH) -> DataFrame:
+    """Take a month from tagged lines to all clients' files in one call, and list those files as read back."""
+    run = month_run(spark, data_dir, month)
+    _all_done(jobs.run_services(run, jobs.ALL_STAGES))
+    return jobs.delivered_files(run)
 
 
 def month_close(spark: SparkSession, data_dir: str, month: str = COLLECTED_MONTH) -> DataFrame:

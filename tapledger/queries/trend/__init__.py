@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapledger.operators import trend
 from tapledger.operators.scaling import stack
 from tapledger.plans import trend_service as jobs
-from tapledger.queries.scratch_runs import CLOSED_MONTH, backfill_run, month_run
+from tapledger.queries.scratch_runs import CLOSED_MONTH, backfill_run
 
 
 def share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,9 @@ def trend_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_web_view(spark: SparkSession, data_dir: str, month: str = CLOSED_MONTH) -> DataFrame:
     """One row per menu and area, with the fiscal year's months as JSON."""
-    return jobs.build_web_view(month_run(spark, data_dir, month))
+    run = backfill_run(spark, data_dir, "tagged_lines")
+    jobs.export_trend(run.for_months([month, *(each for each in run.months if each < month)]))
+    return jobs.build_web_view(run.for_months(month))
 
 
 def trend_publish(

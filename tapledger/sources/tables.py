@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tapledger.errors import MissingInput
+from tapledger.functions.months import EARLIEST_MONTH, LATEST_MONTH
 from tapledger.sources.files import FileSystem
 from tapledger.sources.schemas import SCHEMAS
 
@@ -46,7 +47,7 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._frames = replacements
-        self._months: dict[tuple[str, str], list[str]] = {}
+        self._months: dict[tuple[str, str, str, str], list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -64,11 +65,16 @@ class Tables:
         lines = self[name]
         return lines.where(F.col("feed") == feed) if "feed" in lines.columns else lines
 
-    def months(self, name: str, feed: str) -> list[str]:
-        """The months that a line table has for a feed; none if there is no such table."""
-        if (name, feed) not in self._months:
-            self._months[name, feed] = months_of(self.feed_lines(name, feed)) if name in self else []
-        return self._months[name, feed]
+    def months(self, name: str, feed: str, first: str = EARLIEST_MONTH, last: str = LATEST_MONTH) -> list[str]:
+        """The months from ``first`` to ``last`` that a line table has for a feed. No other month is read."""
+        if first > last or name not in self:
+            return []
+        for (*table, start, end), found in list(self._months.items()):
+            if table == [name, feed] and start <= first and last <= end:
+                return [month for month in found if first <= month <= last]
+        found = months_of(self.feed_lines(name, feed).where(F.col("wr_dt").between(first, last)))
+        self._months[name, feed, first, last] = found
+        return found
 
     def _read(self, name: str) -> DataFrame:
         if name not in self:

@@ -25,7 +25,7 @@ from tapledger.settings import Settings
 from tapledger.sources.client_tables import FolderStore, FolderTable
 from tapledger.sources.tables import Tables
 from tests.rows import OWN_OF_ALL, company, entry, invoice, menu, product, spelling, tagged
-from tests.support import sheet_lines, tuples, write_tables
+from tests.support import frame, sheet_lines, tuples, write_tables
 
 BUYERS = ["B1", "B2", "B3"]
 
@@ -231,7 +231,7 @@ def test_transactions_are_appended_once(spark, run, tmp_path):
 )
 def test_the_ratios_follow_the_cohort_rule(run, tmp_path, arguments, cohort):
     retailer_service.compute_retailer_ratios(replace(run, **arguments))
-    assert [line[1] for line in sheet_lines(tmp_path / "sheets/retailer_export/ratios", "\t")] == ["byr_rgno", *cohort]
+    assert [line[1] for line in sheet_lines(tmp_path / "sheets/retailer_export/ratios", "\t")] == ["VAT_NO", *cohort]
 
 
 def test_the_matrix_report_has_an_ordered_sheet_per_category(run, tmp_path):
@@ -240,7 +240,8 @@ def test_the_matrix_report_has_an_ordered_sheet_per_category(run, tmp_path):
     header, *rows = sheet_lines(total)
     assert header == list(matrix_service.HEADINGS.values())
     assert [row[header.index("Brand")] for row in rows] == ["Total"] * 2 + ["lager"] * 4 + ["stout"] * 4
-    assert (total.parent / "sheet=Normal").is_dir()
+    assert len(sheet_lines(total.parent / "sheet=Normal")) > 1
+    assert sheet_lines(total.parent / "sheet=Draught") == sheet_lines(total.parent / "sheet=Others") == [header]
 
 
 def test_the_audit_stops_at_a_null_figure(run):
@@ -263,6 +264,51 @@ def test_a_catalogue_takes_its_headings_from_a_mapping(run, tmp_path):
     assert sheet_lines(tmp_path / "sheets/catalogue") == [["제품", "번호"], ["stout", "1"], ["lager", "2"]]
 
 
+def test_catalogue_columns_and_market_names_come_from_the_control_lists(spark, run, tmp_path):
+    columns = [("items/area/B", "mfg_nm", "제조사", 2), ("items/area/B", "item", "맥주", 1), ("items/trend", "item", None)]
+    lists = [*(entry("catalogue_column", *each) for each in columns), entry("market_name", "B03", val="큰 병")]
+    run = replace(run, tables=Tables(spark, run.tables.folder, control_lists=frame(spark, "control_lists", lists)))
+    catalogues.write_item_catalogue(run)
+    catalogues.write_market_catalogue(run)
+    sheets = tmp_path / "sheets/catalogue"
+    assert sheet_lines(sheets / "items/area/B") == [["맥주", "제조사"], ["stout", "Other"], ["lager", "Velmora"]]
+    assert sheet_lines(sheets / "items/trend/B") == [["item"], ["stout"], ["lager"]]
+    assert sheet_lines(sheets / "items/matrix/B")[0] == list(catalogues.ITEM_HEADINGS.values())
+    assert sheet_lines(sheets / "markets")[1:] == [["B03", "큰 병", "lager"], ["B03", "큰 병", "stout"]]
+    assert sheet_lines(sheets / "market_codes") == [["Market", "Market Name"], ["B03", "큰 병"]]
+
+
+def test_one_call_takes_a_month_to_every_clients_files(run, tmp_path):
+    assert set(tuples(closing.run_services(run, "whole"), "status")) == {("done",)}
+    listed = {row.sheet: row for row in closing.delivered_files(run).collect()}
+    assert listed.keys() == {sheet for sheets in closing.CLIENT_SHEETS.values() for sheet in sheets}
+    for row in listed.values():
+        delimiter = closing.CLIENT_SHEETS[row.client][row.sheet].delimiter
+        header, *lines = sheet_lines(tmp_path / "sheets" / row.sheet, delimiter)
+        assert (", ".join(header), len(lines)) == (row.header, row.row_cnt)
+    assert ["|".join(line) for line in sheet_lines(tmp_path / "sheets/retailer_export/companies", "\t")] == [
+        "YM|VAT_NO|RETAILER_NAME|ADDRESS|LEVEL1|LEVEL2|LEVEL3|POST_CD|ADDRESS_CNT|TERRITORY|QT_TERRITORY|AMT_TERRITORY",
+        "202209|B1|B1 bar|나래도 솔시 달동 별로 01234|나래도|솔시|달동|01234|1|나래도|3.00|60000.00",
+        "202209|B2|B2 bar|나래도 솔시 달동 별로 09999|나래도|솔시|달동|09999|1|나래도|3.00|60000.00",
+        "202209|B3|B3 bar|나래도 솔시 달동 별로 01234|나래도|솔시|달동|01234|1|나래도|3.00|60000.00",
+    ]
+    assert trend_service.default_store(run).table("marker", "period").has("F23P03")
+
+
+def test_a_client_whose_mart_failed_gets_nothing_delivered(run, monkeypatch):
+    monkeypatch.setattr(mart_steps, "trend_mart", stop)
+    outcomes = set(tuples(closing.run_services(run, "whole", "trend"), "stage", "status"))
+    assert outcomes == {("mart", "failed"), ("agg", "skipped"), ("deliver", "skipped")}
+
+
+def test_a_change_to_the_item_master_is_traced_to_the_menus_it_moves(spark, run, tmp_path):
+    all_own = run.tables["item_master"].withColumn("mfg_nm", F.lit("Velmora"))
+    all_own.write.parquet(str(tmp_path / "old/item_master.parquet"))
+    assert tuples(verification.report_changed_menus(run, str(tmp_path / "old"))) == [("M1", True, 5, 5)]
+    with pytest.raises(MissingInput):
+        verification.report_changed_menus(run, str(tmp_path / "nothing"))
+
+
 def test_the_menu_report_follows_the_masters(spark, run):
     assert verification.verify_menus(run).isEmpty()
     without_rules = Tables(spark, run.tables.folder, filter_rules=run.tables["filter_rules"].where("fltr_id = 'OWN'"))
