@@ -70,7 +70,8 @@ def test_the_company_sheet_cleans_names_and_rounds_half_a_cent_of_a_case_up(spar
     master = [company("B1", com_nm="=Moon=", dnum="7", rnum=""), company("B2", city=None, com_nm=None)]
     analysis = frame(spark, columns, [("202209", "나래도", *row) for row in bought])
     sheet = cohorts.retailer_sheet(analysis, frame(spark, "companies", master))
-    assert tuples(sheet, "byr_rgno", "retailer_name", "address", sheet.qt_territory.cast("string"), "amt_territory") == [
+    cases = sheet.qt_territory.cast("string")
+    assert tuples(sheet, "byr_rgno", "retailer_name", "address", cases, "amt_territory") == [
         ("B1", "Moon", "나래도 솔시 달동 7 별로  01234", "1.01", 7),
         ("B2", None, "나래도 달동 별로 01234", "1.01", 7),
     ]

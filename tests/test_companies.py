@@ -10,7 +10,7 @@ from tapledger.operators.masters import company_source
 from tapledger.plans import companies as jobs
 from tapledger.plans.run import Run
 from tapledger.sources.address_search import URL_SETTING
-from tests.rows import base, building, building_number, company, invoice, search
+from tests.rows import base, building, building_number, company, invoice, product, search, spelling
 from tests.support import frame, session_settings, tuples, write_tables
 
 HOUSE, ANNEX, ELSEWHERE = building_number(1), building_number(1, 2), building_number(2)
@@ -128,3 +128,52 @@ def test_the_outside_search_is_asked_only_about_addresses_it_has_not_answered(sp
     assert tuples(stored, "src_adrs", "bd_mng_no") == [("new road (rear)", ANNEX), ("old road", HOUSE)]
     february = jobs.search_addresses(january.for_months("202202"))
     assert tuples(february, "status") == [("failed",), ("logged",), ("logged",)]
+
+
+def test_trade_is_weighed_by_population_on_both_sides(spark):
+    lines = [base("라거"), base("라거", amount=-30.0), base("소주"), base("미검토"), base("unknown")]
+    known = [spelling(), spelling("소주", "soju"), spelling("미검토", saw="안봄")]
+    amounts = companies.population_amounts(
+        frame(spark, "base_lines", [*lines, base(byr_nm="Moon")]),
+        frame(spark, "item_dictionary", known),
+        frame(spark, "item_master", [product(), product("soju", group_cd="S")]),
+    )
+    assert tuples(amounts.drop("com_addr")) == [
+        ("byr", "B1", None, 1, 70.0),
+        ("byr", "B1", None, 2, 100.0),
+        ("byr", "B1", None, 3, 200.0),
+        ("byr", "B1", "Moon", 1, 100.0),
+        ("sup", "S1", None, 1, 170.0),
+        ("sup", "S1", None, 2, 100.0),
+        ("sup", "S1", None, 3, 200.0),
+    ]
+
+
+def test_only_a_city_with_exactly_one_district_gives_it_to_the_neighbourhood(spark):
+    master = [company("1", city="솔시 북구"), company("2", city="솔시 북구", addr3d=None), company("3", city="a b c")]
+    master += [company("4", city=None, addr3d=None)]
+    variant = companies.city_variant(frame(spark, "companies", master))
+    assert tuples(variant, "com_rgno", "addr2", "addr3d", "addr3") == [
+        ("1", "솔시", "북구 달동", "북구 달동 별로"),
+        ("2", "솔시", "북구", "북구 별로"),
+        ("3", "a b c", "달동", "달동 별로"),
+        ("4", None, None, None),
+    ]
+
+
+def test_the_master_is_counted_by_source_and_age_of_its_addresses(spark):
+    sources = [("NEW", "202210"), ("NEW", "202210"), ("NEW", "202209"), ("FIX", None), (None, None)]
+    master = frame(spark, "companies", [company(addr_type=kind, addr_date=month) for kind, month in sources])
+    counts = tuples(companies.address_source_counts(master))
+    assert counts == [(None, None, 1), ("FIX", None, 1), ("NEW", "202209", 1), ("NEW", "202210", 2)]
+    assert tuples(companies.master_quality(master, "202210")) == [
+        ("bf1m", 0, "0.0%"),
+        ("fix", 1, "20.0%"),
+        ("new_current", 2, "66.7%"),
+        ("new_earlier", 1, "33.3%"),
+        ("old_current", 0, None),
+        ("old_earlier", 0, None),
+        ("refined", 4, "80.0%"),
+        ("total", 5, "100.0%"),
+        ("unrefined", 1, "20.0%"),
+    ]

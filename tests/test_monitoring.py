@@ -73,7 +73,7 @@ def test_chains_that_hundreds_of_missing_suppliers_share_are_added_up_once_per_s
     random = Random(1)
     texts, chains = [f"text {number}" for number in range(60)], ["north", "south", "east", "west"]
     buyers = {f"S{number}": [*random.sample(chains, number % 5), f"bar {number}"] for number in range(300)}
-    purchases = {(month, chain): {text: random.randrange(1, 9) for text in texts} for month in MONTHS for chain in chains}
+    purchases = {key: {text: random.randrange(1, 9) for text in texts} for key in product(MONTHS, chains)}
     for month, (*_, bar) in product(MONTHS, buyers.values()):
         purchases[month, bar] = {texts[0]: 0} | {text: random.randrange(-8, 4) for text in random.sample(texts, 3)}
     rows = [invoice(month, "steady", buyer, *line) for (month, buyer), own in purchases.items() for line in own.items()]
@@ -85,7 +85,8 @@ def test_chains_that_hundreds_of_missing_suppliers_share_are_added_up_once_per_s
         for buyer in buyers[supplier]:
             totals.update(purchases[month, buyer])
         places = {text: 1 + sum(other > amount for other in totals.values()) for text, amount in totals.items()}
-        expected += [(MONTHS[1], supplier, period, text, totals[text], place) for text, place in places.items() if place <= 3]
+        top = (text for text in places if places[text] <= 3)
+        expected += [(MONTHS[1], supplier, period, text, totals[text], places[text]) for text in top]
 
     stored = []
     monkeypatch.setattr(dropouts, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])

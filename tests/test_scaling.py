@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapledger.operators import addresses, cells, extraction, transactions
-from tapledger.operators.scaling import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, materialize, materialize_outcome
+from tapledger.operators.scaling import (
+    BROADCAST_LIMIT_SETTING,
+    fits_broadcast,
+    lookup,
+    materialize,
+    materialize_outcome,
+)
 from tapledger.plans import area_service, upstream
 from tapledger.plans.run import Run
 from tests.rows import product

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapledger.operators import area_share, cells, marts, matrix, trend
 from tapledger.operators.cells import ShareBook
-from tests.rows import HOUSEHOLD_TEXT, TWO_BEERS, company, entry, product, tagged
+from tests.rows import HOUSEHOLD_TEXT, TWO_BEERS, company, entry, menu, product, tagged
 from tests.support import frame, tuples
 
 MEMBERS = "mn_id string, crtn_ym string, group_cd string, role_cd string, item string"
@@ -146,3 +146,49 @@ def test_the_matrix_shows_unsold_brands_and_counts_brandless_lines_in_the_market
         ("lager", "North", 2000.0, 25.0),
         ("stout", "North", 2000.0, 0.0),
     ]
+
+
+def test_a_brands_share_is_of_its_container_and_is_masked_under_three_buyers(spark):
+    products = [product("lager"), product("stout", None), product("can", vsl_type_cd="CAN")]
+    sales = [tagged("lager", "B1", 1), tagged("stout", "B2", 15), tagged("stout", "B3", 16), tagged("can", "B1")]
+    buyers = [company("B1"), company("B2"), company("B3", post_cd="09999"), company("far", "바다도")]
+    mart = area_mart(spark, [*sales, tagged("lager", "far")], buyers, products=products)
+    shares = area_share.brand_shares(mart, frame(spark, "item_master", products)).collect()
+
+    def lines(level):
+        columns = ["post_cd", *area_share.BRAND_COLUMNS, *area_share.SHARE_COLUMNS, "yn"]
+        return sorted("|".join(str(row[name]) for name in columns) for row in shares if row.lvl == level)
+
+    assert {row.report for row in shares} == {"beer"}
+    # 1 of 32 is 3.125 and 31 of 32 is 96.875 percent: both ties go to the even digit.
+    assert lines("L0") == [
+        "|BOTTLE|500|Velmora|lager|16.00|3.12|0.32|3.12|3.00|33.33|",
+        "|BOTTLE|500||stout|16.00|96.88|0.32|96.88|3.00|66.67|",
+        "|CAN|500|Velmora|can|0.00|0.00|0.00|0.00|0.00|0.00|Y",
+    ]
+    assert [line for line in lines("L5") if line.startswith("09999")] == [
+        "09999|BOTTLE|500||stout|0.00|0.00|0.00|0.00|0.00|0.00|Y"
+    ]
+
+
+def test_a_combined_menu_counts_a_buyer_of_two_members_twice(spark):
+    area = "wr_dt string, addr_lvl int, addr1 string, addr2 string, addr3 string"
+    figures = "mn_id string, qt_own double, amt_own double, bottle_own double, deal_own long"
+    own = [("T1", 5.0, 50.0, 1.0, 1), ("T2", -2.0, 20.0, 2.0, 1), ("T3", 9.0, 90.0, 9.0, 9)]
+    totals = frame(spark, f"{area}, {figures}", [("202209", 0, "전국", "", "", *row) for row in own])
+    menus = [menu("both", service="trend", sum_of=["T1", "T2", "T1", None, "unknown"])]
+    menus += [menu("retired", service="trend", sum_of=["T3"], use_yn="N"), menu("T1", service="trend")]
+    combined = trend.combined_menus(totals, frame(spark, "menus", menus))
+    assert tuples(combined) == [("202209", "both", 0, "전국", "", "", 3.0, 70.0, 3.0, 2)]
+
+
+def test_the_audit_lists_the_lines_of_a_category_whose_returns_reach_its_purchases(spark):
+    products = [product("lager", mkt_ctgy_nm="Normal"), product("stout", mkt_ctgy_nm="Draught")]
+    sales = [tagged("lager", quantity=2), tagged("lager", quantity=-2), tagged("stout", quantity=1)]
+    lines, items, master, lists = inputs(spark, sales, [company()], products=products)
+    mart = marts.matrix_mart(lines, items, master, lists)
+    listed = matrix.negative_cell_lines(mart, matrix.city_trade(mart))
+    assert tuples(listed, "mkt_ctgy_nm", "volume", "sup_amt", "market_amt", "cate_amt", "is_return") == [
+        ("Normal", -1000.0, -2000.0, 1000.0, 0.0, True),
+        ("Normal", 1000.0, 2000.0, 1000.0, 0.0, False),
+    ]

@@ -104,6 +104,44 @@ def test_keywords_are_literal_and_the_best_ranked_wins(spark):
     assert found == {"a.z": "first", "xa.": "dot", "ab": "unranked", "B": "", "": ""}
 
 
+def test_the_first_reason_to_check_a_spelling_counts(spark):
+    harmless = {"item_sz": 750.0, "types": "06", "amt": 499_999.0, "item": "lager", "old_new": "NEW"}
+    cases = {
+        "large return": ({"amt": -500_000.0, "item_sz": 500.0}, "amount"),
+        "smallest reported": ({"item_sz": 330.0, "item": "malt"}, "size"),
+        "라이트": ({"item": "malt"}, "name"),
+        "tagged as whisky": ({"item": "malt", "types": "09"}, "whisky_item"),
+        "typed as whisky": ({"types": "06 09"}, "whisky_type"),
+        "just too small": ({"item_sz": 329.0, "item": None}, "default"),
+        "wine": ({}, None),
+    }
+    rows = [{**harmless, **changes, "clean_nm": name} for name, (changes, _) in cases.items()]
+    columns = "clean_nm string, item_sz double, types string, amt double, item string, old_new string"
+    sheet = frame(spark, columns, [*rows, {**rows[0], "clean_nm": "confirmed", "old_new": "OLD"}])
+    priorities = aids.review_priority(sheet, frame(spark, "item_master", [product(), product("malt", group_cd="W")]))
+    assert dict(tuples(priorities, "clean_nm", "reason")) == {name: reason for name, (_, reason) in cases.items()}
+    assert tuples(aids.review_counts(sheet, priorities)) == [("NEW", False, 1), ("NEW", True, 6), ("OLD", False, 1)]
+
+
+def test_only_flagged_rows_of_the_manual_queues_count_as_work_by_hand(spark):
+    states = [("안봄", "1", "1"), ("안봄", "3", "1"), ("안봄", "6", None), ("안봄", None, "1"), ("봄", "1", "1")]
+    rows = [review(saw=saw, category_idx=queue, predict_label=flag) for saw, queue, flag in states]
+    workload = aids.review_workload(frame(spark, "tag_reviews", rows))
+    assert tuples(workload) == [("auto", 3, "75.0%"), ("manual", 1, "25.0%"), ("total", 4, "100.0%")]
+
+
+def test_review_states_are_counted_before_and_after_the_merge(spark):
+    before = frame(spark, "item_dictionary", [spelling("a"), spelling("b", saw="안봄"), spelling("c", saw="보류")])
+    after = frame(spark, "item_dictionary", [*map(spelling, "abc"), spelling("d", saw="안봄")])
+    assert tuples(dictionary.dictionary_progress(before, after)) == [
+        ("보류", True, 1, 0, -1, 25, 0),
+        ("봄", True, 1, 3, 2, 25, 75),
+        ("안봄", False, 1, 1, 0, 25, 25),
+    ]
+    counts = tuples(dictionary.candidate_counts(before))
+    assert counts == [("reviewed", 2, "66.7%"), ("total", 3, "100.0%"), ("unreviewed", 1, "33.3%")]
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     lines = [base("라거"), base("라거"), base("라거생")]
