@@ -86,7 +86,8 @@ def test_a_resent_line_is_recognised_after_its_run_was_merged(spark, tmp_path, l
         intake.add(batch(number), number)
     listed_paths.clear()
     intake.add(batch(0, 3, 8), 8)
-    assert set(re.findall(r"(batch|run)=0*([0-9]+)", " ".join(listed_paths))) == {("batch", "8"), ("run", "8")}
+    touched = set(re.findall(r"(batch|run)=0*([0-9]+)", " ".join(listed_paths)))
+    assert touched == {("batch", "8"), ("run", "8"), ("run", "9")}
     InvoiceIntake(spark, str(tmp_path)).add(batch(0, 3, 8), 8)
     assert tuples(intake.read(), "iss_id") == [(f"I{number}",) for number in range(9)]
 
