@@ -30,6 +30,8 @@ class Form:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_IBAN_START = r"(?=[A-Z]{2}\d)(?:AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|IE|IT|LU|NL|NO|PL|PT|SE)\d\d"
 _HAS_DIGIT = r"(?=[\w+/-]{0,64}\d)"
 _SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? {0,3}[:=] {0,3}["']?"""
 
@@ -39,12 +41,13 @@ FORMS = (
     Form("secret", _SECRET_LABEL, _HAS_DIGIT + r"[\w+/-]{8,}+"),
     Form("secret", "AKIA|gh[pousr]_|sk[-_]|xox[abp]-", _HAS_DIGIT + r"[\w-]{16,}+"),
     Form("ip", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    Form("ipv6", "", rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}|(?:{_HEXTET}:){{1,5}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}"),
+    Form("iban", "", _IBAN_START + r"(?:[A-Z\d]{11,30}+| [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?)"),
     Form("card", "", r"\d{13,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Form("national_id", "", r"\d{3}-\d{2}-\d{4}|\d{6}-[1-8]\d{6}"),
-    Form("phone", r"(?:\+1[ .-]?)?", r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3,4}[.-]\d{4}"),
+    Form("phone", r"(?:\+1[ .-]?)?", r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3,4}[.-]\d{4}|\d{3} \d{3} \d{4}"),
     Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"\(?\d(?:\)?[ -]?\d){6,11}(?!\.\d)"),
 )
-KINDS = (*dict.fromkeys(form.kind for form in FORMS), GIVEN_NAME, FAMILY_NAME)
 
 
 def _one_of(words: Iterable[str]) -> str:
@@ -101,6 +104,8 @@ def parsed(mention: Column) -> Column:
             value = F.regexp_replace(written, r"\D", "")
         elif form.kind == "ip":
             value = F.regexp_replace(written, r"\b0+(?=\d)", "")
+        elif form.kind == "iban":
+            value = F.replace(written, F.lit(" "))
         else:
             value = written if form.kind == "secret" else F.lower(written)
         fields = record(kind=F.lit(form.kind), cue=cue, written=written, value=value)

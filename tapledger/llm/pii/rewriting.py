@@ -81,10 +81,11 @@ def _rewritten(docs: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and list the ``replacements`` (kind and surrogate) in their order.
 
-    Detected are e-mail addresses, phone, card and national id numbers, IPv4 addresses, access
+    Detected are e-mail and IP addresses, phone, card, bank account and national id numbers, access
     secrets, and people who are named in full or with a title. A surrogate has its entity's type,
-    script and, for names, gender. Each mention keeps its separators and case, a phone number its
-    country, a card its network and a valid check digit, and addresses of one host share a new host.
+    script and, for names, gender. Each mention keeps its separators and case, a phone number or
+    account its country, and a card its network. Check digits are valid, and addresses of one host
+    share a new host.
 
     Across the corpus, all spellings of an entity get one surrogate, different entities get different
     ones, and none equals a real value. A first or last name on its own is replaced in the documents

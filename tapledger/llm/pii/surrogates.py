@@ -18,6 +18,8 @@ from tapledger.operators.scaling import lookup, materialize, stack
 _ATTEMPTS_PER_WIDTH = 12
 _ATTEMPTS_PER_SYLLABLE = 2
 
+_HEXADECIMAL = {r"\d": "0123456789", r"\p{L}": "abcdef"}
+
 
 def _keyed(key: str, *parts: Column) -> Column:
     """A seed that cannot be computed, or traced back to the parts, without the key."""
@@ -63,6 +65,14 @@ def _with_luhn_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-checksum, F.lit(10)).cast("string"))
 
 
+def _with_iban_check(country: Column, account: Column) -> Column:
+    def fold(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    check = 98 - F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), fold)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _name(script: NameScript, kind: Column, gender: Column, seed: Column, syllables: int) -> Column:
     def for_gender(endings: Mapping[str, str]) -> Column:
         return F.coalesce(*(F.when(gender == each, F.split(F.lit(endings[each]), " ")) for each in endings))
@@ -72,40 +82,43 @@ def _name(script: NameScript, kind: Column, gender: Column, seed: Column, syllab
     return F.concat(*letters, _pick(endings, seed, -1))
 
 
+def _card(value: Column, drawn: Column) -> Column:
+    return let(F.concat(F.left(value, F.lit(1)), F.substr(drawn, F.lit(3))), _with_luhn_digit)
+
+
+def _email(value: Column, drawn: Column, key: str) -> Column:
+    """The new host depends on the old host alone. Characters added for lack of room go to the part before it."""
+    host = F.regexp_extract(value, r"@(.*)\.[^.]*$", 1)
+    new_host = let(_keyed(key, F.lit("host"), host), lambda seed: _scrambled(host, seed))
+    user = F.concat(F.substring_index(drawn, "@", 1), F.substr(drawn, F.length(value) + 1))
+    return F.format_string("%s@%s.%s", user, new_host, F.substring_index(value, ".", -1))
+
+
+def _ip(seed: Column, extra_bits: int) -> Column:
+    first = _draw(seed, 0, 223 << extra_bits) + 1
+    return F.concat_ws(".", first, *(_draw(seed, position, 256 << extra_bits) for position in (1, 2, 3)))
+
+
 def proposal(kind: Column, value: Column, gender: Column, key: str, attempt: int) -> Column:
     """An entity's candidate surrogate at one attempt, in the same reduced form as its ``value``."""
-    extra = attempt // _ATTEMPTS_PER_WIDTH
-    padding = F.lit("0" * extra)
-
-    def candidate(seed: Column) -> Column:
-        rest = _scrambled(F.concat(F.substr(value, F.lit(2)), padding), seed)
-        card = let(F.concat(F.left(value, F.lit(1)), F.substr(rest, F.lit(2))), _with_luhn_digit)
-
-        host = F.regexp_extract(value, r"@(.*)\.[^.]*$", 1)
-        email = F.concat(
-            _scrambled(F.concat(F.substring_index(value, "@", 1), padding), seed),
-            F.lit("@"),
-            let(_keyed(key, F.lit("host"), host), lambda host_seed: _scrambled(host, host_seed)),
-            F.lit("."),
-            F.substring_index(value, ".", -1),
-        )
+    extra, syllables = attempt // _ATTEMPTS_PER_WIDTH, 2 + attempt // _ATTEMPTS_PER_SYLLABLE
+    model = F.concat(value, F.lit("0" * extra))
 
-        octets = [_draw(seed, 0, 223 << extra) + 1, *(_draw(seed, at, 256 << extra) for at in (1, 2, 3))]
-        secret = F.concat(value, padding)
-        hexadecimal = _scrambled(secret, seed, {r"\d": "0123456789", r"\p{L}": "abcdef"})
-        syllables = 2 + attempt // _ATTEMPTS_PER_SYLLABLE
-        name = _by_script(value, {each.letters: _name(each, kind, gender, seed, syllables) for each in NAME_SCRIPTS})
+    def candidate(seed: Column, drawn: Column) -> Column:
+        names = {script.letters: _name(script, kind, gender, seed, syllables) for script in NAME_SCRIPTS}
         return (
-            F.when(kind == "card", card)
-            .when(kind.isin(*NUMBER_KINDS), F.concat(_pick("23456789", seed, -1), rest))
-            .when(kind == "email", email)
-            .when(kind == "ip", F.concat_ws(".", *octets))
-            .when(kind.isin(GIVEN_NAME, FAMILY_NAME), name)
-            .when(value.rlike(r"^\p{XDigit}+$"), hexadecimal)
-            .otherwise(_scrambled(secret, seed))
+            F.when(kind == "card", _card(value, drawn))
+            .when(kind.isin(*NUMBER_KINDS), F.concat(_pick("23456789", seed, -1), F.substr(drawn, F.lit(2))))
+            .when(kind == "iban", _with_iban_check(F.left(value, F.lit(2)), F.substr(drawn, F.lit(5))))
+            .when(kind == "email", _email(value, drawn, key))
+            .when(kind == "ip", _ip(seed, extra))
+            .when(kind.isin(GIVEN_NAME, FAMILY_NAME), _by_script(value, names))
+            .when(value.rlike(r"^[\p{XDigit}:]+$"), _scrambled(model, seed, _HEXADECIMAL))
+            .otherwise(drawn)
         )
 
-    return let(_keyed(key, kind, value, F.lit(str(attempt))), candidate)
+    keyed = _keyed(key, kind, value, F.lit(str(attempt)))
+    return let(keyed, lambda seed: let(_scrambled(model, seed), lambda drawn: candidate(seed, drawn)))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -129,12 +142,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def written_like(kind: Column, written: Column, surrogate: Column) -> Column:
     """The surrogate with the separators and the case of one mention."""
-    digits_between = F.zip_with(F.split(written, r"\d"), F.split(surrogate, ""), lambda a, b: F.concat_ws("", a, b))
+    separated = F.zip_with(F.split(written, r"[A-Z\d]"), F.split(surrogate, ""), lambda a, b: F.concat_ws("", a, b))
     same_case = F.zip_with(F.split(written, ""), F.split(surrogate, ""), _in_case_of)
     as_name = F.when(written == F.upper(written), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     return (
-        F.when(kind.isin(*NUMBER_KINDS), F.concat_ws("", digits_between))
-        .when(kind == "email", F.concat_ws("", same_case))
+        F.when(kind.isin("iban", *NUMBER_KINDS), F.concat_ws("", separated))
+        .when(kind.isin("email", "ipv6"), F.concat_ws("", same_case))
         .when(kind.isin(GIVEN_NAME, FAMILY_NAME), as_name)
         .otherwise(surrogate)
     )

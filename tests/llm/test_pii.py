@@ -23,6 +23,8 @@ FORMATS = {
     "Anna Berger met Mr. O'Neill. BERGER and Anna left.": r"(\w+a) (\w+) met Mr\. (\w+)\. ([A-Z]+) and (\w+a) left\.",
     "Peter J. Berger": r"([A-Z][a-z]+(?:no|rick|mund|lius|bert)) J\. (\w+)",
     "Ольга Петрова и Иван Петров": r"([А-Я][а-я]+[ая]) ([А-Я][а-я]+[ая]) и ([А-Я][а-я]+[нрв]) ([А-Я][а-я]+[внй])",
+    "GB00 TEST 0000 1111 2222 33 THEN GB00TEST00001111222233": r"(GB\d\d [A-Z]{4}(?: \d{4}){3} \d\d) THEN (GB\w{20})",
+    "from 2001:DB8::7:1A2B, at 12:30:45": r"from (\d{4}:[A-F]{2}\d::\d:\d[A-F]\d[A-F]), at 12:30:45",
 }
 HARMLESS = ["Anna went to Berger Street.", "Version 1.2.3.4.5 of 2020-01-15 costs 1,234.50.", "The secret: patience."]
 
@@ -47,9 +49,12 @@ def test_surrogates_keep_type_script_gender_and_format_but_not_the_value(replace
     assert not [new for text, found in zip(FORMATS, replaced) for new in found if new in text]
 
 
-def test_a_card_number_has_a_valid_check_digit(replaced):
+def test_cards_and_accounts_have_valid_check_digits(replaced):
     digits = [int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(replaced[4][1]))]
     assert sum(digit // 10 + digit % 10 for digit in digits) % 10 == 0
+    spaced, account = replaced[10]
+    assert spaced.replace(" ", "") == account
+    assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
 
 
 def test_all_spellings_of_an_entity_get_one_surrogate(rows, replaced):
