@@ -121,7 +121,10 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def attach(rows: DataFrame, key: Column, facts: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Join the ``facts`` whose first column equals ``key``, as one struct column called ``name``."""
-    fact_key = spare_name(rows, "fact_key")
+    """Join the ``facts`` whose first column equals ``key``, as one struct column called ``name``.
+
+    The key is computed before the join, so a text that only it needs does not travel.
+    """
+    own_key, fact_key = spare_name(rows, "own_key"), spare_name(rows, "fact_key")
     packed = lookup(facts).select(F.col(facts.columns[0]).alias(fact_key), F.struct(*facts.columns[1:]).alias(name))
-    return rows.join(packed, key == F.col(fact_key), how).drop(fact_key)
+    return rows.withColumn(own_key, key).join(packed, F.col(own_key) == F.col(fact_key), how).drop(own_key, fact_key)
