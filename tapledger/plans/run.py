@@ -225,7 +225,7 @@ class Run:
     ) -> None:
         dataset, due = self.dataset(name, file_format), {(self.feed, month): stamps[month] for month in self.months}
         stored = {} if self.replace else dataset.stamps(due)
-        due = {each: stamp for each, stamp in due.items() if stored.get(each) != stamp}
+        due = {each: stamp for each, stamp in due.items() if stored.get(each, "") not in (None, stamp)}
         pending = [month for _, month in due]
         if not pending:
             log.info("%s is already finished", name)
@@ -237,7 +237,7 @@ class Run:
             draft = dataset.draft(rows, (self.feed, month), expected=due, stamps=due, **layout)
         if check:
             check(draft.read())
-        dataset.publish(draft, replace=True)
+        dataset.publish(draft, replace=self.replace or not stored.keys().isdisjoint(due))
         log.info("published %s for %s %s", name, self.feed, ", ".join(pending))
 
 

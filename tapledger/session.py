@@ -14,6 +14,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A chain of jobs has far more than the default hundred generated classes, and reuses many.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without the web page nobody reads the plan texts, which are written out again at every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
+    # The jobs add no classes to a session, and a class loader per session makes every compilation slower.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
