@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,9 +132,9 @@ def trend_export(shares: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return displayed.select("wr_dt", fiscal_period("wr_dt").alias("period"), *DISPLAY_AREA, *figures)
 
 
-def areas_seen(exported: DataFrame) -> DataFrame:
-    """Each menu and area of :func:`trend_export` with its first month: all that a later year's web view needs of it."""
-    return exported.groupBy(*DISPLAY_AREA).agg(F.min("wr_dt").alias("wr_dt"))
+def areas_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each menu and area, named by the ``keys``, with its first month: all that a later fiscal year needs of it."""
+    return rows.groupBy(*keys).agg(F.min("wr_dt").alias("wr_dt"))
 
 
 def web_view(exported: DataFrame, month: str) -> DataFrame:

@@ -135,7 +135,8 @@ SOURCES = {
     "trend_combined": _made_from("share_trend"),
     "trend_history": _made_from("share_trend"),
     "trend_export": _made_from("share_trend"),
-    "trend_areas": _made_from(History("trend_export")),
+    "trend_history_areas": _made_from(History("trend_history")),
+    "trend_web_areas": _made_from(History("trend_export")),
     "trend_web_view": _made_from(History("trend_export")),
     "matrix_denominators": _made_from("mart_matrix"),
     "matrix_numerators": _made_from("mart_matrix"),

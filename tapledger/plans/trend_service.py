@@ -13,7 +13,7 @@ from tapledger.functions.months import EARLIEST_MONTH, fiscal_labels, fiscal_yea
 from tapledger.operators import checks, trend
 from tapledger.operators.scaling import stack
 from tapledger.plans import marts, upstream
-from tapledger.plans.run import Job, Months, Run
+from tapledger.plans.run import Derivation, Job, Months, Run
 from tapledger.sources.client_tables import ClientStore, ClientTable, FolderStore
 from tapledger.sources.tables import literal_rows
 
@@ -52,24 +52,30 @@ def _months_with_shares(run: Run, first: str, last: str) -> list[str]:
     return sorted({*stored, *upstream.known_months(run, "tagged_lines", first, last)})
 
 
-def _areas_of_earlier_years(run: Run) -> list[DataFrame]:
-    """The menus and areas that had figures before the run's fiscal year, if there was any month before it.
+def _earlier_this_year(run: Run) -> list[str]:
+    return _months_with_shares(run, fiscal_year_start(run.month), month_plus(run.month, -1))
+
+
+def _areas_of_earlier_years(run: Run, name: str, rows_of: Derivation, keys: list[str]) -> list[DataFrame]:
+    """The menus and areas that had rows before the run's fiscal year, if there was any month before it.
 
     They are stored once a year, under its last month, and each year's list builds on the one before.
     """
     year_end = month_plus(fiscal_year_start(run.month), -1)
-    lists = run.current_months("trend_areas", (each for each in run.finished_months("trend_areas") if each <= year_end))
-    known = [run.read("trend_areas", [max(lists)])] if lists else []
+    lists = run.current_months(name, (month for month in run.finished_months(name) if month <= year_end))
+    known = [run.read(name, [max(lists)])] if lists else []
     since = _months_with_shares(run, month_plus(max(lists), 1) if lists else EARLIEST_MONTH, year_end)
     if not since:
         return known
     closed_year = run.keeping().for_months(year_end)
-    return [closed_year.publish("trend_areas", lambda: trend.areas_seen(stack(*known, _exported(run, since))))]
+    return [closed_year.publish(name, lambda: trend.areas_seen(stack(*known, rows_of(since)), keys))]
 
 
 def _derive_web_view(run: Run) -> DataFrame:
-    this_year = [*_months_with_shares(run, fiscal_year_start(run.month), month_plus(run.month, -1)), run.month]
-    exported, earlier = run.together(partial(_exported, run, this_year), partial(_areas_of_earlier_years, run))
+    exported, earlier = run.together(
+        lambda: _exported(run, [*_earlier_this_year(run), run.month]),
+        lambda: _areas_of_earlier_years(run, "trend_web_areas", partial(_exported, run), trend.DISPLAY_AREA),
+    )
     return trend.web_view(stack(exported, *earlier), run.month)
 
 
@@ -97,15 +103,22 @@ def assemble_fiscal_year(run: Run) -> DataFrame:
 
     The history is kept by month and product group, and a month is stored again only if it was corrected.
     """
-    shares, earlier = _shares(run), _months_with_shares(run, EARLIEST_MONTH, month_plus(run.month, -1))
-    if earlier:
-        history = run.keeping().for_months(earlier).publish(
+    last = month_plus(run.month, -1)
+    stored = [month for month in run.finished_months("trend_history") if month <= last]
+    this_year = _earlier_this_year(run)
+    newer = _months_with_shares(run, month_plus(stored[-1], 1) if stored else EARLIEST_MONTH, last)
+    due = sorted({*stored, *this_year, *newer} - run.current_months("trend_history", stored))
+    if due:
+        run.for_months(due).publish(
             "trend_history",
-            lambda: _shares(run, earlier).withColumn("product_group", F.col("mn_type_cd")),
+            lambda: _shares(run, due).withColumn("product_group", F.col("mn_type_cd")),
             partition_by=["product_group"],
         )
-        shares = shares.unionByName(history.drop("product_group"))
-    return trend.fiscal_year_to_date(shares, run.month)
+    history = partial(run.read_or, "trend_history", partial(_shares, run))
+    past = _areas_of_earlier_years(run, "trend_history_areas", history, [*trend.MENU_AREA, "mn_type_cd"])
+    if this_year:
+        past.append(history(this_year).drop("product_group"))
+    return trend.fiscal_year_to_date(stack(_shares(run), *past), run.month)
 
 
 @Job

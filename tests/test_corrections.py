@@ -72,7 +72,7 @@ def corrected(spark, run):
 
 def test_every_published_dataset_names_its_sources():
     code = "".join(path.read_text(encoding="utf-8") for path in Path(lineage.__file__).parent.glob("*.py"))
-    published = set(re.findall(r'(?:\.publish\(|_publish_by_group\(run, |_verify_totals\(run, )\s*"(\w+)"', code))
+    published = set(re.findall(r'(?:\.publish\(|_(?:by_group|totals|earlier_years)\(run, )\s*"(\w+)"', code))
     assert published == lineage.SOURCES.keys()
     assert all(lineage.upstream_of(name) <= published for name in published)
 

@@ -90,3 +90,12 @@ def test_products_are_numbered_by_the_number_that_ends_their_id(spark):
     master = frame(spark, "item_master", rows)
     numbered = tuples(catalogues.item_catalogue(master), "item", "id_no", "list_no")
     assert numbered == [("a", 10, 5), ("b", 9, 3), ("c", 9, 3), ("d", None, 1), ("e", None, 1)]
+
+
+def test_the_menu_catalogue_lists_menus_in_effect_whose_filters_exist(spark):
+    menus = [menu("due", crtn_ym="202209"), menu("future", crtn_ym="202210"), menu("retired", use_yn="N")]
+    menus += [menu("trend", service="trend", crtn_ym=None), menu("unknown filter", own="GONE")]
+    described = [("ALL", "beer"), ("ALL", "all beer"), ("OWN", None)]
+    filters = [{**rule(name, "group_cd", "=", "B"), "fltr_desc": text} for name, text in described]
+    listed = catalogues.menu_catalogue(frame(spark, "menus", menus), frame(spark, "filter_rules", filters), "202209")
+    assert tuples(listed, "mn_id", "deno_desc", "nume_desc") == [("due", "all beer", None), ("trend", "all beer", None)]
