@@ -25,9 +25,9 @@ from tapledger.llm.workers import ship_library
 from tapledger.llm.working_space import shuffles_released
 from tapledger.operators.graphs import connected_components
 from tapledger.operators.ranking import first_per_key, numbered_across_tasks
-from tapledger.operators.scaling import lookup, materialize, materialize_outcome, spread, stack
+from tapledger.operators.scaling import lookup, materialize, materialize_outcome, shuffle_width, stack
 
-PAGE_SETS = 1024
+PAGE_SETS = 256
 _PAGE_SHINGLES = 1 << 20
 _CORE_VOTERS = 15
 _LINKS = "node binary, neighbour binary, links long"
@@ -177,12 +177,21 @@ def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"node": tile["node"], "neighbour": neighbours, "links": links}).filter(links > 0)
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Partition by ``tile``, dealing the tiles of a cell to the tasks in turn, so that full ones do not pile up."""
+    tasks = shuffle_width(rows.sparkSession)
+    low, high = F.array_min("tile"), F.array_max("tile")
+    place = F.shiftright(high["number"] * (high["number"] + 1), 1) + low["number"]
+    turn = F.hash(low["cell"], low["scale"], high["scale"]) + place
+    return rows.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+
+
 def _links(members: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
     cliques = materialize(_cliques(members, similarity, page_sets))
     seats = materialize(_seats(members, cliques, page_sets))
     placed = seats.join(_tiles(seats, similarity), "page").select("node", "tile", "side", "settled")
-    filled = spread(placed.join(members.select("node", "copies", "shingles"), "node"), "tile")
-    from_tiles = filled.groupBy("tile").applyInArrow(lambda tile: join_tile(tile, similarity), _LINKS)
+    filled = _dealt_out(placed.join(members.select("node", "copies", "shingles"), "node"))
+    from_tiles = filled.groupBy("task", "tile").applyInArrow(lambda tile: join_tile(tile, similarity), _LINKS)
     return stack(from_tiles, _clique_links(cliques))
 
 
