@@ -31,8 +31,9 @@ from tapledger.llm.columns import (
 )
 from tapledger.operators.scaling import lookup, materialize, materialize_outcome
 
-# Runs of ASCII letters and digits and of anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters and digits and of anything beyond ASCII. Java looks single characters up
+# in a table, but tests ranges one after the other, so the separators are spelled out.
+_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 @dataclass(frozen=True)
@@ -180,18 +181,14 @@ def find_contamination(
     findings = _findings(docs, benchmark, rule)
     name = spare_name(docs, "found")
     nothing = {"spans": F.array(), "n_hit": F.lit(0), "item_ids": F.array(), "contaminated": F.lit(False)}
-    return (
-        attach(docs, row_key(), findings, name)
-        .withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"))
-        .withColumns({column: F.coalesce(F.col(name)[column], default) for column, default in nothing.items()})
-        .drop(name)
-    )
+    found = {column: F.coalesce(F.col(name)[column], default) for column, default in nothing.items()}
+    counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"))
+    return attach(counted, row_key(), findings, name).withColumns(found).drop(name)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` does not call contaminated."""
-    name = spare_name(docs, "contaminated")
-    contaminated = _findings(docs, benchmark, rule).where("contaminated").select(F.col("row_key").alias(name))
-    return docs.join(lookup(contaminated), row_key() == F.col(name), "anti")
+    contaminated = _findings(docs, benchmark, rule).where("contaminated").select("row_key", "contaminated")
+    return attach(docs, row_key(), contaminated, spare_name(docs, "found"), "anti")
