@@ -30,6 +30,8 @@ from tapledger.operators.scaling import lookup, materialize, materialize_outcome
 PAGE_SETS = 256
 _PAGE_SHINGLES = 1 << 20
 _CORE_VOTERS = 15
+_SAMPLED_PART = 1 / 64
+_COMMON_KEYS_PER_TASK = 16
 _LINKS = "node binary, neighbour binary, links long"
 
 
@@ -56,16 +58,40 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return sketched.select("row_key", "doc_id", "sketch.*")
 
 
+def _keyed(sketches: DataFrame) -> DataFrame:
+    return sketches.select(F.xxhash64("node").alias("tag"), "keys").select("tag", F.explode("keys").alias("key"))
+
+
+def _common_keys(sketches: DataFrame) -> DataFrame:
+    """A fixed number of keys that are among the most common, with the ``ends`` of their tags over all rows.
+
+    A sample picks them. That decides only how the work is spread, never the result.
+    """
+    counts = _keyed(sketches.sample(_SAMPLED_PART, seed=0)).groupBy("key").count()
+    common = counts.orderBy(F.desc("count"), "key").limit(_COMMON_KEYS_PER_TASK * shuffle_width(sketches.sparkSession))
+    holders = _keyed(sketches).join(F.broadcast(common), "key", "semi")
+    return materialize(holders.groupBy("key").agg(F.array(F.min("tag"), F.max("tag")).alias("ends")))
+
+
 def _cells(sketches: DataFrame) -> DataFrame:
     """The sorted ``cells`` of each node that shares a key with another, by a short ``tag`` of the node.
 
     Near copies share most of their keys. Merging all keys that have the same first node makes them
-    meet in a few cells instead of once per key.
+    meet in a few cells instead of once per key. The keys are shuffled once, and the rows of a
+    common key, whose first node is known by then, are spread over all tasks.
     """
-    keyed = sketches.select(F.xxhash64("node").alias("tag"), "keys").select("tag", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("tag").alias("cell"), F.max("tag").alias("last"))
-    shared = shared.where(F.col("cell") < F.col("last")).drop("last")
-    return keyed.join(lookup(shared), "key").groupBy("tag").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    holders = Window.partitionBy("place")
+    ends = F.coalesce("ends", F.array(F.min("tag").over(holders), F.max("tag").over(holders)))
+    place = F.when(F.col("ends").isNull(), F.col("key")).otherwise(F.xxhash64("key", F.spark_partition_id()))
+    return (
+        _keyed(sketches)
+        .join(F.broadcast(_common_keys(sketches)), "key", "left")
+        .select("tag", "ends", place.alias("place"))
+        .select("tag", ends.alias("ends"))
+        .where(F.col("ends")[0] < F.col("ends")[1])
+        .groupBy("tag")
+        .agg(F.sort_array(F.collect_set(F.col("ends")[0])).alias("cells"))
+    )
 
 
 def _members(docs: DataFrame, nodes: DataFrame, cells: DataFrame, width: int) -> DataFrame:
