@@ -63,14 +63,14 @@ def _keyed(sketches: DataFrame) -> DataFrame:
 
 
 def _common_keys(sketches: DataFrame) -> DataFrame:
-    """A fixed number of keys that are among the most common, with the ``ends`` of their tags over all rows.
+    """A bounded number of keys that are common in a sample, each with the first of its sampled nodes as its ``cell``.
 
-    A sample picks them. That decides only how the work is spread, never the result.
+    All rows that have such a key join that cell. So the sample decides how the work is spread, never the result.
     """
-    counts = _keyed(sketches.sample(_SAMPLED_PART, seed=0)).groupBy("key").count()
-    common = counts.orderBy(F.desc("count"), "key").limit(_COMMON_KEYS_PER_TASK * shuffle_width(sketches.sparkSession))
-    holders = _keyed(sketches).join(F.broadcast(common), "key", "semi")
-    return materialize(holders.groupBy("key").agg(F.array(F.min("tag"), F.max("tag")).alias("ends")))
+    sampled = _keyed(sketches.sample(_SAMPLED_PART, seed=0))
+    counts = sampled.groupBy("key").agg(F.count("*").alias("rows"), F.min("tag").alias("cell")).where(F.col("rows") > 1)
+    most = _COMMON_KEYS_PER_TASK * shuffle_width(sketches.sparkSession)
+    return materialize(counts.orderBy(F.desc("rows"), "key").limit(most)).drop("rows")
 
 
 def _cells(sketches: DataFrame) -> DataFrame:
@@ -78,19 +78,18 @@ def _cells(sketches: DataFrame) -> DataFrame:
 
     Near copies share most of their keys. Merging all keys that have the same first node makes them
     meet in a few cells instead of once per key. The keys are shuffled once, and the rows of a
-    common key, whose first node is known by then, are spread over all tasks.
+    common key, whose cell is known beforehand, are spread over all tasks.
     """
-    holders = Window.partitionBy("place")
-    ends = F.coalesce("ends", F.array(F.min("tag").over(holders), F.max("tag").over(holders)))
-    place = F.when(F.col("ends").isNull(), F.col("key")).otherwise(F.xxhash64("key", F.spark_partition_id()))
+    first, last = (end("tag").over(Window.partitionBy("place")) for end in (F.min, F.max))
+    place = F.when(F.col("cell").isNull(), F.col("key")).otherwise(F.xxhash64("key", F.spark_partition_id()))
     return (
         _keyed(sketches)
         .join(F.broadcast(_common_keys(sketches)), "key", "left")
-        .select("tag", "ends", place.alias("place"))
-        .select("tag", ends.alias("ends"))
-        .where(F.col("ends")[0] < F.col("ends")[1])
+        .select("tag", "cell", place.alias("place"))
+        .select("tag", F.coalesce("cell", F.when(first < last, first)).alias("cell"))
+        .dropna(subset="cell")
         .groupBy("tag")
-        .agg(F.sort_array(F.collect_set(F.col("ends")[0])).alias("cells"))
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
     )
 
 

@@ -86,7 +86,8 @@ def test_a_chain_in_any_order_has_one_root():
 @pytest.mark.parametrize(
     ("similarity", "page_sets", "broadcast_bytes"), [(NEAR, 7, "-1"), (Similarity(), 1024, "9999999")]
 )
-def test_groups_and_links_equal_those_of_all_pairs(spark, similarity, page_sets, broadcast_bytes):
+def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch, similarity, page_sets, broadcast_bytes):
+    monkeypatch.setattr(jaccard, "_SAMPLED_PART", 0.2)  # So that some keys of so few rows count as common.
     random, drifting, passage = Random(1), words(300, "drift"), words(60, "passage")
     texts = [edited(words(200, "crowd"), random.choice([0, 1, 1, 1, 2, 4, 6]), random) for _ in range(120)]
     texts += [edited(words(size, size), random.randrange(4), random) for size in range(9, 140, 7) for _ in range(4)]
