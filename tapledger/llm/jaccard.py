@@ -27,7 +27,7 @@ from tapledger.operators.graphs import connected_components
 from tapledger.operators.ranking import first_per_key, numbered_across_tasks
 from tapledger.operators.scaling import lookup, materialize, materialize_outcome, shuffle_width, stack
 
-PAGE_SETS = 256
+PAGE_SETS = 512
 _PAGE_SHINGLES = 1 << 20
 _CORE_VOTERS = 15
 _SAMPLED_PART = 1 / 64
