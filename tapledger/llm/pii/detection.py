@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import chain
@@ -70,6 +71,15 @@ ENTITY_OR_NAME = _whole_words(*(form.pattern for form in FORMS), _NAME, r"\p{Lu}
 """The forms, and every single word that could be the name of someone whom the text introduces."""
 
 
+def has_entity(text: Column) -> Column:
+    """Whether :data:`ENTITY` occurs in the text. Cheap tests come first, since most texts have none.
+
+    Every form holds a digit, a colon or an at sign, and no person starts with a space or with a to z.
+    """
+    has_form = text.rlike(f"[{string.digits}:@]") & text.rlike(_whole_words(*(form.pattern for form in FORMS)))
+    return has_form | text.rlike(f"(?![ {string.ascii_lowercase}]){_whole_words(_PERSON)}")
+
+
 def _gender(word: Column, lists: Mapping[str, list[str]]) -> Column:
     return F.coalesce(*(F.when(word.isin(words), gender) for gender, words in lists.items()))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.errors import BadArgument
 from tapledger.llm.columns import let, matches, record, spare_name, text_or_empty
-from tapledger.llm.pii.detection import ENTITY, ENTITY_OR_NAME, names_in, parsed
+from tapledger.llm.pii.detection import ENTITY, ENTITY_OR_NAME, has_entity, names_in, parsed
 from tapledger.llm.pii.lexicon import UNKNOWN
 from tapledger.llm.pii.surrogates import assign_surrogates, written_like
 from tapledger.operators.scaling import lookup, materialize, materialize_outcome
@@ -99,6 +99,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise BadArgument("the key must not be empty")
-    is_affected = text_or_empty().rlike(ENTITY)
+    is_affected = has_entity(text_or_empty())
     rewritten = materialize_outcome(docs.sparkSession, lambda: _rewritten(docs.where(is_affected), key))
     return docs.where(~is_affected).withColumn("replacements", F.array().cast(_REPLACEMENTS)).union(rewritten)
