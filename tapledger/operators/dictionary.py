@@ -14,6 +14,9 @@ from tapledger.operators.scaling import fits_broadcast, lookup, materialize, sta
 
 DICTIONARY_COLUMNS = [*ITEM_KEY, "item", "saw", "wr_dt", "barcode", "type_cd", "item_up", "amt"]
 
+# All that a line's tag depends on. Lines that agree in these get the same tag.
+_TAGGING_CASE = ["sup_rgno", "byr_rgno", *ITEM_KEY]
+
 
 def reviewed(dictionary: DataFrame) -> DataFrame:
     """The rows whose tag a person has confirmed."""
@@ -72,11 +75,11 @@ def new_keys(base: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _has_key() -> Column:
-    return F.coalesce((F.col("clean_nm") != "") & is_plain_decimal(F.col("item_sz")), F.lit(False))
+    return F.coalesce(F.col("clean_nm").isNotNull() & is_plain_decimal(F.col("item_sz")), F.lit(False))
 
 
 def keyed_rows(sheet: DataFrame) -> DataFrame:
-    """The rows of a returned tag sheet that name a spelling, with the size as a number."""
+    """The rows of a returned tag sheet that name a spelling, with the size as a number. An empty name is a name."""
     return sheet.where(_has_key()).withColumn("item_sz", F.col("item_sz").try_cast("double"))
 
 
@@ -206,3 +209,33 @@ def tag_lines(base: DataFrame, dictionary: DataFrame, items: DataFrame, master:
         F.when(is_mistake, F.col("sup_fix.item")).otherwise(F.col("item")).alias("item"),
         F.when(is_mistake, "override").otherwise(F.col("status")).alias("status"),
     )
+
+
+def given_tags(tagged: DataFrame) -> DataFrame:
+    """The tag that :func:`tag_lines` gave to each spelling between a supplier and a buyer."""
+    return tagged.select(*_TAGGING_CASE, "item").distinct()
+
+
+def tag_moves(old_tags: DataFrame, tagged: DataFrame) -> DataFrame:
+    """The lines, spellings, buyers and amount for each pair of a tag among the :func:`given_tags` and a present one.
+
+    No tag is shown as empty text. Invoice and line numbers may repeat, so the two sides meet on what
+    decides a tag instead. That takes one aggregation and no join, and every line counts once.
+    """
+    cases = (
+        stack(old_tags.withColumnRenamed("item", "old_item"), tagged.withColumn("is_line", F.lit(True)))
+        .groupBy(*_TAGGING_CASE)
+        .agg(
+            F.min("old_item").alias("old_item"),
+            F.min("item").alias("new_item"),
+            F.count("is_line").alias("line_cnt"),
+            F.sum("sup_amt").alias("amt"),
+        )
+        .where(F.col("line_cnt") > 0)
+    )
+    return cases.groupBy(*(or_empty(name).alias(name) for name in ("old_item", "new_item"))).agg(
+        F.sum("line_cnt").alias("line_cnt"),
+        F.count_distinct(*ITEM_KEY).alias("key_cnt"),
+        F.count_distinct("byr_rgno").alias("byr_cnt"),
+        F.sum("amt").alias("amt"),
+    )

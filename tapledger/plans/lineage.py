@@ -112,6 +112,11 @@ SOURCES = {
     "item_dictionary": _made_from("tag_reviews", *_dictionary(-1)),
     "corrected_dictionary": _made_from("item_dictionary"),
     "tagged_lines": _made_from("base_lines", *_dictionary(), _MASTER),
+    "correction_sheets": _made_from("base_lines"),
+    "tags_before_correction": _made_from("correction_sheets"),
+    "tag_moves": _made_from("tags_before_correction", "tagged_lines"),
+    "rows_before_restatement": (),
+    "restatement_changes": _made_from("rows_before_restatement", "tagged_lines"),
     "uncovered_items": _made_from("tagged_lines"),
     "transaction_feed": _made_from("tagged_lines"),
     "unit_price_bands": _made_from("tagged_lines"),

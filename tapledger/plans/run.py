@@ -37,6 +37,11 @@ Derivation = Callable[[list[str]], DataFrame]
 _VERSION_FOLDER = re.compile(r"(?P<name>[^/]+)/feed=[^/]+/month=(?P<month>[0-9]{6})/version=(?P<version>[^/]+)")
 
 
+def _is_current(stored_stamp: str | None, due_stamp: str) -> bool:
+    """A step without an outside input of its own accepts a version that had one, and so does not undo a correction."""
+    return stored_stamp is None or stored_stamp.startswith(due_stamp)
+
+
 @dataclass
 class Run:
     """One month of one feed, to be processed from ``tables`` into the folder ``warehouse``.
@@ -123,6 +128,15 @@ class Run:
             return self.given[name]
         return self.dataset(name, file_format).read((self.feed, month) for month in self._chosen(months))
 
+    def read_sheet(self, name: str, file_format: Delimited = CSV) -> DataFrame:
+        """The month's sheet as its reader sees it: the file's own headings, and every value as text."""
+        return self.dataset(name, file_format).read_as_written((self.feed, self.month))
+
+    def outside_input(self, name: str) -> str:
+        """The ``outside_input`` with which the month of a dataset was published; empty if there was none."""
+        stamp = self.dataset(name).stamps([(self.feed, self.month)]).get((self.feed, self.month))
+        return (stamp or "").partition(" ")[2]
+
     def read_or(self, name: str, derive: Derivation, months: Months = None) -> DataFrame:
         """Like :meth:`read`, but ``derive`` supplies the months that are not published or, unless records, outdated."""
         wanted = self._chosen(months)
@@ -209,7 +223,7 @@ class Run:
         """For those of the months that are published, whether they are still current."""
         stored = self.dataset(name).stamps((self.feed, month) for month in months)
         due = self._stamps(name, [month for _, month in stored]) if stored else {}
-        return {month: stamp is None or stamp.startswith(due[month]) for (_, month), stamp in stored.items()}
+        return {month: _is_current(stamp, due[month]) for (_, month), stamp in stored.items()}
 
     def _chosen(self, months: Months) -> set[str]:
         return set(self.months if months is None else months)
@@ -225,7 +239,7 @@ class Run:
     ) -> None:
         dataset, due = self.dataset(name, file_format), {(self.feed, month): stamps[month] for month in self.months}
         stored = {} if self.replace else dataset.stamps(due)
-        due = {each: stamp for each, stamp in due.items() if stored.get(each, "") not in (None, stamp)}
+        due = {each: stamp for each, stamp in due.items() if not _is_current(stored.get(each, ""), stamp)}
         pending = [month for _, month in due]
         if not pending:
             log.info("%s is already finished", name)

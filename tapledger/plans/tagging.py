@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapledger.codes import ELECTRONIC, ITEM_KEY, PAPER
-from tapledger.errors import BadArgument, CheckFailed, MissingInput
+from tapledger.errors import BadArgument, CheckFailed, JobError, MissingInput
 from tapledger.functions.months import month_plus
 from tapledger.operators import checks, dictionary, review
+from tapledger.operators.scaling import materialize
 from tapledger.plans import upstream
 from tapledger.plans.run import Job, Run
 from tapledger.sources.files import FileSystem
@@ -123,12 +124,47 @@ def save_tags(run: Run, sheet_path: str | None = None) -> DataFrame:
     return literal_rows(run.spark, rows, "step_nm string, status string, row_cnt bigint")
 
 
+def correct_tags(run: Run, sheet_path: str) -> DataFrame:
+    """Tag a finished month again by a corrected sheet, and report how much trade moves between products.
+
+    The sheet must pass the checks of the monthly review, or nothing is written. Earlier versions of
+    the dictionary and the lines stay, and what was made from the old tags becomes outdated. The old
+    tags are set aside first, so the same sheet gives the same report again, also after a stop.
+    """
+    run, returned = run.keeping().for_months(run.month), read_tag_sheet(run.spark, sheet_path)
+    tagged, identity = run.read("tagged_lines"), str(checks.contents(returned))
+    if run.outside_input("tagged_lines"):
+        raise JobError(f"{run.month} was restated, and tagging its base again would undo that; restate it instead")
+
+    def examine() -> DataFrame:
+        findings = dictionary.sheet_findings(returned, upstream.base_lines(run), run.tables["item_master"])
+        findings = materialize(findings, lasting=True)
+        checks.require_none(findings, findings, "the tag sheet has findings")
+        return returned
+
+    sheet = run.publish("correction_sheets", examine, outside_input=identity)
+    old_tags = run.publish("tags_before_correction", lambda: dictionary.given_tags(tagged))
+    run.publish(
+        "corrected_dictionary",
+        lambda: dictionary.merge_dictionary(upstream.dictionary(run, run.month), sheet),
+        check=_require_unique_spellings,
+        outside_input=identity,
+    )
+    retagged = tag_lines.ensure(run)
+    return run.publish("tag_moves", lambda: dictionary.tag_moves(old_tags, retagged))
+
+
+def lending_run(run: Run) -> Run:
+    """The run of the electronic feed from which a paper month borrows its dictionary."""
+    return replace(run, feed=ELECTRONIC, months=month_plus(run.month, -_PAPER_LAG_MONTHS))
+
+
 @Job
 def carry_dictionary_over(run: Run) -> DataFrame:
     """Give a paper month the electronic feed's dictionary of two months before, the corrected one if there is one."""
     if run.feed != PAPER:
         raise BadArgument("only the paper feed borrows its dictionary")
-    source = replace(run, feed=ELECTRONIC, months=month_plus(run.month, -_PAPER_LAG_MONTHS))
+    source = lending_run(run)
 
     def borrow() -> DataFrame:
         is_corrected = source.month in source.finished_months("corrected_dictionary")

@@ -97,6 +97,13 @@ class Dataset:
         folders = [finished[each] for each in wanted]
         return self._load(folders, self.path, _Layout.from_json(self._files.read_text(f"{folders[-1]}/{_MARKER}")))
 
+    def read_as_written(self, each: Slice) -> DataFrame:
+        """One slice as someone without its marker sees it. For a sheet, that is its own headings over text."""
+        finished = self.finished([each])
+        if each not in finished:
+            raise MissingInput(f"{self.path} has nothing published for {each}")
+        return self.file_format.reader(self.spark).option("recursiveFileLookup", True).load(finished[each])
+
     def draft(
         self,
         rows: DataFrame,
