@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapledger.functions.text import quoted
 from tapledger.operators.masters import in_use
 from tapledger.operators.rules import filter_predicates
 
@@ -37,8 +38,22 @@ def with_predicates(catalogue: DataFrame, rules: DataFrame, items: DataFrame) ->
     return with_denominator.join(predicates.toDF("fltr_id2", "nume_predicate"), "fltr_id2")
 
 
+def market_names(lists: DataFrame) -> DataFrame:
+    """The codes (``mkt_cd``) that the list 'market_name' names, with those names (``mkt_nm``)."""
+    entries = lists.where((F.col("list_cd") == "market_name") & F.col("val").isNotNull())
+    return entries.groupBy(F.col("code").alias("mkt_cd")).agg(F.min("val").alias("mkt_nm"))
+
+
 def with_market_names(markets: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add the name (``mkt_nm``) that the list 'market_name' gives each ``mkt_cd``, or else the code itself."""
-    entries = lists.where(F.col("list_cd") == "market_name")
-    names = entries.groupBy(F.col("code").alias("mkt_cd")).agg(F.min("val").alias("mkt_nm"))
-    return markets.join(names, "mkt_cd", "left").withColumn("mkt_nm", F.coalesce("mkt_nm", "mkt_cd"))
+    """Add the :func:`market_names`. A code without a name stands for itself."""
+    return markets.join(market_names(lists), "mkt_cd", "left").withColumn("mkt_nm", F.coalesce("mkt_nm", "mkt_cd"))
+
+
+def sheet_cells(sheet: DataFrame, entry_heading: str) -> DataFrame:
+    """One row per cell of a sheet of text, with its row's ``entry``, its column's number from 1 and its heading."""
+    texts = {heading: F.coalesce(quoted(heading), F.lit("")) for heading in sheet.columns}
+    cells = [
+        F.struct(F.lit(number).alias("col_no"), F.lit(heading).alias("heading"), text.alias("cell"))
+        for number, (heading, text) in enumerate(texts.items(), start=1)
+    ]
+    return sheet.select(texts[entry_heading].alias("entry"), F.inline(F.array(*cells)))

@@ -3,14 +3,17 @@
 Which columns a sheet has is kept in the control list 'catalogue_column'. Its ``code`` names the
 sheet, like ``items/area/B`` or ``menus/trend``, or several sheets, like ``items/area`` or ``items``;
 ``code2`` is a column, ``val`` its heading and ``seq`` its place. The most specific code counts, and
-a sheet that has none gets the standard columns. The list 'market_name' names the market codes.
+a sheet that has none gets the standard columns. A sheet of products begins with their numbers, under
+'NO', unless its columns give ``list_no`` another place. The list 'market_name' names the market codes.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tapledger.errors import MissingInput, check_choice
 from tapledger.operators import catalogues, cohorts
+from tapledger.operators.scaling import stack
 from tapledger.plans import upstream
 from tapledger.plans.run import Run
 
@@ -42,6 +46,26 @@ ITEM_HEADINGS = {
 }
 MARKET_CODE_HEADINGS = {"mkt_cd": "Market", "mkt_nm": "Market Name"}
 MARKET_HEADINGS = {**MARKET_CODE_HEADINGS, "item": "Product"}
+HAND_SET_MARKET_HEADINGS = {"item": "ITEM", "mkt_nm": "MARKET_NAME"}
+MARKET_LIST_HEADINGS = {"mkt_nm": "MARKET_NAME", "mkt_cd": "MARKET_CODE"}
+
+
+class _Sheet(NamedTuple):
+    """A sheet that is yet to be written. The last column of ``order_by`` tells its rows apart."""
+
+    title: str
+    dataset: str
+    rows: DataFrame
+    order_by: Sequence[str]
+    headings: Mapping[str, str]
+
+    def write(self, run: Run) -> None:
+        run.replacing().deliver(self.dataset, self.rows, self.order_by, headings=self.headings)
+
+    def cells(self, run: Run) -> DataFrame:
+        written = run.read_sheet(self.dataset)
+        entry = self.headings.get(self.order_by[-1], written.columns[0])
+        return catalogues.sheet_cells(written, entry).select(F.lit(self.title).alias("sheet"), "*")
 
 
 def _of_client(catalogue: DataFrame, client: str) -> DataFrame:
@@ -58,37 +82,79 @@ def _listed_layouts(run: Run) -> dict[str, dict[str, str]]:
     return layouts
 
 
-def _write_sheets(
+def _folder_name(value: str | None) -> str:
+    if not value:
+        return "@none" if value is None else "@empty"
+    return quote(value, safe="").replace(".", "%2E")
+
+
+def _split_sheets(
     run: Run, kind: str, rows: DataFrame, split_by: Sequence[str], order_by: Sequence[str], standard: Mapping[str, str]
-) -> None:
-    """Write one sheet for each value of ``split_by``, each in its own layout."""
-    layouts, steps = _listed_layouts(run), []
-    parts = F.array(*(F.coalesce(F.nullif(name, F.lit("")), F.lit("none")) for name in split_by))
-    for (values,) in rows.select(parts).distinct().collect():
-        codes = ("/".join([kind, *values[:depth]]) for depth in range(len(values), -1, -1))
+) -> list[_Sheet]:
+    """One sheet for each value of ``split_by``, each in its own layout."""
+    layouts, sheets = _listed_layouts(run), []
+    listed = (headings for code, headings in layouts.items() if code.partition("/")[0] == kind)
+    if unknown := sorted(set().union(*listed).difference(rows.columns)):
+        raise MissingInput(f"the catalogue of {kind} has no columns {', '.join(unknown)}")
+    for values in rows.select(*split_by).distinct().collect():
+        names = ["none" if value is None else value for value in values]
+        codes = ("/".join([kind, *names[:depth]]) for depth in range(len(names), -1, -1))
         headings = next((layouts[code] for code in codes if code in layouts), standard)
-        if unknown := sorted(headings.keys() - set(rows.columns)):
-            raise MissingInput(f"the catalogue of {kind} has no columns {', '.join(unknown)}")
-        name = "/".join(["catalogue", kind, *(quote(value, safe="").replace(".", "%2E") for value in values)])
-        sheet = rows.where(parts == F.lit(values))
-        steps.append(partial(run.replacing().deliver, name, sheet, order_by, headings=headings))
-    run.together(*steps)
+        if "list_no" in order_by and "list_no" not in headings:
+            headings = {"list_no": "NO", **headings}
+        is_on_sheet = reduce(and_, (F.col(name).eqNullSafe(value) for name, value in zip(split_by, values)))
+        dataset = "/".join(["catalogue", kind, *map(_folder_name, values)])
+        sheets.append(_Sheet("/".join(names), dataset, rows.where(is_on_sheet), order_by, headings))
+    return sheets
+
+
+def _item_sheets(run: Run, items: DataFrame, standard: Mapping[str, str] = ITEM_HEADINGS) -> list[_Sheet]:
+    return _split_sheets(run, "items", items, ["service_cd", "group_cd"], ["list_no", "item"], standard)
+
+
+def _write(run: Run, sheets: Sequence[_Sheet]) -> None:
+    run.together(*(partial(sheet.write, run) for sheet in sheets))
 
 
 def write_menu_catalogue(run: Run, client: str = "all", *, headings: Mapping[str, str] = MENU_HEADINGS) -> DataFrame:
     """Write the menus in effect in the run's month, one sheet per service."""
     menus = _of_client(catalogues.menu_catalogue(run.tables["menus"], run.tables["filter_rules"], run.month), client)
-    _write_sheets(run, "menus", menus, ["service_cd"], ["mn_id"], headings)
+    _write(run, _split_sheets(run, "menus", menus, ["service_cd"], ["mn_id"], headings))
     return menus
 
 
 def write_item_catalogue(run: Run, client: str = "all", *, headings: Mapping[str, str] = ITEM_HEADINGS) -> DataFrame:
     """Write the products, one sheet per service and product group."""
     items = _of_client(catalogues.item_catalogue(run.tables["item_master"]), client)
-    _write_sheets(run, "items", items, ["service_cd", "group_cd"], ["list_no", "item"], headings)
+    _write(run, _item_sheets(run, items, headings))
     return items
 
 
+def _named_market_sheets(run: Run) -> list[_Sheet]:
+    names = catalogues.market_names(upstream.control_lists(run))
+    hand_set = cohorts.market_items(run.tables["item_master"]).where(~F.col("by_rule")).join(names, "mkt_cd")
+    return [
+        _Sheet("market_items", "catalogue/hand_set_markets", hand_set, ["mkt_cd", "item"], HAND_SET_MARKET_HEADINGS),
+        _Sheet("markets", "catalogue/market_list", names, ["mkt_cd"], MARKET_LIST_HEADINGS),
+    ]
+
+
+def write_client_catalogues(run: Run, client: str = "all") -> DataFrame:
+    """Write a client's whole catalogue of products, or every client's, and return the cells as read back.
+
+    There is one sheet per service and product group; a product without a group is on none. The area
+    client also gets the list of named markets, and the products that were put into one by hand.
+    """
+    items = _of_client(catalogues.item_catalogue(run.tables["item_master"]), client)
+    sheets = _item_sheets(run, items.where(F.col("group_cd").isNotNull()))
+    if client in ("all", "area"):
+        sheets += _named_market_sheets(run)
+    if not sheets:
+        raise MissingInput(f"the {client} service has no products")
+    _write(run, sheets)
+    return stack(*run.together(*(partial(sheet.cells, run) for sheet in sheets)))
+
+
 def write_market_catalogue(run: Run) -> DataFrame:
     """Write the retailer service's sheet of products with their markets, and that of the market codes and names."""
     run, markets = run.replacing(), cohorts.market_items(run.tables["item_master"])

@@ -110,3 +110,13 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
         for name in found.column_names:
             if not left[name].equals(right[name]):
                 pd.testing.assert_series_equal(left[name], right[name], rtol=1e-11, atol=1e-11)
+
+
+def published_versions(warehouse: str) -> set[str]:
+    """Every version folder in a warehouse that has its marker, relative to the warehouse."""
+    return {str(marker.parent.relative_to(warehouse)) for marker in Path(warehouse).rglob("_FINISHED")}
+
+
+def fail_on_purpose(*_arguments, **_options):
+    """Stands in for a step at which a test wants a job to stop."""
+    raise RuntimeError("stopped for the test")

@@ -271,8 +271,9 @@ def test_catalogue_columns_and_market_names_come_from_the_control_lists(spark, r
     catalogues.write_item_catalogue(run)
     catalogues.write_market_catalogue(run)
     sheets = tmp_path / "sheets/catalogue"
-    assert sheet_lines(sheets / "items/area/B") == [["맥주", "제조사"], ["stout", "Other"], ["lager", "Velmora"]]
-    assert sheet_lines(sheets / "items/trend/B") == [["item"], ["stout"], ["lager"]]
+    area_sheet = [["NO", "맥주", "제조사"], ["1", "stout", "Other"], ["2", "lager", "Velmora"]]
+    assert sheet_lines(sheets / "items/area/B") == area_sheet
+    assert sheet_lines(sheets / "items/trend/B") == [["NO", "item"], ["1", "stout"], ["2", "lager"]]
     assert sheet_lines(sheets / "items/matrix/B")[0] == list(catalogues.ITEM_HEADINGS.values())
     assert sheet_lines(sheets / "markets")[1:] == [["B03", "큰 병", "lager"], ["B03", "큰 병", "stout"]]
     assert sheet_lines(sheets / "market_codes") == [["Market", "Market Name"], ["B03", "큰 병"]]
