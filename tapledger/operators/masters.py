@@ -26,12 +26,17 @@ def listed_codes(lists: DataFrame, *names: str, column: str) -> DataFrame:
     return lists.where(F.col("list_cd").isin(*names)).select(F.col("code").alias(column))
 
 
-def city_map(lists: DataFrame, name: str) -> DataFrame:
-    """A map from province and city (``addr1``, ``addr2``) to a value, in a column named like the map."""
-    entries = lists.where((F.col("list_cd") == name) & F.col("val").isNotNull())
+def city_entries(lists: DataFrame, name: str) -> DataFrame:
+    """A list's provinces and cities (``addr1``, ``addr2``), with their values in a column named like the list."""
+    entries = lists.where(F.col("list_cd") == name)
     return entries.select("code", "code2", "val").distinct().toDF("addr1", "addr2", name)
 
 
+def city_map(lists: DataFrame, name: str) -> DataFrame:
+    """Those of the :func:`city_entries` that have a value."""
+    return city_entries(lists, name).where(F.col(name).isNotNull())
+
+
 def territories(lists: DataFrame) -> DataFrame:
     """The provinces that are sales territories, with the order that breaks ties in a cohort."""
     entries = lists.where(F.col("list_cd") == "territory")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapledger.codes import PAPER
 from tapledger.operators import area_share, catalogues
 from tapledger.operators.marts import AREA_COLUMNS, supplier_mart
-from tapledger.operators.masters import city_map
+from tapledger.operators.masters import city_entries
 from tapledger.operators.scaling import lookup, stack
 from tapledger.plans import marts, upstream
 from tapledger.plans.run import Job, Months, Run
@@ -30,6 +30,7 @@ RESULT_SETS = {
 REGION_SET = "ANVR13"
 AREA_LISTS = {code: code.replace("ANVR", "ADDR") for code in RESULT_SETS}
 EXPORTED_FILES = (*RESULT_SETS, REGION_SET, *AREA_LISTS.values(), "CD_DIMENSION", "CD_ANVR", "LV2W_MAP")
+BRAND_REPORTS = ("soju", "beer")
 
 # The column headings of the client's files, where they are not the column's name in capitals.
 HEADINGS = {
@@ -114,7 +115,7 @@ def _code_tables(run: Run) -> dict[str, DataFrame]:
             "mn_nm", "nume_desc", "fltr_id2", "nume_predicate", "deno_desc", "fltr_id1", "deno_predicate", "wr_dt"
         ),
         "CD_ANVR": monthly(literal_rows(run.spark, sets, "set_cd string, set_no string, set_levels string")),
-        "LV2W_MAP": monthly(city_map(upstream.control_lists(run), "wide_region")),
+        "LV2W_MAP": monthly(city_entries(upstream.control_lists(run), "wide_region")),
     }
 
 
@@ -168,5 +169,6 @@ def compute_brand_shares(run: Run) -> DataFrame:
         lambda: area_share.brand_shares(marts.area_purchases(run), run.tables["item_master"], run.settings),
         partition_by=["report"],
     )
-    run.deliver("brand_report", shares, ["lvl", *AREA_COLUMNS, *area_share.BRAND_COLUMNS], split_by=["report"])
+    order = ["lvl", *AREA_COLUMNS, *area_share.BRAND_COLUMNS]
+    run.deliver("brand_report", shares, order, split_by=["report"], sheets=BRAND_REPORTS)
     return shares

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.errors import MissingInput, check_choice
+from tapledger.errors import CheckFailed, MissingInput, check_choice
 from tapledger.operators.scaling import stack
 from tapledger.plans import (
     area_service,
@@ -38,9 +38,16 @@ class ServiceStep(NamedTuple):
     perform: Callable[[Run], DataFrame]
 
 
+class Outcome(NamedTuple):
+    step: ServiceStep
+    status: str
+    row_cnt: int
+
+
 STAGES = ("mart", "agg", "deliver")
 ALL_STAGES = "whole"
-CLIENTS = ("area", "retailer", "brand", "trend", "matrix", "feed")
+CLIENTS = ("area", "retailer", "brand", "trend", "matrix", "transaction")
+PAPER_CLIENTS = ("area", "retailer")
 SERVICE_STEPS = (
     ServiceStep("mart_area", "mart", ("area", "retailer", "brand"), marts.build_area_mart.ensure),
     ServiceStep("mart_trend", "mart", ("trend",), marts.build_trend_mart.ensure),
@@ -51,7 +58,7 @@ SERVICE_STEPS = (
     ServiceStep("retailer_ratios", "agg", ("retailer",), retailer_service.compute_retailer_ratios.ensure),
     ServiceStep("share_brand", "agg", ("brand",), area_service.compute_brand_shares.ensure),
     ServiceStep("share_matrix", "agg", ("matrix",), matrix_service.compute_matrix_shares.ensure),
-    ServiceStep("transaction_feed", "agg", ("feed",), feed_service.deliver_transactions),
+    ServiceStep("transaction_feed", "agg", ("transaction",), feed_service.deliver_transactions),
     ServiceStep("area_export", "deliver", ("area",), area_service.export_area_shares.ensure),
     ServiceStep("retailer_sheet", "deliver", ("retailer",), retailer_service.build_retailer_sheet.ensure),
     ServiceStep("trend_combined", "deliver", ("trend",), trend_service.compute_combined_menus.ensure),
@@ -68,34 +75,71 @@ CLIENT_SHEETS = {
 }
 
 
-def run_services(run: Run, stage: str, client: str = "all") -> DataFrame:
-    """Store the marts (``stage`` 'mart') or the results ('agg'), hand those over ('deliver'), or do it 'whole'.
+def chosen_clients(client: str) -> Sequence[str]:
+    """The clients that an argument names: one of them, or 'all'."""
+    check_choice("client", client, ("all", *CLIENTS))
+    return CLIENTS if client == "all" else [client]
 
-    This is for one client or for all. Returns each dataset's ``status`` and its stored rows. A step
-    is 'done', 'failed', or 'skipped' because one of an earlier stage failed for its client. One
-    client's failure does not hold up the others, and running again redoes only what is not finished.
+
+def steps_for(clients: Collection[str], stages: Collection[str] = STAGES) -> list[ServiceStep]:
+    """The steps of the stages that any of the clients needs."""
+    return [step for step in SERVICE_STEPS if step.stage in stages and set(clients).intersection(step.clients)]
+
+
+def perform_steps(run: Run, steps: Sequence[ServiceStep]) -> list[Outcome]:
+    """Perform the steps stage by stage, those of one stage side by side.
+
+    A step is 'done', 'failed', or 'skipped' because one of an earlier stage failed for its client.
     """
-    check_choice("stage", stage, (*STAGES, ALL_STAGES))
-    check_choice("client", client, ("all", *CLIENTS))
     held_up: set[str] = set()
 
-    def attempt(step: ServiceStep) -> tuple[str, int]:
+    def attempt(step: ServiceStep) -> Outcome:
         if held_up.intersection(step.clients):
-            return "skipped", 0
+            return Outcome(step, "skipped", 0)
         try:
-            return "done", step.perform(run).count()
+            return Outcome(step, "done", step.perform(run).count())
         except Exception:
             log.exception("%s failed", step.dataset)
-            return "failed", 0
+            return Outcome(step, "failed", 0)
+
+    outcomes: list[Outcome] = []
+    for stage in STAGES:
+        outcomes += run.together(*(partial(attempt, step) for step in steps if step.stage == stage))
+        held_up.update(*(each.step.clients for each in outcomes if each.status == "failed"))
+    return outcomes
+
+
+def _report(run: Run, outcomes: Sequence[Outcome]) -> DataFrame:
+    rows = [(step.dataset, step.stage, status, row_cnt) for step, status, row_cnt in outcomes]
+    return literal_rows(run.spark, rows, "dataset string, stage string, status string, row_cnt bigint")
+
+
+def complete_steps(run: Run, steps: Sequence[ServiceStep]) -> None:
+    """Like :func:`perform_steps`, but fail in the end unless all are done."""
+    outcomes = perform_steps(run, steps)
+    if failed := [each.step.dataset for each in outcomes if each.status == "failed"]:
+        raise CheckFailed(f"these steps failed: {', '.join(failed)}", _report(run, outcomes))
+
+
+def run_services(run: Run, stage: str, client: str = "all") -> DataFrame:
+    """Store the marts (``stage`` 'mart') or the results ('agg'), hand those over ('deliver'), or do it 'whole'.
+
+    This is for one client or for all. Returns each dataset's ``status`` and its stored rows. One
+    client's failure does not hold up the others, and running again redoes only what is not finished.
+    """
+    check_choice("stage", stage, (*STAGES, ALL_STAGES))
+    steps = steps_for(chosen_clients(client), STAGES if stage == ALL_STAGES else [stage])
+    return _report(run, perform_steps(run, steps))
 
-    outcomes = []
-    for current in STAGES if stage == ALL_STAGES else [stage]:
-        steps = [step for step in SERVICE_STEPS if step.stage == current and client in ("all", *step.clients)]
-        for step, (status, rows) in zip(steps, run.together(*(partial(attempt, step) for step in steps))):
-            outcomes.append((step.dataset, current, status, rows))
-            if status == "failed":
-                held_up.update(step.clients)
-    return literal_rows(run.spark, outcomes, "dataset string, stage string, status string, row_cnt bigint")
+
+def _tag_raw_lines(run: Run) -> None:
+    extraction.extract_liquor.ensure(run)
+    extraction.build_base.ensure(run)
+    has_open_searches = upstream.searches_applied_up_to(run, run.feed) < run.month
+    if run.replace or has_open_searches or not companies.build_company_master.is_finished(run):
+        companies.update_address_dictionary(run, with_later=True)
+    companies.build_company_master.ensure(run)
+    tagging.tag_lines.ensure(run)
 
 
 @Job
@@ -105,16 +149,27 @@ def close_month(run: Run) -> DataFrame:
     Each stage reads what the one before it stored. Spellings that are not yet tagged count nowhere.
     """
     run = run.for_months(run.month)
-    extraction.extract_liquor.ensure(run)
-    extraction.build_base.ensure(run)
-    if run.replace or upstream.searches_applied_up_to(run, run.feed) < run.month:
-        companies.update_address_dictionary(run)
-    companies.build_company_master.ensure(run)
-    tagging.tag_lines.ensure(run)
+    _tag_raw_lines(run)
     marts.build_area_mart.ensure(run)
     return run.publish("headline_shares", lambda: area_service.derive_area_shares(run, levels=("L0", "L1")))
 
 
+@Job
+def close_paper_month(run: Run) -> DataFrame:
+    """Take a month of the paper feed from raw invoices to the area and retailer clients' files.
+
+    The feed has its own vendors, company master and cohort, and borrows its dictionary without a
+    review. Returns the cohort's ratios, with the month label (``area_ym``) that the area files bear.
+    """
+    run = run.for_months(run.month)
+    tagging.carry_dictionary_over.ensure(run)
+    _tag_raw_lines(run)
+    complete_steps(run, steps_for(PAPER_CLIENTS))
+    set_codes, ratios = run.read("area_export/CD_ANVR", file_format=TSV), run.read("retailer_ratios")
+    label = set_codes.first()[area_service.HEADINGS["ym"]]
+    return ratios.select("wr_dt", F.lit(label).alias("area_ym"), *ratios.drop("wr_dt").columns)
+
+
 def delivered_files(run: Run) -> DataFrame:
     """List the clients' finished files of the month, each with its header and its rows as read back."""
     run, listed = run.for_months(run.month), []

@@ -48,15 +48,15 @@ def search_addresses(run: Run) -> DataFrame:
     return run.publish("address_answers", look_up)
 
 
-def update_address_dictionary(run: Run) -> DataFrame:
+def update_address_dictionary(run: Run, with_later: bool = False) -> DataFrame:
     """Upsert the searches of the run's months into the stored address dictionary, and return all of it.
 
-    Earlier months that were never applied are taken in too. The latest search of an address wins
-    whenever it is applied, so a month can be applied again.
+    Earlier months that were never applied are taken in too, and ``with_later`` the rest of the log. The
+    latest search of an address wins whenever it is applied, so a month can be applied again.
     """
     stored, month, last = upstream.stored_address_dictionary(run), utc_month("searched_ts"), run.months[-1]
     logged_up_to, own_up_to = upstream.searches_applied_up_to(run), upstream.searches_applied_up_to(run, run.feed)
-    is_due = month.isin(run.months) | ((month > logged_up_to) & (month <= last))
+    is_due = month.isin(run.months) | ((month > logged_up_to) & ((month <= last) | with_later))
     skipped = (each for each in run.finished_months("address_answers") if own_up_to < each <= last)
     searches = _with_own_searches(run, run.tables["address_searches"].where(is_due), [*run.months, *skipped])
     stored.upsert(addresses.address_dictionary(searches))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger.codes import PAPER
 from tapledger.operators import checks
 from tapledger.operators.area_share import SHARE_COLUMNS
 from tapledger.operators.scaling import stack
 from tapledger.plans import closing as jobs
+from tapledger.plans import delivery, tagging
 from tapledger.queries.scratch_runs import CLOSED_MONTH, COLLECTED_MONTH, month_run
 
 
@@ -31,6 +33,23 @@ def client_deliveries(spark: SparkSession, data_dir: str, month: str = CLOSED_MO
     return jobs.delivered_files(run)
 
 
+def service_delivery(spark: SparkSession, data_dir: str, month: str = CLOSED_MONTH, client: str = "all") -> DataFrame:
+    """Deliver a month to the clients, and count the rows of every file, sheet and table that they receive."""
+    run = month_run(spark, data_dir, month)
+    _all_done(delivery.deliver_month(run, client))
+    return delivery.delivery_receipt(run, client)
+
+
 def month_close(spark: SparkSession, data_dir: str, month: str = COLLECTED_MONTH) -> DataFrame:
     """Close a month from raw invoices to national and provincial shares."""
     return jobs.close_month(month_run(spark, data_dir, month)).select("mn_id", "lvl", "addr1", *SHARE_COLUMNS, "yn")
+
+
+def paper_feed_close(spark: SparkSession, data_dir: str, month: str = COLLECTED_MONTH) -> DataFrame:
+    """Close a month of the paper feed from raw invoices to its clients' files, and return the cohort's ratios.
+
+    The table ``item_dictionary`` is taken as the electronic feed's dictionary that the month borrows.
+    """
+    run = month_run(spark, data_dir, month, feed=PAPER)
+    tagging.lending_run(run).publish("item_dictionary", lambda: run.tables["item_dictionary"])
+    return jobs.close_paper_month(run)
