@@ -27,11 +27,13 @@ from tapledger.plans import (
     catalogues,
     closing,
     companies,
+    delivery,
     extraction,
     feed_service,
     marts,
     matrix_service,
     monitoring,
+    restatement,
     retailer_service,
     tag_review,
     tagging,
@@ -76,6 +78,7 @@ _STAGE = Option("--stage", "stage", {"required": True, "choices": (*closing.STAG
 _SERVICE_CLIENT = Option("--client", "client", {"default": "all", "choices": ("all", *closing.CLIENTS)})
 _CATALOGUE_CLIENT = Option("--client", "client", {"default": "all", "choices": ("all", *catalogues.CLIENTS)})
 _DATABASE = Option("--database", "store", {"help": "a JSON file with the client database's url and properties"})
+_LINES = Option("--lines", "lines", {"required": True, "help": "the month's corrected tagged lines, in Parquet"})
 _OLD_INPUT = Option("--old-input", "old_input", {"required": True, "help": "a folder with the masters as they were"})
 _COMPARED = [
     Option("--name", "name", {"required": True, "help": "the name under which the differences are stored"}),
@@ -113,6 +116,7 @@ COMMANDS = {
     "carry-dictionary": Command(tagging.carry_dictionary_over),
     "tag-lines": Command(tagging.tag_lines),
     "save-tags": Command(tagging.save_tags, [_SHEET], reports_steps=True),
+    "correct-tags": Command(tagging.correct_tags, [_REQUIRED_SHEET]),
     "verify-menus": Command(verification.verify_menus),
     "changed-menus": Command(verification.report_changed_menus, [_OLD_INPUT]),
     "area-mart": Command(marts.build_area_mart),
@@ -135,8 +139,12 @@ COMMANDS = {
     "audit-matrix": Command(matrix_service.audit_matrix),
     "transactions": Command(feed_service.deliver_transactions, [_DATABASE]),
     "services": Command(closing.run_services, [_STAGE, _SERVICE_CLIENT], reports_steps=True),
+    "deliver": Command(delivery.deliver_month, [_SERVICE_CLIENT], reports_steps=True),
+    "receipt": Command(delivery.delivery_receipt, [_SERVICE_CLIENT]),
     "deliveries": Command(closing.delivered_files),
+    "restate": Command(restatement.restate_month, [_LINES, _DATABASE]),
     "close-month": Command(closing.close_month),
+    "close-paper-month": Command(closing.close_paper_month),
     "month-on-month": Command(verification.verify_month_on_month),
     "year-on-year": Command(verification.verify_year_on_year),
     "retention": Command(verification.verify_retention),
@@ -150,6 +158,7 @@ COMMANDS = {
     "menu-catalogue": Command(catalogues.write_menu_catalogue, [_CATALOGUE_CLIENT]),
     "item-catalogue": Command(catalogues.write_item_catalogue, [_CATALOGUE_CLIENT]),
     "market-catalogue": Command(catalogues.write_market_catalogue),
+    "client-catalogue": Command(catalogues.write_client_catalogues, [_CATALOGUE_CLIENT]),
 }
 
 STREAMS = {

@@ -122,3 +122,21 @@ def diff_summary(old: DataFrame, new: DataFrame) -> DataFrame:
         F.lit(",".join(sorted(set(old.columns) - set(new.columns)))).alias("only_old_cols"),
         F.lit(",".join(sorted(set(new.columns) - set(old.columns)))).alias("only_new_cols"),
     )
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """32 bytes that stand for a whole row, so that rows of different datasets can be kept and compared side by side."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, sorted(rows.columns)))), 256))
+
+
+def change_counts(old: DataFrame, new: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """For each group, how many distinct rows ``new`` has, and how many are found on one side only."""
+    return (
+        row_presence(old, new)
+        .groupBy(*groups)
+        .agg(
+            F.count_if("in_new").alias("row_cnt"),
+            F.count_if(~F.col("in_new")).alias("only_old_cnt"),
+            F.count_if(~F.col("in_old")).alias("only_new_cnt"),
+        )
+    )

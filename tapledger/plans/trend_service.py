@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -98,6 +99,14 @@ def compute_combined_menus(run: Run) -> DataFrame:
     )
 
 
+def _store_history(run: Run, months: list[str]) -> None:
+    run.for_months(months).publish(
+        "trend_history",
+        lambda: _shares(run, months).withColumn("product_group", F.col("mn_type_cd")),
+        partition_by=["product_group"],
+    )
+
+
 def assemble_fiscal_year(run: Run) -> DataFrame:
     """Bring the stored trend history up to the month before the run's, and return the fiscal year to date.
 
@@ -109,11 +118,7 @@ def assemble_fiscal_year(run: Run) -> DataFrame:
     newer = _months_with_shares(run, month_plus(stored[-1], 1) if stored else EARLIEST_MONTH, last)
     due = sorted({*stored, *this_year, *newer} - run.current_months("trend_history", stored))
     if due:
-        run.for_months(due).publish(
-            "trend_history",
-            lambda: _shares(run, due).withColumn("product_group", F.col("mn_type_cd")),
-            partition_by=["product_group"],
-        )
+        _store_history(run, due)
     history = partial(run.read_or, "trend_history", partial(_shares, run))
     past = _areas_of_earlier_years(run, "trend_history_areas", history, [*trend.MENU_AREA, "mn_type_cd"])
     if this_year:
@@ -191,3 +196,36 @@ def publish_trend(run: Run, store: ClientStore | None = None) -> DataFrame:
         raise CheckFailed(f"the client's tables do not hold the rows of {period}", report(loads))
     marked = literal_rows(run.spark, [(period,)], "period string")
     return report([*loads, load("marker", marker, period, marked, not marker.has(period))])
+
+
+def shown_months(run: Run, store: ClientStore) -> list[str]:
+    """The months from the run's on that the client's site shows, in order."""
+    marker = store.table("marker", CLIENT_TABLES["marker"])
+    exported = (month for month in run.finished_months("trend_export") if month >= run.month)
+    return [month for month in exported if marker.has(fiscal_labels(month).period)]
+
+
+def last_of_each_year(months: Iterable[str]) -> list[str]:
+    """The last of the months in each fiscal year. The client's 'web' table holds the views of such months."""
+    return list({fiscal_labels(month).year: month for month in sorted(months)}.values())
+
+
+def renew_trend(run: Run, store: ClientStore) -> None:
+    """Carry a correction of the run's month into all that the trend service has stored and loaded since.
+
+    It reaches the month's shares, the next month's gaps, the history and every later web view.
+    Nothing is loaded that the client's site does not show already.
+    """
+    run, reached = run.keeping(), {run.month, month_plus(run.month, 1)}
+    jobs = {"share_trend": compute_trend_shares, "trend_combined": compute_combined_menus, "trend_export": export_trend}
+    for name, job in jobs.items():
+        for month in sorted(reached.intersection(run.finished_months(name))):
+            job.ensure(run.for_months(month))
+    if in_history := sorted(reached.intersection(run.finished_months("trend_history"))):
+        _store_history(run, in_history)
+    for month in run.finished_months("trend_web_view"):
+        if month >= run.month:
+            build_web_view.ensure(run.for_months(month))
+    shown = shown_months(run, store)
+    for month in sorted({*reached.intersection(shown), *last_of_each_year(shown)}):
+        publish_trend(run.for_months(month).replacing(), store)
