@@ -156,12 +156,16 @@ def _newest_published(marker: ClientTable, month: str) -> str:
     return next(each for each in year if each == month or marker.has(fiscal_labels(each).period))
 
 
+def _holds(table: ClientTable, label: str, rows: DataFrame) -> bool:
+    return table.has(label) and checks.contents(rows) == checks.contents(table.read(label).to(rows.schema))
+
+
 def publish_trend(run: Run, store: ClientStore | None = None) -> DataFrame:
     """Load the month into the trend client's tables, and return the row counts of source and target.
 
     The fiscal year is replaced in 'web' and the period is added to 'export' unless it is there.
     The client's site shows a period once it is in 'marker', so that comes last, and only if the
-    counts agree. Publishing the newest month again with the same figures is harmless.
+    counts agree. Publishing the newest month again with the same figures loads nothing.
 
     A month whose figures have changed, or that a later one of its year already follows, is refused
     unless the run replaces. Then 'web' still reaches up to the year's newest published month.
@@ -174,7 +178,7 @@ def publish_trend(run: Run, store: ClientStore | None = None) -> DataFrame:
     is_loaded = not run.replace and export.has(period)
     if newest > run.month and not run.replace:
         raise AlreadyFinished(f"the client's site already shows {newest}; replace {run.month} to correct it")
-    if is_loaded and checks.contents(exported) != checks.contents(export.read(period).to(exported.schema)):
+    if is_loaded and not _holds(export, period, exported):
         raise AlreadyFinished(f"the client has other figures for {period}; replace the month to correct them")
 
     def load(target: str, table: ClientTable, label: str, rows: DataFrame, is_due: bool = True) -> _Load:
@@ -188,10 +192,11 @@ def publish_trend(run: Run, store: ClientStore | None = None) -> DataFrame:
     def report(loads: list[_Load]) -> DataFrame:
         return literal_rows(run.spark, loads, "target string, period string, source_cnt bigint, target_cnt bigint")
 
-    loads = run.together(
-        lambda: load("web", web, year, build_web_view.ensure(run.keeping().for_months(newest))),
-        lambda: load("export", export, period, exported, not is_loaded),
-    )
+    def load_web_view() -> _Load:
+        view = build_web_view.ensure(run.keeping().for_months(newest))
+        return load("web", web, year, view, not (is_loaded and _holds(web, year, view)))
+
+    loads = run.together(load_web_view, lambda: load("export", export, period, exported, not is_loaded))
     if any(each.source_cnt != each.target_cnt for each in loads):
         raise CheckFailed(f"the client's tables do not hold the rows of {period}", report(loads))
     marked = literal_rows(run.spark, [(period,)], "period string")
