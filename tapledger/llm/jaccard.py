@@ -2,6 +2,7 @@
 
 1. Documents with equal shingle sets become one *node*.
 2. Nodes that share a meeting key come together in a *cell*, named after its first node. No link is lost.
+   The nodes of crowded cells meet by their rarest shingles instead, so that a shared passage does not pair them.
 3. A cell is sorted by size and cut into *pages*, and each pair of pages whose sizes allow a link is a *tile*.
 4. A task joins a tile's pages through R-trees over their count vectors and verifies the surviving pairs.
    It reports one row per linked node, never one per pair.
@@ -104,18 +105,54 @@ def _members(docs: DataFrame, nodes: DataFrame, cells: DataFrame, width: int) ->
     texts = docs.select(row_key().alias("row_key"), text_or_empty().alias("text")).join(lookup(wanted), "row_key")
     once = first_per_key(texts, ["node"], ["row_key"])
     members = once.select("node", "copies", "cells", shingles("text").alias("shingles"))
-    return members.withColumns({"home": F.col("cells")[0], "size": F.size("shingles").cast("long")})
+    return members.withColumn("size", F.size("shingles").cast("long"))
 
 
-def _cliques(members: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
+def _rarest_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """As ``keys``, so many of each node's rarest shingles that the others are too few for a link.
+
+    The rarest shingle that two linked nodes share is therefore a key of both. Shingles that only
+    one node has are left out, and so is a node that shares too few.
+    """
+    held = members.select("node", "size", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").count().where(F.col("count") > 1)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    ranked = held.join(lookup(shared), "shingle").groupBy("node", "size").agg(rarest_first.alias("keys"))
+    spare = F.size("keys") - F.expr(f"(size * {similarity.percent} + 99) DIV 100")
+    return ranked.where(spare >= 0).withColumn("keys", F.slice("keys", 1, (spare + 1).cast("int")))
+
+
+def _regrouped(members: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
+    """A row for each node and ``cell``, with the cells that overflow a page replaced by those of rare shingles."""
+
+    def by_cell(nodes: DataFrame) -> DataFrame:
+        return nodes.select("node", "size", F.explode("cells").alias("cell"))
+
+    seated = by_cell(members)
+    crowded = lookup(seated.groupBy("cell").count().where(F.col("count") > page_sets).select("cell"))
+    in_crowds = lookup(seated.join(crowded, "cell", "semi").select("node").distinct())
+    rekeyed = materialize(_rarest_shingles(members.join(in_crowds, "node", "semi"), similarity))
+    moved = by_cell(rekeyed.join(_cells(rekeyed), F.xxhash64("node") == F.col("tag")))
+    return stack(seated.join(crowded, "cell", "anti"), moved)
+
+
+def _places(in_cells: DataFrame) -> DataFrame:
+    """Each node's ``cells``, renamed so that the fullest come first. A crowd thus has one ``home``, its first cell."""
+    populations = in_cells.groupBy("cell").count().where(F.col("count") > 1)
+    renamed = F.struct((-F.col("count")).alias("rank"), F.col("cell").alias("tag"))
+    by_node = in_cells.join(lookup(populations), "cell").groupBy("node", "size")
+    return by_node.agg(F.sort_array(F.collect_set(renamed)).alias("cells")).withColumn("home", F.col("cells")[0])
+
+
+def _cliques(members: DataFrame, places: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
     """Of the nodes that overflow a page of their first cell (``home``), those that are proven to all link.
 
     Jaccard distance is a metric, so sets within half the allowed distance of one core link with each
     other. Comparing each with the core settles a crowd of near copies in linear time. Any core gives
     right results; the shingles that most of a few members have are a good one.
     """
-    crowded = members.groupBy("home").count().where(F.col("count") > page_sets).select("home")
-    crowds = members.join(lookup(crowded), "home")
+    crowded = places.groupBy("home").count().where(F.col("count") > page_sets).select("home")
+    crowds = members.join(lookup(places.join(lookup(crowded), "home").select("node", "home")), "node")
     home = Window.partitionBy("home")
     cores = (
         crowds.withColumn("voter", F.row_number().over(home.orderBy("node")))
@@ -140,7 +177,7 @@ def _clique_links(cliques: DataFrame) -> DataFrame:
     return cliques.join(lookup(totals), "home").select("node", "neighbour", links)
 
 
-def _seats(members: DataFrame, cliques: DataFrame, page_sets: int) -> DataFrame:
+def _seats(places: DataFrame, cliques: DataFrame, page_sets: int) -> DataFrame:
     """Each node's ``page`` in each of its cells, and the ``settled`` cells whose pairs need no look in this one.
 
     A pair belongs to the first cell that has both nodes, unless both are in that cell's clique. Nodes
@@ -150,11 +187,10 @@ def _seats(members: DataFrame, cliques: DataFrame, page_sets: int) -> DataFrame:
     cell, home = F.col("cell"), F.col("home")
     settled = F.filter("cells", lambda each: (each < cell) | (F.col("in_clique") & (each == home)))
     seats = (
-        members.select("node", "size", "home", "cells")
-        .join(in_clique, "node", "left")
+        places.join(in_clique, "node", "left")
         .withColumn("cell", F.explode("cells"))
         .select("node", "size", "cell", F.ceil(F.log2("size")).alias("scale"), settled.alias("settled"))
-        .withColumn("clan", F.get("settled", 0))
+        .withColumns({"cell": cell["tag"], "settled": F.col("settled.tag"), "clan": F.get("settled.tag", 0)})
     )
     capacity = F.least(F.lit(page_sets), F.ceil(_PAGE_SHINGLES / F.pow(F.lit(2), "scale")))
     page = F.struct("cell", "scale", F.floor((F.col("seat") - 1) / capacity).alias("number"))
@@ -212,8 +248,9 @@ def _dealt_out(rows: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
-    cliques = materialize(_cliques(members, similarity, page_sets))
-    seats = materialize(_seats(members, cliques, page_sets))
+    places = materialize(_places(materialize(_regrouped(members, similarity, page_sets))))
+    cliques = materialize(_cliques(members, places, similarity, page_sets))
+    seats = materialize(_seats(places, cliques, page_sets))
     placed = seats.join(_tiles(seats, similarity), "page").select("node", "tile", "side", "settled")
     filled = _dealt_out(placed.join(members.select("node", "copies", "shingles"), "node"))
     from_tiles = filled.groupBy("task", "tile").applyInArrow(lambda tile: join_tile(tile, similarity), _LINKS)

@@ -45,6 +45,10 @@ def edited(text, edits, random):
     return " ".join(changed)
 
 
+def with_own_words(text, count, number):
+    return " ".join([*text, *(f"{number}-{place}" for place in range(count))])
+
+
 def random_sets(count, seed):
     """Families of sets that are more or less alike."""
     random = np.random.default_rng(seed)
@@ -100,15 +104,29 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch, similarit
     assert Counter(tuples(found)) == brute_force(rows, similarity)
 
 
-def test_one_row_of_each_group_stays_and_a_tight_crowd_needs_few_tiles(spark, monkeypatch):
-    tiles, find_tiles = [], jaccard._tiles
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of tiles of each join that a test runs."""
+    counts, find_tiles = [], jaccard._tiles
 
     def counted(*arguments):
         found = find_tiles(*arguments)
-        tiles.append(found.select("tile").distinct().count())
+        counts.append(found.select("tile").distinct().count())
         return found
 
     monkeypatch.setattr(jaccard, "_tiles", counted)
+    return counts
+
+
+def test_texts_that_only_share_a_long_passage_are_not_compared(spark, tiles):
+    texts = [with_own_words(words(120, "passage"), 40, number) for number in range(300)]
+    rows = list(enumerate([*texts, f"{texts[7]} again"]))
+    found = jaccard.similarity_groups(documents(spark, rows), page_sets=10)
+    assert Counter(tuples(found)) == brute_force(rows, Similarity())
+    assert tiles[0] < 5
+
+
+def test_one_row_of_each_group_stays_and_a_tight_crowd_needs_few_tiles(spark, tiles):
     crowd = [(number, f"{prose(200, 'crowd')} {number}") for number in range(400)]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (None, None), (None, crowd[5][1]), *crowd]))
     kept = jaccard.keep_one_per_group(docs, NEAR, page_sets=10).collect()
