@@ -147,8 +147,9 @@ def _places(in_cells: DataFrame) -> DataFrame:
 def _cliques(members: DataFrame, places: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
     """Of the nodes that overflow a page of their first cell (``home``), those that are proven to all link.
 
-    Jaccard distance is a metric, so sets within half the allowed distance of one core link with each
-    other. Comparing each with the core settles a crowd of near copies in linear time. Any core gives
+    Two sets share at least a core less what each lacks of it, and their union is at most that core
+    plus what each adds. If neither uses up more than half of the slack that this leaves, they link.
+    Comparing each with the core thus settles a crowd of near copies in linear time. Any core gives
     right results; the shingles that most of a few members have are a good one.
     """
     crowded = places.groupBy("home").count().where(F.col("count") > page_sets).select("home")
@@ -166,8 +167,9 @@ def _cliques(members: DataFrame, places: DataFrame, similarity: Similarity, page
         .agg(F.collect_list("shingle").alias("core"))
     )
     overlap = F.size(F.array_intersect("shingles", "core"))
-    union = F.col("size") + F.size("core") - overlap
-    is_close = 200 * (union - overlap) <= (100 - similarity.percent) * union
+    core_size = F.size("core").cast("long")
+    slack_used = 100 * (core_size - overlap) + similarity.percent * (F.col("size") - overlap)
+    is_close = 2 * slack_used <= (100 - similarity.percent) * core_size
     return crowds.join(lookup(cores), "home").where(is_close).select("node", "home", "copies")
 
 

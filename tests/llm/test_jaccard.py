@@ -136,5 +136,13 @@ def test_one_row_of_each_group_stays_and_a_tight_crowd_needs_few_tiles(spark, ti
     assert_extras_kept(kept[0])
 
 
+def test_a_crowd_at_the_very_limit_is_settled_by_its_core(spark, tiles):
+    # Each has the core's 80 shingles and 10 of its own, so any two share 80 of 100. The last has one too many.
+    rows = [(number, with_own_words(words(84, "core"), 10 + number // 200, number)) for number in range(201)]
+    found = jaccard.similarity_groups(documents(spark, rows), page_sets=10)
+    assert sorted(tuples(found)) == [*((number, 90, 0, 199) for number in range(200)), (200, 91, 200, 0)]
+    assert tiles[0] <= 21
+
+
 def test_an_empty_table_stays_empty(spark):
     assert jaccard.keep_one_per_group(documents(spark, [])).collect() == []
