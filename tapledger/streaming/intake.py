@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapledger.operators.scaling import stack
+from tapledger.operators.scaling import shuffle_width, stack
 from tapledger.sources.datasets import Dataset, Slice
 from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.series import last_number, serial
@@ -17,16 +18,22 @@ from tapledger.sources.tables import literal_rows
 
 _RUNS_PER_MERGE = 8
 _DAY_GROUPS = 64
+_LINE_KEY = ("wr_dt", "iss_id", "fingerprint")
+# About 200 MB of unpacked lines, which a task can sort in memory.
+_ROWS_PER_TASK = 400_000
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, with its first arrival and a 128-bit ``fingerprint`` of everything else."""
-    content = [name for name in lines.columns if name != "rcv_ts"]
-    once = lines.groupBy(F.struct(*content).alias("line")).agg(F.min("rcv_ts").alias("rcv_ts"))
+def _content(lines: DataFrame) -> list[str]:
+    return [name for name in lines.columns if name not in ("rcv_ts", "fingerprint")]
+
+
+def _fingerprinted(lines: DataFrame) -> DataFrame:
+    """The lines with a 128-bit ``fingerprint`` of everything but their arrival."""
+    content = _content(lines)
     # Spark's hash skips nulls, so which columns are null is hashed too.
     hashed = [*map(F.isnull, content), *content]
     halves = [F.xxhash64(F.lit(half), *hashed).alias(half) for half in ("high", "low")]
-    return once.select("line.*", "rcv_ts").withColumn("fingerprint", F.struct(*halves))
+    return lines.withColumn("fingerprint", F.struct(*halves))
 
 
 def _index_entries(lines: DataFrame, *more: str) -> DataFrame:
@@ -34,6 +41,43 @@ def _index_entries(lines: DataFrame, *more: str) -> DataFrame:
     return lines.select("wr_dt", F.pmod(F.hash("iss_dt"), F.lit(_DAY_GROUPS)).alias("day"), "iss_id", *more)
 
 
+def _extents(lines: DataFrame) -> list[Row]:
+    """Each month's days, first and last invoice, number of rows and, roughly, the most copies of any one line."""
+    most_frequent = F.get(F.call_function("approx_top_k", F.col("fingerprint.high"), F.lit(1)), 0)
+    months = _index_entries(lines, "fingerprint").groupBy("wr_dt")
+    return months.agg(
+        F.collect_set("day").alias("days"),
+        F.min("iss_id").alias("first_id"),
+        F.max("iss_id").alias("last_id"),
+        F.count("*").alias("row_cnt"),
+        F.zeroifnull(most_frequent["count"]).alias("most_copies"),
+    ).collect()
+
+
+def _new_lines(lines: DataFrame, extents: list[Row], seen: DataFrame | None) -> DataFrame:
+    """Each line that has no entry in ``seen``, once and with its first arrival.
+
+    Copies and entries meet in one shuffle, where grouping and then joining would move every line twice.
+    Ranges keep an invoice's lines together, so that the names and addresses they repeat compress well,
+    and still split an invoice that is too long for one task.
+    """
+    rows = lines.select(*_LINE_KEY, F.struct(*_content(lines)).alias("line"), "rcv_ts")
+    row_cnt = sum(each.row_cnt for each in extents)
+    if any(each.most_copies > _ROWS_PER_TASK for each in extents):
+        # No range splits the copies of one line, but grouping merges them before they move.
+        rows = rows.groupBy(*_LINE_KEY, "line").agg(F.min("rcv_ts").alias("rcv_ts"))
+    if seen is not None:
+        rows, row_cnt = stack(rows, seen.select(*_LINE_KEY)), row_cnt + seen.count()
+    tasks = math.ceil(row_cnt / _ROWS_PER_TASK)
+    width = [tasks] if tasks > shuffle_width(lines.sparkSession) else []
+    # An entry has no line, so it comes before the lines with its fingerprint.
+    in_order = Window.partitionBy(*_LINE_KEY).orderBy(F.asc_nulls_first("line"), F.asc_nulls_last("rcv_ts"))
+    is_unseen = F.first("line").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).isNotNull()
+    is_copy = F.lag("line").over(in_order).eqNullSafe(F.col("line"))
+    marked = rows.repartitionByRange(*width, *_LINE_KEY).withColumn("is_new", is_unseen & ~is_copy)
+    return marked.where("is_new").select("line.*", "rcv_ts", "fingerprint")
+
+
 def live_runs(last: int) -> list[int]:
     """The runs that together hold all of a month's ``last`` updates, newest first.
 
@@ -68,13 +112,11 @@ class InvoiceIntake:
 
     def add(self, batch: DataFrame, number: int) -> None:
         """Store the batch's new lines. A batch that comes again after a stop adds only what it had not stored."""
-        ids = [F.min("iss_id").alias("first_id"), F.max("iss_id").alias("last_id")]
-        extents = _index_entries(batch).groupBy("wr_dt").agg(F.collect_set("day").alias("days"), *ids).collect()
-        new = _distinct_lines(batch)
+        lines = _fingerprinted(batch)
+        extents = _extents(lines)
         runs = [(each.wr_dt, serial(run)) for each in extents for run in live_runs(self._last_run(each.wr_dt))]
-        if runs:
-            seen = self._runs.read(runs).where(reduce(or_, map(_within, extents)))
-            new = new.join(seen.select("fingerprint"), "fingerprint", "anti").select(*new.columns)
+        seen = self._runs.read(runs).where(reduce(or_, map(_within, extents))) if runs else None
+        new = _new_lines(lines, extents, seen)
         # Lines count as seen only once their fingerprints are stored. Until then a repeated batch replaces them.
         draft = self._stored.draft(new, (F.col("feed"), F.col("wr_dt"), serial(number)))
         self._stored.publish(draft, replace=True)

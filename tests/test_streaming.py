@@ -71,6 +71,56 @@ def test_each_invoice_line_is_stored_once(feed):
     ]
 
 
+@pytest.fixture
+def drafted(monkeypatch):
+    """The rows of every draft that is written during a test."""
+    frames, draft = [], Dataset.draft
+
+    def recorded(dataset, rows, *arguments, **options):
+        frames.append(rows)
+        return draft(dataset, rows, *arguments, **options)
+
+    monkeypatch.setattr(Dataset, "draft", recorded)
+    return frames
+
+
+def test_lines_are_shuffled_once_when_the_fingerprints_are_too_many_to_broadcast(spark, tmp_path, drafted, capsys):
+    lines = [invoice(iss_id=f"I{number % 5}", item_no=str(number)) for number in range(40)]
+    intake = InvoiceIntake(spark, str(tmp_path))
+    intake.add(frame(spark, "invoice_lines", lines[:10]), 0)
+    drafted.clear()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        intake.add(frame(spark, "invoice_lines", lines + lines), 1)
+        drafted[0].explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert tuples(intake.read()) == tuples(frame(spark, "invoice_lines", lines))
+
+
+def test_a_large_batch_is_stored_in_invoice_order_by_tasks_of_bounded_size(spark, feed, monkeypatch):
+    monkeypatch.setattr("tapledger.streaming.intake._ROWS_PER_TASK", 20)
+    lines = [invoice(iss_id=f"I{min(number % 10, 4)}", item_no=str(number)) for number in range(100)]
+    stored = feed(jobs.take_in_invoices, "invoice_lines", lines)
+    assert tuples(stored) == tuples(frame(spark, "invoice_lines", lines))
+    for file in stored.inputFiles():
+        invoices = [row.iss_id for row in spark.read.parquet(file).collect()]
+        assert invoices == sorted(invoices)
+        assert len(invoices) <= 20
+
+
+@pytest.mark.parametrize("copies, merged_early", [(3, False), (30, True)])
+def test_copies_of_a_line_leave_its_first_arrival(spark, tmp_path, drafted, capsys, monkeypatch, copies, merged_early):
+    monkeypatch.setattr("tapledger.streaming.intake._ROWS_PER_TASK", 20)
+    known, first = invoice(item_no="7"), invoice(rcv_ts=ARRIVAL)
+    resent = [invoice(rcv_ts=ARRIVAL + timedelta(days=days)) for days in range(1, copies)]
+    intake = InvoiceIntake(spark, str(tmp_path))
+    intake.add(frame(spark, "invoice_lines", [known]), 0)
+    drafted.clear()
+    intake.add(frame(spark, "invoice_lines", [invoice(rcv_ts=None), *resent, first, known]), 1)
+    assert tuples(intake.read()) == tuples(frame(spark, "invoice_lines", [known, first]))
+    drafted[0].explain()
+    assert ("partial_min" in capsys.readouterr().out) == merged_early
+
+
 def test_a_months_fingerprints_stay_in_few_runs():
     assert [live_runs(last) for last in (0, 3, 8, 9, 64, 74)] == [[], [3, 2, 1], [8], [9, 8], [64], [74, 73, 72, 64]]
     assert max(len(live_runs(last)) for last in range(9000)) < 30
